@@ -1,0 +1,54 @@
+"""Penalized logistic regression on unscaled inputs, fitted by MLlib."""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.ml.classification import LogisticRegression
+
+from riskloom.models.design import ClassCounts, design_matrix
+from riskloom.operators.feature_table import FeatureTable
+
+
+@dataclass(frozen=True)
+class LogisticSettings:
+    """The fit minimizes ``c`` times the summed log loss plus a penalty that spares the intercept.
+
+    The penalty is half the summed squared coefficients, or their summed absolute values with ``lasso``.
+    """
+
+    c: float = 1.0
+    lasso: bool = False
+    max_iterations: int = 2_000
+    tolerance: float = 1e-6
+
+
+class LogisticFit(NamedTuple):
+    """The fitted parameters, and the objective that they attain."""
+
+    coefficients: np.ndarray
+    intercept: float
+    objective: float
+
+
+def fit_logistic(table: FeatureTable, counts: ClassCounts, settings: LogisticSettings) -> LogisticFit:
+    """Fit the log-odds of ``target`` 1 on all rows of ``table``, whose class counts are ``counts``."""
+    if not counts.has_both_classes:
+        raise ValueError("a logistic regression needs customers of both classes")
+    scale = settings.c * counts.n_customers
+    if not table.types:
+        rate = counts.n_defaults / counts.n_customers
+        entropy = -rate * math.log(rate) - (1 - rate) * math.log(1 - rate)
+        return LogisticFit(np.zeros(0), math.log(rate / (1 - rate)), scale * entropy)
+    model = LogisticRegression(
+        family="binomial",
+        regParam=1 / scale,
+        elasticNetParam=float(settings.lasso),
+        standardization=False,
+        maxIter=settings.max_iterations,
+        tol=settings.tolerance,
+    ).fit(design_matrix(table, counts.n_customers))
+    return LogisticFit(model.coefficients.toArray(), model.intercept, scale * model.summary.objectiveHistory[-1])

@@ -1,0 +1,190 @@
+"""Fit a scorecard at many penalty strengths in every fold, with all fits sharing each pass over the data.
+
+Five hundred separate fits would scan the customers tens of thousands of times. Here a pass multiplies each
+block of customers by a whole matrix of coefficient vectors, and Spark sums the losses and gradients of all of
+them. A few dozen passes finish the search.
+"""
+
+from __future__ import annotations
+
+import math
+from collections import defaultdict, deque
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.functions.vectorized import as_lists, as_matrix, as_vector, map_columns, slices
+from riskloom.models.bins import BinLookup
+from riskloom.models.design import CELLS_PER_PARTITION, training_counts
+from riskloom.operators.feature_table import FeatureTable
+from riskloom.runtime import cached, collect_small
+
+# A fit is finished when no component of the gradient of its mean objective is larger than this.
+GRADIENT_TOLERANCE = 1e-4
+
+_REMEMBERED_STEPS = 20
+_SUFFICIENT_DECREASE = 1e-4
+
+
+def _with_intercept(woe: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.ones(len(woe)), woe])
+
+
+def _training_blocks(table: FeatureTable, lookups: Mapping[int, BinLookup]) -> DataFrame:
+    """Each fold's training customers as binary matrices of the target, a one and the weights of evidence."""
+    columns = {fold: np.array(table.slots(lookup.features), dtype=int) for fold, lookup in lookups.items()}
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            values, targets, folds = as_matrix(batch["values"]), as_vector(batch["target"]), as_vector(batch["fold"])
+            for fold, lookup in lookups.items():
+                woe = lookup.look_up(values[folds != fold].take(columns[fold], axis=1))
+                block = np.column_stack([targets[folds != fold], _with_intercept(woe)])
+                yield pa.record_batch({"fold": [fold], "width": [block.shape[1]], "block": [block.tobytes()]})
+
+    return table.rows.mapInArrow(encode, "fold bigint, width bigint, block binary")
+
+
+def _sum_over_blocks(
+    blocks: DataFrame, measure: Callable[[int, np.ndarray, np.ndarray], np.ndarray]
+) -> dict[int, np.ndarray]:
+    """Per fold, the sum of the matrices ``measure(fold, inputs, targets)`` over all blocks."""
+
+    def sum_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = defaultdict(float)
+        for batch in batches:
+            for row in batch.to_pylist():
+                block = np.frombuffer(row["block"]).reshape(-1, row["width"])
+                totals[row["fold"]] += measure(row["fold"], block[:, 1:], block[:, :1])
+        for fold, total in totals.items():
+            lines = np.arange(len(total))
+            yield pa.record_batch({"fold": np.full_like(lines, fold), "line": lines, "sums": as_lists(total)})
+
+    parts = blocks.mapInArrow(sum_partition, "fold bigint, line bigint, sums array<double>")
+    totals = parts.groupBy("fold", "line").agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"))
+    lines = collect_small(totals, "the table of gradients").sort_values("line")
+    return {fold: np.stack(group["sums"]) for fold, group in lines.groupby("fold")}
+
+
+class _Descents:
+    """Quasi-Newton descents of one fold, one per penalty and matrix row, that advance in step.
+
+    They run in centred principal axes of the inputs. There the Hessian is nearly diagonal at every penalty,
+    which is what keeps the number of passes low.
+    """
+
+    def __init__(self, moments: np.ndarray, strengths: Sequence[float]):
+        self.n = moments[1, 1]
+        rate, means = moments[0, 1] / self.n, moments[1, 2:] / self.n
+        variances, axes = np.linalg.eigh(moments[2:, 2:] / self.n - np.outer(means, means))
+        self.basis = np.eye(len(means) + 1)
+        self.basis[0, 1:], self.basis[1:, 1:] = -means @ axes, axes
+        self.variances = np.append(1, np.maximum(variances, 1e-9))
+        self.penalty = np.outer(1 / (np.asarray(strengths) * self.n), np.append(0, np.ones_like(means)))
+        self.point, self.gradient, self.move = np.zeros((3, *self.penalty.shape))
+        self.point[:, 0] = math.log(rate / (1 - rate))
+        self.value = np.full(len(strengths), np.inf)
+        self.running = np.ones(len(strengths), dtype=bool)
+        self.steps = deque(maxlen=_REMEMBERED_STEPS)
+
+    def coefficients(self) -> np.ndarray:
+        """The best parameters so far, intercept first."""
+        return self.point @ self.basis.T
+
+    def proposals(self) -> np.ndarray:
+        """The parameters that the unfinished descents want measured next."""
+        return (self.point + self.move)[self.running] @ self.basis.T
+
+    def advance(self, sums: np.ndarray) -> None:
+        """Accept each proposal or shorten its move, given the summed loss, curvature and gradient."""
+        means = np.zeros((len(self.value), sums.shape[1]))
+        means[self.running] = sums / self.n
+        proposed = self.point + self.move
+        value = means[:, 0] + np.vecdot(self.penalty * proposed, proposed) / 2
+        gradient = means[:, 2:] @ self.basis + self.penalty * proposed
+        accepted = self.running & (value <= self.value + _SUFFICIENT_DECREASE * np.vecdot(self.gradient, self.move))
+
+        step, change = self.move * accepted[:, None], gradient - self.gradient
+        overlap = np.vecdot(step, change)
+        self.steps.append((step, change, 1 / np.where(overlap > 0, overlap, np.inf)))
+        self.point[accepted], self.gradient[accepted] = proposed[accepted], gradient[accepted]
+        self.value[accepted] = value[accepted]
+
+        diagonal = np.maximum(means[:, 1:2], 1e-12) * self.variances + self.penalty
+        self.move = np.where(accepted[:, None], self._direction(diagonal), self.move / 4)
+        steep = np.abs(self.gradient).max(axis=1) > GRADIENT_TOLERANCE
+        self.running &= steep & (self.point + self.move != self.point).any(axis=1)
+
+    def _direction(self, diagonal: np.ndarray) -> np.ndarray:
+        direction, shares = -self.gradient, []
+        for step, change, scale in reversed(self.steps):
+            shares.append(scale * np.vecdot(step, direction))
+            direction = direction - shares[-1][:, None] * change
+        direction = direction / diagonal
+        for step, change, scale in self.steps:
+            direction = direction + (shares.pop() - scale * np.vecdot(change, direction))[:, None] * step
+        return direction
+
+
+def _loss_measure(proposals: Mapping[int, np.ndarray]) -> Callable[[int, np.ndarray, np.ndarray], np.ndarray]:
+    def measure(fold: int, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        log_odds = inputs @ proposals[fold].T
+        softplus = np.logaddexp(0, log_odds)
+        chance = np.exp(log_odds - softplus)
+        loss, curvature = (softplus - targets * log_odds).sum(axis=0), (chance * (1 - chance)).sum(axis=0)
+        return np.column_stack([loss, curvature, (chance - targets).T @ inputs])
+
+    return measure
+
+
+def _second_moments(fold: int, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    block = np.hstack([targets, inputs])
+    return block.T @ block
+
+
+def fit_penalty_paths(
+    table: FeatureTable, lookups: Mapping[int, BinLookup], strengths: Sequence[float], max_iterations: int = 2_000
+) -> dict[int, np.ndarray]:
+    """Per fold, a matrix with the intercept and coefficients for each value of C in ``strengths``.
+
+    The objective is that of ``LogisticSettings`` with the squared penalty, on the customers outside the fold.
+    """
+    counts = training_counts(table.rows, list(lookups))
+    if not all(count.has_both_classes for count in counts.values()):
+        raise ValueError("the customers outside every fold must hold both classes")
+    cells = sum(counts[fold].n_customers * len(lookup.features) for fold, lookup in lookups.items())
+    n_partitions = max(math.ceil(cells / CELLS_PER_PARTITION), len(lookups))
+    with cached(_training_blocks(table, lookups).repartition(n_partitions)) as blocks:
+        moments = _sum_over_blocks(blocks, _second_moments)
+        descents = {fold: _Descents(moments[fold], strengths) for fold in lookups}
+        for _ in range(max_iterations):
+            if not any(descent.running.any() for descent in descents.values()):
+                break
+            proposals = {fold: descent.proposals() for fold, descent in descents.items()}
+            for fold, sums in _sum_over_blocks(blocks, _loss_measure(proposals)).items():
+                descents[fold].advance(sums)
+    return {fold: descent.coefficients() for fold, descent in descents.items()}
+
+
+def score_penalty_paths(
+    table: FeatureTable, lookups: Mapping[int, BinLookup], paths: Mapping[int, np.ndarray]
+) -> DataFrame:
+    """One row per customer and ``trial`` with the log-odds from their own fold's fit as ``prediction``."""
+    columns = {fold: np.array(table.slots(lookup.features), dtype=int) for fold, lookup in lookups.items()}
+    n_trials = max(len(path) for path in paths.values())
+
+    def compute(batch: pa.RecordBatch) -> list[pa.Array]:
+        values, folds = as_matrix(batch["values"]), as_vector(batch["fold"])
+        log_odds = np.zeros((len(values), n_trials))
+        for fold, lookup in lookups.items():
+            woe = lookup.look_up(values[folds == fold].take(columns[fold], axis=1))
+            log_odds[folds == fold] = _with_intercept(woe) @ paths[fold].T
+        return [as_lists(log_odds)]
+
+    scored = map_columns(table.rows, ["values"], "by_trial array<double>", compute)
+    return scored.select(*table.ids, F.posexplode("by_trial").alias("trial", "prediction"))
