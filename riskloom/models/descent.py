@@ -1,0 +1,88 @@
+"""The update step of penalized logistic fits: from summed gradients to the next coefficients to try.
+
+This is limited-memory BFGS (Nocedal and Wright, Numerical Optimization, chapter 7) for many penalties at once,
+one per matrix row. It sees only sums that Spark has computed, never customers.
+"""
+
+from __future__ import annotations
+
+import math
+from collections import deque
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+_REMEMBERED_STEPS = 20
+_SUFFICIENT_DECREASE = 1e-4
+
+
+class InputShape(NamedTuple):
+    """The inputs' means, their leading principal axes with variances, and the mean variance of all others."""
+
+    means: np.ndarray
+    axes: np.ndarray
+    variances: np.ndarray
+    other_variance: float
+
+    def newton_step(self, gradient: np.ndarray, curvature: np.ndarray, penalty: np.ndarray) -> np.ndarray:
+        """Solve with the Hessian that the fits would have if all customers had the same ``curvature``.
+
+        Features derived from the same columns are strongly correlated. Undoing that is what keeps the number
+        of passes over the data low.
+        """
+        centred = gradient[:, 1:] - gradient[:, :1] * self.means
+        along_axes = centred @ self.axes
+        slopes = (along_axes / (curvature * self.variances + penalty)) @ self.axes.T
+        slopes += (centred - along_axes @ self.axes.T) / (curvature * self.other_variance + penalty)
+        return np.column_stack([gradient[:, :1] / curvature - slopes @ self.means[:, None], slopes])
+
+
+class Descents:
+    """Fits that minimize mean log loss + penalty / 2 * squared slopes. Column 0 is the intercept."""
+
+    def __init__(self, shape: InputShape, default_rate: float, penalties: Sequence[float], tolerance: float):
+        self._shape, self._tolerance = shape, tolerance
+        self._penalty = np.asarray(penalties)[:, None]
+        self._steps = deque(maxlen=_REMEMBERED_STEPS)
+        self._value = np.full(len(penalties), np.inf)
+        self.coefficients, self._gradient, self._move = np.zeros((3, len(penalties), len(shape.means) + 1))
+        self.coefficients[:, 0] = math.log(default_rate / (1 - default_rate))
+        self.running = np.ones(len(penalties), dtype=bool)
+
+    def proposals(self) -> np.ndarray:
+        """The coefficients that the unfinished fits want measured next."""
+        return (self.coefficients + self._move)[self.running]
+
+    def advance(self, measured: np.ndarray) -> None:
+        """Accept each proposal or shorten its move, given its mean loss, curvature and gradient in a row."""
+        means = np.zeros((len(self.running), measured.shape[1]))
+        means[self.running] = measured
+        proposed = self.coefficients + self._move
+        shrinkage = self._penalty * proposed
+        shrinkage[:, 0] = 0
+        value, gradient = means[:, 0] + np.vecdot(shrinkage, proposed) / 2, means[:, 2:] + shrinkage
+        promised = _SUFFICIENT_DECREASE * np.vecdot(self._gradient, self._move)
+        accepted = self.running & (value <= self._value + promised)
+
+        step, change = self._move * accepted[:, None], gradient - self._gradient
+        overlap = np.vecdot(step, change)
+        self._steps.append((step, change, 1 / np.where(overlap > 0, overlap, np.inf)))
+        self.coefficients[accepted], self._gradient[accepted] = proposed[accepted], gradient[accepted]
+        self._value[accepted] = value[accepted]
+
+        direction = self._direction(np.maximum(means[:, 1:2], 1e-12))
+        self._move = np.where(accepted[:, None], direction, self._move / 4)
+        is_steep = np.abs(self._gradient).max(axis=1) > self._tolerance
+        can_gain = self._value + np.vecdot(self._gradient, self._move) < self._value
+        self.running &= is_steep & can_gain
+
+    def _direction(self, curvature: np.ndarray) -> np.ndarray:
+        direction, shares = -self._gradient, []
+        for step, change, scale in reversed(self._steps):
+            shares.append(scale * np.vecdot(step, direction))
+            direction = direction - shares[-1][:, None] * change
+        direction = self._shape.newton_step(direction, curvature, self._penalty)
+        for step, change, scale in self._steps:
+            direction = direction + (shares.pop() - scale * np.vecdot(change, direction))[:, None] * step
+        return direction

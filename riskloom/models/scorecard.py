@@ -8,11 +8,10 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.models.bins import BinLookup, apply_bins, bin_starts
-from riskloom.models.design import training_counts
-from riskloom.models.logistic import LogisticFit, LogisticSettings, fit_logistic
+from riskloom.models.bins import BinLookup, bin_starts
+from riskloom.models.ridge import MAX_ITERATIONS, fit_ridge
 from riskloom.operators.feature_table import FeatureTable
-from riskloom.runtime import collect_small, local_table, run_concurrently
+from riskloom.runtime import collect_small, local_table
 
 ALGORITHM = "logistic"
 INTERCEPT = "intercept"
@@ -28,6 +27,11 @@ class Scorecard:
     intercept: float
     algorithm: str = ALGORITHM
 
+    @classmethod
+    def of(cls, fold: int, bins: BinLookup, fit: np.ndarray) -> Scorecard:
+        """From a fitted vector that starts with the intercept."""
+        return cls(fold, bins, fit[1:], float(fit[0]))
+
     @property
     def features(self) -> tuple[str, ...]:
         """The weighted features, in the order of the coefficients."""
@@ -71,26 +75,16 @@ def weight_table(spark: SparkSession, scorecards: Iterable[Scorecard]) -> DataFr
     return local_table(spark, rows, "fold int, feature string, coefficient double")
 
 
-def fit_folds(
-    table: FeatureTable, lookups: Mapping[int, BinLookup], settings: LogisticSettings
-) -> dict[int, LogisticFit | None]:
-    """Fit all folds at the same time, each on the customers outside it; None where those lack a class."""
-    counts = training_counts(table.rows, list(lookups))
-
-    def fit(fold: int) -> LogisticFit | None:
-        if not counts[fold].has_both_classes:
-            return None
-        training = table.with_rows(table.rows.where(f"fold <> {fold}"))
-        return fit_logistic(apply_bins(training, lookups[fold]), counts[fold], settings)
-
-    return dict(zip(lookups, run_concurrently(table.rows.sparkSession, fit, lookups)))
-
-
 def fit_scorecards(
-    table: FeatureTable, lookups: Mapping[int, BinLookup], settings: LogisticSettings
+    table: FeatureTable, lookups: Mapping[int, BinLookup], c: float = 1.0, max_iterations: int = MAX_ITERATIONS
 ) -> list[Scorecard]:
-    """One scorecard per fold, on that fold's bins."""
-    fits = fit_folds(table, lookups, settings)
-    if unfit := [fold for fold, fit in fits.items() if fit is None]:
+    """One scorecard per fold, fitted with a squared penalty on that fold's bins and training customers."""
+    fits = require_all_folds(fit_ridge(table, lookups, [c], max_iterations=max_iterations), lookups)
+    return [Scorecard.of(fold, lookups[fold], fits[fold][0]) for fold in lookups]
+
+
+def require_all_folds(fits: Mapping[int, np.ndarray], folds: Iterable[int]) -> Mapping[int, np.ndarray]:
+    """Return ``fits``, or raise ``ValueError`` if some folds could not be fitted."""
+    if unfit := [fold for fold in folds if fold not in fits]:
         raise ValueError(f"the customers outside folds {unfit} lack a class")
-    return [Scorecard(fold, lookups[fold], fit.coefficients, fit.intercept) for fold, fit in fits.items()]
+    return fits
