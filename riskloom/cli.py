@@ -8,7 +8,6 @@ import json
 from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.plans import (
@@ -47,22 +46,14 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(module, name) for module in _JOB_MODULES for name in module.__all__
 }
 
-# Applied unless the cluster or spark-submit sets them. The streams remember every statement id, which is too
-# much state for the JVM heap.
-SESSION_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="riskloom", description="Credit-default analytics on card statements.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--out-dir", help="where to store the job's outputs and its result")
         for option in inspect.signature(job).parameters.values():
@@ -90,7 +81,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and show the first rows of its result."""
     options = vars(_parser().parse_args(arguments))
     spark = SparkSession.builder.appName(f"riskloom {options['job']}").getOrCreate()
-    for key, value in SESSION_DEFAULTS.items():
-        if not SparkConf().contains(key):
-            spark.conf.set(key, value)
     run_job(spark, **options).show(truncate=24)

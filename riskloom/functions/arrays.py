@@ -1,7 +1,7 @@
 """Expressions that treat many numeric columns as one array, which keeps plans small at any width.
 
-Inside such a packed array NaN marks a missing value, so that tasks can read it as a plain NumPy matrix.
-Everywhere else null does. Expressions over hundreds of columns are spelled as SQL text, which is one call
+Inside such a packed array both null and NaN mean missing, and tasks read it as a NumPy matrix with NaN.
+Results use null alone. Expressions over hundreds of columns are spelled as SQL text, which is one call
 to the JVM instead of thousands.
 """
 
@@ -32,7 +32,7 @@ def pack(rows: DataFrame, columns: Sequence[str]) -> Column:
     """``columns`` as one packed array: of floats where that loses nothing, otherwise of doubles."""
     types = dict(rows.dtypes)
     number = "float" if all(types[name] in _EXACT_AS_FLOAT for name in columns) else "double"
-    items = [f"coalesce(CAST({quote(name)} AS {number}), CAST('NaN' AS {number}))" for name in columns]
+    items = [quote(name) if types[name] == number else f"CAST({quote(name)} AS {number})" for name in columns]
     return F.expr(f"array({', '.join(items)})") if items else constant_array([], number)
 
 

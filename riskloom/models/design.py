@@ -7,13 +7,14 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.feature_table import FeatureTable
 
-# Training makes hundreds of passes, so partitions are sized to be worth a task: about 32 MB of values.
-CELLS_PER_PARTITION = 4_000_000
+# Training makes hundreds of passes, so a partition should be worth a task: from 32 MB to 128 MB of values.
+MIN_PARTITION_CELLS = 4_000_000
+MAX_PARTITION_CELLS = 16_000_000
 
 
 class ClassCounts(NamedTuple):
@@ -34,11 +35,17 @@ def training_counts(rows: DataFrame, folds: Sequence[int]) -> dict[int, ClassCou
     return {fold: ClassCounts(*counts) for fold, counts in zip(folds, rows.agg(*sizes).first())}
 
 
+def training_partitions(spark: SparkSession, cells: int) -> int:
+    """How many partitions keep the cores busy on so many values without making tasks too small or too large."""
+    worthwhile = min(math.ceil(cells / MIN_PARTITION_CELLS), spark.sparkContext.defaultParallelism)
+    return max(worthwhile, math.ceil(cells / MAX_PARTITION_CELLS), 1)
+
+
 def design_matrix(table: FeatureTable, n_customers: int) -> DataFrame:
     """``fold``, ``label`` and a ``features`` vector per customer.
 
-    The layout depends only on the customers, so row sampling and therefore the fit are repeatable.
+    The layout depends only on the customers, not on the cluster, so that row sampling is repeatable.
     """
-    n_partitions = max(math.ceil(n_customers * len(table.types) / CELLS_PER_PARTITION), 1)
+    n_partitions = max(math.ceil(n_customers * len(table.types) / MIN_PARTITION_CELLS), 1)
     arranged = table.rows.repartition(n_partitions, "customer_id").sortWithinPartitions("customer_id")
     return arranged.select("fold", F.col("target").alias("label"), array_to_vector("values").alias("features"))

@@ -36,7 +36,8 @@ def fit_lasso(
         model = LogisticRegression(
             regParam=1 / scale, elasticNetParam=1.0, standardization=False, maxIter=max_iterations, tol=tolerance
         ).fit(design.where(f"fold <> {fold}"))
-        return LassoFit(np.append(model.intercept, model.coefficients.toArray()), scale * model.summary.objectiveHistory[-1])
+        coefficients = np.append(model.intercept, model.coefficients.toArray())
+        return LassoFit(coefficients, scale * model.summary.objectiveHistory[-1])
 
     fittable = [fold for fold in folds if counts[fold].has_both_classes]
     return dict(zip(fittable, run_concurrently(design.sparkSession, fit, fittable)))

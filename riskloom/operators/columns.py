@@ -1,15 +1,16 @@
-"""Column-wise housekeeping on ordinary tables."""
+"""Housekeeping on ordinary tables: cleaning, stacking, choosing and lining up columns."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.arrays import quote, without_nan
-from riskloom.schema import FOLDS
+from riskloom.runtime import run_concurrently
+from riskloom.schema import FOLDS, SPLITS
 
 
 def nan_to_null(rows: DataFrame) -> DataFrame:
@@ -23,6 +24,11 @@ def stack(tables: Mapping[str | int, DataFrame], tag: str) -> DataFrame:
     return reduce(DataFrame.unionByName, tagged)
 
 
+def for_each_split(spark: SparkSession, job: Callable[[str], DataFrame], splits: Sequence[str] = SPLITS) -> DataFrame:
+    """Run ``job`` for all splits at the same time, and stack the results under a ``split`` column."""
+    return stack(dict(zip(splits, run_concurrently(spark, job, splits))), "split")
+
+
 def names_by_prefix(
     names: Iterable[str], prefixes: Sequence[str], dropped_substrings: Sequence[str] = ()
 ) -> dict[str, list[str]]:

@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.arrays import name_at, pack
@@ -87,11 +87,11 @@ def pairwise_correlation(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     pair = Window.partitionBy("a", "b")
     n = F.col("n")
 
-    def gap(side: str):
+    def gap(side: str) -> Column:
         mean = F.col(f"mean_{side}")
         return mean - F.try_divide(F.sum(n * mean).over(pair), F.sum(n).over(pair))
 
-    def spread(side: str):
+    def spread(side: str) -> Column:
         mean = F.when(n > 0, F.col(f"mean_{side}"))
         varies = (F.max(f"squares_{side}") > 0) | (F.min(mean) < F.max(mean))
         return F.when(varies, F.sum(F.col(f"squares_{side}") + n * F.col(f"gap_{side}") ** 2))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.arrays import name_at
@@ -52,7 +52,7 @@ def density_by_target(panel: Panel, n_points: int = 200) -> DataFrame:
         .agg(F.count("*").alias("weight"), F.avg("x").alias("centre"))
     )
 
-    def point_at(bandwidths: int):
+    def point_at(bandwidths: int) -> Column:
         return (F.col("centre") + bandwidths * F.col("bandwidth") - F.col("start")) / F.col("step")
 
     within_reach = F.sequence(

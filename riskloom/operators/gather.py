@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.history import Formula, History
@@ -58,20 +58,26 @@ def _collect(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     return rows.groupBy(*group).agg(collected.alias("statements")).withColumn("statements", distinct)
 
 
-def gather_histories(panel: Panel, columns: Sequence[str]) -> Gathered:
-    """Shuffle the statements once, by customer.
+def statement_columns(panel: Panel, columns: Sequence[str]) -> list[Column]:
+    """A statement's ``moment`` and the packed ``values`` of its source columns."""
+    return [panel.moment().alias("moment"), panel.packed(columns).alias("values")]
 
-    A customer with too many rows, such as a pooled account, is salted by statement id. Copies therefore meet
-    in the same piece, and no statement is in two.
+
+def gather_histories(
+    rows: DataFrame, keys: Sequence[str], statement: Sequence[Column | str] = ("moment", "values")
+) -> Gathered:
+    """Shuffle the statements once, by customer. ``statement`` yields their ``moment`` and ``values``.
+
+    A customer with too many rows, such as a pooled account, is salted by the moment. Copies therefore meet in
+    the same piece, and no statement is in two.
     """
-    statement = [panel.moment().alias("moment"), panel.packed(columns).alias("values")]
-    ordinary, oversized = split_by_group_size(panel.statements, panel.keys, MAX_GATHERED_ROWS)
-    whole = _collect(ordinary.select(*panel.keys, *statement), panel.keys)
+    ordinary, oversized = split_by_group_size(rows, keys, MAX_GATHERED_ROWS)
+    whole = _collect(ordinary.select(*keys, *statement), keys)
     if oversized is None:
         return Gathered(whole, None)
-    piece = F.pmod(F.xxhash64(panel.statement_id), F.ceil(F.col("group_rows") / PIECE_ROWS))
-    salted = oversized.select(*panel.keys, piece.alias("piece"), *statement)
-    return Gathered(whole, _collect(salted, [*panel.keys, "piece"]).drop("piece"))
+    piece = F.pmod(F.xxhash64("moment"), F.ceil(F.col("group_rows") / PIECE_ROWS))
+    salted = oversized.select(*keys, "group_rows", *statement).withColumn("piece", piece)
+    return Gathered(whole, _collect(salted, [*keys, "piece"]).drop("piece"))
 
 
 def newest_statements(pieces: DataFrame, keys: Sequence[str], depth: int) -> DataFrame:

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.history import DEFAULT_RECIPE, Formula, HistoryRecipe, has_level, statistic
 from riskloom.operators.feature_table import FeatureTable
-from riskloom.operators.gather import Feature, evaluate, feature_grid, gather_histories, newest_statements
+from riskloom.operators.gather import (
+    Feature,
+    evaluate,
+    feature_grid,
+    gather_histories,
+    newest_statements,
+    statement_columns,
+)
 from riskloom.operators.summaries import merge_summaries, order_statistics, statistic_arrays, summarize_pieces
 from riskloom.panel import Panel
 from riskloom.runtime import checkpoint
@@ -87,7 +94,7 @@ def _restrict(per_customer: DataFrame, customers: DataFrame | None, keys: Sequen
 def _compute(panel: Panel, features: Mapping[str, Feature], customers: DataFrame | None) -> FeatureTable:
     used = {feature.column for feature in features.values()}
     columns = [column for column in panel.features if column in used] or panel.features[:1]
-    whole, pieces = gather_histories(panel, columns)
+    whole, pieces = gather_histories(panel.statements, panel.keys, statement_columns(panel, columns))
     table = evaluate(_restrict(whole, customers, panel.keys), columns, features)
     if pieces is None:
         return table

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.arrays import constant_array
 from riskloom.functions.labels import PAYER_WEIGHT, class_weight
-from riskloom.operators.ordering import block_offsets, running_totals, sort_into_blocks
+from riskloom.operators.ordering import block_offsets, place_in_block, running_totals, sort_into_blocks
 from riskloom.operators.skew import join_lookup
 from riskloom.runtime import materialize
 
@@ -73,27 +73,30 @@ def rank_metric(scores: DataFrame, groups: Sequence[str] = (), tie_breaker: str
     Customers are ranked by descending prediction and then by ``tie_breaker``. Returns the groups with
     ``n_defaults``, ``n_paid``, ``capture_rate``, ``weighted_gini``, ``normalized_gini`` and ``metric``; the
     last four are null if a class is absent. The scores are shuffled once: after the sort, each block is
-    reduced to the number of payers that stand before each of its defaults.
+    reduced to its class counts and the places of its defaults.
     """
     block_keys = [*groups, "block"]
     ranking = sort_into_blocks(
         scores.select(*groups, "prediction", tie_breaker, "target"), groups, [F.desc("prediction"), tie_breaker]
     )
+    place = place_in_block()
+    default_place = F.when(F.col("target") == 1, place)
     blocks = materialize(
-        ranking.groupBy(*block_keys)
-        .agg(
+        ranking.groupBy(*block_keys).agg(
             F.sum("target").alias("defaults"),
             F.sum(1 - F.col("target")).alias("payers"),
-            F.min("position").alias("start"),
-            F.expr("sort_array(collect_list(IF(target = 1, position, NULL))) AS positions"),
+            F.min(place).alias("start"),
+            F.sum(F.col("target") * place).alias("place_sum"),
+            F.sort_array(F.collect_list(default_place)).alias("places"),
         )
-        .withColumn("payers_ahead", F.expr("transform(positions, (position, i) -> int(position - start - i))"))
-        .drop("start", "positions")
     )
     placed = blocks.join(block_offsets(blocks, groups, ["defaults", "payers"]), block_keys)
-    misordered = F.expr("aggregate(payers_ahead, 0L, (total, ahead) -> total + ahead)")
+    misordered = F.expr("place_sum - defaults * start - defaults * (defaults - 1) div 2")
     ordered_pairs = _big("payers") * _big(F.col("before_defaults") + F.col("defaults")) - misordered
-    captured = F.expr(f"size(filter(payers_ahead, (ahead, i) -> {PAYER_WEIGHT} * ahead + i < room))")
+    captured = F.expr(
+        f"CASE WHEN room <= 0 THEN 0 WHEN room >= defaults + {PAYER_WEIGHT} * payers THEN defaults"
+        f" ELSE size(filter(places, (place, i) -> {PAYER_WEIGHT} * (place - start - i) + i < room)) END"
+    )
     return (
         placed.withColumn("room", _room_in_top())
         .groupBy(*groups)

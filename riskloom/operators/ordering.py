@@ -29,6 +29,11 @@ def sort_into_blocks(rows: DataFrame, groups: Sequence[str], order: Sequence[Col
     return numbered.withColumn("block", F.shiftright("position", BLOCK_BITS))
 
 
+def place_in_block() -> Column:
+    """A row's ``position`` relative to its block."""
+    return F.col("position").bitwiseAND((1 << BLOCK_BITS) - 1).cast("int")
+
+
 def block_offsets(block_totals: DataFrame, groups: Sequence[str], amounts: Sequence[str]) -> DataFrame:
     """For each block and amount, the sum over earlier blocks (``before_*``) and over all (``total_*``)."""
     in_order = Window.partitionBy(*groups).orderBy("block")

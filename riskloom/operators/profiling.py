@@ -12,17 +12,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.arithmetic import percent
-from riskloom.functions.arrays import missing_count, name_at, without_nan
+from riskloom.functions.arrays import missing_count, missing_flags, name_at
 from riskloom.functions.history import statistic
 from riskloom.functions.labels import class_weight, label_name
+from riskloom.operators.columns import stack
 from riskloom.operators.history import history_block
 from riskloom.operators.skew import join_lookup
 from riskloom.panel import Panel
 from riskloom.schema import FAMILIES
 
-# A sketch of 2^14 registers has a standard error of 0.8%, and counts a handful of values exactly.
-_SKETCH_BITS = 14
-
 
 def _total(amount: Column | str, *groups: str) -> Column:
     """The sum over an already aggregated table with a few rows."""
@@ -33,12 +31,6 @@ def _with_labels(per_customer: DataFrame, panel: Panel, labels: DataFrame) -> Da
     return per_customer.join(labels, list(panel.keys))
 
 
-def _per_column(rows: DataFrame, columns: Sequence[str], aggregate: str) -> Column:
-    """An array with one aggregate per column; ``{0}`` in the SQL stands for the column without its NaNs."""
-    types = dict(rows.dtypes)
-    return F.expr(f"array({', '.join(aggregate.format(without_nan(name, types[name])) for name in columns)})")
-
-
 def labelled_panel(panel: Panel, labels: DataFrame) -> Panel:
     """The statements of labelled customers, each with its ``target``."""
     return panel.with_statements(join_lookup(panel.statements, labels, panel.keys))
@@ -67,18 +59,33 @@ def overview(panel: Panel) -> DataFrame:
     )
 
 
+def count_missing(flagged: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
+    """``n_missing`` out of ``n_rows`` per group and ``feature``, from rows that carry ``flags`` for ``columns``."""
+    return (
+        flagged.select(*groups, F.posexplode_outer("flags").alias("slot", "is_missing"))
+        .groupBy(*groups, "slot")
+        .agg(F.count("*").alias("n_rows"), F.count_if("is_missing").alias("n_missing"))
+        .withColumn("feature", name_at(columns))
+    )
+
+
+def flag_missing(panel: Panel) -> Panel:
+    """The panel's rows reduced to their ids, their date and ``flags`` that mark the missing features."""
+    flags = missing_flags(panel.statements, panel.features).alias("flags")
+    return panel.with_statements(panel.statements.select(*panel.keys, panel.statement_id, panel.date, flags))
+
+
 def column_catalogue(panel: Panel) -> DataFrame:
     """Every column's role, family and type, and how many of its cells are filled."""
     rows, columns = panel.statements, panel.statements.columns
-    counts = rows.agg(F.count("*").alias("n_rows"), _per_column(rows, columns, "count({0})").alias("present"))
     families = [FAMILIES.get(name[0]) if name in panel.features else None for name in columns]
-    return counts.select("n_rows", F.posexplode("present").alias("slot", "n_present")).select(
-        name_at(columns).alias("column_name"),
+    return count_missing(rows.select(missing_flags(rows, columns).alias("flags")), columns).select(
+        F.col("feature").alias("column_name"),
         name_at(map(panel.role, columns)).alias("column_role"),
         name_at(families).alias("family"),
         name_at(data_type for _, data_type in rows.dtypes).alias("data_type"),
-        "n_present",
-        (F.col("n_rows") - F.col("n_present")).alias("n_missing"),
+        (F.col("n_rows") - F.col("n_missing")).alias("n_present"),
+        "n_missing",
     )
 
 
@@ -168,19 +175,22 @@ def single_statement_customers(panel: Panel) -> DataFrame:
     return customers.where(F.col(panel.statement_id) == F.col("highest_id")).drop("highest_id")
 
 
-def missing_counts(panel: Panel, labels: DataFrame | None = None) -> DataFrame:
-    """``n_missing`` out of ``n_rows`` per feature; over labelled customers only if ``labels`` are given."""
-    rows = panel.statements
-    measures = [F.count("*").alias("n_rows"), _per_column(rows, panel.features, "count({0})").alias("present")]
-    if labels is None:
-        counts = rows.agg(*measures)
-    else:
-        counts = rows.groupBy(*panel.keys).agg(*measures).join(labels.hint("shuffle_hash"), list(panel.keys))
-    return (
-        counts.select("n_rows", F.posexplode_outer("present").alias("slot", "n_present"))
-        .groupBy("slot")
-        .agg(F.sum("n_rows").alias("n_rows"), F.sum(F.col("n_rows") - F.col("n_present")).alias("n_missing"))
-        .select(name_at(panel.features).alias("feature"), "n_rows", "n_missing")
+def compare_missing(train: Panel, labels: DataFrame, test: Panel) -> DataFrame:
+    """Rank the features by missing values in the labelled train rows and in test, with the gap between the two."""
+    flagged = {"train": labelled_panel(flag_missing(train), labels), "test": flag_missing(test)}
+    counts = {split: count_missing(panel.statements, panel.features) for split, panel in flagged.items()}
+    share = 100 * F.col("n_missing") / F.col("n_rows")
+    both_splits = Window.partitionBy("feature").orderBy("split")
+    other_share = F.coalesce(F.lag(share).over(both_splits), F.lead(share).over(both_splits))
+    most_missing_first = Window.partitionBy("split").orderBy(F.desc("n_missing"), "feature")
+    return stack(counts, "split").select(
+        "split",
+        "feature",
+        "n_missing",
+        share.alias("missing_percent"),
+        (F.col("n_missing") > 0).alias("has_missing"),
+        F.row_number().over(most_missing_first).alias("missing_rank"),
+        (share - other_share).alias("gap_percent"),
     )
 
 
@@ -213,52 +223,3 @@ def category_shares(panel: Panel, labels: DataFrame) -> DataFrame:
         F.col("count").alias("n_rows"),
         (F.col("count") / _total("count", "slot", "target")).alias("level_share"),
     )
-
-
-def two_valued_features(panel: Panel) -> DataFrame:
-    """The features that take exactly two values, with both values and their counts.
-
-    A first pass over all features finds their ranges and rules out those whose sketch has seen a third
-    value. Only the few that remain are read again and counted exactly.
-    """
-    sketch = "hll_sketch_estimate(hll_sketch_agg(IF({0} IS NULL, NULL, xxhash64({0} + 0D)), 8))"
-    rows = panel.statements
-    estimates = rows.agg(_per_column(rows, panel.features, sketch)).first()[0]
-    candidates = [name for name, estimate in zip(panel.features, estimates) if 0 < estimate <= 2]
-    frequencies = panel.cells(candidates).where("x IS NOT NULL").groupBy("slot", "x").count()
-    return (
-        frequencies.groupBy(name_at(candidates).alias("feature"))
-        .agg(
-            F.min("x").alias("low_value"),
-            F.max("x").alias("high_value"),
-            F.min_by("count", "x").alias("n_low"),
-            F.max_by("count", "x").alias("n_high"),
-            ((F.min("x") == 0) & (F.max("x") == 1)).alias("is_zero_one"),
-            F.count("*").alias("n_values"),
-        )
-        .where("n_values = 2")
-        .drop("n_values")
-    )
-
-
-def approximate_distinct(rows: DataFrame) -> DataFrame:
-    """Each column's exact number of values and its estimated number of different ones, in one pass."""
-    sketch = f"hll_sketch_agg(IF({{0}} IS NULL, NULL, xxhash64({{0}})), {_SKETCH_BITS})"
-    measures = f"struct(count({{0}}) AS n_present, hll_sketch_estimate({sketch}) AS n_distinct)"
-    return (
-        rows.agg(_per_column(rows, rows.columns, measures).alias("columns"))
-        .select(F.posexplode("columns").alias("slot", "counts"))
-        .select(name_at(rows.columns).alias("column_name"), "counts.*")
-    )
-
-
-def approximate_edges(panel: Panel, n_bins: int = 20, accuracy: int = 4_000) -> DataFrame:
-    """The inner ``n_bins``-quantiles of every numeric feature, each within 1 / ``accuracy`` of its rank."""
-    shares = f"from_json('{[k / n_bins for k in range(1, n_bins)]}', 'array<double>')"
-    measures = f"struct(count({{0}}) AS n_values, percentile_approx(double({{0}}), {shares}, {accuracy}) AS edges)"
-    return (
-        panel.statements.agg(_per_column(panel.statements, panel.numeric, measures).alias("columns"))
-        .select(F.posexplode("columns").alias("slot", "sketch"))
-        .select("slot", "sketch.n_values", F.posexplode("sketch.edges").alias("step", "edge"))
-        .select(name_at(panel.numeric).alias("feature"), (F.col("step") + 1).alias("k"), "n_values", "edge")
-    )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +16,9 @@ MAX_BROADCAST_ROWS = 500_000
 # Up to this many keys are carried in the query plan.
 MAX_LISTED_KEYS = 10_000
 
+# Up to this many are also spelled out as a filter.
+_MAX_FILTER_KEYS = 100
+
 # A key with more rows than this is too large to be sent to one task of a join.
 HOT_KEY_ROWS = 100_000
 
@@ -23,10 +27,18 @@ def _keys_above(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("group_rows")).where(F.col("group_rows") > size)
 
 
-def _listed(keys: DataFrame, limit: int) -> tuple[DataFrame, int]:
-    """The first ``limit`` keys as a broadcast local relation, and how many those are."""
+def _listed(keys: DataFrame, limit: int) -> tuple[DataFrame, pa.Table]:
+    """The first ``limit`` keys, both as a broadcast local relation and as values."""
     table = keys.limit(limit).toArrow()
-    return F.broadcast(keys.sparkSession.createDataFrame(table, keys.schema)), table.num_rows
+    return F.broadcast(keys.sparkSession.createDataFrame(table, keys.schema)), table
+
+
+def _narrowed(rows: DataFrame, keys: Sequence[str], values: pa.Table) -> DataFrame:
+    """Filter on a handful of keys ahead of the join, so that the scan can skip the row groups without them."""
+    if values.num_rows <= _MAX_FILTER_KEYS:
+        for key in keys:
+            rows = rows.where(F.col(key).isin(values[key].to_pylist()))
+    return rows
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -39,11 +51,11 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     if lookup.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), keys, how)
     shuffled = lookup.hint("shuffle_hash")
-    hot, n_hot = _listed(_keys_above(rows, keys, HOT_KEY_ROWS).orderBy(F.desc("group_rows")), MAX_LISTED_KEYS)
-    if n_hot == 0:
+    hot, values = _listed(_keys_above(rows, keys, HOT_KEY_ROWS).orderBy(F.desc("group_rows")), MAX_LISTED_KEYS)
+    if values.num_rows == 0:
         return rows.join(shuffled, keys, how)
     hot_lookup = F.broadcast(lookup.join(hot, keys, "left_semi"))
-    in_place = rows.join(hot, keys, "left_semi").join(hot_lookup, keys, how)
+    in_place = _narrowed(rows, keys, values).join(hot, keys, "left_semi").join(hot_lookup, keys, how)
     return rows.join(hot, keys, "left_anti").join(shuffled, keys, how).unionByName(in_place)
 
 
@@ -55,10 +67,10 @@ def split_by_group_size(rows: DataFrame, keys: Sequence[str], size: int) -> tupl
     """
     keys = list(keys)
     large = _keys_above(rows, keys, size)
-    listed, n_listed = _listed(large, MAX_LISTED_KEYS + 1)
-    if n_listed == 0:
+    listed, values = _listed(large, MAX_LISTED_KEYS + 1)
+    if values.num_rows == 0:
         return rows, None
-    if n_listed <= MAX_LISTED_KEYS:
-        return rows.join(listed, keys, "left_anti"), rows.join(listed, keys)
+    if values.num_rows <= MAX_LISTED_KEYS:
+        return rows.join(listed, keys, "left_anti"), _narrowed(rows, keys, values).join(listed, keys)
     large = materialize(large)
     return join_lookup(rows, large, keys, "left_anti"), join_lookup(rows, large, keys)

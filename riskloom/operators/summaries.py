@@ -75,7 +75,7 @@ def order_statistics(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
         *keys, F.posexplode_outer("values").alias("slot", "x")
     )
     frequencies = (
-        cells.where(~F.isnan("x"))
+        cells.where("x IS NOT NULL AND NOT isnan(x)")
         .groupBy(*group, "x")
         .agg(F.count("*").alias("frequency"))
         .withColumn("band", F.coalesce(F.expr(_BAND), F.lit(0)))

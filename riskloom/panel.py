@@ -79,5 +79,7 @@ class Panel:
 
     def cells(self, columns: Sequence[str], *carried: str) -> DataFrame:
         """One row per statement and column: the ``carried`` columns, the column's ``slot`` and its ``x``."""
-        cells = self.statements.select(*carried, F.posexplode(self.packed(columns)).alias("slot", "x"))
+        # Packing first hands the generator narrow rows, so that it joins the next operators in generated code.
+        packed = self.statements.select(*carried, self.packed(columns).alias("values"))
+        cells = packed.select(*carried, F.posexplode_outer("values").alias("slot", "x"))
         return cells.withColumn("x", unpacked("x"))

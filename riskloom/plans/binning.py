@@ -9,10 +9,10 @@ from riskloom.functions.arrays import name_at
 from riskloom.models.bins import BinLookup, apply_bins, bin_label, bin_starts
 from riskloom.operators import binning
 from riskloom.operators.binning import BIN_COUNTS, MIN_INFORMATION_VALUE, MISSING_BIN
+from riskloom.operators.columns import for_each_split
 from riskloom.operators.feature_table import FeatureTable
 from riskloom.operators.history import code_features, history_table, latest_table
 from riskloom.operators.skew import join_lookup
-from riskloom.plans.features import for_each_split
 from riskloom.runtime import materialize
 from riskloom.sources.feature_store import FeatureStore
 from riskloom.sources.inputs import Inputs

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,10 +80,8 @@ def single_feature_rank_metric(spark: SparkSession, data_dir: str) -> DataFrame:
             "target",
         )
     )
-    candidates = [(column, direction) for column in panel.numeric for direction in ("high", "low")]
-    rankings = local_table(
-        spark, [(place, *pair) for place, pair in enumerate(candidates)], "ranking int, feature string, direction string"
-    )
+    candidates = [(place, *pair) for place, pair in enumerate(product(panel.numeric, ("high", "low")))]
+    rankings = local_table(spark, candidates, "ranking int, feature string, direction string")
     return rankings.join(metrics.rank_metric(scores, ["ranking"], "id_order"), "ranking", "left").select(
         "feature",
         "direction",

@@ -7,7 +7,7 @@ are both missing.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from riskloom.functions.arithmetic import replace_infinity
 from riskloom.functions.arrays import name_at, quote
 from riskloom.functions.history import DEFAULT_RECIPE, Formula
 from riskloom.operators import encoding
-from riskloom.operators.columns import names_by_prefix, nan_to_null, stack
+from riskloom.operators.columns import for_each_split, names_by_prefix, nan_to_null, stack
 from riskloom.operators.feature_table import FeatureTable
 from riskloom.operators.history import (
     distinct_statements,
@@ -91,13 +91,6 @@ _REFRESH_SAMPLE = (
 )
 
 
-def for_each_split(
-    spark: SparkSession, job: Callable[[str], DataFrame], splits: Sequence[str] = SPLITS
-) -> DataFrame:
-    """Run ``job`` for all splits at the same time, and stack the results under a ``split`` column."""
-    return stack(dict(zip(splits, run_concurrently(spark, job, splits))), "split")
-
-
 def _numeric_block(spark: SparkSession, data_dir: str, block: Mapping[str, Formula]) -> DataFrame:
     panel = Inputs(spark, data_dir).joint_panel()
     return history_block(panel, panel.numeric, block)
@@ -234,7 +227,8 @@ def refresh_feature_table(
     """
     panel = Inputs(spark, data_dir).panel(split)
     rows = panel.statements
-    table = UpsertTable(TableStore.at(spark, out_dir).child(f"features/refreshed/{split}"), panel.keys, WIDE_TABLE_OPTIONS)
+    store = TableStore.at(spark, out_dir).child(f"features/refreshed/{split}")
+    table = UpsertTable(store, panel.keys, WIDE_TABLE_OPTIONS)
     start = since or rows.agg(F.trunc(F.max(panel.date), "month")).first()[0]
     is_new = F.col(panel.date) >= F.lit(start).cast("date")
     action = F.when(F.bool_and(is_new), "inserted").when(F.bool_or(is_new), "updated").otherwise("kept")
@@ -246,7 +240,8 @@ def refresh_feature_table(
     touched = join_lookup(rows, actions.where("merge_action <> 'kept'"), panel.keys, "left_semi")
     table.upsert(0, lambda _: features_of(rows.where(~is_new)))
     table.upsert(table.next_version(), lambda _: features_of(touched))
-    return actions.join(table.read(["customer_id", *_REFRESH_SAMPLE]), "customer_id", "right").fillna("kept", "merge_action")
+    merged = table.read(["customer_id", *_REFRESH_SAMPLE])
+    return actions.join(merged, "customer_id", "right").fillna("kept", "merge_action")
 
 
 def dummy_encode_statements(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -7,12 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.operators import density, profiling
-from riskloom.operators.columns import stack
+from riskloom.operators import density, profiling, sketches
+from riskloom.operators.columns import for_each_split
 from riskloom.operators.correlation import pairwise_correlation
 from riskloom.panel import Panel
 from riskloom.runtime import run_concurrently
-from riskloom.schema import SPLITS
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.store import TableStore
 
@@ -39,7 +38,7 @@ __all__ = [
 
 def _per_split(spark: SparkSession, data_dir: str, describe: Callable[[Panel], DataFrame]) -> DataFrame:
     inputs = Inputs(spark, data_dir)
-    return stack({split: describe(inputs.panel(split)) for split in SPLITS}, "split")
+    return for_each_split(spark, lambda split: describe(inputs.panel(split)))
 
 
 def _train(spark: SparkSession, data_dir: str) -> tuple[Panel, DataFrame]:
@@ -98,21 +97,7 @@ def single_statement_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the features by missing values in labelled train rows and in test, and compare the two."""
     inputs = Inputs(spark, data_dir)
-    counts = {
-        "train": profiling.missing_counts(inputs.panel("train"), inputs.labels()),
-        "test": profiling.missing_counts(inputs.panel("test")),
-    }
-    percent = F.try_divide(100 * F.col("n_missing"), F.col("n_rows"))
-    pair = Window.partitionBy("feature").orderBy("split")
-    return stack(counts, "split").select(
-        "split",
-        "feature",
-        "n_missing",
-        percent.alias("missing_percent"),
-        (F.col("n_missing") > 0).alias("has_missing"),
-        F.row_number().over(Window.partitionBy("split").orderBy(F.desc("n_missing"), "feature")).alias("missing_rank"),
-        (percent - F.coalesce(F.lag(percent).over(pair), F.lead(percent).over(pair))).alias("gap_percent"),
-    )
+    return profiling.compare_missing(inputs.panel("train"), inputs.labels(), inputs.panel("test"))
 
 
 def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,17 +123,17 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def binary_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features that take exactly two values in train, whatever their declared role."""
-    return profiling.two_valued_features(Inputs(spark, data_dir).panel("train"))
+    return sketches.two_valued_features(Inputs(spark, data_dir).panel("train"))
 
 
 def approx_bin_edges(spark: SparkSession, data_dir: str, *, n_bins: int = 20) -> DataFrame:
     """Estimated quantile edges of every numeric feature in train and in test."""
-    return _per_split(spark, data_dir, lambda panel: profiling.approximate_edges(panel, n_bins))
+    return _per_split(spark, data_dir, lambda panel: sketches.approximate_edges(panel, n_bins))
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of different values in every column, to spot constant, binary and code columns."""
-    return _per_split(spark, data_dir, lambda panel: profiling.approximate_distinct(panel.statements))
+    return _per_split(spark, data_dir, lambda panel: sketches.approximate_distinct(panel.statements))
 
 
 def profile_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

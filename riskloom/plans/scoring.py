@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.models.forest import load_forests, staged_log_loss
-from riskloom.models.scorecard import load_scorecards
+from riskloom.models.scorecard import ALGORITHM, load_scorecards
 from riskloom.models.scoring import features_of, score
+from riskloom.operators.blending import STANDARD_BLEND, Member, blend, rows_of_members
 from riskloom.operators.feature_table import FeatureTable
 from riskloom.operators.history import history_table, latest_table, resolve_features
 from riskloom.panel import Panel
@@ -18,7 +19,13 @@ from riskloom.sources.inputs import Inputs
 from riskloom.sources.predictions import write_predictions
 from riskloom.sources.store import TableStore
 
-__all__ = ["score_saved_trees", "score_saved_scorecard_history", "score_saved_scorecard_latest", "loss_by_round"]
+__all__ = [
+    "score_saved_trees",
+    "score_saved_scorecard_history",
+    "score_saved_scorecard_latest",
+    "score_saved_blend",
+    "loss_by_round",
+]
 
 
 def score_saved_trees(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -36,7 +43,8 @@ def _score_saved_scorecard(
 ) -> DataFrame:
     scorecards = load_scorecards(inputs.scorecard_bins(name), inputs.scorecard_weights(name))
     predictions = score(reduce_panel(inputs.panel("test"), features_of(scorecards)), scorecards)
-    return write_predictions(TableStore.at(inputs.spark, out_dir), f"predictions/{name}_scorecard", predictions, ["fold"])
+    store = TableStore.at(inputs.spark, out_dir)
+    return write_predictions(store, f"predictions/{name}_scorecard", predictions, ["fold"])
 
 
 def score_saved_scorecard_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -49,11 +57,34 @@ def score_saved_scorecard_latest(spark: SparkSession, data_dir: str, out_dir: st
     return _score_saved_scorecard(Inputs(spark, data_dir), out_dir, "latest", latest_table)
 
 
+def score_saved_blend(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    members: Sequence[tuple[str, int, float]] = STANDARD_BLEND,
+) -> DataFrame:
+    """Score all test customers with a blend of saved (algorithm, fold, weight) models, and write the submission.
+
+    The 'logistic' members are folds of the history scorecard. Features are computed once for all members.
+    """
+    inputs, members = Inputs(spark, data_dir), [Member(*member) for member in members]
+    models = load_forests(rows_of_members(inputs.table("tree_nodes"), members))
+    weights = inputs.scorecard_weights("history").withColumn("algorithm", F.lit(ALGORITHM))
+    models += load_scorecards(inputs.scorecard_bins("history"), rows_of_members(weights, members))
+    saved = {(model.algorithm, model.fold) for model in models}
+    if unsaved := [member for member in members if (member.algorithm, member.fold) not in saved]:
+        raise ValueError(f"there is no saved model for {unsaved}")
+    blended = blend(score(history_table(inputs.panel("test"), features_of(models)), models), members)
+    return write_predictions(TableStore.at(spark, out_dir), "predictions/blend", blended)
+
+
 def loss_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each saved tree model's held-out log loss tree by tree, and mark the tree at which to stop."""
     inputs = Inputs(spark, data_dir)
     forests = load_forests(inputs.table("tree_nodes"))
     held_out = inputs.saved_folds(*{forest.algorithm for forest in forests})
-    customers = held_out.groupBy("customer_id", "target").agg(F.collect_list(F.struct("algorithm", "fold")).alias("models"))
+    one_per_algorithm = F.collect_list(F.struct("algorithm", "fold")).alias("models")
+    customers = held_out.groupBy("customer_id", "target").agg(one_per_algorithm)
     table = history_table(inputs.panel("train"), features_of(forests), customers)
     return staged_log_loss(table.with_rows(table.rows.select("target", "values", F.inline("models"))), forests)

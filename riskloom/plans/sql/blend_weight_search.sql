@@ -5,7 +5,8 @@ WITH customers AS (
     FROM scores WHERE algorithm IN ('large_leaf', 'logistic', 'shallow')
     GROUP BY customer_id, target HAVING count(*) = 3
 ), blends AS (
-    SELECT *, weights[1]::INT AS w_large_leaf, weights[2]::INT AS w_shallow, 10 - w_large_leaf - w_shallow AS w_logistic,
+    SELECT *, weights[1]::INT AS w_large_leaf, weights[2]::INT AS w_shallow,
+           10 - w_large_leaf - w_shallow AS w_logistic,
            round((w_large_leaf * by_name[1] + w_shallow * by_name[3] + w_logistic * by_name[2]) / 10, 9) AS blend
     FROM customers
 ), ranked AS (
@@ -16,7 +17,8 @@ WITH customers AS (
 ), measured AS (
     SELECT w_large_leaf, w_shallow, w_logistic, count(*) AS n_customers,
            if(p * n > 0, sum(if(cw <= total // 25, target, 0)) / p
-                         + (sum(w * cp) / p - sum(w * cw) / total) / (10 * n * (total - 19) / total), NULL) / 2 AS metric
+                         + (sum(w * cp) / p - sum(w * cw) / total) / (10 * n * (total - 19) / total), NULL) / 2
+               AS metric
     FROM ranked GROUP BY w_large_leaf, w_shallow, w_logistic, p, n, total
 )
 SELECT *, row_number() OVER (ORDER BY round(metric, 12) DESC, w_large_leaf, w_shallow) = 1 AS is_best FROM measured

@@ -6,7 +6,8 @@ WITH labelled AS (
     SELECT feature, list_distinct([sorted[k * len(sorted) // 20 + 1] FOR k IN range(1, 20)]) AS cuts
     FROM (SELECT feature, list(x ORDER BY x) FILTER (isfinite(x)) AS sorted FROM labelled GROUP BY feature)
 ), shares AS (
-    SELECT feature, sum(1 - target) / sum(sum(1 - target)) OVER bins AS p, sum(target) / sum(sum(target)) OVER bins AS q,
+    SELECT feature, sum(1 - target) / sum(sum(1 - target)) OVER bins AS p,
+           sum(target) / sum(sum(target)) OVER bins AS q,
            min(target) < max(target) AS has_both_classes
     FROM (SELECT feature, target, if(is_code OR x IS NULL, x, len([cut FOR cut IN cuts IF cut <= x])) AS bin
           FROM labelled JOIN edges USING (feature))

@@ -31,9 +31,8 @@ def ingest_submissions(spark: SparkSession, data_dir: str, out_dir: str | None =
     The tables ``accepted`` and ``quarantine`` are published from the ledger, which is also what is returned.
     """
     store = TableStore.at(spark, out_dir).child("submissions")
-    parsed = materialize(parse_lines(Inputs(spark, data_dir).table("submission_lines")))
-    faulty_text = F.when(F.col("fault").isNotNull(), F.col("line_text"))
-    ledger = store.replace_partitions("ledger", with_status(parsed).withColumn("line_text", faulty_text), _FILE)
+    parsed = materialize(parse_lines(Inputs(spark, data_dir).submission_lines()))
+    ledger = store.replace_partitions("ledger", with_status(parsed), _FILE)
     accepted = ledger.where("status = 'accepted'").select(*_FILE, "customer_id", "prediction")
     run_together(
         spark, lambda: store.write("accepted", accepted, _FILE), lambda: store.write("quarantine", _quarantined(ledger))
@@ -42,7 +41,7 @@ def ingest_submissions(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def _blend_files(inputs: Inputs, store: TableStore, members: Sequence[Member]) -> DataFrame:
-    parsed = materialize(parse_lines(blending.rows_of_members(inputs.table("submission_lines"), members)))
+    parsed = materialize(parse_lines(blending.rows_of_members(inputs.submission_lines(), members)))
     blended = materialize(blending.blend(accepted_predictions(parsed), members))
     run_together(
         inputs.spark,
@@ -81,7 +80,7 @@ def best_fold_blend(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def fold_average_submission(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Average each algorithm's per-fold prediction files into one submission, and show how far they differ."""
-    accepted = accepted_predictions(parse_lines(Inputs(spark, data_dir).table("submission_lines")))
+    accepted = accepted_predictions(parse_lines(Inputs(spark, data_dir).submission_lines()))
     averages = materialize(blending.average_folds(accepted))
     write_predictions(TableStore.at(spark, out_dir), "fold_averages", averages, ["algorithm"])
     return averages

@@ -12,8 +12,13 @@ from riskloom.operators.feature_table import FeatureTable
 from riskloom.schema import check_split
 from riskloom.sources.store import TableStore
 
-# Derived features rarely repeat, and a dictionary for each of thousands of columns doubles the writing time.
-WIDE_TABLE_OPTIONS = {"parquet.enable.dictionary": "false"}
+# Derived features rarely repeat and are never filtered on. Keeping a dictionary and statistics for each of
+# thousands of columns would more than double the writing time.
+WIDE_TABLE_OPTIONS = {
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -54,7 +59,8 @@ class FeatureStore:
 
     def write_folds(self, table: FeatureTable) -> FoldTable:
         """Store a labelled table with one folder per ``fold``; every customer is stored once."""
-        return FoldTable(self.write_table("folds", table, ["fold"]))
+        by_fold = table.with_rows(table.rows.hint("rebalance", "fold"))
+        return FoldTable(self.write_table("folds", by_fold, ["fold"]))
 
     def read_folds(self) -> FoldTable:
         """The table that ``write_folds`` stored."""

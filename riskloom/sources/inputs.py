@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.operators.columns import stack
 from riskloom.panel import Panel
 from riskloom.schema import SPLITS, STATEMENT_COLUMNS, TABLE_COLUMNS, check_columns, check_split, ddl
+from riskloom.sources.predictions import read_raw_lines
 from riskloom.sources.store import exists
 
 
@@ -42,6 +43,15 @@ class Inputs:
         path = self._path("train_labels", "csv")
         return self.spark.read.csv(path, schema, header=True, enforceSchema=False, mode="FAILFAST")
 
+    def submission_lines(self) -> DataFrame:
+        """The raw lines of prediction files: the table if it is there, and otherwise the files themselves.
+
+        Those are expected under ``submissions/algorithm=NAME/fold=NUMBER``.
+        """
+        if exists(self.spark, self._path("submission_lines")):
+            return self.table("submission_lines")
+        return read_raw_lines(self.spark, f"{self.folder}/submissions")
+
     def statements(self, split: str) -> DataFrame:
         """One statement table with whatever features it has. Dates delivered as text are parsed."""
         rows = self._delivered(f"{check_split(split)}_statements")

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.operators.ordering import sort_into_blocks
+from riskloom.runtime import materialize
 from riskloom.sources.store import TableStore, replacing_writer
 
 HEADER = "customer_ID,prediction"
@@ -37,11 +39,25 @@ def write_predictions(
     return stored.select(*partition_by, "customer_id", "prediction")
 
 
+def read_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of text files in folders by ``algorithm`` and ``fold``, with a ``line_id`` that rises in a file."""
+    # Only a line feed ends a line, so a stray carriage return stays in its line and is judged with it.
+    lines = spark.read.text(folder, lineSep="\n").select(
+        *_FILE,
+        F.col("value").alias("line_text"),
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("row"),
+    )
+    numbered = sort_into_blocks(lines, [], ["file_path", "file_block_start", "row"])
+    return materialize(numbered.select(F.col("position").alias("line_id"), *_FILE, "line_text"))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Check each raw ``line_text`` on its own, so that a broken line never affects its neighbours.
 
-    A valid line gets ``customer_id`` and ``prediction``. Any other line gets a ``fault``, which is 'header'
-    for the header line. One trailing carriage return is allowed; nothing is trimmed or case-folded.
+    A valid line gets ``customer_id`` and ``prediction`` in place of its text. Any other line gets a ``fault``,
+    which is 'header' for the header. One trailing carriage return is allowed; nothing is trimmed or case-folded.
     """
     text, fields, customer, number = map(F.col, ("text", "fields", "customer", "number"))
     fault = (
@@ -60,7 +76,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .withColumn("number", F.regexp_extract(F.get(fields, 1), _NUMBER_FIELD, 2).try_cast("double"))
         .withColumn("fault", fault)
         .select(
-            *lines.columns,
+            "line_id",
+            *_FILE,
+            F.when(~is_valid, F.col("line_text")).alias("line_text"),
             "fault",
             F.when(is_valid, customer).alias("customer_id"),
             F.when(is_valid, number).alias("prediction"),

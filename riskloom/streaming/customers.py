@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,14 +13,14 @@ from riskloom.models.scorecard import load_scorecards
 from riskloom.models.scoring import features_of, score
 from riskloom.operators.columns import nan_to_null
 from riskloom.operators.feature_table import FeatureTable
-from riskloom.operators.gather import evaluate, feature_grid, gather_histories, newest_statements
+from riskloom.operators.gather import evaluate, feature_grid, gather_histories, newest_statements, statement_columns
 from riskloom.operators.history import latest_statements
 from riskloom.operators.summaries import merge_summaries, summarize_pieces
 from riskloom.panel import Panel
 from riskloom.runtime import checkpoint
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.store import TableStore
-from riskloom.streaming.runner import FILES_PER_BATCH, catch_up, maintain_table
+from riskloom.streaming.runner import FILES_PER_BATCH, catch_up, first_sightings, maintain_table
 
 __all__ = ["stream_latest_statement", "stream_history_features", "stream_score_latest"]
 
@@ -55,14 +57,14 @@ def stream_latest_statement(
     )
 
 
-def _updated_histories(arrivals: Panel, stored: DataFrame | None) -> DataFrame:
+def _updated_histories(panel: Panel, arrivals: DataFrame, stored: DataFrame | None) -> DataFrame:
     """The stored rows of the customers in ``arrivals``, extended by those new, distinct statements.
 
     A row holds the customer's newest statements and, per column, its features with the summary behind them.
     Its size does not depend on the length of the history, and old statements are never read again.
     """
-    keys, columns = list(arrivals.keys), arrivals.numeric
-    whole, oversized = gather_histories(arrivals, columns)
+    keys, columns = list(panel.keys), panel.numeric
+    whole, oversized = gather_histories(arrivals, keys)
     pieces = checkpoint(whole if oversized is None else whole.unionByName(oversized))
     summaries = summarize_pieces(pieces, keys, columns)
     if stored is not None:
@@ -85,11 +87,12 @@ def stream_history_features(
 ) -> DataFrame:
     """Keep each test customer's history aggregates and recent trends current, and return them by feature."""
     panel = Panel.of(Inputs(spark, data_dir).statement_stream("test", files_per_batch))
+    packed = panel.statements.select(*panel.keys, panel.statement_id, *statement_columns(panel, panel.numeric))
     table = maintain_table(
-        panel.statements.drop(*panel.categorical).dropDuplicates([panel.statement_id]),
+        first_sightings(packed, [panel.statement_id]),
         TableStore.at(spark, out_dir).child("streams/history_features"),
         panel.keys,
-        lambda batch, stored: _updated_histories(panel.with_statements(batch), stored),
+        partial(_updated_histories, panel),
     )
     return table.select("customer_id", F.inline("features")).select(
         "customer_id",
@@ -120,7 +123,7 @@ def stream_score_latest(
     ids = ["statement_id", "customer_id", "s_2"]
     panel = Panel.of(inputs.statement_stream("test", files_per_batch))
     scored = score(FeatureTable.from_wide(panel.statements, features_of(scorecards), ids), scorecards)
-    distinct = scored.select(*ids, "prediction").dropDuplicates(["statement_id"])
+    distinct = first_sightings(scored.select(*ids, "prediction"), ["statement_id"])
     catch_up(distinct.writeStream.format("parquet").option("path", store.path("table")), store)
 
     scores = spark.read.schema(distinct.schema).parquet(store.path("table"))

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.arrays import missing_flags, name_at
 from riskloom.operators.history import distinct_statements
+from riskloom.operators.profiling import count_missing, flag_missing
 from riskloom.panel import Panel
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.store import TableStore
-from riskloom.streaming.runner import FILES_PER_BATCH, maintain_table
+from riskloom.streaming.runner import FILES_PER_BATCH, first_sightings, maintain_table
 
 __all__ = ["stream_target_by_month", "stream_missing_monitor"]
 
@@ -45,22 +45,8 @@ def stream_target_by_month(
         return totals.withColumn("statement_share", F.col("n_statements") / month_total)
 
     store = TableStore.at(spark, out_dir).child("streams/target_by_month")
-    return maintain_table(sightings.dropDuplicates(["month_start", "statement", "customer"]), store, keys, changed_months)
-
-
-def _flagged(panel: Panel) -> Panel:
-    flags = missing_flags(panel.statements, panel.features).alias("flags")
-    return panel.with_statements(panel.statements.select(panel.statement_id, panel.date, flags))
-
-
-def _missing_shares(flagged: DataFrame, panel: Panel, *groups: str) -> DataFrame:
-    counts = (
-        flagged.select(*groups, F.posexplode_outer("flags").alias("slot", "is_missing"))
-        .groupBy(*groups, "slot")
-        .agg(F.count("*").alias("n_statements"), F.count_if("is_missing").alias("n_missing"))
-    )
-    share = (F.col("n_missing") / F.col("n_statements")).alias("missing_share")
-    return counts.select(*groups, name_at(panel.features).alias("feature"), "n_statements", "n_missing", share)
+    arrivals = first_sightings(sightings, ["month_start", "statement", "customer"])
+    return maintain_table(arrivals, store, keys, changed_months)
 
 
 def stream_missing_monitor(
@@ -68,18 +54,26 @@ def stream_missing_monitor(
 ) -> DataFrame:
     """Watch month by month whether test statements miss values at the same rates as the train statements."""
     inputs, store = Inputs(spark, data_dir), TableStore.at(spark, out_dir).child("streams/missing_monitor")
+    share = F.col("n_missing") / F.col("n_rows")
 
     def train_shares() -> DataFrame:
-        train = _flagged(inputs.panel("train"))
-        return _missing_shares(distinct_statements(train), train).selectExpr("feature", "missing_share AS train_share")
+        train = flag_missing(inputs.panel("train"))
+        return count_missing(distinct_statements(train), train.features).select("feature", share.alias("train_share"))
 
     one_per_feature = F.broadcast(store.resume("train_shares", train_shares))
-    panel = _flagged(Panel.of(inputs.statement_stream("test", files_per_batch)))
-    arrivals = panel.statements.dropDuplicates([panel.statement_id]).withColumn("month_start", F.trunc(panel.date, "month"))
 
-    def compared(batch: DataFrame, _: DataFrame | None) -> DataFrame:
-        gap = (F.col("missing_share") - F.col("train_share")).alias("share_gap")
-        return batch.join(one_per_feature, "feature", "left").select(*batch.columns, "train_share", gap)
+    def compare(changed_months: DataFrame, _: DataFrame | None) -> DataFrame:
+        return changed_months.join(one_per_feature, "feature", "left").select(
+            "month_start",
+            "feature",
+            F.col("n_rows").alias("n_statements"),
+            "n_missing",
+            share.alias("missing_share"),
+            "train_share",
+            (share - F.col("train_share")).alias("share_gap"),
+        )
 
-    monthly = _missing_shares(arrivals, panel, "month_start")
-    return maintain_table(monthly, store, ["month_start", "feature"], compared, output_mode="update")
+    test = flag_missing(Panel.of(inputs.statement_stream("test", files_per_batch)))
+    dated = test.statements.select("statement_id", F.trunc("s_2", "month").alias("month_start"), "flags")
+    monthly = count_missing(first_sightings(dated, ["statement_id"]), test.features, ["month_start"])
+    return maintain_table(monthly, store, ["month_start", "feature"], compare, output_mode="update")

@@ -2,22 +2,58 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskloom.runtime import cached
 from riskloom.sources.store import TableStore
 from riskloom.sources.upsert import UpsertTable
 
-# Bounds the work of a batch, and with it the share of any one customer or statement that a task can get.
 FILES_PER_BATCH = 1_000
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pass on one row per key, however many batches apart its copies arrive.
+
+    Spark's own deduplication sends every copy of a key to one task, so each task first thins out its rows.
+    """
+    keys = list(keys)
+
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("row", pa.array(np.arange(batch.num_rows)))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].to_numpy())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """The streams remember every statement id, which is too much for the heap. A configured store is kept."""
+    if spark.conf.get(_STATE_STORE, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE)
+
 
 def catch_up(writer: DataStreamWriter, store: TableStore) -> None:
     """Process everything that has arrived, starting where the last run into ``store`` ended."""
-    writer.option("checkpointLocation", store.path("progress")).trigger(availableNow=True).start().awaitTermination()
+    with _state_on_disk(store.spark):
+        query = writer.option("checkpointLocation", store.path("progress")).trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
 def maintain_table(
