@@ -8,6 +8,7 @@ over speed. The tests compare each job with its definition. A first line ``-- us
 from __future__ import annotations
 
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 _USES = "-- uses:"
 
@@ -27,11 +28,20 @@ def _standalone(sql: str) -> str:
     return f"WITH {shared}\nSELECT * FROM (\n{sql})" if shared else sql
 
 
-def sql_definitions() -> dict[str, str]:
-    """One self-contained query per job name."""
+def _definition_files() -> dict[str, Traversable]:
     return {
-        path.name.removesuffix(".sql"): _standalone(path.read_text())
+        path.name.removesuffix(".sql"): path
         for package in ("riskloom.plans", "riskloom.streaming")
-        for path in sorted((files(package) / "sql").iterdir(), key=lambda path: path.name)
+        for path in (files(package) / "sql").iterdir()
         if path.name.endswith(".sql")
     }
+
+
+def defined_jobs() -> list[str]:
+    """The names of the jobs that have a definition."""
+    return sorted(_definition_files())
+
+
+def sql_definition(job: str) -> str:
+    """The job's definition as one self-contained query."""
+    return _standalone(_definition_files()[job].read_text())

@@ -8,12 +8,14 @@ to the JVM instead of thousands.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _EXACT_AS_FLOAT = {"tinyint", "smallint", "float"}
+_GROUP_WIDTH = 48
 
 
 def quote(name: str) -> str:
@@ -42,6 +44,22 @@ def unpacked(element: Column | str) -> Column:
     return F.nanvl(value.cast("double"), F.lit(None))
 
 
+def unpivot(
+    rows: DataFrame, columns: Sequence[str], as_array: Callable[[Sequence[str]], Column], carried: Sequence[str] = ()
+) -> DataFrame:
+    """One row per input row and column: the ``carried`` columns, the column's ``slot`` and its element ``x``.
+
+    The columns are taken in groups. Each group's scan reads only its own columns, and is narrow enough to run
+    as one piece of generated code with the aggregate that follows.
+    """
+    groups = [
+        rows.select(*carried, F.posexplode(as_array(columns[start : start + _GROUP_WIDTH])).alias("place", "x"))
+        .select(*carried, (F.col("place") + start).alias("slot"), "x")
+        for start in range(0, max(len(columns), 1), _GROUP_WIDTH)
+    ]
+    return reduce(DataFrame.union, groups)
+
+
 def missing_flags(rows: DataFrame, columns: Sequence[str]) -> Column:
     """An array that is true for each of ``columns`` that is null or NaN on the row."""
     types = dict(rows.dtypes)

@@ -73,16 +73,25 @@ class BinLookup:
         outputs = {field: matrix(field, fallbacks) for field, fallbacks in _FALLBACKS.items()}
         return cls(features, np.unique(columns[entries["is_code"]]), matrix("start", (np.nan, np.nan)), outputs)
 
-    def look_up(self, values: np.ndarray, output: str = "woe") -> np.ndarray:
-        """The ``woe``, ``event_rate`` or ``bin_no`` of each value's bin; the columns are ``features``."""
+    @property
+    def row_type(self) -> np.dtype:
+        """The smallest type that can number the rows, which as a rule is one byte."""
+        return np.min_scalar_type(len(self.starts))
+
+    def locate(self, values: np.ndarray) -> np.ndarray:
+        """The row that each value belongs to; the columns of ``values`` are ``features``."""
         known = ~np.isnan(values)
-        rows = known.astype(np.int16)
+        rows = known.astype(self.row_type)
         for starts in self.starts[_FIRST_BIN_ROW:]:
             rows += values >= starts
         codes = self.code_columns
         listed = self.starts[rows[:, codes], codes] == values[:, codes]
         rows[:, codes] = np.where(listed, rows[:, codes], known[:, codes])
-        return np.take_along_axis(self.outputs[output], rows, axis=0)
+        return rows
+
+    def look_up(self, values: np.ndarray, output: str = "woe") -> np.ndarray:
+        """The ``woe``, ``event_rate`` or ``bin_no`` of each value's bin."""
+        return np.take_along_axis(self.outputs[output], self.locate(values), axis=0)
 
 
 def apply_bins(table: FeatureTable, lookup: BinLookup, output: str = "woe") -> FeatureTable:

@@ -34,6 +34,11 @@ BIN_COUNTS = ("n_customers", "n_events", "n_non_events", "event_rate", "woe", "i
 _FIT = ("fold", "feature")
 
 
+def _cuts_passed(amount: str, n_bins: int) -> Column:
+    """How many cut points lie at or below a value, when cut k is the value at place k * total div n_bins + 1."""
+    return F.expr(f"greatest({n_bins} * cum_{amount} - 1, 0) div greatest(total_{amount}, 1)")
+
+
 def fine_bins(
     table: FeatureTable,
     categorical: Collection[str] = (),
@@ -54,30 +59,29 @@ def fine_bins(
     for fit, fold in enumerate(folds):
         member = F.lit(1) if fold == ALL_CUSTOMERS else (F.col("fold") != fold).cast("int")
         tallies |= {f"size_{fit}": member, f"events_{fit}": member * F.col("target")}
-    frequencies = (
-        table.with_rows(table.rows.withColumns(tallies))
-        .cells()
-        .groupBy("slot", value.alias("x"))
-        .agg(*(F.sum(name).alias(name) for name in tallies))
-    )
+    sums = [F.sum(name).alias(name) for name in tallies]
+    frequencies = table.with_rows(table.rows.withColumns(tallies)).cells().groupBy("slot", value.alias("x")).agg(*sums)
     finite = {
         f"finite_{fit}": F.when(is_finite(F.col("x")), F.col(f"size_{fit}")).otherwise(0)
         for fit in range(len(folds))
     }
+    is_code = constant_array([name in categorical for name in table.names], "boolean")[F.col("slot")]
+    bins = {
+        f"bin_{fit}": F.when(is_code, F.col("x")).when(F.isnotnull("x"), _cuts_passed(f"finite_{fit}", n_bins))
+        for fit in range(len(folds))
+    }
     per_fit = [
-        F.expr(
-            f"struct({fold} AS fold, size_{fit} AS size, events_{fit} AS events,"
-            f" greatest({n_bins} * cum_finite_{fit} - 1, 0) div greatest(total_finite_{fit}, 1) AS cuts_passed)"
-        )
+        F.expr(f"struct({fold} AS fold, bin_{fit} AS fine_bin, size_{fit} AS size, events_{fit} AS events)")
         for fit, fold in enumerate(folds)
     ]
-    is_code = constant_array([name in categorical for name in table.names], "boolean")[F.col("slot")]
-    fine_bin = F.when(is_code, F.col("x")).when(F.col("x").isNotNull(), F.col("cuts_passed"))
     return (
         running_totals(frequencies, ["slot"], ["x"], finite)
+        .withColumns(bins)
+        .groupBy("slot", *bins)
+        .agg(F.min("x").alias("x"), *sums)
         .select("slot", "x", F.inline(F.array(*per_fit)))
         .where("size > 0")
-        .groupBy("fold", "slot", fine_bin.alias("fine_bin"))
+        .groupBy("fold", "slot", "fine_bin")
         .agg(F.min("x").alias("lowest"), F.sum("events").alias("n_events"), F.sum("size").alias("size"))
         .select(
             "fold",

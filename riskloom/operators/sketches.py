@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.arrays import name_at, quote, without_nan
-from riskloom.operators.columns import nan_to_null
+from riskloom.functions.arrays import name_at, quote, unpivot, without_nan
 from riskloom.panel import Panel
 
 # A sketch of 2^14 registers has a standard error of 0.8%, and counts a handful of values exactly.
@@ -17,42 +16,31 @@ _DISTINCT_SKETCH_BITS = 14
 # A quantile sketch of this size misses a rank by less than 0.04% of the values, 99 times in 100.
 _QUANTILE_SKETCH_SIZE = 8_000
 
-# The sketches of so many tasks are merged first, then those of so many of these groups, and then the rest.
-_TASKS_PER_GROUP = 16
-_GROUPS_PER_BRANCH = 256
+# The sketches of so many tasks are merged first, so that no task receives those of all others.
+_TASKS_PER_BRANCH = 1_000
 
 
-def _column_sketches(rows: DataFrame, columns: Sequence[str], build: str, merge: str) -> DataFrame:
-    """Each column's ``slot``, its number of values ``n`` and its ``sketch``; ``{}`` in ``build`` is the column.
-
-    A plain global aggregate would send every task's sketches of all columns to one last task.
-    """
-    entries = ", ".join(f"struct(count({name}) AS n, {build.format(name)} AS sketch)" for name in map(quote, columns))
-    merged = [F.sum("n").alias("n"), F.expr(f"{merge}(sketch) AS sketch")]
+def _column_sketches(cells: DataFrame, sketch: Column, merged: Column) -> DataFrame:
+    """Each column's ``slot``, its number of values ``n`` and its ``sketch``."""
     return (
-        rows.selectExpr(*map(quote, columns), f"spark_partition_id() div {_TASKS_PER_GROUP} AS task_group")
-        .groupBy("task_group")
-        .agg(F.expr(f"array({entries}) AS entries"))
-        .selectExpr(f"task_group div {_GROUPS_PER_BRANCH} AS branch", "posexplode_outer(entries) AS (slot, entry)")
-        .select("branch", "slot", "entry.*")
+        cells.withColumn("branch", F.expr(f"spark_partition_id() div {_TASKS_PER_BRANCH}"))
         .groupBy("slot", "branch")
-        .agg(*merged)
+        .agg(F.count("x").alias("n"), sketch.alias("sketch"))
         .groupBy("slot")
-        .agg(*merged)
+        .agg(F.sum("n").alias("n"), merged.alias("sketch"))
     )
 
 
 def approximate_distinct(rows: DataFrame) -> DataFrame:
     """Each column's exact number of values and its estimated number of different ones."""
+    types = dict(rows.dtypes)
 
-    def as_whole_number(name: str, data_type: str) -> str:
-        if data_type in ("tinyint", "smallint", "int", "bigint"):
-            return f"CAST({quote(name)} AS bigint)"
-        return f"IF({without_nan(name, data_type)} IS NULL, NULL, xxhash64({quote(name)}))"
+    def hashes(columns: Sequence[str]) -> Column:
+        items = (f"IF({without_nan(name, types[name])} IS NULL, NULL, xxhash64({quote(name)}))" for name in columns)
+        return F.expr(f"array({', '.join(items)})")
 
-    numbers = rows.selectExpr(*(f"{as_whole_number(name, kind)} AS {quote(name)}" for name, kind in rows.dtypes))
-    build = f"hll_sketch_agg({{}}, {_DISTINCT_SKETCH_BITS})"
-    return _column_sketches(numbers, rows.columns, build, "hll_union_agg").select(
+    cells = unpivot(rows, rows.columns, hashes)
+    return _column_sketches(cells, F.hll_sketch_agg("x", _DISTINCT_SKETCH_BITS), F.hll_union_agg("sketch")).select(
         name_at(rows.columns).alias("column_name"),
         F.col("n").alias("n_present"),
         F.hll_sketch_estimate("sketch").alias("n_distinct"),
@@ -61,8 +49,8 @@ def approximate_distinct(rows: DataFrame) -> DataFrame:
 
 def approximate_edges(panel: Panel, n_bins: int = 20) -> DataFrame:
     """The inner ``n_bins``-quantiles of every numeric feature that has values. Each edge is one of the values."""
-    build = f"kll_sketch_agg_double(double({{}}), {_QUANTILE_SKETCH_SIZE})"
-    sketches = _column_sketches(nan_to_null(panel.statements), panel.numeric, build, "kll_merge_agg_double")
+    sketch = F.kll_sketch_agg_double("x", _QUANTILE_SKETCH_SIZE)
+    sketches = _column_sketches(panel.cells(panel.numeric), sketch, F.kll_merge_agg_double("sketch"))
     edges = F.kll_sketch_get_quantile_double("sketch", F.lit([k / n_bins for k in range(1, n_bins)]))
     return (
         sketches.where("n > 0")

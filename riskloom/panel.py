@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from riskloom.functions.arrays import pack, quote, unpacked
+from riskloom.functions.arrays import pack, quote, unpacked, unpivot
 from riskloom.schema import BINARY, CATEGORICAL, SchemaError
 
 
@@ -79,7 +79,5 @@ class Panel:
 
     def cells(self, columns: Sequence[str], *carried: str) -> DataFrame:
         """One row per statement and column: the ``carried`` columns, the column's ``slot`` and its ``x``."""
-        # Packing first hands the generator narrow rows, so that it joins the next operators in generated code.
-        packed = self.statements.select(*carried, self.packed(columns).alias("values"))
-        cells = packed.select(*carried, F.posexplode_outer("values").alias("slot", "x"))
+        cells = unpivot(self.statements, columns, self.packed, carried)
         return cells.withColumn("x", unpacked("x"))

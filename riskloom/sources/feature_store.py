@@ -59,7 +59,8 @@ class FeatureStore:
 
     def write_folds(self, table: FeatureTable) -> FoldTable:
         """Store a labelled table with one folder per ``fold``; every customer is stored once."""
-        by_fold = table.with_rows(table.rows.hint("rebalance", "fold"))
+        # Ranges give every task an equal share of one or two folds, rather than a small file in each folder.
+        by_fold = table.with_rows(table.checkpoint().rows.repartitionByRange("fold", "customer_id"))
         return FoldTable(self.write_table("folds", by_fold, ["fold"]))
 
     def read_folds(self) -> FoldTable:

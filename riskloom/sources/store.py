@@ -45,7 +45,9 @@ class TableStore:
         return cls(spark, str(folder).rstrip("/") if folder else scratch_folder(spark, "output"))
 
     def path(self, name: str) -> str:
-        """Where the table or sub-folder ``name`` lies."""
+        """Where the table or sub-folder ``name`` lies, which is always inside the store."""
+        if {"", ".", ".."} & set(name.split("/")):
+            raise ValueError(f"{name!r} does not name a place inside {self.root}")
         return f"{self.root}/{name}"
 
     def child(self, name: str) -> TableStore:

@@ -9,7 +9,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from riskloom.definitions import sql_definitions
+from riskloom.definitions import sql_definition
 from riskloom.schema import TABLE_COLUMNS
 
 
@@ -31,7 +31,7 @@ def query(folder, sql):
 @cache
 def defined_result(folder, job):
     """What the job's SQL definition gives."""
-    return query(folder, sql_definitions()[job])
+    return query(folder, sql_definition(job))
 
 
 def _in_order(table):

@@ -3,7 +3,7 @@
 import pytest
 
 from riskloom.cli import JOBS
-from riskloom.definitions import sql_definitions
+from riskloom.definitions import defined_jobs
 from tests.helpers import assert_same_rows, defined_result
 
 # These jobs need no saved models, and between them reach every path for large or skewed data.
@@ -35,7 +35,7 @@ ON_ODD_ROWS = (
 )
 
 
-@pytest.mark.parametrize("job", sql_definitions())
+@pytest.mark.parametrize("job", defined_jobs())
 def test_job_on_full_width_tables(spark, tables, job):
     assert_same_rows(JOBS[job](spark, tables), defined_result(tables, job))
 

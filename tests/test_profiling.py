@@ -87,8 +87,7 @@ def test_edges_job_skips_empty_features(spark, portfolio):
 
 
 def test_sketches_stay_accurate_when_many_are_merged(spark, monkeypatch):
-    monkeypatch.setattr(sketches, "_TASKS_PER_GROUP", 2)
-    monkeypatch.setattr(sketches, "_GROUPS_PER_BRANCH", 3)
+    monkeypatch.setattr(sketches, "_TASKS_PER_BRANCH", 3)
     size = 1_000_000
     rows = spark.range(0, size, 1, 20).selectExpr("id AS statement_id", "0 AS customer_id", "0 AS s_2", "sqrt(id) AS x")
     edges = frame(sketches.approximate_edges(Panel.of(rows, categorical=())))
