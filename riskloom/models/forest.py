@@ -24,7 +24,8 @@ class Forest:
     """All trees of one fold model as arrays over their nodes.
 
     A node tests the feature in ``column``. Its three ``children`` take the values below the threshold, the
-    other values and the missing ones. The log-odds of default is the sum of the leaves reached.
+    other values and the missing ones. The log-odds of default is the sum of the leaves reached. Infinities
+    compare as numbers, unless the model was trained to read them as ``infinity_as``.
     """
 
     algorithm: str
@@ -36,6 +37,7 @@ class Forest:
     threshold: np.ndarray
     children: np.ndarray
     leaf_value: np.ndarray
+    infinity_as: float | None
 
     @classmethod
     def from_nodes(cls, algorithm: str, fold: int, nodes: pd.DataFrame) -> Forest:
@@ -52,6 +54,7 @@ class Forest:
         if (children[column != _LEAF] < 0).any():
             raise ValueError(f"a tree of {algorithm} fold {fold} links to a node that does not exist")
         roots = np.flatnonzero(nodes["node_no"] == 0)
+        infinity_as = nodes.iloc[0].get("infinity_as")
         return cls(
             algorithm=algorithm,
             fold=int(fold),
@@ -62,9 +65,12 @@ class Forest:
             threshold=nodes["threshold"].to_numpy(),
             children=children,
             leaf_value=nodes["leaf_value"].to_numpy(),
+            infinity_as=None if pd.isna(infinity_as) else float(infinity_as),
         )
 
     def _step(self, nodes: np.ndarray, x: np.ndarray) -> np.ndarray:
+        if self.infinity_as is not None:
+            x = np.where(np.isinf(x), self.infinity_as, x)
         return self.children[nodes, (x >= self.threshold[nodes]) + 2 * np.isnan(x)]
 
     def _descend(self, starts: np.ndarray, route: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:

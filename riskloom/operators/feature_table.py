@@ -86,7 +86,9 @@ class FeatureTable:
 
     def cells(self) -> DataFrame:
         """One row per input row and feature, with the feature's ``slot`` and its value ``x``."""
-        cells = self.rows.select(*self.ids, F.posexplode_outer("values").alias("slot", "x"))
+        # The outer form keeps the optimizer from computing the array a second time to filter out empty ones.
+        explode = F.posexplode_outer if self.types else F.posexplode
+        cells = self.rows.select(*self.ids, explode("values").alias("slot", "x"))
         return cells.withColumn("x", unpacked("x"))
 
     def by_column(self, columns: Sequence[str], suffix_types: Mapping[str, str]) -> DataFrame:

@@ -83,7 +83,7 @@ def bin_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_binning_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recount the saved latest-statement bins on today's labelled customers, beside their saved WoE."""
     inputs = Inputs(spark, data_dir)
-    bins = inputs.scorecard_bins("latest")
+    bins = inputs.saved_bins("latest")
     lookup = BinLookup.of(bin_starts(bins))
     counts = (
         _bin_numbers(latest_table(inputs.panel("train"), lookup.features, inputs.labels()), lookup)
@@ -98,7 +98,7 @@ def saved_binning_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def woe_transform(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store both splits' history features as the WoE of the saved bins, and return them one value per row."""
     inputs, features = Inputs(spark, data_dir), FeatureStore(TableStore.at(spark, out_dir))
-    lookup = BinLookup.of(bin_starts(inputs.scorecard_bins("history")))
+    lookup = BinLookup.of(bin_starts(inputs.saved_bins("history")))
 
     def transform(split: str) -> DataFrame:
         woe = apply_bins(history_table(inputs.panel(split), lookup.features), lookup)
@@ -111,7 +111,7 @@ def woe_transform(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def bin_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved bin, with its default rate and label, of every feature on each test customer's latest statement."""
     inputs = Inputs(spark, data_dir)
-    bins = inputs.scorecard_bins("latest")
+    bins = inputs.saved_bins("latest")
     lookup = BinLookup.of(bin_starts(bins))
     located = _bin_numbers(latest_table(inputs.panel("test"), lookup.features), lookup)
     described = bins.select("feature", "bin_no", "event_rate", bin_label().alias("bin_label"))

@@ -167,14 +167,19 @@ def shortlist_features(spark: SparkSession, data_dir: str, *, names: Sequence[st
 
 
 def build_feature_tables(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, split: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    split: str | None = None,
+    compression: str = FeatureStore.compression,
 ) -> DataFrame:
     """Store all history features of one split, or of both, as a wide table with one row per customer.
 
     Returns the stored values with one row per customer and source column.
     """
     splits = SPLITS if split is None else (check_split(split),)
-    inputs, features = Inputs(spark, data_dir), FeatureStore(TableStore.at(spark, out_dir))
+    inputs, features = Inputs(spark, data_dir), FeatureStore(TableStore.at(spark, out_dir), compression)
     longest_first = sorted(DEFAULT_RECIPE.periods, reverse=True)
     shown = (
         formulas.numeric_aggregates()
@@ -210,7 +215,7 @@ def encode_feature_tables(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     def encode(split: str) -> DataFrame:
         stored = FeatureStore(store).write(split, history_table(inputs.panel(split), names), encoded=True)
-        cells = FeatureTable.from_wide(stored, indicators, ["customer_id"]).cells().where("slot IS NOT NULL")
+        cells = FeatureTable.from_wide(stored, indicators, ["customer_id"]).cells()
         return cells.select("customer_id", name_at(indicators).alias("indicator"), F.col("x").cast("int").alias("flag"))
 
     return for_each_split(spark, encode)
@@ -313,7 +318,7 @@ def select_features_by_name(
         def store_group(prefix: str) -> DataFrame:
             table = history_table(panel, groups[prefix]).checkpoint()
             features.write_table(f"features/by_prefix/{split}/{prefix}features", table)
-            counts = table.cells().where("slot IS NOT NULL").groupBy("slot").agg(F.count("x").alias("n_present"))
+            counts = table.cells().groupBy("slot").agg(F.count("x").alias("n_present"))
             return counts.select(name_at(table.names).alias("feature"), "n_present")
 
         counts = stack(dict(zip(groups, run_concurrently(spark, store_group, groups))), "prefix")

@@ -37,19 +37,19 @@ PERMUTATION_THRESHOLDS = {"shallow": 0.0, "large_leaf": -0.000001}
 
 def split_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each saved fold model splits on each feature, with the folds side by side."""
-    return importance.split_matrix(Inputs(spark, data_dir).table("tree_nodes"))
+    return importance.split_matrix(Inputs(spark, data_dir).tree_nodes())
 
 
 def top_mean_importance(spark: SparkSession, data_dir: str, *, top: int = 150) -> DataFrame:
     """Each algorithm's most used features by their mean split count over the saved fold models."""
-    ranked = importance.mean_split_importance(Inputs(spark, data_dir).table("tree_nodes"))
+    ranked = importance.mean_split_importance(Inputs(spark, data_dir).tree_nodes())
     return ranked.where(F.col("importance_rank") <= top)
 
 
 def unused_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model inputs on which no saved fold model splits."""
     inputs = Inputs(spark, data_dir)
-    return importance.unused_features(inputs.table("tree_inputs"), inputs.table("tree_nodes"))
+    return importance.unused_features(inputs.table("tree_inputs"), inputs.tree_nodes())
 
 
 def permutation_reports(
@@ -63,23 +63,27 @@ def permutation_reports(
 
     ``held_out`` builds the customers of the unfinished models, with the ``fold`` that holds each one out.
     """
-    pending = [forest for forest in forests if not store.has(f"fold_{forest.fold}")]
-    if pending:
-        table = held_out(pending)
+    table = "permutation_reports.parquet"
 
-        def measure(forest: Forest) -> None:
-            customers = table.with_rows(table.rows.where(F.col("fold") == forest.fold))
-            store.write(f"fold_{forest.fold}", permutation_importance(customers, forest, names, seed))
+    def place(forest: Forest) -> str:
+        return f"{table}/algorithm={forest.algorithm}/fold={forest.fold}"
 
+    def measure(forest: Forest) -> None:
+        own = customers.with_rows(customers.rows.where(F.col("fold") == forest.fold))
+        store.write(place(forest), permutation_importance(own, forest, names, seed))
+
+    if pending := [forest for forest in forests if not store.has(place(forest))]:
+        customers = held_out(pending)
         run_concurrently(store.spark, measure, pending)
-    return store.spark.read.parquet(*(store.path(f"fold_{forest.fold}") for forest in forests))
+    reader = store.spark.read.option("basePath", store.path(table))
+    return reader.parquet(*(store.path(place(forest)) for forest in forests))
 
 
 def _saved_permutation_importance(
     inputs: Inputs, out_dir: str | None, algorithm: str, fold: int | None, seed: int
 ) -> DataFrame:
     of_algorithm = F.col("algorithm") == algorithm
-    nodes = inputs.table("tree_nodes").where(of_algorithm)
+    nodes = inputs.tree_nodes().where(of_algorithm)
     forests = load_forests(nodes if fold is None else nodes.where(F.col("fold") == fold))
     if not forests:
         raise ValueError(f"there is no saved {algorithm} model" + ("" if fold is None else f" for fold {fold}"))
@@ -90,8 +94,9 @@ def _saved_permutation_importance(
         numbered = with_id_order(customers.drop("algorithm"))
         return history_table(inputs.panel("train"), features_of(pending), numbered).checkpoint()
 
-    store = TableStore.at(inputs.spark, out_dir).child(f"permutation/{algorithm}/seed_{int(seed)}")
-    return permutation_reports(store, forests, list(names), held_out, seed).drop("algorithm")
+    store = TableStore.at(inputs.spark, out_dir).child(f"permutation/seed_{int(seed)}")
+    reports = permutation_reports(store, forests, list(names), held_out, seed)
+    return reports.select("fold", "feature", "baseline_score", "permuted_score", "score_diff", "importance_rank")
 
 
 def permutation_importance_shallow(

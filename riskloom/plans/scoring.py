@@ -33,7 +33,7 @@ def score_saved_trees(spark: SparkSession, data_dir: str, out_dir: str | None =
     inputs = Inputs(spark, data_dir)
     panel = inputs.panel("test")
     resolve_features(panel, collect_small(inputs.table("tree_inputs"), "the list of tree inputs")["feature"])
-    forests = load_forests(inputs.table("tree_nodes"))
+    forests = load_forests(inputs.tree_nodes())
     predictions = score(history_table(panel, features_of(forests)), forests)
     return write_predictions(TableStore.at(spark, out_dir), "predictions/trees", predictions, ["algorithm", "fold"])
 
@@ -69,7 +69,7 @@ def score_saved_blend(
     The 'logistic' members are folds of the history scorecard. Features are computed once for all members.
     """
     inputs, members = Inputs(spark, data_dir), [Member(*member) for member in members]
-    models = load_forests(rows_of_members(inputs.table("tree_nodes"), members))
+    models = load_forests(rows_of_members(inputs.tree_nodes(), members))
     weights = inputs.scorecard_weights("history").withColumn("algorithm", F.lit(ALGORITHM))
     models += load_scorecards(inputs.scorecard_bins("history"), rows_of_members(weights, members))
     saved = {(model.algorithm, model.fold) for model in models}
@@ -82,7 +82,7 @@ def score_saved_blend(
 def loss_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each saved tree model's held-out log loss tree by tree, and mark the tree at which to stop."""
     inputs = Inputs(spark, data_dir)
-    forests = load_forests(inputs.table("tree_nodes"))
+    forests = load_forests(inputs.tree_nodes())
     held_out = inputs.saved_folds(*{forest.algorithm for forest in forests})
     one_per_algorithm = F.collect_list(F.struct("algorithm", "fold")).alias("models")
     customers = held_out.groupBy("customer_id", "target").agg(one_per_algorithm)

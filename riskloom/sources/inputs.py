@@ -9,54 +9,69 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.columns import stack
 from riskloom.panel import Panel
-from riskloom.schema import SPLITS, STATEMENT_COLUMNS, TABLE_COLUMNS, check_columns, check_split, ddl
+from riskloom.schema import FOLDS, SPLITS, STATEMENT_COLUMNS, TABLE_COLUMNS, check_columns, check_split, ddl
 from riskloom.sources.predictions import read_raw_lines
 from riskloom.sources.store import exists
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """Reads the tables of one data folder. Column names are folded to lower case."""
+    """Reads the tables of a data folder, with their column names folded to lower case.
+
+    ``data_dir`` may list several folders, separated by commas. A table then comes from the last one that has
+    it, which is how the output of one job becomes the input of the next.
+    """
 
     spark: SparkSession
-    folder: str
+    data_dir: str
 
-    def _path(self, name: str, extension: str = "parquet") -> str:
-        return f"{str(self.folder).rstrip('/')}/{name}.{extension}"
+    def _locate(self, *names: str) -> str:
+        folders = [folder.rstrip("/") for folder in reversed(str(self.data_dir).split(","))]
+        for path in (f"{folder}/{name}" for folder in folders for name in names):
+            if exists(self.spark, path):
+                return path
+        raise FileNotFoundError(f"there is no {' or '.join(names)} in {self.data_dir}")
 
-    def _delivered(self, name: str) -> DataFrame:
-        rows = self.spark.read.parquet(self._path(name))
+    def _parquet(self, name: str) -> DataFrame:
+        rows = self.spark.read.parquet(self._locate(f"{name}.parquet"))
         lowered = [column.lower() for column in rows.columns]
         return rows if lowered == rows.columns else rows.toDF(*lowered)
 
-    def table(self, name: str) -> DataFrame:
-        """A table in its declared schema. Raises ``SchemaError`` on an absent or mistyped column."""
-        rows, declared = self._delivered(name), TABLE_COLUMNS[name]
+    def table(self, name: str, *optional: str) -> DataFrame:
+        """A table in its declared schema, with those ``optional`` columns that it has.
+
+        Raises ``SchemaError`` on an absent or mistyped column.
+        """
+        rows, declared = self._parquet(name), TABLE_COLUMNS[name]
         check_columns(rows, declared, name)
-        return rows if rows.columns == list(declared) else rows.select(*declared)
+        columns = [*declared, *(column for column in optional if column in rows.columns)]
+        return rows if rows.columns == columns else rows.select(columns)
 
     def labels(self) -> DataFrame:
-        """The labels, from Parquet if that is there and otherwise from CSV with a header."""
-        if exists(self.spark, self._path("train_labels")):
+        """The labels, from Parquet or from CSV with a header."""
+        path = self._locate("train_labels.parquet", "train_labels.csv")
+        if path.endswith(".parquet"):
             return self.table("train_labels")
         schema = ddl(TABLE_COLUMNS["train_labels"])
-        path = self._path("train_labels", "csv")
         return self.spark.read.csv(path, schema, header=True, enforceSchema=False, mode="FAILFAST")
 
     def submission_lines(self) -> DataFrame:
-        """The raw lines of prediction files: the table if it is there, and otherwise the files themselves.
-
-        Those are expected under ``submissions/algorithm=NAME/fold=NUMBER``.
-        """
-        if exists(self.spark, self._path("submission_lines")):
-            return self.table("submission_lines")
-        return read_raw_lines(self.spark, f"{self.folder}/submissions")
+        """The lines of prediction files, from their table or from ``submissions/algorithm=NAME/fold=NUMBER``."""
+        path = self._locate("submission_lines.parquet", "submissions")
+        return self.table("submission_lines") if path.endswith(".parquet") else read_raw_lines(self.spark, path)
 
     def statements(self, split: str) -> DataFrame:
         """One statement table with whatever features it has. Dates delivered as text are parsed."""
-        rows = self._delivered(f"{check_split(split)}_statements")
+        rows = self._parquet(f"{check_split(split)}_statements")
         return rows.withColumn("s_2", F.to_date("s_2")) if ("s_2", "string") in rows.dtypes else rows
 
+    def statement_stream(self, split: str, files_per_batch: int) -> DataFrame:
+        """One statement table as a stream of its files, in the declared schema."""
+        path = self._locate(f"{check_split(split)}_statements.parquet")
+        reader = self.spark.readStream.schema(ddl(STATEMENT_COLUMNS)).option("maxFilesPerTrigger", files_per_batch)
+        # Braces make the path a pattern, which lets it name a single file as well as a folder.
+        return reader.parquet(path.removesuffix("parquet") + "{parquet}")
+
     def panel(self, split: str) -> Panel:
         """The statements of one split. Raises ``SchemaError`` if a key, date or categorical column is absent."""
         return Panel.of(self.statements(split))
@@ -70,17 +85,19 @@ class Inputs:
         scores = self.table("validation_scores").where(F.col("algorithm").isin(*algorithms))
         return scores.select("customer_id", "algorithm", "fold").distinct().join(self.labels(), "customer_id")
 
+    def tree_nodes(self) -> DataFrame:
+        """The nodes of the saved tree models, with their rule for infinities if they have one."""
+        return self.table("tree_nodes", "infinity_as")
+
     def scorecard_bins(self, scorecard: str) -> DataFrame:
-        """The bins of the saved 'history' or 'latest' scorecard."""
-        return self.table("scorecard_bins").where(F.col("scorecard") == scorecard).drop("scorecard")
+        """The bins of the saved 'history' or 'latest' scorecard, with a ``fold`` column if each fold has its own."""
+        return self.table("scorecard_bins", "fold").where(F.col("scorecard") == scorecard).drop("scorecard")
+
+    def saved_bins(self, scorecard: str) -> DataFrame:
+        """One set of a scorecard's bins for known values: those that its folds share, or else the first fold's."""
+        bins = self.scorecard_bins(scorecard).where("bin_no >= 0")
+        return bins.where(F.col("fold") == FOLDS[0]).drop("fold") if "fold" in bins.columns else bins
 
     def scorecard_weights(self, scorecard: str) -> DataFrame:
         """The fold coefficients of the saved 'history' or 'latest' scorecard."""
         return self.table("scorecard_weights").where(F.col("scorecard") == scorecard).drop("scorecard")
-
-    def statement_stream(self, split: str, files_per_batch: int) -> DataFrame:
-        """One statement table as a stream of its files, in the declared schema."""
-        # Braces make the path a pattern, which lets it name a single file as well as a folder.
-        pattern = self._path(f"{check_split(split)}_statements", "{parquet}")
-        reader = self.spark.readStream.schema(ddl(STATEMENT_COLUMNS))
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)

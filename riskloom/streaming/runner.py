@@ -10,7 +10,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from riskloom.runtime import cached
 from riskloom.sources.store import TableStore
 from riskloom.sources.upsert import UpsertTable
 
@@ -66,13 +65,15 @@ def maintain_table(
     """Upsert ``changes(batch, stored rows)`` into a keyed table after every batch, and return that table.
 
     The batch number is the table's version, so a batch that is replayed after a stop is applied only once.
+    ``changes`` should read the batch once.
     """
     table = UpsertTable(store.child("table"), tuple(keys))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            # Stateful operators commit only when the batch is read in full, even if the upsert is skipped.
+        if batch_id < table.next_version():
+            # The upsert is done, but stateful operators commit only when their batch is read in full.
             batch.count()
+        else:
             table.upsert(batch_id, lambda stored: changes(batch, stored))
 
     catch_up(stream.writeStream.outputMode(output_mode).foreachBatch(apply), store)

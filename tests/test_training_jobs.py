@@ -3,8 +3,10 @@
 import numpy as np
 import pytest
 
+from riskloom.cli import JOBS
 from riskloom.models.boosting import SHALLOW
 from riskloom.plans import boosting, datasets, end_to_end, scorecards
+from riskloom.sources.inputs import Inputs
 from tests.helpers import assert_same_rows, defined_result, frame, metric_of, roc_area
 
 TREES = 3
@@ -28,32 +30,51 @@ def assert_cross_validated(scores, folds, run_folder):
     for fold, rows in scores.groupby("fold"):
         assert (rows["score_set"] == f"test_{fold}").sum() == rows["target"].isna().sum() == N_TEST_CUSTOMERS
         np.testing.assert_allclose(rows["fold_metric"], metric_of(valid[valid["fold"] == fold]))
-        written = next(run_folder.glob(f"predictions/fold={fold}/*.csv"))
+        written = next(run_folder.glob(f"submissions/*/fold={fold}/*.csv"))
         assert written.read_text().startswith("customer_ID,prediction\n")
 
 
 @pytest.mark.parametrize("inputs, shared_bins", [("history", False), ("latest", True)])
 def test_scorecard_cross_validation(spark, portfolio, folds, tmp_path, inputs, shared_bins):
     scores = getattr(scorecards, f"scorecard_{inputs}_cv")(spark, portfolio, str(tmp_path), shared_bins=shared_bins)
-    run = tmp_path / "models" / "logistic" / inputs
+    run = tmp_path / "runs" / inputs
     assert_cross_validated(frame(scores), folds, run)
-    assert stored(run) >= {"scorecard_bins", "scorecard_weights", "coefficients", "fold_metrics"}
-    values = spark.read.parquet(str(run / "information_values"))
-    weights = spark.read.parquet(str(run / "scorecard_weights")).where("feature <> 'intercept'")
+    assert stored(run / "reports/logistic") == {"information_values", "coefficients", "fold_metrics"}
+    values = spark.read.parquet(str(run / "reports/logistic/information_values"))
+    weights = Inputs(spark, str(run)).scorecard_weights(inputs).where("feature <> 'intercept'")
     assert_same_rows(weights.select("fold", "feature"), values.where("selected").select("fold", "feature"))
     assert values.where("NOT selected").count() > 0
+    rescored = JOBS[f"score_saved_scorecard_{inputs}"](spark, f"{portfolio},{run}")
+    assert_same_rows(rescored, scores.where("score_set <> 'valid'").select(rescored.columns))
 
 
 @pytest.mark.parametrize("algorithm", ["shallow", "large_leaf"])
 @pytest.mark.parametrize("inputs", ["history", "latest"])
 def test_boosted_cross_validation(spark, portfolio, folds, tmp_path, algorithm, inputs):
     job = getattr(boosting, f"boosted_{algorithm}_{inputs}_cv")
-    scores, run = frame(job(spark, portfolio, str(tmp_path), max_trees=TREES)), tmp_path / "models" / algorithm / inputs
+    scores, run = frame(job(spark, portfolio, str(tmp_path), max_trees=TREES)), tmp_path / "runs" / inputs
     assert_cross_validated(scores, folds, run)
     assert scores["n_trees"].between(1, TREES).all()
-    assert stored(run) >= {"tree_nodes", "tree_inputs", "losses", "importance", "fold_metrics"}
-    models_per_customer = 5 if algorithm == "large_leaf" else 1
-    assert spark.read.parquet(str(run / "scores")).count() == models_per_customer * len(folds)
+    assert len(list(run.glob(f"tree_nodes.parquet/algorithm={algorithm}/fold=*"))) == 5
+    assert stored(run / "reports" / algorithm) >= {"losses", "importance", "fold_metrics"}
+    if algorithm == "large_leaf":
+        assert spark.read.parquet(str(run / "reports/large_leaf/training_scores")).count() == 4 * len(folds)
+
+
+def test_a_run_serves_as_the_saved_models_of_later_jobs(spark, portfolio, tmp_path):
+    scores = boosting.boosted_large_leaf_history_cv(spark, portfolio, str(tmp_path), max_trees=TREES)
+    with_run = f"{portfolio},{tmp_path}/runs/history"
+    test_scores = scores.where("score_set <> 'valid'").select("fold", "customer_id", "prediction")
+    metrics = scores.select("fold", "fold_metric").distinct().toDF("fold", "metric")
+    assert_same_rows(JOBS["score_saved_trees"](spark, with_run).drop("algorithm"), test_scores)
+    assert_same_rows(JOBS["cv_summary"](spark, with_run).select(metrics.columns), metrics)
+    ingested = JOBS["ingest_submissions"](spark, with_run).where("status <> 'header'")
+    assert_same_rows(ingested.select(test_scores.columns), test_scores)
+
+    report = JOBS["permutation_importance_large_leaf"](spark, with_run, str(tmp_path))
+    assert_same_rows(report.selectExpr("fold", "baseline_score AS metric").distinct(), metrics)
+    means = JOBS["mean_permutation_importance"](spark, f"{with_run},{tmp_path}/permutation/seed_42")
+    assert means.count() == report.count() / 5
 
 
 def test_only_a_run_without_output_folder_is_cut_short():
@@ -80,9 +101,9 @@ def test_permutation_selection_keeps_what_helps_and_resumes(spark, portfolio, tm
     assert report["mean_diff"].idxmin().startswith("p_2_")
     assert report[["metric_before", "metric_after"]].min().min() > 0.5
 
-    finished = set(tmp_path.rglob("fold?[0-4]/*.parquet"))
+    finished = set(tmp_path.rglob("fold=*/*.parquet"))
     assert_same_rows(boosting.permutation_select_and_refit(spark, portfolio, str(tmp_path), max_trees=TREES), result)
-    assert set(tmp_path.rglob("fold?[0-4]/*.parquet")) == finished
+    assert set(tmp_path.rglob("fold=*/*.parquet")) == finished
 
 
 def test_trials_cover_the_search_space_repeatably():
@@ -109,7 +130,7 @@ def test_penalty_search_marks_and_stores_each_folds_best(spark, portfolio, tmp_p
     assert (trials["c"].min(), trials["c"].max(), trials["c"].nunique()) == (1e-10, 1e10, 100)
     assert sorted(trials.index[trials["is_best"]]) == sorted(trials.groupby("fold")["tuning_score"].idxmax())
     assert trials["tuning_score"][trials["is_best"]].mean() > 0.6
-    assert len(list(tmp_path.glob("models/logistic/tuned_latest/scorecard_*/fold=*"))) == 10
+    assert len(list(tmp_path.glob("runs/tuned_latest/scorecard_*/scorecard=latest/fold=*"))) == 10
 
 
 def test_holdout_scorecard(spark, portfolio):

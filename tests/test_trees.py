@@ -146,8 +146,9 @@ def test_patience_rule(losses, expected):
     assert stopping_point(losses, patience=2) == expected
 
 
-def test_node_table_scores_like_the_mllib_model(table):
-    with booster_for(table, [0]) as booster:
+@pytest.mark.parametrize("infinity_as", [None, 0])
+def test_node_table_scores_like_the_mllib_model(table, infinity_as):
+    with booster_for(table, [0], infinity_as) as booster:
         model = booster.estimator(replace(SHALLOW, max_trees=4), 0).fit(booster.design)
         expected = [row.probability[1] for row in model.transform(booster.design).collect()]
         forests = load_forests(booster.node_table(model, "shallow", 0))
