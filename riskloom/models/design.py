@@ -1,4 +1,4 @@
-"""Labelled feature tables in the shape that MLlib trains on."""
+"""The size and layout of training sets."""
 
 from __future__ import annotations
 
@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.feature_table import FeatureTable
 
-# Training makes hundreds of passes, so a partition should be worth a task: from 32 MB to 128 MB of values.
+# Training makes hundreds of passes, so a partition should be worth a task: from 32 MB to 80 MB of values.
 MIN_PARTITION_CELLS = 4_000_000
-MAX_PARTITION_CELLS = 16_000_000
+MAX_PARTITION_CELLS = 10_000_000
 
 
 class ClassCounts(NamedTuple):
@@ -46,6 +46,6 @@ def design_matrix(table: FeatureTable, n_customers: int) -> DataFrame:
 
     The layout depends only on the customers, not on the cluster, so that row sampling is repeatable.
     """
-    n_partitions = max(math.ceil(n_customers * len(table.types) / MIN_PARTITION_CELLS), 1)
+    n_partitions = max(math.ceil(n_customers * len(table.types) / MAX_PARTITION_CELLS), 1)
     arranged = table.rows.repartition(n_partitions, "customer_id").sortWithinPartitions("customer_id")
     return arranged.select("fold", F.col("target").alias("label"), array_to_vector("values").alias("features"))

@@ -20,6 +20,7 @@ from riskloom.runtime import materialize
 # The capture rate looks at the riskiest 4% of the weighted customers, which is one part in 25.
 TOP_PARTS = 25
 
+_CLASSES = ("defaults", "payers")
 _ROUNDING_MARGIN = 1e-12
 
 
@@ -90,7 +91,7 @@ def rank_metric(scores: DataFrame, groups: Sequence[str] = (), tie_breaker: str
             F.sort_array(F.collect_list(default_place)).alias("places"),
         )
     )
-    placed = blocks.join(block_offsets(blocks, groups, ["defaults", "payers"]), block_keys)
+    placed = blocks.drop(*_CLASSES).join(block_offsets(blocks, groups, _CLASSES), block_keys)
     misordered = F.expr("place_sum - defaults * start - defaults * (defaults - 1) div 2")
     ordered_pairs = _big("payers") * _big(F.col("before_defaults") + F.col("defaults")) - misordered
     captured = F.expr(
@@ -143,8 +144,7 @@ def approximate_rank_metric(scores: DataFrame, groups: Sequence[str], resolution
     and ``metric`` lies midway. Apart from the effect of tied predictions, the bounds are about
     1.5 / ``resolution`` apart.
     """
-    bands = _score_histogram(scores, groups, resolution)
-    placed = bands.join(block_offsets(bands, groups, ["defaults", "payers"]), [*groups, "block"])
+    placed = block_offsets(_score_histogram(scores, groups, resolution), groups, _CLASSES)
 
     def captured(room: Column) -> Column:
         return F.sum(F.greatest(F.least(room, F.col("defaults")), F.lit(0)))

@@ -35,13 +35,14 @@ def place_in_block() -> Column:
 
 
 def block_offsets(block_totals: DataFrame, groups: Sequence[str], amounts: Sequence[str]) -> DataFrame:
-    """For each block and amount, the sum over earlier blocks (``before_*``) and over all (``total_*``)."""
+    """Each block's ``amounts``, with their sums over earlier blocks (``before_*``) and over all (``total_*``)."""
     in_order = Window.partitionBy(*groups).orderBy("block")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return block_totals.select(
         *groups,
         "block",
+        *amounts,
         *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"before_{name}") for name in amounts),
         *(F.sum(name).over(everything).alias(f"total_{name}") for name in amounts),
     )
@@ -56,7 +57,8 @@ def running_totals(
     totals = blocks.groupBy(*block_keys).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
     so_far = Window.partitionBy(*block_keys).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
     within = blocks.withColumns({f"cum_{name}": F.sum(amount).over(so_far) for name, amount in amounts.items()})
-    return within.join(block_offsets(totals, groups, list(amounts)).hint("shuffle_hash"), block_keys).select(
+    offsets = block_offsets(totals, groups, list(amounts)).drop(*amounts)
+    return within.join(offsets.hint("shuffle_hash"), block_keys).select(
         *rows.columns,
         *((F.col(f"before_{name}") + F.col(f"cum_{name}")).alias(f"cum_{name}") for name in amounts),
         *(f"total_{name}" for name in amounts),

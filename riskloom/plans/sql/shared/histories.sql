@@ -10,7 +10,7 @@ WITH summaries AS (
            arg_min(x, r) FILTER (x IS NOT NULL) AS x_last,
            median(amount) AS x_median,
            if(is_code, count(DISTINCT x), NULL) AS x_nunique,
-           (max(amount) FILTER (r = 1) - max(amount) FILTER (r = 2))::FLOAT AS x_diff1,
+           max(amount) FILTER (r = 1) - max(amount) FILTER (r = 2) AS change,
            max(x) FILTER (r = 2) AS x_lag1,
            max(x) FILTER (r = 3) AS x_lag2,
            max(x) FILTER (r = 4) AS x_lag3,
@@ -30,7 +30,8 @@ SELECT split, customer_id, feature, is_code, n AS s_2_count,
        CASE WHEN is_code THEN NULL
             WHEN x_first <> 0 THEN x_last / x_first
             WHEN x_last <> 0 THEN sign(x_last) * 'inf'::DOUBLE END AS x_last_last_div_first,
-       x_diff1, x_lag1, x_lag2, x_lag3, x_lag6, x_lag11,
+       coalesce(TRY_CAST(change AS FLOAT), sign(change) * 'inf'::FLOAT) AS x_diff1,
+       x_lag1, x_lag2, x_lag3, x_lag6, x_lag11,
        x_mean_last_6m, x_mean_last_3m, x_mean_6m_before_last_6m, x_mean_3m_before_last_3m,
        (x_mean_last_6m - x_mean_6m_before_last_6m) / nullif(x_mean_6m_before_last_6m, 0) AS x_inc_12m_6m,
        (x_mean_last_3m - x_mean_3m_before_last_3m) / nullif(x_mean_3m_before_last_3m, 0) AS x_inc_6m_3m,

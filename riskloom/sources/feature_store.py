@@ -26,7 +26,7 @@ class FeatureStore:
     """Stores one column per feature, so that any tool can read the tables and skip what it does not need."""
 
     store: TableStore
-    compression: str = "zstd"
+    compression: str = "snappy"
 
     @staticmethod
     def _name(split: str, encoded: bool) -> str:
