@@ -54,7 +54,7 @@ def _parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
-        command.add_argument("data_dir", help="the folder that holds the input tables")
+        command.add_argument("data_dir", help="the folder of input tables, or several separated by commas")
         command.add_argument("--out-dir", help="where to store the job's outputs and its result")
         for option in inspect.signature(job).parameters.values():
             if option.kind is option.KEYWORD_ONLY:

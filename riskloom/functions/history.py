@@ -7,7 +7,7 @@ statements, not calendar months. Each function below returns formulas under thei
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from operator import attrgetter
 
@@ -150,9 +150,14 @@ def statistic(name: str, data_type: str = "double") -> Formula:
     return Formula(attrgetter(name), (name,), data_type=data_type)
 
 
-def has_level(end: str, level: int) -> Formula:
-    """1 if the ``first`` or ``last`` code is ``level``, and 0 if it is another code or missing."""
-    return Formula(lambda history: getattr(history, end) == level, (end,), data_type="int")
+def value_at(lag: int) -> Formula:
+    """The value so many statements before the latest, missing or not."""
+    return Formula(lambda history: history.lag(lag), depth=lag + 1)
+
+
+def has_level(code: Formula, level: int) -> Formula:
+    """1 if the code is ``level``, and 0 if it is another code or missing."""
+    return replace(code, compute=lambda history: code.compute(history) == level, data_type="int")
 
 
 def numeric_aggregates() -> dict[str, Formula]:
@@ -192,12 +197,8 @@ def difference(lag: int = 1) -> dict[str, Formula]:
 
 
 def lagged(lags: Sequence[int] = LAGS) -> dict[str, Formula]:
-    """The value so many statements before the latest."""
-
-    def formula(lag: int) -> Formula:
-        return Formula(lambda history: history.lag(lag), depth=lag + 1)
-
-    return {f"lag{lag}": formula(lag) for lag in lags}
+    """The values so many statements before the latest."""
+    return {f"lag{lag}": value_at(lag) for lag in lags}
 
 
 def period_means(periods: Sequence[int] = PERIODS) -> dict[str, Formula]:

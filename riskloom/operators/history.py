@@ -8,7 +8,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.history import DEFAULT_RECIPE, Formula, HistoryRecipe, has_level, statistic
+from riskloom.functions.history import DEFAULT_RECIPE, Formula, HistoryRecipe, has_level, statistic, value_at
 from riskloom.operators.feature_table import FeatureTable
 from riskloom.operators.gather import (
     Feature,
@@ -23,12 +23,12 @@ from riskloom.panel import Panel
 from riskloom.runtime import checkpoint
 from riskloom.schema import SchemaError
 
-_INDICATOR = re.compile(r"(?P<column>.+)_(?P<end>first|last)_(?P<level>-?[0-9]+)")
+_INDICATOR = re.compile(r"(?P<code>.+)_(?P<level>-?[0-9]+)")
 
 
 def distinct_statements(panel: Panel) -> DataFrame:
     """One row per statement id. Each task drops its own copies before the shuffle."""
-    copy = F.row_number().over(Window.partitionBy(panel.statement_id).orderBy(panel.date))
+    copy = F.row_number().over(Window.partitionBy(panel.statement_id, *panel.keys).orderBy(panel.date))
     return panel.statements.withColumn("copy", copy).where("copy = 1").drop("copy")
 
 
@@ -56,15 +56,22 @@ def code_features(panel: Panel) -> list[str]:
 def resolve_features(
     panel: Panel, names: Iterable[str], recipe: HistoryRecipe = DEFAULT_RECIPE
 ) -> dict[str, Feature]:
-    """Look up history features and indicators such as ``b_38_last_2``. Raises ``SchemaError`` on other names."""
-    catalogue = history_catalogue(panel, recipe)
+    """Find out how to compute each name, or raise ``SchemaError``.
+
+    Besides history features there are plain columns, which stand for their value on the latest statement, and
+    indicators of a code, such as ``b_38_first_2`` or, for the latest statement, ``b_38_2``.
+    """
+    latest = value_at(0)
+    known = history_catalogue(panel, recipe) | {column: Feature(column, latest) for column in panel.features}
+    codes = {*code_features(panel), *panel.categorical}
     features, unknown = {}, []
     for name in names:
         indicator = _INDICATOR.fullmatch(name)
-        if name in catalogue:
-            features[name] = catalogue[name]
-        elif indicator and indicator["column"] in panel.categorical:
-            features[name] = Feature(indicator["column"], has_level(indicator["end"], int(indicator["level"])))
+        if name in known:
+            features[name] = known[name]
+        elif indicator and indicator["code"] in codes:
+            column, code = known[indicator["code"]]
+            features[name] = Feature(column, has_level(code, int(indicator["level"])))
         else:
             unknown.append(name)
     if unknown:

@@ -40,10 +40,12 @@ def approximate_distinct(rows: DataFrame) -> DataFrame:
         return F.expr(f"array({', '.join(items)})")
 
     cells = unpivot(rows, rows.columns, hashes)
+    # A sketch that was never merged bases its estimate on the order of the rows. Its union with itself does not.
+    estimate = F.hll_sketch_estimate(F.hll_union("sketch", "sketch"))
     return _column_sketches(cells, F.hll_sketch_agg("x", _DISTINCT_SKETCH_BITS), F.hll_union_agg("sketch")).select(
         name_at(rows.columns).alias("column_name"),
         F.col("n").alias("n_present"),
-        F.hll_sketch_estimate("sketch").alias("n_distinct"),
+        estimate.alias("n_distinct"),
     )
 
 

@@ -120,20 +120,22 @@ def permutation_importance_large_leaf(
 
 
 def mean_permutation_importance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Combine the per-fold permutation reports into one stored, ranked table per algorithm."""
+    """Combine the per-fold permutation reports into one ranked table per algorithm.
+
+    It is stored in ``permutation/means``, which feature selection accepts as a data folder.
+    """
     means = importance.mean_permutation_importance(Inputs(spark, data_dir).table("permutation_reports"))
-    return TableStore.at(spark, out_dir).write("permutation_means", means, ["algorithm"])
+    return TableStore.at(spark, out_dir).write("permutation/means/permutation_means.parquet", means, ["algorithm"])
 
 
 def permutation_verdicts(inputs: Inputs, names: Sequence[str], thresholds: Mapping[str, float | None]) -> DataFrame:
     """Whether each algorithm keeps each of ``names``, going by the earlier permutation reports."""
-    means = importance.mean_permutation_importance(inputs.table("permutation_reports"))
     candidates = local_table(
         inputs.spark,
         [(algorithm, name, threshold) for algorithm, threshold in thresholds.items() for name in names],
         "algorithm string, feature string, threshold double",
     )
-    return importance.select_by_permutation(candidates, means)
+    return importance.select_by_permutation(candidates, inputs.permutation_means())
 
 
 def kept_features(verdicts: DataFrame, names: Sequence[str]) -> list[str]:

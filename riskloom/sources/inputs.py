@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.columns import stack
+from riskloom.operators.importance import mean_permutation_importance
 from riskloom.panel import Panel
 from riskloom.schema import FOLDS, SPLITS, STATEMENT_COLUMNS, TABLE_COLUMNS, check_columns, check_split, ddl
 from riskloom.sources.predictions import read_raw_lines
@@ -24,6 +25,7 @@ class Inputs:
 
     spark: SparkSession
     data_dir: str
+    _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def _locate(self, *names: str) -> str:
         folders = [folder.rstrip("/") for folder in reversed(str(self.data_dir).split(","))]
@@ -33,9 +35,12 @@ class Inputs:
         raise FileNotFoundError(f"there is no {' or '.join(names)} in {self.data_dir}")
 
     def _parquet(self, name: str) -> DataFrame:
-        rows = self.spark.read.parquet(self._locate(f"{name}.parquet"))
-        lowered = [column.lower() for column in rows.columns]
-        return rows if lowered == rows.columns else rows.toDF(*lowered)
+        """A table's files are listed once, so that all steps of a job see the same ones."""
+        if name not in self._opened:
+            rows = self.spark.read.parquet(self._locate(f"{name}.parquet"))
+            lowered = [column.lower() for column in rows.columns]
+            self._opened.setdefault(name, rows if lowered == rows.columns else rows.toDF(*lowered))
+        return self._opened[name]
 
     def table(self, name: str, *optional: str) -> DataFrame:
         """A table in its declared schema, with those ``optional`` columns that it has.
@@ -61,9 +66,16 @@ class Inputs:
         return self.table("submission_lines") if path.endswith(".parquet") else read_raw_lines(self.spark, path)
 
     def statements(self, split: str) -> DataFrame:
-        """One statement table with whatever features it has. Dates delivered as text are parsed."""
+        """One statement table with whatever features it has.
+
+        Dates delivered as text are parsed. Without statement ids, a customer has one statement per date.
+        """
         rows = self._parquet(f"{check_split(split)}_statements")
-        return rows.withColumn("s_2", F.to_date("s_2")) if ("s_2", "string") in rows.dtypes else rows
+        if ("s_2", "string") in rows.dtypes:
+            rows = rows.withColumn("s_2", F.to_date("s_2"))
+        if {"customer_id", "s_2", "statement_id"} - set(rows.columns) == {"statement_id"}:
+            rows = rows.select(F.xxhash64("customer_id", "s_2").alias("statement_id"), "*")
+        return rows
 
     def statement_stream(self, split: str, files_per_batch: int) -> DataFrame:
         """One statement table as a stream of its files, in the declared schema."""
@@ -85,6 +97,13 @@ class Inputs:
         scores = self.table("validation_scores").where(F.col("algorithm").isin(*algorithms))
         return scores.select("customer_id", "algorithm", "fold").distinct().join(self.labels(), "customer_id")
 
+    def permutation_means(self) -> DataFrame:
+        """Each feature's ``mean_diff`` per algorithm, from per-fold reports or from a stored table of means."""
+        path = self._locate("permutation_reports.parquet", "permutation_means.parquet")
+        if path.endswith("means.parquet"):
+            return self._parquet("permutation_means")
+        return mean_permutation_importance(self.table("permutation_reports"))
+
     def tree_nodes(self) -> DataFrame:
         """The nodes of the saved tree models, with their rule for infinities if they have one."""
         return self.table("tree_nodes", "infinity_as")

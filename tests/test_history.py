@@ -87,8 +87,8 @@ def test_other_column_names_and_small_integers(spark):
     rows = [(7, datetime(2024, 1, 1, hour), 9 - hour, value, 3) for hour, value in enumerate([-128, 127])]
     statements = local_table(spark, rows, "account int, billed timestamp, number bigint, x tinyint, kind int")
     panel = Panel.of(statements, ["account"], "billed", "number", ["kind"])
-    names = ["billed_count", "x_diff1", "kind_last_3", "kind_first_-1"]
-    assert tuple(history_table(panel, names).wide().first()) == (7, 2, 255, 1, 0)
+    names = ["billed_count", "x_diff1", "kind_last_3", "kind_first_-1", "x", "kind_3"]
+    assert tuple(history_table(panel, names).wide().first()) == (7, 2, 255, 1, 0, 127, 1)
 
 
 def test_names_that_cannot_be_derived_are_refused(panel):

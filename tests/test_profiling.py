@@ -95,6 +95,13 @@ def test_sketches_stay_accurate_when_many_are_merged(spark, monkeypatch):
     assert sketches.approximate_distinct(rows.select("x")).first().n_distinct == pytest.approx(size, rel=0.03)
 
 
+@pytest.mark.parametrize("size", [1_000, 1_600, 50_000])
+def test_distinct_estimate_ignores_copies_and_order(spark, size):
+    once = spark.range(0, size, 1, 1)
+    repeated = once.union(once).repartition(5)
+    assert sketches.approximate_distinct(once).first()[-1] == sketches.approximate_distinct(repeated).first()[-1]
+
+
 def test_profile_report_stores_every_table(spark, portfolio, tmp_path):
     profile.profile_report(spark, portfolio, str(tmp_path))
     assert len(list(tmp_path.glob("profile/*/_SUCCESS"))) == 11

@@ -57,6 +57,8 @@ def test_boosted_cross_validation(spark, portfolio, folds, tmp_path, algorithm,
     assert scores["n_trees"].between(1, TREES).all()
     assert len(list(run.glob(f"tree_nodes.parquet/algorithm={algorithm}/fold=*"))) == 5
     assert stored(run / "reports" / algorithm) >= {"losses", "importance", "fold_metrics"}
+    rescored = frame(JOBS["score_saved_trees"](spark, f"{portfolio},{run}"))
+    assert len(rescored.merge(scores)) == 5 * N_TEST_CUSTOMERS
     if algorithm == "large_leaf":
         assert spark.read.parquet(str(run / "reports/large_leaf/training_scores")).count() == 4 * len(folds)
 
