@@ -71,6 +71,7 @@ class History:
 
     @cached_property
     def mean(self) -> np.ndarray:
+        """The mean of the known values."""
         return _mean_present(self.values)
 
     @cached_property
@@ -86,19 +87,23 @@ class History:
 
     @cached_property
     def min(self) -> np.ndarray:
+        """The lowest known value."""
         return np.fmin.reduce(self.values, axis=1)
 
     @cached_property
     def max(self) -> np.ndarray:
+        """The highest known value."""
         return np.fmax.reduce(self.values, axis=1)
 
     @cached_property
     def median(self) -> np.ndarray:
+        """The middle value, or the mean of the middle two."""
         lower = _at_positions(self._ascending, (self.present - 1) // 2)
         return (lower + _at_positions(self._ascending, self.present // 2)) / 2
 
     @cached_property
     def nunique(self) -> np.ndarray:
+        """The number of different known values."""
         return (np.diff(self._ascending, axis=1) > 0).sum(axis=1) + (self.present > 0)
 
     @cached_property
@@ -113,10 +118,12 @@ class History:
 
     @cached_property
     def first(self) -> np.ndarray:
+        """The earliest known value."""
         return _at_positions(self.values, self.first_lag)
 
     @cached_property
     def last(self) -> np.ndarray:
+        """The latest known value."""
         return _at_positions(self.values, self.last_lag)
 
     @cached_property

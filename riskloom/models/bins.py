@@ -41,6 +41,11 @@ def bin_label() -> Column:
     return F.when(F.size("levels") > 0, codes).otherwise(interval)
 
 
+def read_off(matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Entry [rows[i, j], j] of ``matrix`` for every i and j. One flat lookup is the fastest way to get them."""
+    return matrix.T.ravel().take(rows + np.arange(matrix.shape[1]) * len(matrix))
+
+
 @dataclass(frozen=True, eq=False)
 class BinLookup:
     """The bins of many features, as matrices with one column per feature.
@@ -91,7 +96,7 @@ class BinLookup:
 
     def look_up(self, values: np.ndarray, output: str = "woe") -> np.ndarray:
         """The ``woe``, ``event_rate`` or ``bin_no`` of each value's bin."""
-        return np.take_along_axis(self.outputs[output], self.locate(values), axis=0)
+        return read_off(self.outputs[output], self.locate(values))
 
 
 def apply_bins(table: FeatureTable, lookup: BinLookup, output: str = "woe") -> FeatureTable:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.feature_table import FeatureTable
@@ -16,6 +16,9 @@ from riskloom.operators.feature_table import FeatureTable
 MIN_PARTITION_CELLS = 4_000_000
 MAX_PARTITION_CELLS = 10_000_000
 
+# Folds are fitted side by side, so even a small cluster has about this many cores for each.
+_CORES_PER_FOLD = 2
+
 
 class ClassCounts(NamedTuple):
     """The size of a training set and the number of defaults in it."""
@@ -35,9 +38,9 @@ def training_counts(rows: DataFrame, folds: Sequence[int]) -> dict[int, ClassCou
     return {fold: ClassCounts(*counts) for fold, counts in zip(folds, rows.agg(*sizes).first())}
 
 
-def training_partitions(spark: SparkSession, cells: int) -> int:
-    """How many partitions keep the cores busy on so many values without making tasks too small or too large."""
-    worthwhile = min(math.ceil(cells / MIN_PARTITION_CELLS), spark.sparkContext.defaultParallelism)
+def training_partitions(cells: int, cores: int) -> int:
+    """How many partitions keep ``cores`` busy on so many values without making tasks too small or too large."""
+    worthwhile = min(math.ceil(cells / MIN_PARTITION_CELLS), cores)
     return max(worthwhile, math.ceil(cells / MAX_PARTITION_CELLS), 1)
 
 
@@ -46,6 +49,6 @@ def design_matrix(table: FeatureTable, n_customers: int) -> DataFrame:
 
     The layout depends only on the customers, not on the cluster, so that row sampling is repeatable.
     """
-    n_partitions = max(math.ceil(n_customers * len(table.types) / MAX_PARTITION_CELLS), 1)
+    n_partitions = training_partitions(n_customers * len(table.types), _CORES_PER_FOLD)
     arranged = table.rows.repartition(n_partitions, "customer_id").sortWithinPartitions("customer_id")
     return arranged.select("fold", F.col("target").alias("label"), array_to_vector("values").alias("features"))

@@ -127,11 +127,9 @@ def history_table(
     return _compute(panel, features, customers)
 
 
-def history_block(
-    panel: Panel, columns: Sequence[str], formulas: Mapping[str, Formula], customers: DataFrame | None = None
-) -> DataFrame:
+def history_block(panel: Panel, columns: Sequence[str], formulas: Mapping[str, Formula]) -> DataFrame:
     """One row per customer and source column (``feature``), with a column ``x_SUFFIX`` per formula."""
-    table = _compute(panel, feature_grid(columns, formulas), customers)
+    table = _compute(panel, feature_grid(columns, formulas), customers=None)
     types = {suffix: formula.data_type for suffix, formula in formulas.items()}
     return table.by_column(columns, types).drop("slot")
 

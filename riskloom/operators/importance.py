@@ -73,7 +73,7 @@ def mean_permutation_importance(reports: DataFrame) -> DataFrame:
 
 
 def select_by_permutation(candidates: DataFrame, means: DataFrame) -> DataFrame:
-    """Judge (algorithm, feature, threshold) rows: a feature is ``kept`` unless its ``mean_diff`` reaches that.
+    """Decide on (algorithm, feature, threshold) rows: a feature is ``kept`` unless its ``mean_diff`` reaches that.
 
     Features without a report are kept, and a null threshold keeps all.
     """

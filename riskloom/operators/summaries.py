@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from riskloom.functions.history import statistic
 from riskloom.operators.gather import evaluate, feature_grid
 
+# The standard deviation in terms of a summary's columns.
+SAMPLE_DEVIATION = "IF(present > 1, sqrt(squares / (present - 1)), NULL)"
+
 _MEASURES = ("count", "present", "mean", "squares", "min", "max", "first", "last", "opening")
 
 # A band is one of 256 steps between successive powers of two, and never falls as ``x`` rises. It holds at
@@ -74,11 +77,13 @@ def order_statistics(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
     cells = pieces.select(*keys, F.explode_outer("statements.values").alias("values")).select(
         *keys, F.posexplode_outer("values").alias("slot", "x")
     )
+    # A band that cannot be null spares the join its null filter, so both uses share one count of the values.
+    band = F.coalesce(F.expr(_BAND), F.lit(0))
     frequencies = (
         cells.where("x IS NOT NULL AND NOT isnan(x)")
         .groupBy(*group, "x")
         .agg(F.count("*").alias("frequency"))
-        .withColumn("band", F.coalesce(F.expr(_BAND), F.lit(0)))
+        .withColumn("band", band)
     )
     holds_middle = "{end} >= (total + 1) div 2 AND {end} - {size} <= total div 2"
     whole = Window.partitionBy(*group)
@@ -106,7 +111,7 @@ def order_statistics(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def statistic_arrays(summaries: DataFrame, keys: Sequence[str], statistics: Sequence[str]) -> DataFrame:
     """One row per customer, with an array over the columns for each of the named ``statistics``."""
-    derived = {"std": "IF(present > 1, sqrt(squares / (present - 1)), NULL)", "nunique": "coalesce(nunique, 0)"}
+    derived = {"std": SAMPLE_DEVIATION, "nunique": "coalesce(nunique, 0)"}
     fields = [F.expr(f"double({derived.get(name, name)}) AS {name}") for name in statistics]
     by_slot = F.sort_array(F.collect_list(F.struct("slot", *fields)))
     collected = summaries.groupBy(*keys).agg(by_slot.alias("by_slot"))

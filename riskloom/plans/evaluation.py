@@ -1,4 +1,4 @@
-"""Jobs that judge out-of-fold scores. Rows without a label or a prediction are left out, and copies count once."""
+"""Jobs that assess out-of-fold scores. Rows without a label or a prediction are left out, and copies count once."""
 
 from __future__ import annotations
 

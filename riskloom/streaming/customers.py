@@ -15,7 +15,7 @@ from riskloom.operators.columns import nan_to_null
 from riskloom.operators.feature_table import FeatureTable
 from riskloom.operators.gather import evaluate, feature_grid, gather_histories, newest_statements, statement_columns
 from riskloom.operators.history import latest_statements
-from riskloom.operators.summaries import merge_summaries, summarize_pieces
+from riskloom.operators.summaries import SAMPLE_DEVIATION, merge_summaries, summarize_pieces
 from riskloom.panel import Panel
 from riskloom.runtime import cached, checkpoint
 from riskloom.sources.inputs import Inputs
@@ -78,7 +78,7 @@ def _updated_histories(panel: Panel, arrivals: DataFrame, stored: DataFrame | No
         columns, {suffix: formula.data_type for suffix, formula in _RECENT_FORMULAS.items()}
     )
     features = merge_summaries(summaries, keys).join(recent.hint("merge"), [*keys, "slot"])
-    features = features.withColumn("std", F.expr("IF(present > 1, sqrt(squares / (present - 1)), NULL)"))
+    features = features.withColumn("std", F.expr(SAMPLE_DEVIATION))
     entry = F.struct(*(column for column in features.columns if column not in keys))
     return features.groupBy(*keys).agg(F.collect_list(entry).alias("features")).join(newest.hint("merge"), keys)
 
