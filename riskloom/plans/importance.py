@@ -49,7 +49,7 @@ def top_mean_importance(spark: SparkSession, data_dir: str, *, top: int = 150) -
 def unused_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model inputs on which no saved fold model splits."""
     inputs = Inputs(spark, data_dir)
-    return importance.unused_features(inputs.table("tree_inputs"), inputs.tree_nodes())
+    return importance.unused_features(inputs.tree_inputs(), inputs.tree_nodes())
 
 
 def permutation_reports(
@@ -87,7 +87,7 @@ def _saved_permutation_importance(
     forests = load_forests(nodes if fold is None else nodes.where(F.col("fold") == fold))
     if not forests:
         raise ValueError(f"there is no saved {algorithm} model" + ("" if fold is None else f" for fold {fold}"))
-    names = collect_small(inputs.table("tree_inputs").where(of_algorithm), "the list of tree inputs")["feature"]
+    names = collect_small(inputs.tree_inputs().where(of_algorithm), "the list of tree inputs")["feature"]
 
     def held_out(pending: Sequence[Forest]) -> FeatureTable:
         customers = inputs.saved_folds(algorithm).where(F.col("fold").isin([forest.fold for forest in pending]))

@@ -32,7 +32,7 @@ def score_saved_trees(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Score all test customers with every saved tree model, and write one prediction file per model."""
     inputs = Inputs(spark, data_dir)
     panel = inputs.panel("test")
-    resolve_features(panel, collect_small(inputs.table("tree_inputs"), "the list of tree inputs")["feature"])
+    resolve_features(panel, collect_small(inputs.tree_inputs(), "the list of tree inputs")["feature"])
     forests = load_forests(inputs.tree_nodes())
     predictions = score(history_table(panel, features_of(forests)), forests)
     return write_predictions(TableStore.at(spark, out_dir), "predictions/trees", predictions, ["algorithm", "fold"])

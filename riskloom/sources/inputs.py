@@ -104,6 +104,10 @@ class Inputs:
             return self._parquet("permutation_means")
         return mean_permutation_importance(self.table("permutation_reports"))
 
+    def tree_inputs(self) -> DataFrame:
+        """The features that each algorithm's saved trees take, each listed once."""
+        return self.table("tree_inputs").distinct()
+
     def tree_nodes(self) -> DataFrame:
         """The nodes of the saved tree models, with their rule for infinities if they have one."""
         return self.table("tree_nodes", "infinity_as")
