@@ -20,9 +20,11 @@ from riskloom.llm.batches import offsets_of
 # Token ids are stored as little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
 
-# How byte-level BPE vocabularies of the GPT-2 kind split a text before merging. A run of white space leaves its last
-# character to the next word; the usual way to say so, \s+(?!\S), overflows the matcher's stack on very long runs.
-BYTE_BPE_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+?(?=\s\S|$)|\s"""
+# How byte-level BPE vocabularies of the GPT-2 kind split a text before merging. Taking white space 256 characters at
+# a time changes no match, and keeps very long runs of it from overflowing the matcher's stack.
+BYTE_BPE_SPLIT = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{256}(?=\s\s))*\s+(?!\S)|\s+"
+)
 
 # A worker remembers the ids of this many words, none longer than this.
 MAX_CACHED_WORDS = 600_000
