@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import cycle, islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.licences import scan_licences
 from riskloom.llm.mixing import plan_mix
 from riskloom.llm.norm_search import top_inner_products
 from riskloom.llm.packing import pack_documents
@@ -15,9 +16,11 @@ from riskloom.llm.simhash import near_duplicate_groups
 from riskloom.llm.substring_dedup import remove_repeated_passages
 from riskloom.llm.token_counts import count_tokens
 from riskloom.llm.tokenization import tokenizer_file
+from riskloom.llm.toxicity import ToxicityModel, toxicity_score, train_toxicity
 from riskloom.llm.vantage_search import nearest_neighbours
 from riskloom.llm.words import single_spaced
 
+TOXIC_FROM = 0.3
 NEAR_DUPLICATES = {"shingle": 4, "max_distance": 4}
 PASSAGE_WORDS = 20
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -80,3 +83,26 @@ def packed_pieces(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | No
 def section_token_counts(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Per title and paragraph of every document, its share of the tokens of the whole text."""
     return count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir))
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its licences and the legal sentences that show them, and how far they restrict its use."""
+    found = scan_licences(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "category", *(F.array_join(name, " ").alias(name) for name in ("licences", "sentences")))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model trained on the folder's labels, less the quarter that is held out to judge it."""
+    labels = read_table(spark, data_dir, "labels").where(~_held_out())
+    return train_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its chance of being toxic, the verdict, and whether its label was kept from the model."""
+    score = toxicity_score(toxicity_model(spark, data_dir))
+    scored = read_table(spark, data_dir, "documents").select("doc_id", _held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
