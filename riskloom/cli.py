@@ -18,6 +18,7 @@ from riskloom.plans import (
     evaluation,
     features,
     importance,
+    monitoring,
     profile,
     scorecards,
     scoring,
@@ -36,6 +37,7 @@ _JOB_MODULES = (
     scoring,
     importance,
     evaluation,
+    monitoring,
     submissions,
     end_to_end,
     customers,
@@ -80,5 +82,6 @@ def run_job(spark: SparkSession, job: str, data_dir: str, out_dir: str | None =
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and show the first rows of its result."""
     options = vars(_parser().parse_args(arguments))
-    spark = SparkSession.builder.appName(f"riskloom {options['job']}").getOrCreate()
+    builder = SparkSession.builder.appName(f"riskloom {options['job']}")
+    spark = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", True).getOrCreate()
     run_job(spark, **options).show(truncate=24)

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.arrays import name_at
 from riskloom.functions.vectorized import as_lists, as_matrix, map_columns
 from riskloom.operators.binning import MISSING_BIN, UNKNOWN_BIN
 from riskloom.operators.feature_table import FeatureTable
@@ -109,3 +110,9 @@ def apply_bins(table: FeatureTable, lookup: BinLookup, output: str = "woe") -> F
     rows = map_columns(table.rows, ["values"], "values array<double>", compute)
     data_type = "int" if output == "bin_no" else "double"
     return FeatureTable(rows, {f"{name}_{output}": data_type for name in lookup.features})
+
+
+def bin_numbers(table: FeatureTable, lookup: BinLookup) -> DataFrame:
+    """One row per input row and binned ``feature``, with the ``bin_no`` that its value falls in."""
+    cells = apply_bins(table, lookup, "bin_no").cells()
+    return cells.select(*table.ids, name_at(lookup.features).alias("feature"), F.col("x").cast("int").alias("bin_no"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -18,6 +19,10 @@ from riskloom.runtime import collect_small
 
 _LEAF = -1
 
+# The largest model, with 2,500 trees of depth 10, has 5.1 million nodes.
+MAX_MODEL_NODES = 6_000_000
+NODES_AT_ONCE = 500_000
+
 
 @dataclass(frozen=True, eq=False)
 class Forest:
@@ -68,6 +73,13 @@ class Forest:
             infinity_as=None if pd.isna(infinity_as) else float(infinity_as),
         )
 
+    def digest(self) -> str:
+        """Differs between any two forests that could score a customer differently."""
+        digest = hashlib.sha256(repr((self.features, self.infinity_as)).encode())
+        for array in (self.roots, self.column, self.threshold, self.children, self.leaf_value):
+            digest.update(array.tobytes())
+        return digest.hexdigest()
+
     def _step(self, nodes: np.ndarray, x: np.ndarray) -> np.ndarray:
         if self.infinity_as is not None:
             x = np.where(np.isinf(x), self.infinity_as, x)
@@ -125,9 +137,18 @@ class Forest:
 
 
 def load_forests(nodes: DataFrame) -> list[Forest]:
-    """Every model of a node table, by algorithm and fold."""
-    models = collect_small(nodes, "the node table").groupby(["algorithm", "fold"])
-    return [Forest.from_nodes(algorithm, fold, rows) for (algorithm, fold), rows in models]
+    """Every model of a node table, by algorithm and fold.
+
+    Small models are fetched together and large ones apart, so the limit on fetched rows holds for each model.
+    """
+    sizes = collect_small(nodes.groupBy("algorithm", "fold").count(), "the list of models")
+    sizes, forests = sizes.sort_values(["algorithm", "fold"]), []
+    for _, together in sizes.groupby(sizes["count"].cumsum() // NODES_AT_ONCE):
+        keys = [F.struct(F.lit(algorithm), F.lit(fold)) for algorithm, fold, _ in together.itertuples(index=False)]
+        wanted = nodes.where(F.struct("algorithm", "fold").isin(keys))
+        rows = collect_small(wanted, "a model's node table", MAX_MODEL_NODES + NODES_AT_ONCE)
+        forests += [Forest.from_nodes(*model, own) for model, own in rows.groupby(["algorithm", "fold"])]
+    return forests
 
 
 def staged_log_loss(table: FeatureTable, forests: Sequence[Forest]) -> DataFrame:

@@ -9,8 +9,6 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.models.bins import BinLookup, bin_starts
-from riskloom.models.ridge import MAX_ITERATIONS, fit_ridge
-from riskloom.operators.feature_table import FeatureTable
 from riskloom.runtime import collect_small, local_table
 
 ALGORITHM = "logistic"
@@ -73,18 +71,3 @@ def weight_table(spark: SparkSession, scorecards: Iterable[Scorecard]) -> DataFr
         for name, value in zip((INTERCEPT, *card.features), (card.intercept, *card.coefficients))
     ]
     return local_table(spark, rows, "fold int, feature string, coefficient double")
-
-
-def fit_scorecards(
-    table: FeatureTable, lookups: Mapping[int, BinLookup], c: float = 1.0, max_iterations: int = MAX_ITERATIONS
-) -> list[Scorecard]:
-    """One scorecard per fold, fitted with a squared penalty on that fold's bins and training customers."""
-    fits = require_all_folds(fit_ridge(table, lookups, [c], max_iterations=max_iterations), lookups)
-    return [Scorecard.of(fold, lookups[fold], fits[fold][0]) for fold in lookups]
-
-
-def require_all_folds(fits: Mapping[int, np.ndarray], folds: Iterable[int]) -> Mapping[int, np.ndarray]:
-    """Return ``fits``, or raise ``ValueError`` if some folds could not be fitted."""
-    if unfit := [fold for fold in folds if fold not in fits]:
-        raise ValueError(f"the customers outside folds {unfit} lack a class")
-    return fits

@@ -32,12 +32,8 @@ def features_of(models: Iterable[FoldModel]) -> list[str]:
     return sorted({name for model in models for name in model.features})
 
 
-def score(table: FeatureTable, models: Sequence[FoldModel], held_out_only: bool = False) -> DataFrame:
-    """One row per input row and model, with the model's ``algorithm`` and ``fold`` and its ``prediction``.
-
-    A ``fold`` column of the input comes back as ``own_fold``. With ``held_out_only``, each model scores just
-    the rows of its own fold.
-    """
+def _log_odds(table: FeatureTable, models: Sequence[FoldModel], held_out_only: bool) -> DataFrame:
+    """The table's rows with one log-odds per model (``by_model``) in place of their features."""
     rows = table.rows.withColumnRenamed("fold", "own_fold")
     columns = [np.array(table.slots(model.features), dtype=int) for model in models]
 
@@ -49,14 +45,26 @@ def score(table: FeatureTable, models: Sequence[FoldModel], held_out_only: bool
             log_odds[scored, slot] = model.log_odds(values[scored].take(columns[slot], axis=1))
         return [as_lists(log_odds)]
 
-    scores = (
-        map_columns(rows, ["values"], "by_model array<double>", compute)
-        .select("*", F.posexplode("by_model").alias("slot", "log_odds"))
-        .select(
-            name_at(model.algorithm for model in models).alias("algorithm"),
-            constant_array([model.fold for model in models], "int")[F.col("slot")].alias("fold"),
-            *(column for column in rows.columns if column != "values"),
-            sigmoid(F.col("log_odds")).alias("prediction"),
-        )
+    return map_columns(rows, ["values"], "by_model array<double>", compute)
+
+
+def score(table: FeatureTable, models: Sequence[FoldModel], held_out_only: bool = False) -> DataFrame:
+    """One row per input row and model, with the model's ``algorithm`` and ``fold`` and its ``prediction``.
+
+    A ``fold`` column of the input comes back as ``own_fold``. With ``held_out_only``, each model scores just
+    the rows of its own fold.
+    """
+    rows = _log_odds(table, models, held_out_only)
+    scores = rows.select("*", F.posexplode("by_model").alias("slot", "log_odds")).select(
+        name_at(model.algorithm for model in models).alias("algorithm"),
+        constant_array([model.fold for model in models], "int")[F.col("slot")].alias("fold"),
+        *(column for column in rows.columns if column != "by_model"),
+        sigmoid(F.col("log_odds")).alias("prediction"),
     )
     return scores.where("fold = own_fold") if held_out_only else scores
+
+
+def score_blend(table: FeatureTable, models: Sequence[FoldModel], weights: Sequence[float]) -> DataFrame:
+    """The table's rows with the weighted sum of the models' probabilities as ``prediction``, without a shuffle."""
+    blended = sum(weight * sigmoid(F.col("by_model")[slot]) for slot, weight in enumerate(weights))
+    return _log_odds(table, models, held_out_only=False).withColumn("prediction", blended).drop("by_model")

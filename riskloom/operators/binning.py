@@ -1,24 +1,24 @@
 """Supervised binning, weight of evidence (WoE) and information value (IV).
 
-All features, and all folds of a cross-validation, are binned by the same few jobs: count the classes per
-distinct value, rank the values, cut them into fine bins, and merge those. Results carry a ``fold`` column that
-names the fit, which is ``ALL_CUSTOMERS`` unless folds were asked for.
+All features, and all folds of a cross-validation, are binned by the same few jobs: find equal-frequency cuts,
+count the classes in the fine bins between them, and merge those. Results carry a ``fold`` column that names the
+fit, which is ``ALL_CUSTOMERS`` unless folds were asked for.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.arithmetic import is_finite, round_decimals
+from riskloom.functions.arithmetic import round_decimals
 from riskloom.functions.arrays import constant_array, name_at
 from riskloom.operators.bin_merge import TRENDS, best_merges
 from riskloom.operators.feature_table import FeatureTable
-from riskloom.operators.ordering import running_totals
+from riskloom.operators.quantiles import ALL_CUSTOMERS, band_counts, exact_cuts, sketched_cuts
 
-ALL_CUSTOMERS = -1
 MISSING_BIN = -1
 UNKNOWN_BIN = -2
 
@@ -34,64 +34,52 @@ BIN_COUNTS = ("n_customers", "n_events", "n_non_events", "event_rate", "woe", "i
 _FIT = ("fold", "feature")
 
 
-def _cuts_passed(amount: str, n_bins: int) -> Column:
-    """How many cut points lie at or below a value, when cut k is the value at place k * total div n_bins + 1."""
-    return F.expr(f"greatest({n_bins} * cum_{amount} - 1, 0) div greatest(total_{amount}, 1)")
-
-
 def fine_bins(
     table: FeatureTable,
     categorical: Collection[str] = (),
     folds: Sequence[int] = (ALL_CUSTOMERS,),
     n_bins: int = N_FINE_BINS,
-    decimals: int | None = None,
 ) -> DataFrame:
-    """Class counts in exact equal-frequency bins, or per code for the ``categorical`` features.
+    """Class counts in bins of nearly equal frequency, or per code for the ``categorical`` features.
 
-    ``table`` has one row per customer with ``target``. The fit of each of the ``folds`` leaves out the
-    customers whose ``fold`` column equals it. Returns one row per fit, feature and non-empty bin with its
-    ``lowest`` value, which is null for the bin of missing values. Equal values are never separated, cut
-    points come from finite values, and the infinities fall into the outer bins. Values are rounded first if
-    ``decimals`` is given.
+    ``table`` has one row per ``customer_id`` with ``target``; it is read several times, so checkpoint it. The fit
+    of each of the ``folds`` leaves out the customers whose ``fold`` column equals it. Returns one row per fit,
+    feature and non-empty bin with the ``lowest`` value that it admits, which is null for the bin of missing values.
+    Equal values are never separated, cut points are finite values, and the infinities fall into the outer bins.
+    Cuts come from a repeatable sketch, and the counts between them are exact.
     """
-    value = F.col("x") if decimals is None else round_decimals(F.col("x"), decimals)
-    tallies = {}
-    for fit, fold in enumerate(folds):
-        member = F.lit(1) if fold == ALL_CUSTOMERS else (F.col("fold") != fold).cast("int")
-        tallies |= {f"size_{fit}": member, f"events_{fit}": member * F.col("target")}
-    sums = [F.sum(name).alias(name) for name in tallies]
-    frequencies = table.with_rows(table.rows.withColumns(tallies)).cells().groupBy("slot", value.alias("x")).agg(*sums)
-    finite = {
-        f"finite_{fit}": F.when(is_finite(F.col("x")), F.col(f"size_{fit}")).otherwise(0)
-        for fit in range(len(folds))
-    }
-    is_code = constant_array([name in categorical for name in table.names], "boolean")[F.col("slot")]
-    bins = {
-        f"bin_{fit}": F.when(is_code, F.col("x")).when(F.isnotnull("x"), _cuts_passed(f"finite_{fit}", n_bins))
-        for fit in range(len(folds))
-    }
-    per_fit = [
-        F.expr(f"struct({fold} AS fold, bin_{fit} AS fine_bin, size_{fit} AS size, events_{fit} AS events)")
-        for fit, fold in enumerate(folds)
-    ]
-    return (
-        running_totals(frequencies, ["slot"], ["x"], finite)
-        .withColumns(bins)
-        .groupBy("slot", *bins)
-        .agg(F.min("x").alias("x"), *sums)
-        .select("slot", "x", F.inline(F.array(*per_fit)))
-        .where("size > 0")
-        .groupBy("fold", "slot", "fine_bin")
-        .agg(F.min("x").alias("lowest"), F.sum("events").alias("n_events"), F.sum("size").alias("size"))
-        .select(
+    return _count_bins(table, categorical, folds, sketched_cuts(table, n_bins, folds))
+
+
+def exact_fine_bins(table: FeatureTable, categorical: Collection[str] = (), n_bins: int = N_FINE_BINS) -> DataFrame:
+    """``fine_bins`` over all customers with exact cuts, which takes two more passes over a large table."""
+    return _count_bins(table, categorical, (ALL_CUSTOMERS,), exact_cuts(table, n_bins))
+
+
+def _count_bins(table: FeatureTable, categorical: Collection[str], folds: Sequence[int], cuts: np.ndarray) -> DataFrame:
+    def described(counts: DataFrame, names: Sequence[str], is_code: bool) -> DataFrame:
+        return counts.select(
             "fold",
-            name_at(table.names).alias("feature"),
-            is_code.alias("is_code"),
+            name_at(names).alias("feature"),
+            F.lit(is_code).alias("is_code"),
             "lowest",
-            "n_events",
-            (F.col("size") - F.col("n_events")).alias("n_non_events"),
+            F.col("events").alias("n_events"),
+            (F.col("size") - F.col("events")).alias("n_non_events"),
         )
+
+    intervals = described(band_counts(table, cuts, folds), table.names, False)
+    codes = table.select([name for name in table.names if name in categorical])
+    if not codes.names:
+        return intervals
+    own_fold = F.col("fold") if "fold" in codes.ids else F.lit(None)
+    per_code = (
+        codes.cells()
+        .withColumn("fit", F.explode(constant_array(folds, "int")))
+        .where((F.col("fit") == ALL_CUSTOMERS) | (F.col("fit") != own_fold))
+        .groupBy(F.col("fit").alias("fold"), "slot", F.col("x").alias("lowest"))
+        .agg(F.count("*").alias("size"), F.sum("target").alias("events"))
     )
+    return intervals.where(~F.col("feature").isin(*codes.names)).union(described(per_code, codes.names, True))
 
 
 def _evidence(events: Column, non_events: Column, all_events: Column, all_non_events: Column) -> dict[str, Column]:

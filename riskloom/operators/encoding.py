@@ -70,7 +70,7 @@ def statement_encoding(panel: Panel) -> DummyEncoding:
 
 def history_encoding(panel: Panel) -> DummyEncoding:
     """The encoding of the customers' first and last codes."""
-    return DummyEncoding.fit(history_table(panel, code_features(panel)))
+    return DummyEncoding.fit(history_table(panel, code_features(panel.categorical)))
 
 
 def encoded_history_names(panel: Panel) -> list[str]:

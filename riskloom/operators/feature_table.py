@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -109,13 +109,20 @@ class FeatureTable:
         """An ordinary table with one typed column per feature and null for missing values."""
         if not self.types:
             return self.rows.drop("values")
-        numpy_types = [_NUMPY_TYPES[data_type] for data_type in self.types.values()]
+        return spread_columns(self.rows, ["values"], self.types, lambda batch: as_matrix(batch["values"]))
 
-        def spread(batch: pa.RecordBatch) -> list[pa.Array]:
-            columns = np.ascontiguousarray(as_matrix(batch["values"]).T)
-            missing = np.isnan(columns)
-            filled = np.where(missing, 0, columns)
-            return [pa.array(x.astype(kind), mask=mask) for x, mask, kind in zip(filled, missing, numpy_types)]
 
-        schema = ", ".join(f"{quote(name)} {data_type}" for name, data_type in self.types.items())
-        return map_columns(self.rows, ["values"], schema, spread)
+def spread_columns(
+    rows: DataFrame, consumed: Sequence[str], types: Mapping[str, str], compute: Callable[[pa.RecordBatch], np.ndarray]
+) -> DataFrame:
+    """Replace the ``consumed`` columns by one typed column for each column of the matrices that ``compute`` gives."""
+    numpy_types = [_NUMPY_TYPES[data_type] for data_type in types.values()]
+
+    def spread(batch: pa.RecordBatch) -> list[pa.Array]:
+        columns = np.ascontiguousarray(compute(batch).T)
+        missing = np.isnan(columns)
+        filled = np.where(missing, 0, columns)
+        return [pa.array(x.astype(kind), mask=mask) for x, mask, kind in zip(filled, missing, numpy_types)]
+
+    schema = ", ".join(f"{quote(name)} {data_type}" for name, data_type in types.items())
+    return map_columns(rows, consumed, schema, spread)

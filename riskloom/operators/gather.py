@@ -7,7 +7,7 @@ newest first, where ``values`` packs the source columns.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.history import Formula, History
 from riskloom.functions.vectorized import as_lists, as_matrix, as_vector, map_columns
-from riskloom.operators.feature_table import FeatureTable
+from riskloom.operators.feature_table import FeatureTable, spread_columns
 from riskloom.operators.skew import split_by_group_size
 from riskloom.panel import Panel
 
@@ -98,6 +98,32 @@ def evaluate(
     For each name in ``statistics``, the rows carry an array with that statistic of every column, and it is
     used in place of the one that their statements would give.
     """
+    compute = _evaluator(columns, features, statistics)
+    rows = map_columns(
+        _flattened(gathered), ["statements", *statistics], "values array<double>", lambda batch: [as_lists(compute(batch))]
+    )
+    return FeatureTable(rows, _types(features))
+
+
+def evaluate_wide(
+    gathered: DataFrame, columns: Sequence[str], features: Mapping[str, Feature], statistics: Sequence[str] = ()
+) -> DataFrame:
+    """What ``evaluate(...).wide()`` gives, without the packed form's trip to the JVM and back."""
+    compute = _evaluator(columns, features, statistics)
+    return spread_columns(_flattened(gathered), ["statements", *statistics], _types(features), compute)
+
+
+def _flattened(gathered: DataFrame) -> DataFrame:
+    return gathered.withColumn("statements", F.flatten("statements.values"))
+
+
+def _types(features: Mapping[str, Feature]) -> dict[str, str]:
+    return {name: feature.formula.data_type for name, feature in features.items()}
+
+
+def _evaluator(
+    columns: Sequence[str], features: Mapping[str, Feature], statistics: Sequence[str]
+) -> Callable[[pa.RecordBatch], np.ndarray]:
     width, n_features = len(columns), len(features)
     column_slots = {column: slot for slot, column in enumerate(columns)}
     placements = defaultdict(list)
@@ -105,7 +131,7 @@ def evaluate(
         placements[formula].append((column_slots[column], slot))
     steps = [(formula.compute, *np.array(pairs).T) for formula, pairs in placements.items()]
 
-    def compute(batch: pa.RecordBatch) -> list[pa.Array]:
+    def compute(batch: pa.RecordBatch) -> np.ndarray:
         statements = as_vector(batch["statements"].flatten()).reshape(-1, width)
         lengths = as_vector(batch["statements"].value_lengths()) // width
         starts = np.cumsum(lengths) - lengths
@@ -120,8 +146,6 @@ def evaluate(
             with np.errstate(all="ignore"):
                 for formula, sources, targets in steps:
                     values[members[:, None], targets] = formula(history)[:, sources]
-        return [as_lists(values)]
+        return values
 
-    flat = gathered.withColumn("statements", F.flatten("statements.values"))
-    rows = map_columns(flat, ["statements", *statistics], "values array<double>", compute)
-    return FeatureTable(rows, {name: feature.formula.data_type for name, feature in features.items()})
+    return compute

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.arrays import name_at, unpacked
 from riskloom.functions.history import DEFAULT_RECIPE, Formula, HistoryRecipe, has_level, statistic, value_at
 from riskloom.operators.feature_table import FeatureTable
 from riskloom.operators.gather import (
     Feature,
     evaluate,
+    evaluate_wide,
     feature_grid,
     gather_histories,
     newest_statements,
@@ -20,8 +24,11 @@ from riskloom.operators.gather import (
 )
 from riskloom.operators.summaries import merge_summaries, order_statistics, statistic_arrays, summarize_pieces
 from riskloom.panel import Panel
-from riskloom.runtime import checkpoint
-from riskloom.schema import SchemaError
+from riskloom.runtime import checkpoint, collect_small
+from riskloom.schema import CATEGORICAL, SchemaError
+
+# More months than this mean that some dates are wrong.
+MAX_MONTHS = 1_200
 
 _INDICATOR = re.compile(r"(?P<code>.+)_(?P<level>-?[0-9]+)")
 
@@ -48,9 +55,15 @@ def history_catalogue(panel: Panel, recipe: HistoryRecipe = DEFAULT_RECIPE) -> d
     )
 
 
-def code_features(panel: Panel) -> list[str]:
+def code_features(categorical: Sequence[str] = CATEGORICAL) -> list[str]:
     """The history features that are categories rather than amounts: the first and last codes."""
-    return [f"{column}_{end}" for column in panel.categorical for end in ("first", "last")]
+    return [f"{column}_{end}" for column in categorical for end in ("first", "last")]
+
+
+def is_indicator(name: str) -> bool:
+    """Whether a name stands for one level of a first or last code, like ``b_38_last_2``."""
+    parts = _INDICATOR.fullmatch(name)
+    return parts is not None and parts["code"] in code_features()
 
 
 def resolve_features(
@@ -63,7 +76,7 @@ def resolve_features(
     """
     latest = value_at(0)
     known = history_catalogue(panel, recipe) | {column: Feature(column, latest) for column in panel.features}
-    codes = {*code_features(panel), *panel.categorical}
+    codes = {*code_features(panel.categorical), *panel.categorical}
     features, unknown = {}, []
     for name in names:
         indicator = _INDICATOR.fullmatch(name)
@@ -88,28 +101,49 @@ def _condense(
     pieces = checkpoint(pieces)
     summaries = merge_summaries(summarize_pieces(pieces, keys, columns), keys)
     if {"median", "nunique"} & set(statistics):
-        summaries = summaries.join(order_statistics(pieces, keys).hint("shuffle_hash"), [*keys, "slot"], "left")
+        summaries = summaries.join(order_statistics(pieces, keys).hint("merge"), [*keys, "slot"], "left")
     arrays = statistic_arrays(summaries, keys, statistics)
     return newest_statements(pieces, keys, depth).join(arrays.hint("merge"), list(keys))
 
 
 def _restrict(per_customer: DataFrame, customers: DataFrame | None, keys: Sequence[str]) -> DataFrame:
     """Inner join that reuses the left side's partitioning by customer, so only ``customers`` is shuffled."""
-    return per_customer if customers is None else per_customer.join(customers.hint("shuffle_hash"), list(keys))
+    return per_customer if customers is None else per_customer.join(customers, list(keys))
+
+
+def _month_ends(gathered: DataFrame, months: Sequence[date]) -> DataFrame:
+    """Each gathered row once per month, with the statements dated up to that month's end if there are any."""
+    rows = gathered.withColumn("month_start", F.explode(F.lit(list(months)).cast("array<date>")))
+    rows = rows.withColumn("until", Panel.first_moment("add_months(month_start, 1)"))
+    known = F.expr("filter(statements, statement -> statement.moment < until)")
+    return rows.where("element_at(statements, -1).moment < until").withColumn("statements", known).drop("until")
 
 
-def _compute(panel: Panel, features: Mapping[str, Feature], customers: DataFrame | None) -> FeatureTable:
-    used = {feature.column for feature in features.values()}
+def _evaluations(
+    panel: Panel, features: Mapping[str, Feature], customers: DataFrame | None, months: Sequence[date] | None = None
+) -> list[tuple]:
+    """The arguments of ``evaluate`` for the ordinary histories and, if there are any, for the oversized ones."""
+    used, keys = {feature.column for feature in features.values()}, panel.keys
     columns = [column for column in panel.features if column in used] or panel.features[:1]
-    whole, pieces = gather_histories(panel.statements, panel.keys, statement_columns(panel, columns))
-    table = evaluate(_restrict(whole, customers, panel.keys), columns, features)
-    if pieces is None:
-        return table
-    formulas = {feature.formula for feature in features.values()}
-    statistics = sorted({name for formula in formulas for name in formula.statistics})
-    depth = max([1, *(formula.depth for formula in formulas)])
-    condensed = _restrict(_condense(pieces, panel.keys, columns, statistics, depth), customers, panel.keys)
-    return table.with_rows(table.rows.unionByName(evaluate(condensed, columns, features, statistics).rows))
+    whole, pieces = gather_histories(panel.statements, keys, statement_columns(panel, columns))
+    whole = _restrict(whole, customers, keys)
+    evaluations = [(whole if months is None else _month_ends(whole, months), columns, features)]
+    if pieces is not None:
+        if months is not None:
+            pieces, keys = _month_ends(pieces, months), (*keys, "month_start")
+        formulas = {feature.formula for feature in features.values()}
+        statistics = sorted({name for formula in formulas for name in formula.statistics})
+        depth = max([1, *(formula.depth for formula in formulas)])
+        condensed = _restrict(_condense(pieces, keys, columns, statistics, depth), customers, panel.keys)
+        evaluations.append((condensed, columns, features, statistics))
+    return evaluations
+
+
+def _compute(
+    panel: Panel, features: Mapping[str, Feature], customers: DataFrame | None, months: Sequence[date] | None = None
+) -> FeatureTable:
+    tables = [evaluate(*arguments) for arguments in _evaluations(panel, features, customers, months)]
+    return tables[0].with_rows(reduce(DataFrame.unionByName, (table.rows for table in tables)))
 
 
 def history_table(
@@ -127,6 +161,43 @@ def history_table(
     return _compute(panel, features, customers)
 
 
+def history_columns(panel: Panel, names: Iterable[str] | None = None, customers: DataFrame | None = None) -> DataFrame:
+    """``history_table`` as an ordinary table with one typed column per feature, computed in one pass."""
+    features = history_catalogue(panel) if names is None else resolve_features(panel, names)
+    tables = (evaluate_wide(*arguments) for arguments in _evaluations(panel, features, customers))
+    return reduce(DataFrame.unionByName, tables)
+
+
+def monthly_history_table(panel: Panel, names: Iterable[str], customers: DataFrame | None = None) -> FeatureTable:
+    """``history_table`` as it stood at the end of every month (``month_start``) in which any statement is dated.
+
+    A customer has a row for each such month from their first statement on. The statements are shuffled once, and
+    cut off at each month only after they have been gathered.
+    """
+    months = panel.statements.select(F.trunc(panel.date, "month").alias("month")).distinct()
+    months = sorted(collect_small(months, "the list of months", MAX_MONTHS)["month"])
+    return _compute(panel, resolve_features(panel, names), customers, months)
+
+
+def lagged_values(panel: Panel, columns: Sequence[str], lags: Sequence[int]) -> DataFrame:
+    """One row per customer and column (``feature``), with its value K statements before the latest as ``x_lagK``.
+
+    Each task passes on only a customer's newest statements, so even a pooled account needs no special path.
+    """
+    rows = panel.statements.select(*panel.keys, panel.date, panel.statement_id, panel.packed(columns).alias("values"))
+    newest_first = Window.partitionBy(*panel.keys).orderBy(F.desc(panel.date), F.desc(panel.statement_id))
+    newest = rows.withColumn("recency", F.dense_rank().over(newest_first)).where(F.col("recency") <= max(lags) + 1)
+    names = {lag: f"x_lag{lag}" for lag in lags}
+    arrays = newest.groupBy(*panel.keys).agg(
+        *(F.first(F.when(F.col("recency") == lag + 1, F.col("values")), True).alias(name) for lag, name in names.items())
+    )
+    return arrays.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(len(columns) - 1)))).select(
+        *panel.keys,
+        name_at(columns).alias("feature"),
+        *(unpacked(F.col(name)[F.col("slot")]).alias(name) for name in names.values()),
+    )
+
+
 def history_block(panel: Panel, columns: Sequence[str], formulas: Mapping[str, Formula]) -> DataFrame:
     """One row per customer and source column (``feature``), with a column ``x_SUFFIX`` per formula."""
     table = _compute(panel, feature_grid(columns, formulas), customers=None)

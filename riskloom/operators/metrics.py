@@ -91,7 +91,16 @@ def rank_metric(scores: DataFrame, groups: Sequence[str] = (), tie_breaker: str
             F.sort_array(F.collect_list(default_place)).alias("places"),
         )
     )
-    placed = blocks.drop(*_CLASSES).join(block_offsets(blocks, groups, _CLASSES), block_keys)
+    return metric_of_blocks(blocks, groups)
+
+
+def metric_of_blocks(blocks: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """``rank_metric`` from a stored summary of each ``block`` of the rankings.
+
+    A summary has the numbers of ``defaults`` and ``payers``, the place at which the block ``start``s, and the
+    ascending ``places`` of its defaults with their ``place_sum``.
+    """
+    placed = blocks.drop(*_CLASSES).join(block_offsets(blocks, groups, _CLASSES), [*groups, "block"])
     misordered = F.expr("place_sum - defaults * start - defaults * (defaults - 1) div 2")
     ordered_pairs = _big("payers") * _big(F.col("before_defaults") + F.col("defaults")) - misordered
     captured = F.expr(

@@ -7,11 +7,14 @@ blocks, and only one total per block is accumulated in order.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.operators.skew import join_lookup
 from riskloom.runtime import materialize
 
 # A block holds at most two to this power rows.
@@ -51,14 +54,32 @@ def block_offsets(block_totals: DataFrame, groups: Sequence[str], amounts: Seque
 def running_totals(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], amounts: Mapping[str, Column]
 ) -> DataFrame:
-    """Add each amount's sum up to and including the row (``cum_NAME``) and over its group (``total_NAME``)."""
-    blocks = materialize(sort_into_blocks(rows, groups, order))
-    block_keys = [*groups, "block"]
-    totals = blocks.groupBy(*block_keys).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-    so_far = Window.partitionBy(*block_keys).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    within = blocks.withColumns({f"cum_{name}": F.sum(amount).over(so_far) for name, amount in amounts.items()})
+    """Add each amount's sum up to and including the row (``cum_NAME``) and over its group (``total_NAME``).
+
+    Amounts are whole numbers that are never null. The rows are shuffled once: the tasks that sort them also sum
+    within their blocks, which a window could do only after shuffling them again by block.
+    """
+    sums, block_keys = [f"cum_{name}" for name in amounts], [*groups, "block"]
+
+    def accumulate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_run, carried = None, dict.fromkeys(sums, 0)
+        for batch in filter(len, batches):
+            runs = batch["run"].to_numpy()
+            opens = np.append(runs[0] != last_run, runs[1:] != runs[:-1])
+            for name in sums:
+                values = batch[name].to_numpy()
+                totals = values.cumsum()
+                totals -= np.append(-carried[name], (totals - values)[opens])[opens.cumsum()]
+                batch, carried[name] = batch.set_column(batch.schema.get_field_index(name), name, totals), totals[-1]
+            last_run = runs[-1]
+            yield batch.drop_columns("run")
+
+    started = {f"cum_{name}": amount.cast("bigint") for name, amount in amounts.items()}
+    ordered = sort_into_blocks(rows, groups, order).withColumns(started)
+    within = materialize(ordered.withColumn("run", F.xxhash64(*block_keys)).mapInArrow(accumulate, ordered.schema))
+    totals = within.groupBy(*block_keys).agg(*(F.max_by(f"cum_{name}", "position").alias(name) for name in amounts))
     offsets = block_offsets(totals, groups, list(amounts)).drop(*amounts)
-    return within.join(offsets.hint("shuffle_hash"), block_keys).select(
+    return join_lookup(within, offsets, block_keys).select(
         *rows.columns,
         *((F.col(f"before_{name}") + F.col(f"cum_{name}")).alias(f"cum_{name}") for name in amounts),
         *(f"total_{name}" for name in amounts),

@@ -50,13 +50,12 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     keys = list(keys)
     if lookup.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), keys, how)
-    shuffled = lookup.hint("shuffle_hash")
     hot, values = _listed(_keys_above(rows, keys, HOT_KEY_ROWS).orderBy(F.desc("group_rows")), MAX_LISTED_KEYS)
     if values.num_rows == 0:
-        return rows.join(shuffled, keys, how)
+        return rows.join(lookup, keys, how)
     hot_lookup = F.broadcast(lookup.join(hot, keys, "left_semi"))
     in_place = _narrowed(rows, keys, values).join(hot, keys, "left_semi").join(hot_lookup, keys, how)
-    return rows.join(hot, keys, "left_anti").join(shuffled, keys, how).unionByName(in_place)
+    return rows.join(hot, keys, "left_anti").join(lookup, keys, how).unionByName(in_place)
 
 
 def split_by_group_size(rows: DataFrame, keys: Sequence[str], size: int) -> tuple[DataFrame, DataFrame | None]:

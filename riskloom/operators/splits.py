@@ -13,15 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.ordering import running_totals
-from riskloom.panel import Panel
-from riskloom.schema import FOLDS, SEED
+from riskloom.schema import N_FOLDS, SEED
 
 _EVERYONE = -1
 
 
-def labelled_customers(panel: Panel, labels: DataFrame) -> DataFrame:
-    """The labels of the customers who have at least one statement."""
-    return labels.join(panel.statements.select(*panel.keys).distinct(), list(panel.keys), "left_semi")
+def labelled_customers(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """The labels of the customers who have at least one of the ``rows``."""
+    return labels.join(rows.select("customer_id").distinct(), "customer_id", "left_semi")
 
 
 def _draw_lots(customers: DataFrame, stratum: str, seed: int) -> DataFrame:
@@ -31,7 +30,7 @@ def _draw_lots(customers: DataFrame, stratum: str, seed: int) -> DataFrame:
     return numbered.select(*customers.columns, (F.col("cum_customers") - 1).alias("lot"))
 
 
-def stratified_folds(customers: DataFrame, n_folds: int = len(FOLDS), seed: int = SEED) -> DataFrame:
+def stratified_folds(customers: DataFrame, n_folds: int = N_FOLDS, seed: int = SEED) -> DataFrame:
     """Add the ``fold`` that holds each customer out. Within a class, fold sizes differ by at most one."""
     # The classes are dealt from opposite ends, so that their surplus customers land in different folds.
     dealt = F.col("lot") % n_folds

@@ -101,7 +101,7 @@ def order_statistics(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     within_band = F.sum("frequency").over(Window.partitionBy(*group, "band").orderBy("x"))
     return (
-        frequencies.join(middle_bands.hint("shuffle_hash"), [*group, "band"])
+        frequencies.join(middle_bands.hint("merge"), [*group, "band"])
         .withColumn("value_end", F.col("band_end") - F.col("band_size") + within_band)
         .where(holds_middle.format(end="value_end", size="frequency"))
         .groupBy(*group)

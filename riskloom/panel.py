@@ -13,6 +13,10 @@ from riskloom.functions.arrays import pack, quote, unpacked, unpivot
 from riskloom.schema import BINARY, CATEGORICAL, SchemaError
 
 
+def _moment(day: str, statement_id: str) -> Column:
+    return F.expr(f"CAST(unix_micros(timestamp({day})) AS decimal(18)) * {2**64} + {statement_id}")
+
+
 @dataclass(frozen=True, eq=False)
 class Panel:
     """Statements of many customers.
@@ -70,8 +74,12 @@ class Panel:
 
     def moment(self) -> Column:
         """One number per statement that sorts like the pair of date and statement id."""
-        micros = f"CAST(unix_micros(timestamp({quote(self.date)})) AS decimal(18))"
-        return F.expr(f"{micros} * {2**64} + {quote(self.statement_id)}")
+        return _moment(quote(self.date), quote(self.statement_id))
+
+    @staticmethod
+    def first_moment(day: str) -> Column:
+        """The least moment of a statement dated on or after the SQL expression ``day``."""
+        return _moment(day, str(-(2**63)))
 
     def packed(self, columns: Sequence[str]) -> Column:
         """``columns`` as one array per statement, with NaN for every missing value."""

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.arithmetic import round_decimals
 from riskloom.functions.arrays import name_at
-from riskloom.models.bins import BinLookup, apply_bins, bin_label, bin_starts
+from riskloom.models.bins import BinLookup, apply_bins, bin_label, bin_numbers, bin_starts
 from riskloom.operators import binning
 from riskloom.operators.binning import BIN_COUNTS, MIN_INFORMATION_VALUE, MISSING_BIN
 from riskloom.operators.columns import for_each_split
@@ -15,6 +16,7 @@ from riskloom.operators.history import code_features, history_table, latest_tabl
 from riskloom.operators.skew import join_lookup
 from riskloom.runtime import materialize
 from riskloom.sources.feature_store import FeatureStore
+from riskloom.sources.history_features import history_features
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.store import TableStore
 
@@ -33,32 +35,27 @@ __all__ = [
 _INTERVAL_TABLE = ("feature", "bin_no", "lower_edge", "upper_edge", *BIN_COUNTS)
 
 
-def _latest_numeric_fine_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+def _latest_numeric(spark: SparkSession, data_dir: str) -> FeatureTable:
     inputs = Inputs(spark, data_dir)
     panel = inputs.panel("train")
-    return binning.fine_bins(latest_table(panel, panel.numeric, inputs.labels()))
-
-
-def _bin_numbers(table: FeatureTable, lookup: BinLookup) -> DataFrame:
-    cells = apply_bins(table, lookup, "bin_no").cells()
-    return cells.select(*table.ids, name_at(lookup.features).alias("feature"), F.col("x").cast("int").alias("bin_no"))
+    return latest_table(panel, panel.numeric, inputs.labels()).checkpoint()
 
 
 def quantile_binning_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default rate, WoE and IV in up to 20 equal-frequency bins of each numeric feature's latest value."""
-    fine = _latest_numeric_fine_bins(spark, data_dir)
+    fine = binning.exact_fine_bins(_latest_numeric(spark, data_dir))
     return binning.bin_table(binning.number_fine_bins(fine)).select(*_INTERVAL_TABLE)
 
 
 def bin_numeric(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn and store target-aware intervals for each numeric feature's latest value, and return them as stored."""
-    bins = binning.bin_table(binning.merge_fine_bins(_latest_numeric_fine_bins(spark, data_dir)))
+    bins = binning.learn_bins(_latest_numeric(spark, data_dir))
     return TableStore.at(spark, out_dir).write("bins/latest_numeric", bins.drop("fold")).select(*_INTERVAL_TABLE)
 
 
 def optimal_bin_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per numeric feature and risk trend, the merge of equal-frequency bins with the highest IV."""
-    trends = binning.trend_table(_latest_numeric_fine_bins(spark, data_dir))
+    trends = binning.trend_table(binning.exact_fine_bins(_latest_numeric(spark, data_dir)))
     run_starts = F.array_join(F.col("run_starts").cast("array<string>"), ",")
     return trends.select("feature", "trend", "best_iv", run_starts.alias("run_starts"))
 
@@ -67,7 +64,7 @@ def bin_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the latest codes of each categorical feature by default rate so that IV is highest."""
     inputs = Inputs(spark, data_dir)
     panel = inputs.panel("train")
-    table = latest_table(panel, panel.categorical, inputs.labels())
+    table = latest_table(panel, panel.categorical, inputs.labels()).checkpoint()
     codes = materialize(binning.merge_fine_bins(binning.fine_bins(table, panel.categorical)))
     groups = binning.bin_table(codes).select(
         "feature", "bin_no", "woe", F.sum("iv").over(Window.partitionBy("fold", "feature")).alias("feature_iv")
@@ -80,13 +77,13 @@ def bin_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def saved_binning_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_binning_table(spark: SparkSession, data_dir: str, *, bin_fold: int = 0) -> DataFrame:
     """Recount the saved latest-statement bins on today's labelled customers, beside their saved WoE."""
     inputs = Inputs(spark, data_dir)
-    bins = inputs.saved_bins("latest")
+    bins = inputs.saved_bins("latest", bin_fold)
     lookup = BinLookup.of(bin_starts(bins))
     counts = (
-        _bin_numbers(latest_table(inputs.panel("train"), lookup.features, inputs.labels()), lookup)
+        bin_numbers(latest_table(inputs.panel("train"), lookup.features, inputs.labels()), lookup)
         .groupBy("feature", "bin_no")
         .agg(F.sum("target").alias("n_events"), F.sum(1 - F.col("target")).alias("n_non_events"))
     )
@@ -95,10 +92,10 @@ def saved_binning_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return binning.with_evidence(every_bin, ["feature"]).select("feature", "bin_no", *BIN_COUNTS, "saved_woe")
 
 
-def woe_transform(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def woe_transform(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, bin_fold: int = 0) -> DataFrame:
     """Store both splits' history features as the WoE of the saved bins, and return them one value per row."""
     inputs, features = Inputs(spark, data_dir), FeatureStore(TableStore.at(spark, out_dir))
-    lookup = BinLookup.of(bin_starts(inputs.saved_bins("history")))
+    lookup = BinLookup.of(bin_starts(inputs.saved_bins("history", bin_fold)))
 
     def transform(split: str) -> DataFrame:
         woe = apply_bins(history_table(inputs.panel(split), lookup.features), lookup)
@@ -108,12 +105,12 @@ def woe_transform(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return for_each_split(spark, transform)
 
 
-def bin_transform(spark: SparkSession, data_dir: str) -> DataFrame:
+def bin_transform(spark: SparkSession, data_dir: str, *, bin_fold: int = 0) -> DataFrame:
     """The saved bin, with its default rate and label, of every feature on each test customer's latest statement."""
     inputs = Inputs(spark, data_dir)
-    bins = inputs.saved_bins("latest")
+    bins = inputs.saved_bins("latest", bin_fold)
     lookup = BinLookup.of(bin_starts(bins))
-    located = _bin_numbers(latest_table(inputs.panel("test"), lookup.features), lookup)
+    located = bin_numbers(latest_table(inputs.panel("test"), lookup.features), lookup)
     described = bins.select("feature", "bin_no", "event_rate", bin_label().alias("bin_label"))
     outside = F.when(F.col("bin_no") == MISSING_BIN, "missing").otherwise("unknown")
     return join_lookup(located, described, ["feature", "bin_no"], "left").select(
@@ -125,26 +122,35 @@ def bin_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def select_by_iv(spark: SparkSession, data_dir: str, *, threshold: float = MIN_INFORMATION_VALUE) -> DataFrame:
+def _labelled_histories(inputs: Inputs, features_dir: str | None) -> FeatureTable:
+    features = history_features(inputs, features_dir)
+    return features.table("train", False, features.names(encoded=False), inputs.labels())
+
+
+def select_by_iv(
+    spark: SparkSession, data_dir: str, *, threshold: float = MIN_INFORMATION_VALUE, features_dir: str | None = None
+) -> DataFrame:
     """Rank all history features by their IV over equal-frequency bins, and select those reaching ``threshold``.
 
     Values are first rounded to nine decimals, so that noise in the last bits never separates equal ones.
     """
-    inputs = Inputs(spark, data_dir)
-    panel = inputs.panel("train")
-    table = history_table(panel, customers=inputs.labels())
-    fine = binning.fine_bins(table, code_features(panel), decimals=9)
+    table = _labelled_histories(Inputs(spark, data_dir), features_dir)
+    rounded = table.rows.withColumn("values", F.transform("values", lambda x: round_decimals(x, 9)))
+    fine = binning.exact_fine_bins(table.with_rows(rounded).checkpoint(), code_features())
     return binning.information_values(binning.with_evidence(fine, ["fold", "feature"]), threshold).drop("fold")
 
 
 def information_value(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, threshold: float = MIN_INFORMATION_VALUE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    threshold: float = MIN_INFORMATION_VALUE,
+    features_dir: str | None = None,
 ) -> DataFrame:
     """Rank all history features by the IV left in their learned bins, which is what a scorecard selects on.
 
     The bins are fitted on all labelled customers and stored.
     """
-    inputs = Inputs(spark, data_dir)
-    panel = inputs.panel("train")
-    bins = binning.learn_bins(history_table(panel, customers=inputs.labels()), code_features(panel))
+    bins = binning.learn_bins(_labelled_histories(Inputs(spark, data_dir), features_dir).checkpoint(), code_features())
     return binning.information_values(TableStore.at(spark, out_dir).write("bins/history", bins), threshold).drop("fold")

@@ -23,7 +23,9 @@ from riskloom.operators.history import (
     distinct_statements,
     history_block,
     history_catalogue,
+    history_columns,
     history_table,
+    lagged_values,
     latest_statements,
 )
 from riskloom.operators.skew import join_lookup
@@ -78,6 +80,9 @@ SHORTLIST = (
 # What each rule for infinite ratios puts in their place.
 INFINITY_RULES = {"zero": 0.0, "missing": None}
 
+# The column of a refreshed table that tells which statements a row was computed from.
+STATEMENTS_DIGEST = "statements_digest"
+
 # The features that a refresh returns, one of each kind, as a spot check of the merged table.
 _REFRESH_SAMPLE = (
     "s_2_count",
@@ -122,13 +127,15 @@ def last_vs_stats(
 
 def last_diff(spark: SparkSession, data_dir: str, *, lag: int = 1) -> DataFrame:
     """The change of every numeric feature over each customer's last ``lag`` statements."""
-    return _numeric_block(spark, data_dir, formulas.difference(lag))
+    panel = Inputs(spark, data_dir).joint_panel()
+    change = (F.col("x_lag0") - F.col(f"x_lag{lag}")).cast("float").alias(f"x_diff{lag}")
+    return lagged_values(panel, panel.numeric, (0, lag)).select(*panel.keys, "feature", change)
 
 
 def lag_features(spark: SparkSession, data_dir: str, *, lags: Sequence[int] = formulas.LAGS) -> DataFrame:
     """The value of every feature some statements before each customer's latest."""
     panel = Inputs(spark, data_dir).joint_panel()
-    return history_block(panel, panel.features, formulas.lagged(lags))
+    return lagged_values(panel, panel.features, lags)
 
 
 def period_means(spark: SparkSession, data_dir: str, *, periods: Sequence[int] = formulas.PERIODS) -> DataFrame:
@@ -163,7 +170,7 @@ def latest_statement(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def shortlist_features(spark: SparkSession, data_dir: str, *, names: Sequence[str] = SHORTLIST) -> DataFrame:
     """The labelled modelling table of the shortlisted history features."""
     inputs = Inputs(spark, data_dir)
-    return history_table(inputs.panel("train"), names, inputs.labels()).wide()
+    return history_columns(inputs.panel("train"), names, inputs.labels())
 
 
 def build_feature_tables(
@@ -193,8 +200,8 @@ def build_feature_tables(
 
     def build(name: str) -> DataFrame:
         panel = inputs.panel(name)
-        table = history_table(panel)
-        stored = FeatureTable.from_wide(features.write(name, table), table.names, ["customer_id", "s_2_count"])
+        wide = features.write(name, history_columns(panel))
+        stored = FeatureTable.from_wide(wide, list(history_catalogue(panel)), ["customer_id", "s_2_count"])
         rows = stored.by_column(panel.features, {suffix: formula.data_type for suffix, formula in shown.items()})
         return rows.select("customer_id", "feature", "s_2_count", *(f"x_{suffix}" for suffix in shown))
 
@@ -214,38 +221,48 @@ def encode_feature_tables(spark: SparkSession, data_dir: str, out_dir: str | Non
     store.write("features/indicators", dummies.describe(spark))
 
     def encode(split: str) -> DataFrame:
-        stored = FeatureStore(store).write(split, history_table(inputs.panel(split), names), encoded=True)
+        stored = FeatureStore(store).write(split, history_columns(inputs.panel(split), names), encoded=True)
         cells = FeatureTable.from_wide(stored, indicators, ["customer_id"]).cells()
         return cells.select("customer_id", name_at(indicators).alias("indicator"), F.col("x").cast("int").alias("flag"))
 
     return for_each_split(spark, encode)
 
 
+def _statement_digests(statements: DataFrame) -> DataFrame:
+    """Per customer, a number that changes with the set of their statement ids."""
+    distinct = statements.select("customer_id", "statement_id").distinct()
+    digest = F.xxhash64(F.count("*"), F.bit_xor(F.xxhash64("statement_id")))
+    return distinct.groupBy("customer_id").agg(digest.alias(STATEMENTS_DIGEST))
+
+
 def refresh_feature_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, split: str = "test", since: str | None = None
 ) -> DataFrame:
-    """Merge a new delivery of statements into the stored feature table, recomputing only its customers.
+    """Bring the stored feature table up to date, recomputing only the customers whose statements have changed.
 
-    The delivery is every statement dated ``since`` or later, by default the last calendar month. If no table is
-    stored yet, one is first built from the earlier statements. Returns what happened to each customer, with a
-    few features of the merged table.
+    Each stored row has a digest of the statement ids behind it, so late statements and skipped months are noticed
+    like new ones. If no table is stored yet, one is first built from the statements dated before ``since``, by
+    default before the last calendar month. Returns what happened to each customer, with a few merged features.
     """
     panel = Inputs(spark, data_dir).panel(split)
-    rows = panel.statements
-    store = TableStore.at(spark, out_dir).child(f"features/refreshed/{split}")
+    rows, store = panel.statements, TableStore.at(spark, out_dir).child(f"features/refreshed/{split}")
     table = UpsertTable(store, panel.keys, WIDE_TABLE_OPTIONS)
-    start = since or rows.agg(F.trunc(F.max(panel.date), "month")).first()[0]
-    is_new = F.col(panel.date) >= F.lit(start).cast("date")
-    action = F.when(F.bool_and(is_new), "inserted").when(F.bool_or(is_new), "updated").otherwise("kept")
-    actions = materialize(rows.groupBy("customer_id").agg(action.alias("merge_action")))
-
-    def features_of(statements: DataFrame) -> DataFrame:
-        return history_table(panel.with_statements(statements)).wide()
-
-    touched = join_lookup(rows, actions.where("merge_action <> 'kept'"), panel.keys, "left_semi")
-    table.upsert(0, lambda _: features_of(rows.where(~is_new)))
-    table.upsert(table.next_version(), lambda _: features_of(touched))
-    merged = table.read(["customer_id", *_REFRESH_SAMPLE])
+
+    def merge(statements: DataFrame, digests: DataFrame) -> None:
+        features = history_columns(panel.with_statements(statements), customers=digests)
+        table.upsert(table.next_version(), digests, lambda _: features)
+
+    if table.next_version() == 0:
+        start = since or rows.agg(F.trunc(F.max(panel.date), "month")).first()[0]
+        earlier = rows.where(F.col(panel.date) < F.lit(start).cast("date"))
+        merge(earlier, _statement_digests(earlier))
+
+    known = table.read().select("customer_id", F.col(STATEMENTS_DIGEST).alias("known"))
+    compared = _statement_digests(rows).join(known, "customer_id", "left")
+    changed = materialize(compared.where(~F.col(STATEMENTS_DIGEST).eqNullSafe(F.col("known"))))
+    merge(join_lookup(rows, changed, panel.keys, "left_semi"), changed.drop("known"))
+    actions = changed.selectExpr("customer_id", "IF(known IS NULL, 'inserted', 'updated') AS merge_action")
+    merged = table.read().select("customer_id", *_REFRESH_SAMPLE)
     return actions.join(merged, "customer_id", "right").fillna("kept", "merge_action")
 
 

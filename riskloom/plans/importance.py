@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,15 +13,18 @@ from riskloom.models.forest import Forest, load_forests
 from riskloom.models.permutation import permutation_importance
 from riskloom.models.scoring import features_of
 from riskloom.operators import importance
+from riskloom.operators.columns import stack
 from riskloom.operators.encoding import encoded_history_names
 from riskloom.operators.feature_table import FeatureTable
 from riskloom.operators.history import history_table
 from riskloom.operators.ordering import with_id_order
+from riskloom.operators.skew import join_lookup
+from riskloom.plans.datasets import store_folds
 from riskloom.runtime import collect_small, local_table, run_concurrently
-from riskloom.schema import SEED, SPLITS
+from riskloom.schema import N_FOLDS, SEED, SPLITS
 from riskloom.sources.feature_store import FeatureStore
 from riskloom.sources.inputs import Inputs
-from riskloom.sources.store import TableStore
+from riskloom.sources.store import TableStore, stamp_of
 
 __all__ = [
     "split_importance",
@@ -29,11 +34,14 @@ __all__ = [
     "permutation_importance_large_leaf",
     "mean_permutation_importance",
     "select_by_permutation",
+    "select_from_fold_store",
 ]
 
 # A feature is dropped when the mean change of the metric under shuffling is at least this.
 PERMUTATION_THRESHOLDS = {"shallow": 0.0, "large_leaf": -0.000001}
 
+_MEANS = "permutation/means/permutation_means.parquet"
+
 
 def split_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each saved fold model splits on each feature, with the folds side by side."""
@@ -52,35 +60,65 @@ def unused_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return importance.unused_features(inputs.tree_inputs(), inputs.tree_nodes())
 
 
-def permutation_reports(
-    store: TableStore,
-    forests: Sequence[Forest],
-    names: Sequence[str],
-    held_out: Callable[[Sequence[Forest]], FeatureTable],
-    seed: int = SEED,
-) -> DataFrame:
-    """The permutation report of every forest, computing and storing only those that ``store`` lacks.
+class HeldOut(NamedTuple):
+    """The customers on whom models are measured.
 
-    ``held_out`` builds the customers of the unfinished models, with the ``fold`` that holds each one out.
+    ``stamp`` tells when those of a fold have changed. ``customers`` builds them for some models, with ``target``,
+    ``id_order`` and the ``fold`` that holds each one out.
     """
-    table = "permutation_reports.parquet"
 
-    def place(forest: Forest) -> str:
-        return f"{table}/algorithm={forest.algorithm}/fold={forest.fold}"
+    stamp: Callable[[int], str | None]
+    customers: Callable[[Sequence[Forest]], FeatureTable]
+
+
+def permutation_reports(
+    store: TableStore, forests: Sequence[Forest], names: Sequence[str], held_out: HeldOut, seed: int = SEED
+) -> DataFrame:
+    """The permutation report of every forest. One in ``store`` is reused only for the same trees and customers."""
+    table = "permutation_reports.parquet"
+    places = {forest: f"{table}/algorithm={forest.algorithm}/fold={forest.fold}" for forest in forests}
+    stamps = {forest: stamp_of(forest.digest(), held_out.stamp(forest.fold), sorted(names), seed) for forest in forests}
 
     def measure(forest: Forest) -> None:
         own = customers.with_rows(customers.rows.where(F.col("fold") == forest.fold))
-        store.write(place(forest), permutation_importance(own, forest, names, seed))
+        store.write(places[forest], permutation_importance(own, forest, names, seed).coalesce(1))
+        store.mark(places[forest], stamps[forest])
 
-    if pending := [forest for forest in forests if not store.has(place(forest))]:
-        customers = held_out(pending)
+    if pending := [forest for forest in forests if not store.has(places[forest], stamps[forest])]:
+        customers = held_out.customers(pending)
         run_concurrently(store.spark, measure, pending)
-    reader = store.spark.read.option("basePath", store.path(table))
-    return reader.parquet(*(store.path(place(forest)) for forest in forests))
+    return store.spark.read.option("basePath", store.path(table)).parquet(*map(store.path, places.values()))
 
 
-def _saved_permutation_importance(
-    inputs: Inputs, out_dir: str | None, algorithm: str, fold: int | None, seed: int
+def _held_out_of_statements(inputs: Inputs, algorithm: str) -> HeldOut:
+    """The algorithm's own saved folds, with features computed from the statements of just those customers."""
+    stamp = inputs.stamp("train_statements", "train_labels", "validation_scores")
+
+    def customers(pending: Sequence[Forest]) -> FeatureTable:
+        folds, panel = [forest.fold for forest in pending], inputs.panel("train")
+        numbered = with_id_order(inputs.saved_folds(algorithm).where(F.col("fold").isin(folds)).drop("algorithm"))
+        if len(folds) < N_FOLDS:
+            wanted = numbered.select("customer_id")
+            panel = panel.with_statements(join_lookup(panel.statements, wanted, panel.keys, "left_semi"))
+        return history_table(panel, features_of(pending), numbered).checkpoint()
+
+    return HeldOut(lambda _: stamp, customers)
+
+
+def _held_out_of_store(store: FeatureStore) -> HeldOut:
+    """The folds of a fold store, of which only those that are asked for are opened."""
+
+    def customers(pending: Sequence[Forest]) -> FeatureTable:
+        tables = {forest.fold: store.load_fold(forest.fold, features_of(pending)) for forest in pending}
+        stacked = tables[pending[0].fold].with_rows(stack({fold: tables[fold].rows for fold in tables}, "fold"))
+        numbered = with_id_order(stacked.rows.select("customer_id"))
+        return stacked.with_rows(join_lookup(stacked.rows, numbered, ["customer_id"])).checkpoint()
+
+    return HeldOut(store.fold_stamp, customers)
+
+
+def _measure_saved(
+    inputs: Inputs, store: TableStore, algorithm: str, fold: int | None, seed: int, held_out: HeldOut
 ) -> DataFrame:
     of_algorithm = F.col("algorithm") == algorithm
     nodes = inputs.tree_nodes().where(of_algorithm)
@@ -88,35 +126,52 @@ def _saved_permutation_importance(
     if not forests:
         raise ValueError(f"there is no saved {algorithm} model" + ("" if fold is None else f" for fold {fold}"))
     names = collect_small(inputs.tree_inputs().where(of_algorithm), "the list of tree inputs")["feature"]
+    return permutation_reports(store.child(f"permutation/seed_{int(seed)}"), forests, list(names), held_out, seed)
 
-    def held_out(pending: Sequence[Forest]) -> FeatureTable:
-        customers = inputs.saved_folds(algorithm).where(F.col("fold").isin([forest.fold for forest in pending]))
-        numbered = with_id_order(customers.drop("algorithm"))
-        return history_table(inputs.panel("train"), features_of(pending), numbered).checkpoint()
 
-    store = TableStore.at(inputs.spark, out_dir).child(f"permutation/seed_{int(seed)}")
-    reports = permutation_reports(store, forests, list(names), held_out, seed)
+def _saved_permutation_importance(
+    inputs: Inputs, out_dir: str | None, algorithm: str, fold: int | None, seed: int, folds_dir: str | None
+) -> DataFrame:
+    if folds_dir is None:
+        held_out = _held_out_of_statements(inputs, algorithm)
+    else:
+        held_out = _held_out_of_store(FeatureStore(TableStore.at(inputs.spark, folds_dir)))
+    reports = _measure_saved(inputs, TableStore.at(inputs.spark, out_dir), algorithm, fold, seed, held_out)
     return reports.select("fold", "feature", "baseline_score", "permuted_score", "score_diff", "importance_rank")
 
 
 def permutation_importance_shallow(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, fold: int | None = None, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    fold: int | None = None,
+    seed: int = SEED,
+    folds_dir: str | None = None,
 ) -> DataFrame:
     """Measure how much shuffling each input hurts the saved shallow models, in all folds or in one.
 
-    Each fold's report is stored as soon as it is done, and a rerun into the same folder skips those folds.
+    Each fold's report is stored as soon as it is done, and a rerun into the same folder skips the folds whose
+    trees and customers are unchanged. With ``folds_dir`` the customers come from the ``fold_store`` there.
     """
-    return _saved_permutation_importance(Inputs(spark, data_dir), out_dir, "shallow", fold, seed)
+    return _saved_permutation_importance(Inputs(spark, data_dir), out_dir, "shallow", fold, seed, folds_dir)
 
 
 def permutation_importance_large_leaf(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, fold: int | None = None, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    fold: int | None = None,
+    seed: int = SEED,
+    folds_dir: str | None = None,
 ) -> DataFrame:
     """Measure how much shuffling each input hurts the saved large-leaf models, in all folds or in one.
 
-    Each fold's report is stored as soon as it is done, and a rerun into the same folder skips those folds.
+    Each fold's report is stored as soon as it is done, and a rerun into the same folder skips the folds whose
+    trees and customers are unchanged. With ``folds_dir`` the customers come from the ``fold_store`` there.
     """
-    return _saved_permutation_importance(Inputs(spark, data_dir), out_dir, "large_leaf", fold, seed)
+    return _saved_permutation_importance(Inputs(spark, data_dir), out_dir, "large_leaf", fold, seed, folds_dir)
 
 
 def mean_permutation_importance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -125,7 +180,7 @@ def mean_permutation_importance(spark: SparkSession, data_dir: str, out_dir: str
     It is stored in ``permutation/means``, which feature selection accepts as a data folder.
     """
     means = importance.mean_permutation_importance(Inputs(spark, data_dir).table("permutation_reports"))
-    return TableStore.at(spark, out_dir).write("permutation/means/permutation_means.parquet", means, ["algorithm"])
+    return TableStore.at(spark, out_dir).write(_MEANS, means, ["algorithm"])
 
 
 def permutation_verdicts(inputs: Inputs, names: Sequence[str], thresholds: Mapping[str, float | None]) -> DataFrame:
@@ -168,3 +223,37 @@ def select_by_permutation(
 
     run_concurrently(spark, deliver, SPLITS)
     return verdicts
+
+
+def select_from_fold_store(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    folds_dir: str | None = None,
+    fold: int | None = None,
+    seed: int = SEED,
+    thresholds: Mapping[str, float | None] = PERMUTATION_THRESHOLDS,
+) -> DataFrame:
+    """Measure both algorithms' saved trees on one fold store, and decide from the mean effects what to keep.
+
+    With ``folds_dir``, the output folder of a ``fold_store``, nothing but the saved trees and that store is read,
+    and with ``fold`` only that fold's part of it. Without, the folds are stored first. Finished reports are reused
+    while their trees and stored rows are unchanged. A run of all folds stores the means in ``permutation/means``.
+    """
+    inputs, store = Inputs(spark, data_dir), TableStore.at(spark, out_dir)
+    folds = FeatureStore(store if folds_dir is None else TableStore.at(spark, folds_dir))
+    if folds_dir is None:
+        store_folds(inputs, folds)
+    held_out = _held_out_of_store(folds)
+    reports = run_concurrently(spark, lambda name: _measure_saved(inputs, store, name, fold, seed, held_out), thresholds)
+    reports = reduce(DataFrame.unionByName, reports)
+
+    means = importance.mean_permutation_importance(reports)
+    if fold is None:
+        means = store.write(_MEANS, means, ["algorithm"])
+    limits = local_table(spark, thresholds.items(), "algorithm string, threshold double")
+    verdicts = importance.select_by_permutation(means.select("algorithm", "feature").join(limits, "algorithm"), means)
+    return reports.join(verdicts, ["algorithm", "feature"]).select(
+        "algorithm", "fold", "feature", "n_customers", "baseline_score", "score_diff", "mean_diff", "kept"
+    )

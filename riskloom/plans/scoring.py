@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from riskloom.models.forest import load_forests, staged_log_loss
 from riskloom.models.scorecard import ALGORITHM, load_scorecards
-from riskloom.models.scoring import features_of, score
-from riskloom.operators.blending import STANDARD_BLEND, Member, blend, rows_of_members
+from riskloom.models.scoring import FoldModel, features_of, score, score_blend
+from riskloom.operators.blending import STANDARD_BLEND, Member, rows_of_members
 from riskloom.operators.feature_table import FeatureTable
 from riskloom.operators.history import history_table, latest_table, resolve_features
 from riskloom.panel import Panel
@@ -57,6 +57,18 @@ def score_saved_scorecard_latest(spark: SparkSession, data_dir: str, out_dir: st
     return _score_saved_scorecard(Inputs(spark, data_dir), out_dir, "latest", latest_table)
 
 
+def saved_members(inputs: Inputs, members: Sequence[tuple[str, int, float]]) -> tuple[list[FoldModel], list[float]]:
+    """The saved models of a blend's (algorithm, fold, weight) members, and their weights."""
+    members = [Member(*member) for member in members]
+    weights = inputs.scorecard_weights("history").withColumn("algorithm", F.lit(ALGORITHM))
+    forests = load_forests(rows_of_members(inputs.tree_nodes(), members))
+    scorecards = load_scorecards(inputs.scorecard_bins("history"), rows_of_members(weights, members))
+    saved = {(model.algorithm, model.fold): model for model in (*forests, *scorecards)}
+    if unsaved := [member for member in members if (member.algorithm, member.fold) not in saved]:
+        raise ValueError(f"there is no saved model for {unsaved}")
+    return [saved[member.algorithm, member.fold] for member in members], [member.weight for member in members]
+
+
 def score_saved_blend(
     spark: SparkSession,
     data_dir: str,
@@ -68,14 +80,9 @@ def score_saved_blend(
 
     The 'logistic' members are folds of the history scorecard. Features are computed once for all members.
     """
-    inputs, members = Inputs(spark, data_dir), [Member(*member) for member in members]
-    models = load_forests(rows_of_members(inputs.tree_nodes(), members))
-    weights = inputs.scorecard_weights("history").withColumn("algorithm", F.lit(ALGORITHM))
-    models += load_scorecards(inputs.scorecard_bins("history"), rows_of_members(weights, members))
-    saved = {(model.algorithm, model.fold) for model in models}
-    if unsaved := [member for member in members if (member.algorithm, member.fold) not in saved]:
-        raise ValueError(f"there is no saved model for {unsaved}")
-    blended = blend(score(history_table(inputs.panel("test"), features_of(models)), models), members)
+    inputs = Inputs(spark, data_dir)
+    models, weights = saved_members(inputs, members)
+    blended = score_blend(history_table(inputs.panel("test"), features_of(models)), models, weights)
     return write_predictions(TableStore.at(spark, out_dir), "predictions/blend", blended)
 
 

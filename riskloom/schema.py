@@ -7,7 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 SPLITS = ("train", "test")
-FOLDS = (0, 1, 2, 3, 4)
+N_FOLDS = 5
+FOLDS = tuple(range(N_FOLDS))
 SEED = 42
 
 # A feature's first letter names its family.

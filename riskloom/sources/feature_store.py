@@ -8,9 +8,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.arrays import quote
 from riskloom.operators.feature_table import FeatureTable
-from riskloom.schema import check_split
-from riskloom.sources.store import TableStore
+from riskloom.operators.history import is_indicator
+from riskloom.runtime import local_table
+from riskloom.schema import SchemaError, check_split
+from riskloom.sources.store import TableStore, files_stamp
+
+_FOLDS = "folds"
+_LABELLED = ("customer_id", "target")
 
 # Derived features rarely repeat and are never filtered on. Keeping a dictionary and statistics for each of
 # thousands of columns would more than double the writing time.
@@ -32,17 +38,23 @@ class FeatureStore:
     def _name(split: str, encoded: bool) -> str:
         return f"features/{'encoded' if encoded else 'plain'}/{check_split(split)}"
 
+    def _write(self, name: str, wide: DataFrame, partition_by: Sequence[str], stamp: str | None) -> DataFrame:
+        stored = self.store.write(name, wide, partition_by, compression=self.compression, **WIDE_TABLE_OPTIONS)
+        if stamp is not None:
+            self.store.mark(name, stamp)
+        return stored
+
     def write_table(self, name: str, table: FeatureTable, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store any feature table under ``name``, and return it as stored."""
-        return self.store.write(name, table.wide(), partition_by, compression=self.compression, **WIDE_TABLE_OPTIONS)
+        return self._write(name, table.wide(), partition_by, None)
 
-    def write(self, split: str, table: FeatureTable, encoded: bool = False) -> DataFrame:
+    def write(self, split: str, wide: DataFrame, encoded: bool = False, stamp: str | None = None) -> DataFrame:
         """Store a split's history features in place of any earlier ones, and return them as stored."""
-        return self.write_table(self._name(split, encoded), table)
+        return self._write(self._name(split, encoded), wide, (), stamp)
 
-    def has(self, split: str, encoded: bool = False) -> bool:
-        """Whether that table is stored and complete."""
-        return self.store.has(self._name(split, encoded))
+    def has(self, split: str, encoded: bool = False, stamp: str | None = None) -> bool:
+        """Whether that table is stored and complete, and was written with ``stamp`` if one is given."""
+        return self.store.has(self._name(split, encoded), stamp)
 
     def read(self, split: str, encoded: bool = False) -> DataFrame:
         """A split's plain or dummy-encoded history features."""
@@ -57,15 +69,43 @@ class FeatureStore:
         names = self.names(split, encoded) if names is None else names
         return FeatureTable.from_wide(self.read(split, encoded), names, ["customer_id"])
 
-    def write_folds(self, table: FeatureTable) -> FoldTable:
+    def write_folds(self, table: FeatureTable, stamp: str | None = None) -> FoldTable:
         """Store a labelled table with one folder per ``fold``; every customer is stored once."""
         # Ranges give every task an equal share of one or two folds, rather than a small file in each folder.
         by_fold = table.with_rows(table.checkpoint().rows.repartitionByRange("fold", "customer_id"))
-        return FoldTable(self.write_table("folds", by_fold, ["fold"]))
+        return FoldTable(self._write(_FOLDS, by_fold.wide(), ["fold"], stamp))
+
+    def has_folds(self, stamp: str | None = None) -> bool:
+        """Whether ``write_folds`` has finished, with ``stamp`` if one is given."""
+        return self.store.has(_FOLDS, stamp)
 
     def read_folds(self) -> FoldTable:
         """The table that ``write_folds`` stored."""
-        return FoldTable(self.store.read("folds"))
+        return FoldTable(self.store.read(_FOLDS))
+
+    def fold_stamp(self, fold: int) -> str | None:
+        """Changes whenever the stored rows of ``fold`` do; None if it has no customers."""
+        return files_stamp(self.store.spark, self.store.path(f"{_FOLDS}/fold={fold}")) if self._holds(fold) else None
+
+    def load_fold(self, fold: int, names: Sequence[str]) -> FeatureTable:
+        """``target`` and the named features of the customers that ``fold`` holds out, from its folder alone.
+
+        An indicator that is not stored belongs to a code that no customer has or to the lowest, and counts as 0.
+        """
+        if self._holds(fold):
+            rows = self.store.read(f"{_FOLDS}/fold={fold}")
+            absent = sorted(set(names) - set(rows.columns))
+            if unknown := [name for name in absent if not is_indicator(name)]:
+                raise SchemaError(f"the fold store lacks {', '.join(unknown)}")
+        else:
+            rows, absent = local_table(self.store.spark, [], "customer_id string, target int"), names
+        columns = (f"0 AS {quote(name)}" if name in absent else quote(name) for name in names)
+        return FeatureTable.from_wide(rows.selectExpr(*_LABELLED, *columns), names, _LABELLED)
+
+    def _holds(self, fold: int) -> bool:
+        if not self.has_folds():
+            raise FileNotFoundError(f"there is no fold store in {self.store.root}")
+        return str(fold) in self.store.partitions(_FOLDS, "fold")
 
 
 @dataclass(frozen=True, eq=False)

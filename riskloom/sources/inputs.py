@@ -7,12 +7,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.arrays import quote
 from riskloom.operators.columns import stack
 from riskloom.operators.importance import mean_permutation_importance
 from riskloom.panel import Panel
-from riskloom.schema import FOLDS, SPLITS, STATEMENT_COLUMNS, TABLE_COLUMNS, check_columns, check_split, ddl
+from riskloom.schema import SPLITS, STATEMENT_COLUMNS, TABLE_COLUMNS, check_columns, check_split, ddl
 from riskloom.sources.predictions import read_raw_lines
-from riskloom.sources.store import exists
+from riskloom.sources.store import exists, files_stamp
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,10 @@ class Inputs:
             self._opened.setdefault(name, rows if lowered == rows.columns else rows.toDF(*lowered))
         return self._opened[name]
 
+    def stamp(self, *names: str) -> str:
+        """Changes whenever a file of one of the named tables does."""
+        return files_stamp(self.spark, *(self._locate(f"{name}.parquet", f"{name}.csv") for name in names))
+
     def table(self, name: str, *optional: str) -> DataFrame:
         """A table in its declared schema, with those ``optional`` columns that it has.
 
@@ -68,13 +73,15 @@ class Inputs:
     def statements(self, split: str) -> DataFrame:
         """One statement table with whatever features it has.
 
-        Dates delivered as text are parsed. Without statement ids, a customer has one statement per date.
+        Dates delivered as text are parsed. Without statement ids, only rows that agree in every column are copies.
         """
         rows = self._parquet(f"{check_split(split)}_statements")
         if ("s_2", "string") in rows.dtypes:
             rows = rows.withColumn("s_2", F.to_date("s_2"))
         if {"customer_id", "s_2", "statement_id"} - set(rows.columns) == {"statement_id"}:
-            rows = rows.select(F.xxhash64("customer_id", "s_2").alias("statement_id"), "*")
+            # The hash skips nulls, so it is also told where they are.
+            content = ", ".join(f"{name}, {name} IS NULL" for name in map(quote, rows.columns))
+            rows = rows.selectExpr(f"xxhash64({content}) AS statement_id", "*")
         return rows
 
     def statement_stream(self, split: str, files_per_batch: int) -> DataFrame:
@@ -116,10 +123,10 @@ class Inputs:
         """The bins of the saved 'history' or 'latest' scorecard, with a ``fold`` column if each fold has its own."""
         return self.table("scorecard_bins", "fold").where(F.col("scorecard") == scorecard).drop("scorecard")
 
-    def saved_bins(self, scorecard: str) -> DataFrame:
-        """One set of a scorecard's bins for known values: those that its folds share, or else the first fold's."""
+    def saved_bins(self, scorecard: str, fold: int = 0) -> DataFrame:
+        """One set of a scorecard's bins for known values: those that its folds share, or else those of ``fold``."""
         bins = self.scorecard_bins(scorecard).where("bin_no >= 0")
-        return bins.where(F.col("fold") == FOLDS[0]).drop("fold") if "fold" in bins.columns else bins
+        return bins.where(F.col("fold") == fold).drop("fold") if "fold" in bins.columns else bins
 
     def scorecard_weights(self, scorecard: str) -> DataFrame:
         """The fold coefficients of the saved 'history' or 'latest' scorecard."""

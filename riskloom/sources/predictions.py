@@ -23,8 +23,8 @@ _NUMBER_FIELD = r'\A("?)([0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\1\z'
 def read_predictions(spark: SparkSession, path: str, partition_schema: Sequence[str] = ()) -> DataFrame:
     """Read well-formed prediction files, and fail on any other line."""
     schema = ", ".join(["customer_id string", "prediction double", *partition_schema])
-    # With these options any id survives the round trip, even an empty one or one with a line break.
-    return spark.read.csv(path, schema, header=True, mode="FAILFAST", multiLine=True, nullValue="\0")
+    # With this null marker even an empty id survives the round trip.
+    return spark.read.csv(path, schema, header=True, mode="FAILFAST", nullValue="\0")
 
 
 def write_predictions(

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.functions.arrays import quote
 from riskloom.runtime import scratch_folder
 
 
+def _located(spark: SparkSession, place: str) -> tuple:
+    path = spark._jvm.org.apache.hadoop.fs.Path(place)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
 def _glob(spark: SparkSession, pattern: str) -> list:
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    file_system, path = _located(spark, pattern)
     return [status.getPath() for status in file_system.globStatus(path) or []]
 
 
@@ -22,6 +28,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(_glob(spark, path))
 
 
+def stamp_of(*parts: object) -> str:
+    """A short digest of settings, names and other stamps, which stands for what a result was made from."""
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:24]
+
+
+def files_stamp(spark: SparkSession, *paths: str) -> str:
+    """A stamp of the names, sizes and times of all data files under ``paths``. None of them is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return stamp_of(*files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
+
+
 def replacing_writer(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
     """A writer that replaces the whole table and marks it complete, whatever the session's defaults are."""
     return (
@@ -34,7 +51,11 @@ def replacing_writer(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataF
 
 @dataclass(frozen=True)
 class TableStore:
-    """Tables under ``root``. A table counts as present only once its write has been committed."""
+    """Tables under ``root``. A table counts as present only once its write has been committed.
+
+    A table can be marked with a stamp of what it was made from, so that a rerun reuses it only if that has not
+    changed. Writing the table again removes its marks.
+    """
 
     spark: SparkSession
     root: str
@@ -54,9 +75,18 @@ class TableStore:
         """The store in a sub-folder."""
         return TableStore(self.spark, self.path(name))
 
-    def has(self, name: str) -> bool:
-        """Whether the table has been written to its end."""
-        return exists(self.spark, self.path(f"{name}/_SUCCESS"))
+    def has(self, name: str, stamp: str | None = None) -> bool:
+        """Whether the table has been written to its end and, if a ``stamp`` is given, marked with that."""
+        return exists(self.spark, self.path(f"{name}/_SUCCESS" if stamp is None else f"{name}/_FROM_{stamp}"))
+
+    def mark(self, name: str, stamp: str) -> None:
+        """Record what a complete table was made from."""
+        file_system, path = _located(self.spark, self.path(f"{name}/_FROM_{stamp}"))
+        file_system.create(path).close()
+
+    def partitions(self, name: str, column: str) -> list[str]:
+        """The values of ``column`` for which a table that is partitioned by it has a folder."""
+        return [folder.getName().partition("=")[2] for folder in _glob(self.spark, self.path(f"{name}/{column}=*"))]
 
     def names(self) -> list[str]:
         """The complete tables directly in this store, in name order."""
@@ -81,6 +111,9 @@ class TableStore:
         stored = self.spark.read.schema(rows.schema).parquet(self.path(name))
         return stored if stored.columns == rows.columns else stored.selectExpr(*map(quote, rows.columns))
 
-    def resume(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """The table as an earlier run left it, or else built and stored now."""
-        return self.read(name) if self.has(name) else self.write(name, build())
+    def resume(self, name: str, stamp: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The table as an earlier run with the same ``stamp`` left it, or else built and stored now."""
+        if not self.has(name, stamp):
+            self.write(name, build())
+            self.mark(name, stamp)
+        return self.read(name)

@@ -2,66 +2,77 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from riskloom.runtime import collect_small, local_table
 from riskloom.sources.store import TableStore
 
-# Reading merges at most this many folders; the upsert that exceeds it also writes a full snapshot.
-MAX_LAYERS = 8
-
-
-def _version(layer: str) -> int:
-    return int(layer.split("-")[0])
+_EMPTY = -1
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A keyed table kept as a snapshot and the changes since, one numbered folder each.
+    """A keyed table in buckets by the hash of its first key. An upsert reads and rewrites only those that it touches.
+
+    Each version writes its buckets into a new folder, and then a manifest that names the newest version of every
+    bucket. Nothing stored is ever modified, so a stop at any point leaves the table complete as of the last upsert.
+    Folders that the newest manifest does not name may be expired.
 
-    An upsert writes only the changed rows, into a new folder that becomes visible when its write commits.
-    Nothing stored is ever modified, so a stop at any point leaves the table complete as of the last upsert.
-    Folders older than the newest snapshot are no longer read and may be expired.
+    ``n_buckets`` counts when the table is created, and defaults to the session's number of shuffle partitions.
     """
 
     store: TableStore
     keys: tuple[str, ...]
     options: Mapping[str, str] = field(default_factory=dict)
-
-    def _layers(self) -> list[str]:
-        layers = self.store.names()
-        snapshots = [place for place, name in enumerate(layers) if name.endswith("snapshot")]
-        return layers[snapshots[-1] :] if snapshots else []
-
-    def _overlay(self, newer: DataFrame, layers: list[str]) -> DataFrame:
-        newer_keys = newer.select(*self.keys)
-        for name in reversed(layers):
-            older = self.store.read(name).select(newer.columns)
-            newer = newer.unionByName(older.join(newer_keys, list(self.keys), "left_anti"))
-            newer_keys = newer_keys.union(older.select(*self.keys))
-        return newer
+    n_buckets: int | None = None
 
     def next_version(self) -> int:
         """The lowest version that has not been committed; 0 for a table that does not exist yet."""
-        layers = self._layers()
-        return _version(layers[-1]) + 1 if layers else 0
+        return max(map(int, self.store.child("manifests").names()), default=-1) + 1
 
-    def read(self, columns: Sequence[str] = ("*",)) -> DataFrame | None:
-        """The current rows, or None if nothing has been written. ``columns`` must include the keys."""
-        layers = self._layers()
-        return self._overlay(self.store.read(layers[-1]).select(*columns), layers[:-1]) if layers else None
+    def read(self) -> DataFrame | None:
+        """The current rows, or None if nothing has been written."""
+        manifest = self._manifest()
+        return self._buckets(manifest, range(len(manifest))) if manifest else None
 
-    def upsert(self, version: int, changes: Callable[[DataFrame | None], DataFrame]) -> None:
+    def upsert(self, version: int, touched: DataFrame, changes: Callable[[DataFrame | None], DataFrame]) -> None:
         """Insert or replace the rows that ``changes`` derives from the current ones.
 
-        A version that has already been committed is skipped, which makes replays harmless.
+        ``touched`` holds every value of the first key that may change, and ``changes`` is given the rows that share a
+        bucket with those. A version that has already been committed is skipped, which makes replays harmless.
         """
-        layers = self._layers()
-        if layers and version <= _version(layers[-1]):
+        if version < self.next_version():
             return
-        kind = "changes" if layers else "snapshot"
-        rows = self.store.write(f"{version:010d}-{kind}", changes(self.read()), **self.options)
-        if len(layers) >= MAX_LAYERS:
-            self.store.write(f"{version:010d}-snapshot", self._overlay(rows, layers), **self.options)
+        spark, manifest = self.store.spark, self._manifest()
+        n_buckets = len(manifest) or self.n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        bucket = F.pmod(F.xxhash64(self.keys[0]), F.lit(n_buckets)).alias("bucket")
+        if manifest:
+            stored = self._buckets(manifest, collect_small(touched.select(bucket).distinct(), "the buckets")["bucket"])
+            changed = self.store.write(f"changes/{version}", changes(stored), **self.options)
+            rows = changed.unionByName(stored.join(changed.select(*self.keys), list(self.keys), "left_anti"))
+        else:
+            rows, manifest = changes(None), [_EMPTY] * n_buckets
+            self.store.write("columns", rows.limit(0))
+
+        folder = f"rows/{version}"
+        self.store.write(folder, rows.select("*", bucket).hint("rebalance", "bucket"), ["bucket"], **self.options)
+        for written in self.store.partitions(folder, "bucket"):
+            manifest[int(written)] = version
+        listing = local_table(spark, enumerate(manifest), "bucket int, version bigint")
+        self.store.write(f"manifests/{version}", listing.coalesce(1))
+
+    def _manifest(self) -> list[int]:
+        """The version that holds each bucket; no buckets before the first upsert."""
+        if not (version := self.next_version()):
+            return []
+        listing = collect_small(self.store.read(f"manifests/{version - 1}"), "the buckets")
+        return listing.sort_values("bucket")["version"].tolist()
+
+    def _buckets(self, manifest: list[int], buckets: Iterable[int]) -> DataFrame:
+        filled = [bucket for bucket in buckets if manifest[bucket] != _EMPTY]
+        paths = [self.store.path(f"rows/{manifest[bucket]}/bucket={bucket}") for bucket in filled]
+        return self.store.spark.read.parquet(*paths) if paths else self.store.read("columns")

@@ -17,7 +17,6 @@ from riskloom.operators.gather import evaluate, feature_grid, gather_histories,
 from riskloom.operators.history import latest_statements
 from riskloom.operators.summaries import SAMPLE_DEVIATION, merge_summaries, summarize_pieces
 from riskloom.panel import Panel
-from riskloom.runtime import cached, checkpoint
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.store import TableStore
 from riskloom.streaming.runner import FILES_PER_BATCH, catch_up, first_sightings, maintain_table
@@ -64,16 +63,15 @@ def _updated_histories(panel: Panel, arrivals: DataFrame, stored: DataFrame | No
     Its size does not depend on the length of the history, and old statements are never read again.
     """
     keys, columns = list(panel.keys), panel.numeric
-    with cached(arrivals):
-        whole, oversized = gather_histories(arrivals, keys)
-        pieces = checkpoint(whole if oversized is None else whole.unionByName(oversized))
+    whole, oversized = gather_histories(arrivals, keys)
+    pieces = whole if oversized is None else whole.unionByName(oversized)
     summaries = summarize_pieces(pieces, keys, columns)
     if stored is not None:
-        earlier = stored.join(pieces.select(*keys).distinct().hint("shuffle_hash"), keys, "left_semi")
+        earlier = stored.join(arrivals.select(*keys).distinct(), keys, "left_semi")
         summaries = summaries.union(earlier.select(*keys, F.inline("features")).select(summaries.columns))
         pieces = pieces.unionByName(earlier.select(pieces.columns))
 
-    newest = checkpoint(newest_statements(pieces, keys, _RECENT_DEPTH))
+    newest = newest_statements(pieces, keys, _RECENT_DEPTH)
     recent = evaluate(newest, columns, feature_grid(columns, _RECENT_FORMULAS)).by_column(
         columns, {suffix: formula.data_type for suffix, formula in _RECENT_FORMULAS.items()}
     )

@@ -60,20 +60,20 @@ def stream_missing_monitor(
         train = flag_missing(inputs.panel("train"))
         return count_missing(distinct_statements(train), train.features).select("feature", share.alias("train_share"))
 
-    one_per_feature = F.broadcast(store.resume("train_shares", train_shares))
-
-    def compare(changed_months: DataFrame, _: DataFrame | None) -> DataFrame:
-        return changed_months.join(one_per_feature, "feature", "left").select(
-            "month_start",
-            "feature",
-            F.col("n_rows").alias("n_statements"),
-            "n_missing",
-            share.alias("missing_share"),
-            "train_share",
-            (share - F.col("train_share")).alias("share_gap"),
-        )
-
     test = flag_missing(Panel.of(inputs.statement_stream("test", files_per_batch)))
     dated = test.statements.select("statement_id", F.trunc("s_2", "month").alias("month_start"), "flags")
     monthly = count_missing(first_sightings(dated, ["statement_id"]), test.features, ["month_start"])
-    return maintain_table(monthly, store, ["month_start", "feature"], compare, output_mode="update")
+    counts = maintain_table(monthly, store, ["month_start", "feature"], lambda changed, _: changed, "update")
+
+    # Only counts are kept, so that past months are always compared with the current train statements.
+    one_per_feature = F.broadcast(store.resume("train_shares", inputs.stamp("train_statements"), train_shares))
+    report = counts.join(one_per_feature, "feature", "left").select(
+        "month_start",
+        "feature",
+        F.col("n_rows").alias("n_statements"),
+        "n_missing",
+        share.alias("missing_share"),
+        "train_share",
+        (share - F.col("train_share")).alias("share_gap"),
+    )
+    return store.write("report", report)

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from riskloom.runtime import cached
 from riskloom.sources.store import TableStore
 from riskloom.sources.upsert import UpsertTable
 
@@ -65,7 +66,7 @@ def maintain_table(
     """Upsert ``changes(batch, stored rows)`` into a keyed table after every batch, and return that table.
 
     The batch number is the table's version, so a batch that is replayed after a stop is applied only once.
-    ``changes`` should read the batch once.
+    The batch has the first key, and the stored rows are those of the buckets that its values fall in.
     """
     table = UpsertTable(store.child("table"), tuple(keys))
 
@@ -74,7 +75,8 @@ def maintain_table(
             # The upsert is done, but stateful operators commit only when their batch is read in full.
             batch.count()
         else:
-            table.upsert(batch_id, lambda stored: changes(batch, stored))
+            with cached(batch):
+                table.upsert(batch_id, batch, lambda stored: changes(batch, stored))
 
     catch_up(stream.writeStream.outputMode(output_mode).foreachBatch(apply), store)
     rows = table.read()

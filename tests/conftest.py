@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from riskloom.operators import gather, ordering, skew
+from riskloom.operators import gather, ordering, quantiles, skew
 from tests.portfolio import write_portfolio
 
 
@@ -27,9 +27,17 @@ def spark():
 @pytest.fixture(scope="session")
 def tables():
     """The smallest set of full-width tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def larger_tables(tables):
+    """Tables ten times as large, with enough labelled rows to judge a model on."""
+    return str(Path(tables).with_name("sf0.01"))
+
+
 @pytest.fixture(scope="session")
 def portfolio(tmp_path_factory):
     """A data folder with few features, a planted signal and every kind of odd row."""
@@ -56,6 +64,8 @@ def as_if_large(monkeypatch, settings):
     monkeypatch.setattr(gather, "MAX_GATHERED_ROWS", 14)
     monkeypatch.setattr(gather, "PIECE_ROWS", 6)
     monkeypatch.setattr(ordering, "BLOCK_BITS", 3)
+    monkeypatch.setattr(quantiles, "SKETCH_ROWS", 100)
+    monkeypatch.setattr(quantiles, "BRACKETS", 40)
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 2)
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 20)

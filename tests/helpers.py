@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 
 from riskloom.definitions import sql_definition
 from riskloom.schema import TABLE_COLUMNS
@@ -18,6 +19,22 @@ def frame(rows):
     return rows.toArrow().to_pandas()
 
 
+def altered(tables, folder, **changes):
+    """A data folder like ``tables``, with the named tables changed by a function or left out for None."""
+    folder.mkdir()
+    for name in TABLE_COLUMNS:
+        if name not in changes:
+            (folder / f"{name}.parquet").symlink_to(f"{tables}/{name}.parquet")
+        elif changes[name]:
+            pq.write_table(changes[name](pq.read_table(f"{tables}/{name}.parquet")), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def written_files(folder):
+    """When each data file under a folder was written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*")}
+
+
 def query(folder, sql):
     """Run SQL in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:

@@ -4,11 +4,13 @@ import itertools
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from riskloom.models.bins import BinLookup, bin_starts
-from riskloom.operators import binning
+from riskloom.operators import binning, quantiles
 from riskloom.operators.bin_merge import TRENDS
+from riskloom.operators.feature_table import FeatureTable
 from riskloom.operators.history import history_table
 from riskloom.plans import binning as jobs
 from riskloom.runtime import local_table
@@ -100,6 +102,24 @@ def test_learned_intervals_keep_their_promises(spark, portfolio, latest):
     assert (bins.groupby("feature")["iv"].sum()[monotone.index] >= monotone - 1e-12).all()
 
 
+def test_sketched_bins_keep_95_percent_of_the_best_monotone_information(spark, larger_tables, monkeypatch):
+    trends = frame(jobs.optimal_bin_trends(spark, larger_tables))
+    best = trends.query("trend in ('ascending', 'descending')").groupby("feature")["best_iv"].max().sum()
+    monkeypatch.setattr(quantiles, "SKETCH_ROWS", 250)
+    assert frame(jobs.bin_numeric(spark, larger_tables))["iv"].sum() >= 0.95 * best
+
+
+def test_exact_cuts_of_odd_columns_through_brackets(spark, as_if_large):
+    rng = np.random.default_rng(3)
+    odd = rng.choice([math.nan, -math.inf, math.inf, -0.0, 0.0, 1e300], 900)
+    columns = {"a": rng.normal(size=900), "b": rng.integers(0, 3, 900) * 1.0, "c": odd, "d": np.full(900, math.inf)}
+    rows = spark.createDataFrame(pa.table(columns | {"customer_id": np.arange(900), "target": np.arange(900) % 2}))
+    (cuts,) = quantiles.exact_cuts(FeatureTable.from_wide(rows, list(columns), ["customer_id", "target"]), 20)
+    for found, values in zip(cuts, columns.values()):
+        finite = np.sort(values[np.isfinite(values)])
+        np.testing.assert_array_equal(found, finite[np.arange(1, 20) * len(finite) // 20] if len(finite) else math.nan)
+
+
 def test_code_groups_equal_an_exhaustive_search(spark, portfolio, latest):
     totals = np.array([latest["target"].sum(), (1 - latest["target"]).sum()])
     codes = frame(jobs.bin_categorical(spark, portfolio)).eval("rate = n_events / (n_events + n_non_events)")
@@ -122,8 +142,13 @@ def test_fold_bins_never_see_held_out_customers(spark, portfolio):
     assert_same_rows(*(bins.drop("fold", "levels") for bins in (together, alone)))
 
 
-def test_information_value_finds_the_planted_signal(spark, portfolio):
-    values = frame(jobs.information_value(spark, portfolio)).sort_values("iv_rank").set_index("feature")
+def test_information_value_finds_the_planted_signal(spark, portfolio, tmp_path):
+    values = frame(jobs.information_value(spark, portfolio, str(tmp_path))).sort_values("iv_rank").set_index("feature")
+    edges = frame(spark.read.parquet(str(tmp_path / "bins/history"))).query("feature == 'p_2_max'")["lower_edge"]
+    customers = labelled_statements(portfolio).groupby("customer_id")[["p_2", "target"]].max()
+    bins = np.where(customers["p_2"].isna(), -1, np.digitize(customers["p_2"].astype(float), sorted(edges.dropna())))
+    counts = customers.assign(paid=1 - customers["target"]).groupby(bins)[["target", "paid"]].sum().to_numpy()
+    assert values.loc["p_2_max", "information_value"] == pytest.approx(information(counts, counts.sum(axis=0)))
     assert len(values) == 1 + 22 * 7 + 8 * 11
     assert values.index[0].startswith("p_2_")
     assert not values.loc["d_42_mean", "selected"]

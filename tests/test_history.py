@@ -9,8 +9,9 @@ from riskloom.functions.history import HistoryRecipe
 from riskloom.operators import gather
 from riskloom.operators.encoding import DummyEncoding
 from riskloom.operators.feature_table import FeatureTable
-from riskloom.operators.history import history_catalogue, history_table, latest_table
+from riskloom.operators.history import history_catalogue, history_columns, history_table, latest_table
 from riskloom.panel import Panel
+from riskloom.plans import features as jobs
 from riskloom.runtime import local_table
 from riskloom.schema import SchemaError
 from riskloom.sources.inputs import Inputs
@@ -111,6 +112,17 @@ def test_features_take_one_shuffle_of_only_their_columns(spark, tables):
     assert "struct<statement_id:bigint,customer_id:string,s_2:date,p_2:float,b_38:tinyint>" in plan
 
 
+@pytest.mark.parametrize("job", [jobs.last_diff, jobs.lag_features])
+def test_lags_take_one_thinned_shuffle_and_no_python(spark, portfolio, job):
+    plan = physical_plan(job(spark, portfolio))
+    assert plan.count("Exchange") == 1 and "WindowGroupLimit" in plan.split("Exchange")[1]
+    assert "Arrow" not in plan and "Python" not in plan
+
+
+def test_wide_features_take_one_python_pass(spark, portfolio):
+    assert physical_plan(history_columns(Inputs(spark, portfolio).panel("test"))).count("MapInArrow") == 1
+
+
 def test_latest_statements_are_thinned_before_the_shuffle(spark, tables):
     plan = physical_plan(latest_table(Inputs(spark, tables).panel("train")).rows)
     assert "WindowGroupLimit" in plan.split("Exchange")[1]

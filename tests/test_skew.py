@@ -3,11 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators import gather
+from riskloom.operators import gather, ordering
+from riskloom.operators.history import history_table
 from riskloom.operators.ordering import running_totals, sort_into_blocks, with_id_order
 from riskloom.operators.skew import join_lookup, split_by_group_size
+from riskloom.runtime import materialize
 from riskloom.sources.inputs import Inputs
-from tests.helpers import assert_same_rows, frame
+from tests.helpers import assert_same_rows, frame, physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -53,6 +55,26 @@ def test_running_totals_equal_a_plain_cumulative_sum(rows, as_if_large):
     assert totals["total_id"].equals(by_key.transform("sum").sort_index())
 
 
+def test_running_totals_shuffle_the_rows_once(rows, monkeypatch):
+    plans = []
+
+    def recording(table):
+        plans.append(physical_plan(table))
+        return materialize(table)
+
+    monkeypatch.setattr(ordering, "materialize", recording)
+    result = running_totals(rows, ["key"], ["id"], {"score": F.col("score")})
+    assert [plan.count("Exchange") for plan in plans] == [1]
+    assert "Exchange" not in physical_plan(result).partition("BroadcastExchange")[0]
+
+
+def test_joins_with_all_customers_can_spill(spark, portfolio, as_if_large):
+    inputs = Inputs(spark, portfolio)
+    labelled = join_lookup(inputs.statements("train"), inputs.labels(), ["customer_id"])
+    for joined in (labelled, history_table(inputs.panel("train"), ["p_2_median"], inputs.labels()).rows):
+        assert "ShuffledHashJoin" not in physical_plan(joined)
+
+
 def test_ties_of_a_hot_group_are_sorted_by_several_tasks(rows, as_if_large):
     blocks = sort_into_blocks(rows.withColumn("score", F.lit(1)), ["key"], ["score", "id"])
     assert frame(blocks.withColumn("task", F.spark_partition_id())).query("key == 0")["task"].nunique() >= 4

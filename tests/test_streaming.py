@@ -1,11 +1,14 @@
 """Streams give the batch result whatever the arrival order, the batch boundaries and the stops in between."""
 
+from pathlib import Path
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from riskloom.cli import JOBS
+from riskloom.runtime import shared_folder
 from riskloom.schema import TABLE_COLUMNS
 from riskloom.sources.upsert import UpsertTable
 from tests.helpers import assert_same_rows, defined_result
@@ -44,18 +47,21 @@ class Feed:
 @pytest.mark.parametrize("job", STREAMED_TABLES)
 def test_later_runs_pick_up_late_and_repeated_statements(spark, tables, tmp_path, job):
     feed = Feed(spark, tables, tmp_path, job)
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    checkpoints = set(shared.rglob("rdd-*"))
     feed.deliver(0)
     feed.run()
     feed.deliver(1, 2)
     assert_same_rows(feed.run(), defined_result(tables, job))
+    assert set(shared.rglob("rdd-*")) <= checkpoints
 
 
 @pytest.mark.parametrize("job", ["stream_history_features", "stream_target_by_month"])
 def test_batch_that_was_stored_before_a_stop_counts_once(spark, tables, tmp_path, monkeypatch, as_if_large, job):
     upsert = UpsertTable.upsert
 
-    def upsert_then_stop(table, version, changes):
-        upsert(table, version, changes)
+    def upsert_then_stop(table, version, *arguments):
+        upsert(table, version, *arguments)
         if version == 1:
             raise InterruptedError
 

@@ -1,11 +1,15 @@
 """The training jobs find the planted signal on held-out customers and store what they promise."""
 
+import inspect
+from functools import partial
+
 import numpy as np
 import pytest
 
 from riskloom.cli import JOBS
 from riskloom.models.boosting import SHALLOW
 from riskloom.plans import boosting, datasets, end_to_end, scorecards
+from riskloom.runtime import run_together
 from riskloom.sources.inputs import Inputs
 from tests.helpers import assert_same_rows, defined_result, frame, metric_of, roc_area
 
@@ -34,12 +38,12 @@ def assert_cross_validated(scores, folds, run_folder):
         assert written.read_text().startswith("customer_ID,prediction\n")
 
 
-@pytest.mark.parametrize("inputs, shared_bins", [("history", False), ("latest", True)])
+@pytest.mark.parametrize("inputs, shared_bins", [("history", False), ("latest", False), ("latest", True)])
 def test_scorecard_cross_validation(spark, portfolio, folds, tmp_path, inputs, shared_bins):
     scores = getattr(scorecards, f"scorecard_{inputs}_cv")(spark, portfolio, str(tmp_path), shared_bins=shared_bins)
     run = tmp_path / "runs" / inputs
     assert_cross_validated(frame(scores), folds, run)
-    assert stored(run / "reports/logistic") == {"information_values", "coefficients", "fold_metrics"}
+    assert stored(run / "reports/logistic") == {"information_values", "coefficients", "fits", "fold_metrics"}
     values = spark.read.parquet(str(run / "reports/logistic/information_values"))
     weights = Inputs(spark, str(run)).scorecard_weights(inputs).where("feature <> 'intercept'")
     assert_same_rows(weights.select("fold", "feature"), values.where("selected").select("fold", "feature"))
@@ -79,10 +83,18 @@ def test_a_run_serves_as_the_saved_models_of_later_jobs(spark, portfolio, tmp_pa
     assert means.count() == report.count() / 5
 
 
-def test_only_a_run_without_output_folder_is_cut_short():
-    assert boosting.limited(SHALLOW, None, "out").max_trees == 2500
-    assert boosting.limited(SHALLOW, None, None).max_trees == boosting.TRIAL_TREES
-    assert boosting.limited(SHALLOW, 7, "out").max_trees == 7
+def test_by_default_a_job_stops_by_patience_whether_or_not_it_has_an_output_folder(spark, portfolio, tmp_path):
+    job = partial(boosting.boosted_shallow_latest_cv, spark, portfolio, n_folds=2)
+    scores, unsaved = run_together(spark, partial(job, str(tmp_path)), job)
+    assert_same_rows(scores, unsaved)
+    tried = spark.read.parquet(str(tmp_path / "runs/latest/reports/shallow/losses")).groupBy("fold").count()
+    kept = dict(scores.select("fold", "n_trees").distinct().collect())
+    assert dict(tried.collect()) == {fold: n_trees + SHALLOW.patience for fold, n_trees in kept.items()}
+
+
+def test_every_tree_job_defaults_to_the_full_limit():
+    limits = [inspect.signature(job).parameters.get("max_trees") for job in JOBS.values()]
+    assert [limit.default for limit in limits if limit] == [2500] * 10
 
 
 def test_pruning_drops_exactly_the_unused_features(spark, portfolio):
@@ -135,6 +147,13 @@ def test_penalty_search_marks_and_stores_each_folds_best(spark, portfolio, tmp_p
     assert len(list(tmp_path.glob("runs/tuned_latest/scorecard_*/scorecard=latest/fold=*"))) == 10
 
 
+def test_penalty_search_on_history_features(spark, portfolio, tmp_path):
+    options = {"history": True, "n_trials": 3, "c_range": (1e-3, 1e-1), "n_folds": 2}
+    trials = frame(scorecards.tune_logistic(spark, portfolio, str(tmp_path), **options))
+    assert (len(trials), trials["is_best"].sum()) == (6, 2) and trials["tuning_score"].min() > 0.6
+    assert Inputs(spark, f"{tmp_path}/runs/tuned_history").scorecard_weights("history").where("feature = 'p_2_mean'").count()
+
+
 def test_holdout_scorecard(spark, portfolio):
     names = ["p_2_last", "d_39_mean", "d_42_min"]
     scores = frame(scorecards.shortlist_holdout_scorecard(spark, portfolio, names=names))

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from riskloom.models import boosting, permutation
-from riskloom.models.boosting import SHALLOW, booster_for, stopping_point
+from riskloom.models.boosting import SHALLOW, booster_for, next_budget, stopping_point
 from riskloom.models.forest import Forest, load_forests
 from riskloom.models.scoring import score
 from riskloom.operators.feature_table import FeatureTable
@@ -104,7 +104,8 @@ def test_everyone_donates_once_whatever_the_layout(spark, monkeypatch):
     assert_same_rows(permutation.with_donors(rows.repartition(3)), permutation.with_donors(rows))
 
 
-def test_permutation_importance_equals_rescoring(nodes, table, as_if_large):
+def test_permutation_importance_equals_rescoring(nodes, table, as_if_large, monkeypatch):
+    monkeypatch.setattr(permutation, "VARIANTS_PER_TASK", 3)
     paired = frame(permutation.with_donors(table.rows))
     values, donors = np.stack(paired["values"]), np.stack(paired["donor"])
     forest, names = Forest.from_nodes("shallow", 0, nodes), [*FEATURES, "unused"]
@@ -115,6 +116,14 @@ def test_permutation_importance_equals_rescoring(nodes, table, as_if_large):
     assert report.loc["unused", "score_diff"] == 0
 
 
+def test_only_changed_scores_are_emitted(nodes, table):
+    paired = frame(permutation.with_donors(table.rows))
+    values, donors = np.stack(paired["values"]), np.stack(paired["donor"])
+    changed = sum((walk(nodes, with_column_of(donors, values, column)) != walk(nodes, values)).sum() for column in range(3))
+    emitted = frame(permutation.changed_scores(table, Forest.from_nodes("shallow", 0, nodes)))["changes"].map(len).sum()
+    assert emitted == changed < values.size
+
+
 @pytest.mark.parametrize("condition", ["target = 0", "false"])
 def test_permutation_scores_are_null_without_both_classes(nodes, table, condition):
     held_out = table.with_rows(table.rows.where(condition))
@@ -146,6 +155,13 @@ def test_patience_rule(losses, expected):
     assert stopping_point(losses, patience=2) == expected
 
 
+@pytest.mark.parametrize("best, fewest, most", [(170, 300, 400), (500, 550, 900), (5000, 1000, 1200)])
+def test_next_budget_follows_the_loss_curve(best, fewest, most):
+    losses = np.log(np.arange(1, 201) / best) ** 2
+    assert fewest <= next_budget(losses, patience=50, max_trees=2500) <= most
+    assert next_budget(losses, patience=50, max_trees=450) == 450
+
+
 @pytest.mark.parametrize("infinity_as", [None, 0])
 def test_node_table_scores_like_the_mllib_model(table, infinity_as):
     with booster_for(table, [0], infinity_as) as booster:
@@ -156,7 +172,7 @@ def test_node_table_scores_like_the_mllib_model(table, infinity_as):
 
 
 def test_boosting_stops_early_and_keeps_the_best_trees(table, monkeypatch):
-    monkeypatch.setattr(boosting, "_BUDGET_GROWTH", 2)
+    monkeypatch.setattr(boosting, "FIRST_BUDGET", 2)
     first_budget = 4
     with booster_for(table, [0]) as booster:
         nodes, losses = booster.fit(replace(SHALLOW, max_depth=1, learning_rate=0.2, patience=2))
