@@ -65,9 +65,8 @@ class Forest:
             reader.close()
             titles.append(" ".join(reader.title.split()))
         parents, depths, tags, names, texts, links = zip(*nodes) if nodes else [()] * 6
-        return cls(
-            np.array(parents, int), np.array(depths, int), np.array(tags, object), names, texts, np.array(links), (*titles,)
-        )
+        parents, depths, links = (np.array(numbers, int) for numbers in (parents, depths, links))
+        return cls(parents, depths, np.array(tags, object), names, texts, links, tuple(titles))
 
     @cached_property
     def roots(self) -> np.ndarray:
@@ -102,6 +101,7 @@ class _Reader(HTMLParser):
         self._open: list[tuple[str, int | None]] = [("#page", len(nodes))]
         self._open_tags = Counter()
         self._pieces: list[str] = []
+        self._line_is_empty = False
         self._link_chars = 0
         self._link_depth = 0
         nodes.append((-1, 0, "#page", (), "", 0))
@@ -113,10 +113,11 @@ class _Reader(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _VOID:
-            if tag == "br":
-                self.handle_data(" ")
-            elif tag == "hr" and not self._unread:
+            if not self._unread and (tag == "hr" or tag == "br" and self._line_is_empty):
                 self._end_block()
+            elif not self._unread and tag == "br":
+                self._pieces.append(" ")
+                self._line_is_empty = True
             return
         values = {name: value or "" for name, value in attrs}
         hidden = "hidden" in values or "style" in values and _HIDING_STYLE.search(values["style"])
@@ -145,6 +146,7 @@ class _Reader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._unread:
             self._pieces.append(data)
+            self._line_is_empty &= data.isspace()
             self._link_chars += len(data.strip()) if self._link_depth else 0
         elif self._open[-1][0] == "title" and not self.title:
             self.title = data

@@ -60,8 +60,9 @@ def train_content_model(
 def scored_blocks(model: ContentModel, html: str | Column = "html") -> Column:
     """A column of arrays of ``(text, probability)``: all blocks of a page, in order.
 
-    Character references are decoded, and white space and line breaks within a block become one space. Scripts,
-    styles, controls and hidden elements have no blocks. Broken markup is mended, and a null page is an empty one.
+    Character references are decoded, and white space within a block becomes one space, as does a single line break;
+    two in a row end the block. Scripts, styles, controls and hidden elements have no blocks. Broken markup is mended,
+    and a null page is an empty one.
     """
 
     def score(pages: pa.Array) -> pa.Array:

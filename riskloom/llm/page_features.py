@@ -79,8 +79,8 @@ def _measures(forest: Forest) -> tuple[np.ndarray, np.ndarray]:
     own_prose, headline = own_chars - forest.link_chars, _headlines(forest, parents)
     # The core of a page is the element whose own paragraphs have the most text.
     core = _best_of_page(forest, np.bincount(parents[parents], own_prose, len(nodes)))
-    marks = [is_text, headline, core, np.isin(forest.tags, _HEADINGS), forest.tags == "form"]
-    marks += [_best_of_page(forest, 2.0 * (forest.tags == "main") + (forest.tags == "article"))]
+    main = _best_of_page(forest, 2.0 * (forest.tags == "main") + (forest.tags == "article"))
+    marks = [is_text, headline, core, np.isin(forest.tags, _HEADINGS), forest.tags == "form", main]
     chars, prose, blocks, *holds = forest.subtree_sums(np.column_stack([own_chars, own_prose, *marks])).T
     holds_headline, holds_core, holds_heading, holds_form, holds_main = (counts > 0 for counts in holds)
 
@@ -88,34 +88,38 @@ def _measures(forest: Forest) -> tuple[np.ndarray, np.ndarray]:
     page_share, parent_share = (prose / np.maximum(prose[above], 1) for above in (roots, parents))
     before_headline = (np.cumsum(headline) == np.cumsum(headline)[roots]) & holds_headline[roots] & ~holds_headline
     is_box = (blocks > 1) & ~np.isin(forest.tags, ("ul", "ol", "dl", "table", "tbody", "tr", "blockquote"))
-    on_elements = [
-        np.log1p(chars) / 5,
-        np.log1p(chars / np.maximum(blocks, 1)) / 5,
-        np.minimum(blocks, 8) / 4,
-        blocks == 0,
-        2 * linked,
-        linked > 0.6,
-        page_share,
-        parent_share,
-        parent_share > 0.99,
-        is_box,
-        before_headline,
-        holds_headline,
-        holds_headline & (blocks == 1),
-        holds_headline[parents],
-        holds_headline[parents] & ~holds_headline & is_box,
-        (np.bincount(parents, holds_headline & (blocks == 1), len(nodes)) > 0)[parents],
-        holds_core,
-        holds_core[parents] & ~core[parents] & ~holds_core,
-        core[parents],
-        holds_main,
-        holds_main[parents] & ~marks[-1][parents] & ~holds_main,
-        np.isin(forest.tags, ("#page", "html", "body"))[parents],
-        (forest.tags == "article")[parents],
-        holds_heading,
-        holds_form & ~holds_headline,
-    ]
+    is_headline = holds_headline & (blocks == 1)
+    beside_headline = (np.bincount(parents, is_headline, len(nodes)) > 0)[parents]
+    leaves_headline = holds_headline[parents] & ~holds_headline
+    on_elements = {
+        "length": np.log1p(chars) / 5,
+        "length of a block": np.log1p(chars / np.maximum(blocks, 1)) / 5,
+        "blocks": np.minimum(blocks, 8) / 4,
+        "empty": blocks == 0,
+        "linked": 2 * linked,
+        "mostly linked": linked > 0.6,
+        "share of the page": page_share,
+        "share of the parent": parent_share,
+        "all of the parent": parent_share > 0.99,
+        "box": is_box,
+        "before the headline": before_headline,
+        "holds the headline": holds_headline,
+        "is the headline": is_headline,
+        "beside the headline": beside_headline,
+        "parent holds the headline": holds_headline[parents],
+        "box without the headline": leaves_headline & is_box,
+        "beside the headline's box": leaves_headline & ~beside_headline,
+        "holds the core": holds_core,
+        "beside the core": holds_core[parents] & ~core[parents] & ~holds_core,
+        "in the core": core[parents],
+        "holds the main element": holds_main,
+        "beside the main element": holds_main[parents] & ~main[parents] & ~holds_main,
+        "at the top": np.isin(forest.tags, ("#page", "html", "body"))[parents],
+        "in an article": (forest.tags == "article")[parents],
+        "holds a heading": holds_heading,
+        "holds a form": holds_form & ~holds_headline,
+    }
     # A text leaf mostly shares its element's fate. Loose text between blocks is the exception.
     loose = is_text & (blocks[parents] > 1)
-    columns = [np.ones(len(nodes)), loose, np.column_stack(on_elements) * (~is_text | loose)[:, None]]
+    columns = [np.ones(len(nodes)), loose, np.column_stack([*on_elements.values()]) * (~is_text | loose)[:, None]]
     return np.column_stack(columns), page_share

@@ -45,7 +45,9 @@ def content_marginals(forest: Forest, features: Features, weights: np.ndarray) -
     return sum_product(forest, *log_potentials(features, weights))[:, :, 1].sum(axis=1)
 
 
-def fit_weights(forest: Forest, features: Features, states: np.ndarray, steps: int, penalty: float = 0.05) -> np.ndarray:
+def fit_weights(
+    forest: Forest, features: Features, states: np.ndarray, steps: int, penalty: float = 0.05
+) -> np.ndarray:
     """Maximise the penalised likelihood of the nodes' true ``states`` by Adam.
 
     The gradient with respect to a log potential is how often its states were seen less how often they are expected.

@@ -44,6 +44,7 @@ def model(spark):
         ('<div hidden><p>no</div><p>a<span style="display: none">no</span>b<button>no</button>', ["ab"]),
         ("<p>a<span hidden>no<span>no</span>no</span>b<hr>c", ["ab", "c"]),
         ("<head><title>no</title><body>1 < 2 <![if old]>&bogus;", ["1 < 2 &bogus;"]),
+        ("a<br>b<br>\n<br/>c", ["a b", "c"]),
         ("<div>" * 3000 + "deep", ["deep"]),
         (None, []),
     ],
