@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from importlib.resources import files
 from itertools import cycle, islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,18 @@ from riskloom.llm.toxicity import ToxicityModel, toxicity_score, train_toxicity
 from riskloom.llm.vantage_search import nearest_neighbours
 from riskloom.llm.words import single_spaced
 
+__all__ = [
+    "approximate_neighbours",
+    "exact_top_products",
+    "substring_dedup",
+    "simhash_groups",
+    "source_mix",
+    "packed_pieces",
+    "section_token_counts",
+    "licence_scan",
+    "toxicity_scores",
+]
+
 TOXIC_FROM = 0.3
 NEAR_DUPLICATES = {"shingle": 4, "max_distance": 4}
 PASSAGE_WORDS = 20
@@ -35,6 +48,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def sql_definition(job: str) -> str:
+    """A job's plain definition in DuckDB's SQL, where it has one."""
+    return (files("riskloom.llm") / "sql" / f"{job}.sql").read_text()
+
+
 def source_weights(sources: Sequence[str | None]) -> list[int]:
     """``SOURCE_WEIGHTS`` over and over, along the sorted sources."""
     return list(islice(cycle(SOURCE_WEIGHTS), len(sources)))
@@ -88,7 +106,8 @@ def section_token_counts(spark: SparkSession, data_dir: str, *, tokenizer_dir: s
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its licences and the legal sentences that show them, and how far they restrict its use."""
     found = scan_licences(read_table(spark, data_dir, "documents"))
-    return found.select("doc_id", "category", *(F.array_join(name, " ").alias(name) for name in ("licences", "sentences")))
+    lists = (F.array_join(name, " ").alias(name) for name in ("licences", "sentences"))
+    return found.select("doc_id", "category", *lists)
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
@@ -99,8 +118,8 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its chance of being toxic, the verdict, and whether its label was kept from the model."""
-    score = toxicity_score(toxicity_model(spark, data_dir))
-    scored = read_table(spark, data_dir, "documents").select("doc_id", _held_out().alias("held_out"), score.alias("score"))
+    docs, score = read_table(spark, data_dir, "documents"), toxicity_score(toxicity_model(spark, data_dir))
+    scored = docs.select("doc_id", _held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 

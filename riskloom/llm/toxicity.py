@@ -15,7 +15,7 @@ dictionaries had not seen.
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -155,7 +155,7 @@ def _spell(texts: Sequence[str | None], window: int) -> Iterator[_Spelled]:
             yield _Spelled(codes[edges[0] : edges[-1]], edges - edges[0])
 
 
-def _gains(toxic: bytes, ordinary: bytes, texts: Iterator[_Spelled] | Sequence[_Spelled]) -> list[np.ndarray]:
+def _gains(toxic: bytes, ordinary: bytes, texts: Iterable[_Spelled]) -> list[np.ndarray]:
     """Per text and window, the bytes that the toxic dictionary saves over the ordinary one."""
     as_toxic, as_ordinary = _compressor(toxic).compress, _compressor(ordinary).compress
     blank = len(as_ordinary(_PADDING)) - len(as_toxic(_PADDING))
@@ -229,7 +229,8 @@ def _fit_curve(evidence: np.ndarray, toxic: np.ndarray, penalty: float = 0.3) ->
     for _ in range(60):
         chances = _sigmoid(evidence @ coefficients)
         curvature = evidence.T @ (evidence * (chances * (1 - chances))[:, None]) + penalty * np.eye(len(prior))
-        coefficients -= np.linalg.solve(curvature, evidence.T @ (chances - toxic) + penalty * (coefficients - prior)) / 2
+        gradient = evidence.T @ (chances - toxic) + penalty * (coefficients - prior)
+        coefficients -= np.linalg.solve(curvature, gradient) / 2
     loss = np.logaddexp(0, np.where(toxic, -1, 1) * (evidence @ coefficients)).sum()
     return float(loss), tuple(coefficients.tolist())
 

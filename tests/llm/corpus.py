@@ -5,9 +5,9 @@ import re
 
 DOCUMENT_COLUMNS = "doc_id long, text string"
 
-VOCABULARY = [a + b + c for a in "bdfgklmnprstvz" for b in ("a", "e", "i", "o", "u", "ö") for c in ("", "n", "ra", "lis")]
+VOCABULARY = [a + b + c for a in "bdfgklmnprstvz" for b in "aeiouö" for c in ("", "n", "ra", "lis")]
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c ", "one", "Zwölf  BOXKÄMPFER\tjagen\n\nÉva 日本語 🙂", "no break\x1fhere \x00"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c ", "one", "Zwölf  BOXKÄMPFER\tjagen\n\nÉva 日本語 🙂", "no\xa0gap\x1fhere \x00"]
 
 
 def words_of(text):

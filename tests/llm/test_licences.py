@@ -20,12 +20,12 @@ copies or substantial portions of the Software.
 THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND."""
 
 BSD = [
-    " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that:",
+    " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted if:",
     " * 1. Redistributions of source code must retain the above copyright notice.",
     " * 2. Redistributions in binary form must reproduce the above copyright\n *    notice.",
     " * 3. Neither the name of Nobody may be used to endorse or promote products derived from this software\n"
     " *    without specific prior written permission.",
-    ' * THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED.',
+    ' * THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES ARE VOID.',
 ]
 
 GNU = """# This is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public

@@ -54,7 +54,8 @@ def test_no_link_is_lost_or_invented_in_crowded_tiles(spark, distance):
 
 
 def test_a_chain_and_a_hub_contract_over_several_rounds(spark):
-    links = [(n, n + 1) for n in range(60)] + [(1000, n) for n in range(1001, 1200)] + [(-5, -6), (-5, -6), (7000, 7000)]
+    links = [(n, n + 1) for n in range(60)] + [(1000, n) for n in range(1001, 1200)]
+    links += [(-5, -6), (-5, -6), (7000, 7000)]
     labels = connected_components(spark.createDataFrame(links, "left long, right long"), task_links=8).collect()
     members = {label: {row.node for row in labels if row.component == label} for _, label in labels}
     assert sorted(members.values(), key=min) == [{-6, -5}, set(range(61)), set(range(1000, 1200)), {7000}]

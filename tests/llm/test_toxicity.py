@@ -65,9 +65,8 @@ def test_without_both_classes_all_texts_score_alike(labelled, condition, low, hi
     assert low < score[0] < high
 
 
-def test_query_is_accurate_on_held_out_labels_that_it_never_reads(spark, tables, tmp_path):
-    folder = tables.replace("sf0.001", "sf0.01")
-    labels, scores = read_table(spark, folder, "labels"), toxicity_scores(spark, folder)
+def test_query_is_accurate_on_held_out_labels_that_it_never_reads(spark, larger_tables, tmp_path):
+    labels, scores = read_table(spark, larger_tables, "labels"), toxicity_scores(spark, larger_tables)
     judged = frame(scores.join(labels, "doc_id"))
     assert (judged["held_out"] == [crc32(str(doc_id).encode()) % 4 == 2 for doc_id in judged["doc_id"]]).all()
     held_out = judged[judged["held_out"]]
@@ -76,5 +75,5 @@ def test_query_is_accurate_on_held_out_labels_that_it_never_reads(spark, tables,
 
     flipped = F.when(F.col("doc_id").isin(held_out["doc_id"].tolist()), 1 - F.col("toxic")).otherwise(F.col("toxic"))
     labels.withColumn("toxic", flipped).write.parquet(str(tmp_path / "labels.parquet"))
-    (tmp_path / "documents.parquet").symlink_to(f"{folder}/documents.parquet")
-    assert toxicity_model(spark, str(tmp_path)) == toxicity_model(spark, folder)
+    (tmp_path / "documents.parquet").symlink_to(f"{larger_tables}/documents.parquet")
+    assert toxicity_model(spark, str(tmp_path)) == toxicity_model(spark, larger_tables)
