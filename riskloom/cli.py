@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,15 +44,15 @@ _JOB_MODULES = (
     monitors,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: getattr(module, name) for module in _JOB_MODULES for name in module.__all__
-}
+Job = Callable[..., DataFrame]
 
+JOBS: dict[str, Job] = {name: getattr(module, name) for module in _JOB_MODULES for name in module.__all__}
 
-def _parser() -> argparse.ArgumentParser:
+
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="riskloom", description="Credit-default analytics on card statements.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -71,17 +71,18 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def run_job(spark: SparkSession, job: str, data_dir: str, out_dir: str | None = None, **options: Any) -> DataFrame:
-    """Run a job by name. With ``out_dir``, its result is also stored there as ``results/JOB``."""
-    if "out_dir" in inspect.signature(JOBS[job]).parameters:
+def run_job(spark: SparkSession, job: Job, data_dir: str, out_dir: str | None = None, **options: Any) -> DataFrame:
+    """Run a job. With ``out_dir``, its result is also stored there as ``results/JOB``."""
+    if "out_dir" in inspect.signature(job).parameters:
         options["out_dir"] = out_dir
-    result = JOBS[job](spark, data_dir, **options)
-    return TableStore.at(spark, out_dir).write(f"results/{job}", result) if out_dir else result
+    result = job(spark, data_dir, **options)
+    return TableStore.at(spark, out_dir).write(f"results/{job.__name__}", result) if out_dir else result
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run the job that the arguments name, and show the first rows of its result."""
-    options = vars(_parser().parse_args(arguments))
-    builder = SparkSession.builder.appName(f"riskloom {options['job']}")
+    options = vars(_parser(jobs).parse_args(arguments))
+    job = jobs[options.pop("job")]
+    builder = SparkSession.builder.appName(f"riskloom {job.__name__}")
     spark = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", True).getOrCreate()
-    run_job(spark, **options).show(truncate=24)
+    run_job(spark, job, **options).show(truncate=24)

@@ -99,9 +99,8 @@ def evaluate(
     used in place of the one that their statements would give.
     """
     compute = _evaluator(columns, features, statistics)
-    rows = map_columns(
-        _flattened(gathered), ["statements", *statistics], "values array<double>", lambda batch: [as_lists(compute(batch))]
-    )
+    consumed = ["statements", *statistics]
+    rows = map_columns(_flattened(gathered), consumed, "values array<double>", lambda batch: [as_lists(compute(batch))])
     return FeatureTable(rows, _types(features))
 
 

@@ -187,14 +187,12 @@ def lagged_values(panel: Panel, columns: Sequence[str], lags: Sequence[int]) ->
     rows = panel.statements.select(*panel.keys, panel.date, panel.statement_id, panel.packed(columns).alias("values"))
     newest_first = Window.partitionBy(*panel.keys).orderBy(F.desc(panel.date), F.desc(panel.statement_id))
     newest = rows.withColumn("recency", F.dense_rank().over(newest_first)).where(F.col("recency") <= max(lags) + 1)
-    names = {lag: f"x_lag{lag}" for lag in lags}
-    arrays = newest.groupBy(*panel.keys).agg(
-        *(F.first(F.when(F.col("recency") == lag + 1, F.col("values")), True).alias(name) for lag, name in names.items())
-    )
+    lagged = {f"x_lag{lag}": F.when(F.col("recency") == lag + 1, F.col("values")) for lag in lags}
+    arrays = newest.groupBy(*panel.keys).agg(*(F.first(lagged[name], ignorenulls=True).alias(name) for name in lagged))
     return arrays.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(len(columns) - 1)))).select(
         *panel.keys,
         name_at(columns).alias("feature"),
-        *(unpacked(F.col(name)[F.col("slot")]).alias(name) for name in names.values()),
+        *(unpacked(F.col(name)[F.col("slot")]).alias(name) for name in lagged),
     )
 
 

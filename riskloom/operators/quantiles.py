@@ -12,13 +12,13 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.vectorized import as_lists, as_matrix, as_vector, slices
 from riskloom.operators.feature_table import FeatureTable
 from riskloom.operators.ordering import running_totals
-from riskloom.runtime import collect_small
+from riskloom.runtime import collect_small, materialize
 
 ALL_CUSTOMERS = -1
 
@@ -66,16 +66,16 @@ def exact_cuts(table: FeatureTable, n_bins: int) -> np.ndarray:
     """
     if not table.types or table.rows.count() <= SKETCH_ROWS:
         return sketched_cuts(table, n_bins)
-    spark, edges = table.rows.sparkSession, sketched_cuts(table, BRACKETS)
+    edges = sketched_cuts(table, BRACKETS)
     counts = band_counts(table, edges, finite_only=True).where(F.col("band") != MISSING_BAND)
     in_order = Window.partitionBy("slot").orderBy("band")
     counts = counts.withColumns(
         {"cum_size": F.sum("size").over(in_order), "total_size": F.sum("size").over(Window.partitionBy("slot"))}
     )
-    brackets = counts.select("slot", "band", "lowest", "size", (F.size(_cuts_held(n_bins)) > 0).alias("holds_cut"))
-    brackets = collect_small(brackets, "the table of brackets")
+    brackets = materialize(counts.withColumn("holds_cut", F.size(_cuts_held(n_bins)) > 0))
+    holding = collect_small(brackets.where("holds_cut").select("slot", "band"), "the table of brackets")
     opened = np.zeros((len(table.types), BRACKETS + 1), bool)
-    opened[brackets["slot"], brackets["band"]] = brackets["holds_cut"]
+    opened[holding["slot"], holding["band"]] = True
 
     def values_in_open_brackets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -84,8 +84,8 @@ def exact_cuts(table: FeatureTable, n_bins: int) -> np.ndarray:
             yield pa.record_batch({"slot": slots, "x": columns[slots, rows]})
 
     values = table.rows.select("values").mapInArrow(values_in_open_brackets, "slot bigint, x double")
-    closed = pa.Table.from_pandas(brackets.loc[~brackets["holds_cut"], ["slot", "lowest", "size"]], preserve_index=False)
-    frequencies = values.groupBy("slot", "x").agg(F.count("*").alias("size")).union(spark.createDataFrame(closed))
+    closed = brackets.where("NOT holds_cut").select("slot", "lowest", "size")
+    frequencies = values.groupBy("slot", "x").agg(F.count("*").alias("size")).union(closed)
     ranked = running_totals(frequencies, ["slot"], ["x"], {"size": F.col("size")})
     found = collect_small(ranked.select("slot", "x", F.explode(_cuts_held(n_bins)).alias("k")), "the table of cuts")
     cuts = np.full((1, len(table.types), n_bins - 1), np.nan)
@@ -161,7 +161,7 @@ def _cuts(values: np.ndarray, n_bins: int) -> np.ndarray:
     return np.take_along_axis(ascending, np.outer(finite.sum(axis=0), np.arange(1, n_bins)) // n_bins, axis=1)
 
 
-def _cuts_held(n_bins: int):
+def _cuts_held(n_bins: int) -> Column:
     """The numbers of the cuts whose places lie among a row's ``size`` values."""
     holds = f"k * total_size div {n_bins} BETWEEN cum_size - size AND cum_size - 1"
     return F.expr(f"filter(sequence(1, {n_bins - 1}), k -> {holds})")

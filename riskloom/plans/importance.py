@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -245,9 +245,8 @@ def select_from_fold_store(
     folds = FeatureStore(store if folds_dir is None else TableStore.at(spark, folds_dir))
     if folds_dir is None:
         store_folds(inputs, folds)
-    held_out = _held_out_of_store(folds)
-    reports = run_concurrently(spark, lambda name: _measure_saved(inputs, store, name, fold, seed, held_out), thresholds)
-    reports = reduce(DataFrame.unionByName, reports)
+    measure = partial(_measure_saved, inputs, store, fold=fold, seed=seed, held_out=_held_out_of_store(folds))
+    reports = reduce(DataFrame.unionByName, run_concurrently(spark, lambda algorithm: measure(algorithm), thresholds))
 
     means = importance.mean_permutation_importance(reports)
     if fold is None:

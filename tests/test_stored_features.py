@@ -87,7 +87,8 @@ def test_fold_store_selection_resumes_and_notices_another_model(spark, tables, t
     np.testing.assert_allclose(report["mean_diff"], means, atol=1e-12)
     assert (report["kept"] == (report["mean_diff"] < report["algorithm"].map(importance.PERMUTATION_THRESHOLDS))).all()
 
-    stumps = altered(tables, tmp_path / "stumps", tree_nodes=lambda nodes: nodes.filter(pc.field("tree_no") == 0), **absent)
+    first_trees = pc.field("tree_no") == 0
+    stumps = altered(tables, tmp_path / "stumps", tree_nodes=lambda nodes: nodes.filter(first_trees), **absent)
     again, fresh = (
         importance.permutation_importance_shallow(spark, stumps, folder, fold=2, folds_dir=store)
         for folder in (str(out), None)

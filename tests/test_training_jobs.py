@@ -151,7 +151,8 @@ def test_penalty_search_on_history_features(spark, portfolio, tmp_path):
     options = {"history": True, "n_trials": 3, "c_range": (1e-3, 1e-1), "n_folds": 2}
     trials = frame(scorecards.tune_logistic(spark, portfolio, str(tmp_path), **options))
     assert (len(trials), trials["is_best"].sum()) == (6, 2) and trials["tuning_score"].min() > 0.6
-    assert Inputs(spark, f"{tmp_path}/runs/tuned_history").scorecard_weights("history").where("feature = 'p_2_mean'").count()
+    weights = Inputs(spark, f"{tmp_path}/runs/tuned_history").scorecard_weights("history")
+    assert weights.where("feature = 'p_2_mean'").count() == 2
 
 
 def test_holdout_scorecard(spark, portfolio):

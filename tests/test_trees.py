@@ -119,9 +119,9 @@ def test_permutation_importance_equals_rescoring(nodes, table, as_if_large, monk
 def test_only_changed_scores_are_emitted(nodes, table):
     paired = frame(permutation.with_donors(table.rows))
     values, donors = np.stack(paired["values"]), np.stack(paired["donor"])
-    changed = sum((walk(nodes, with_column_of(donors, values, column)) != walk(nodes, values)).sum() for column in range(3))
+    swapped = np.array([walk(nodes, with_column_of(donors, values, column)) for column in range(3)])
     emitted = frame(permutation.changed_scores(table, Forest.from_nodes("shallow", 0, nodes)))["changes"].map(len).sum()
-    assert emitted == changed < values.size
+    assert emitted == (swapped != walk(nodes, values)).sum() < values.size
 
 
 @pytest.mark.parametrize("condition", ["target = 0", "false"])
