@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
+import struct
 from base64 import b64decode
-from collections.abc import Iterator, Sequence
-from itertools import batched, pairwise
-from operator import itemgetter
+from collections.abc import Sequence
 from pathlib import Path
 
 import numpy as np
@@ -30,7 +30,9 @@ BYTE_BPE_SPLIT = (
 MAX_CACHED_WORDS = 600_000
 MAX_CACHED_LENGTH = 40
 
-_WORDS_AT_ONCE = 1024
+# Most words are Latin, Greek or Cyrillic letters, which end here, and at most some of these marks after them.
+_LAST_LETTER = 0x4FF
+_MARKS = ".,;:!?"
 
 # A tokenizer that keeps white space, or looks across it, encodes this differently from its words one by one.
 _SPACING_PROBE = " It 's  New York's\t1 2\n\nΟΔΟΣ e ́a . . -\r\n'll\x0b日本 語\x0cend "
@@ -44,59 +46,74 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class IdEncoder:
     """Token ids by a ``tokenizers`` definition, with no special tokens added and nothing cut or padded.
 
-    If the tokenizer splits at white space and drops it, a text's ids are those of its words in turn. Each distinct
-    word is then encoded once and remembered, which is many times faster.
+    Two shortcuts are taken if the tokenizer proves on test texts to allow them. If it splits at white space and drops
+    it (``by_word``), each distinct word is encoded once and remembered. If it also normalises plain words letter by
+    letter (``by_letter``), those go straight to its model, past the regular expressions that take most of its time.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._merge = self._tokenizer.model.tokenize
         self._known: dict[str, bytes] = {}
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        alone = self._whole(_SPACING_PROBE.split())
-        self.by_word = (
-            all(len(token.content.split()) == 1 for token in added)
-            and self._whole([_SPACING_PROBE]) == [b"".join(alone)]
-            and list(self._together(_SPACING_PROBE.split())) == alone
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        alone = b"".join(map(self._whole, _SPACING_PROBE.split()))
+        self.by_word = self._whole(_SPACING_PROBE) == alone and not any(re.search(r"\s", token) for token in added)
+
+        self._spelling = self._spell_letters() if self.by_word else {}
+        self._letters = frozenset(map(chr, self._spelling))
+        probes = [word for letter in self._letters for word in (f"{letter}{_MARKS}", f"a{letter}Ts{letter}")]
+        self.by_letter = not any(self._letters.union(_MARKS).issuperset(token) for token in added) and all(
+            self._plain(word.rstrip(_MARKS), word) == self._whole(word) for word in probes
         )
+        self._known.clear()
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The packed ids of each text; none may be null."""
         if not self.by_word:
-            return self._whole(texts.to_pylist())
+            return list(map(self._whole, texts.to_pylist()))
         words = pc.ascii_split_whitespace(texts)
         distinct = words.values.dictionary_encode()
-        ids = pa.array(self._words(distinct.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
+        ids = pa.array(self._words(distinct.dictionary.to_pandas(deduplicate_objects=False).tolist()), pa.large_binary())
         per_text = pa.ListArray.from_arrays(words.offsets, ids.take(distinct.indices))
         return pc.binary_join(per_text, pa.scalar(b"", pa.large_binary())).to_pylist()
 
     def _words(self, words: Sequence[str]) -> list[bytes]:
-        ids = list(map(self._known.get, words))
-        missing = [at for at, found in enumerate(ids) if found is None]
-        if len(self._known) + len(missing) > MAX_CACHED_WORDS:
-            # Frequent words are met first, so the newer half is the one to forget.
-            for _ in range(len(self._known) // 2):
-                self._known.popitem()
-        for at, found in zip(missing, self._together([words[at] for at in missing])):
-            ids[at] = found
-            if len(words[at]) <= MAX_CACHED_LENGTH:
-                self._known[words[at]] = found
+        # Frequent words are met first, so the newest are the ones to forget.
+        while len(self._known) > MAX_CACHED_WORDS:
+            self._known.popitem()
+        return [ids or self._new_word(word) for word, ids in zip(words, list(map(self._known.get, words)))]
+
+    def _new_word(self, word: str) -> bytes:
+        stem = word.rstrip(_MARKS)
+        ids = self._plain(stem, word) if self.by_letter and self._letters.issuperset(stem) else self._whole(word)
+        if len(word) <= MAX_CACHED_LENGTH:
+            self._known[word] = ids
         return ids
 
-    def _together(self, words: Sequence[str]) -> Iterator[bytes]:
-        """Encode many words as one text, and give each the tokens that start within it."""
-        for part in batched(words, _WORDS_AT_ONCE):
-            encoding = self._tokenizer.encode(" ".join(part), add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            token_starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
-            cuts = np.searchsorted(token_starts, offsets_of([len(word) + 1 for word in part])) * ID_TYPE.itemsize
-            yield from (ids[start:end] for start, end in pairwise(cuts.tolist()))
-
-    def _whole(self, texts: Sequence[str]) -> list[bytes]:
-        return [
-            np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes() for text in texts
-        ]
+    def _plain(self, stem: str, word: str) -> bytes:
+        marks = word[len(stem) :]
+        if marks not in self._known:
+            self._known[marks] = self._whole(marks)
+        ids = self._known.get(stem) or _packed([token.id for token in self._merge(stem.translate(self._spelling))])
+        return ids + self._known[marks]
+
+    def _whole(self, text: str) -> bytes:
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _spell_letters(self) -> dict[int, str]:
+        """What the model is given for each letter that stays in one piece."""
+        normalizer, splitter, spelling = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer, {}
+        for letter in filter(str.isalpha, map(chr, range(_LAST_LETTER + 1) if splitter is not None else ())):
+            pieces = splitter.pre_tokenize_str(letter if normalizer is None else normalizer.normalize_str(letter))
+            if len(pieces) == 1:
+                spelling[ord(letter)] = pieces[0][0]
+        return spelling
+
+
+def _packed(ids: Sequence[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class SpanEncoder:

@@ -15,7 +15,7 @@ from riskloom.llm import tokenization
 from riskloom.llm.packing import assemble_sequences, pack_documents, place_pieces
 from riskloom.llm.queries import PACKING_TOKENIZER, packed_pieces, read_table
 from riskloom.llm.tokenization import IdEncoder, tokenizer_file
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import DOCUMENT_COLUMNS, ODD_TEXTS, documents, prose
 
 
 @pytest.fixture(scope="module")
@@ -50,10 +50,16 @@ def sequence_loads(places, capacity):
 @settings(deadline=None, database=None, derandomize=True)
 @given(st.lists(st.text(st.characters(codec="utf-8") | st.sampled_from(" \n\t'śΣİ")), min_size=1, max_size=5))
 def test_word_by_word_encoding_equals_whole_encoding(encoder, encode, texts):
-    assert encoder.by_word
+    assert encoder.by_word and encoder.by_letter
     assert [unpacked(ids) for ids in encoder.encode(pa.array(texts))] == [encode(text) for text in texts]
 
 
+@settings(deadline=None, database=None, derandomize=True)
+@given(st.text(st.characters(max_codepoint=0x52F, categories=["L"]) | st.sampled_from("  .,!?'sA"), max_size=200))
+def test_letter_by_letter_spelling_equals_whole_encoding(encoder, encode, text):
+    assert unpacked(encoder.encode(pa.array([text]))[0]) == encode(text)
+
+
 def test_a_full_cache_forgets_words_without_changing_ids(encoder, encode, monkeypatch):
     monkeypatch.setattr(tokenization, "MAX_CACHED_WORDS", 50)
     for text in [*(prose(n, 80) for n in range(5)), "a<|endoftext|>b " + "long" * 30]:
@@ -81,7 +87,7 @@ def test_no_two_bins_could_be_joined(lengths):
 def test_sequences_give_back_every_row_of_an_odd_table(spark, path, encode):
     texts = [*ODD_TEXTS, prose(0, 20_000), *(prose(n, n % 45) for n in range(200))]
     rows = [*enumerate(texts), *[(3, "one")] * 150, (None, "no id")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS ids", "2 AS shard", "3 AS salt")
+    docs = spark.createDataFrame(rows, DOCUMENT_COLUMNS).selectExpr("*", "1 AS ids", "2 AS shard", "3 AS salt")
     packed = pack_documents(docs, path, 64, shard_bytes=30_000)
     pieces = packed.collect()
 
