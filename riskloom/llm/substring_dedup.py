@@ -221,12 +221,20 @@ def _parcels(own_number: pa.ChunkedArray, to: np.ndarray, **contents: np.ndarray
     columns = {"sender": np.full(len(receivers), own_number[0].as_py()), "to": receivers.astype(np.int64)}
     for name, values in contents.items():
         values = values[order]
-        columns[name] = pa.array([values[a:b].tobytes() for a, b in pairwise([*cuts, len(to)])], pa.binary())
+        columns[name] = pa.array([_packed(values[a:b]) for a, b in pairwise([*cuts, len(to)])], pa.binary())
     return pa.table(columns)
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """32-bit entries ascend within a parcel. Grouping their bytes by weight gives the shuffle runs to compress."""
+    return values.view(np.uint8).reshape(-1, 4).tobytes("F") if values.dtype == np.uint32 else values.tobytes()
+
+
 def _contents(parcels: pa.Table, name: str, dtype: type) -> np.ndarray:
-    return np.frombuffer(b"".join(parcels[name].to_pylist()), dtype)
+    parts = parcels[name].to_pylist()
+    if dtype == np.uint32:
+        parts = [np.frombuffer(part, np.uint8).reshape(4, -1).tobytes("F") for part in parts]
+    return np.frombuffer(b"".join(parts), dtype)
 
 
 def _senders(parcels: pa.Table, name: str) -> np.ndarray:
