@@ -29,9 +29,6 @@ from riskloom.runtime import materialize
 BITS = 64
 HASH_SEED = 42
 
-# The documents of one fingerprint are spread over this many join keys.
-SALTS = 4096
-
 _COMPARISONS_AT_ONCE = 1 << 19
 
 
@@ -75,7 +72,9 @@ def group_fingerprints(prints: DataFrame, max_distance: int = 4, *, tile_size: i
         .select("fingerprint", F.coalesce("name", "first").alias("name"))
     )
 
-    salted = prints.withColumn("salt", hashed_part(SALTS, "doc_id"))
+    # The documents of one fingerprint are spread over as many join keys as there are tasks to take them.
+    salts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = prints.withColumn("salt", hashed_part(salts, "doc_id"))
     salted_names = salted.select("fingerprint", "salt").distinct().join(shared, "fingerprint")
     return salted.join(salted_names, ["fingerprint", "salt"], "left").select(
         "doc_id", "fingerprint", F.coalesce("name", "doc_id").alias("component_id")
