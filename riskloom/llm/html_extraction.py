@@ -48,7 +48,7 @@ def train_content_model(
     a null in either column are ignored, and it is an error if none is left.
     """
     usable = labelled.select("html", "main_text").where(F.octet_length(F.concat("html", "main_text")) <= page_bytes)
-    sample = usable.orderBy(F.xxhash64("html", "main_text")).limit(sample_pages).collect()
+    sample = sorted(sample_by_hash(usable, sample_pages).collect())
     if not sample:
         raise ValueError("there is no labelled page to train on")
     forest = Forest.parse(html for html, _ in sample)
@@ -57,6 +57,13 @@ def train_content_model(
     return ContentModel(vocabulary, fit_weights(forest, features_of(forest, vocabulary), states, steps))
 
 
+def sample_by_hash(rows: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` different rows. Only hashes are ranked, or every task would send its own best rows whole."""
+    hashed = rows.select(F.xxhash64("*").alias("draw"), F.struct("*").alias("row"))
+    drawn = F.broadcast(hashed.select("draw").distinct().orderBy("draw").limit(size))
+    return hashed.join(drawn, "draw", "left_semi").dropDuplicates(["draw"]).select("row.*")
+
+
 def scored_blocks(model: ContentModel, html: str | Column = "html") -> Column:
     """A column of arrays of ``(text, probability)``: all blocks of a page, in order.
 
