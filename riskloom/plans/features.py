@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,6 +81,9 @@ SHORTLIST = (
 # What each rule for infinite ratios puts in their place.
 INFINITY_RULES = {"zero": 0.0, "missing": None}
 
+# A refreshed table starts with this many customers to a bucket, which is some 250 MB.
+BUCKET_CUSTOMERS = 8_000
+
 # The column of a refreshed table that tells which statements a row was computed from.
 STATEMENTS_DIGEST = "statements_digest"
 
@@ -255,7 +259,9 @@ def refresh_feature_table(
     if table.next_version() == 0:
         start = since or rows.agg(F.trunc(F.max(panel.date), "month")).first()[0]
         earlier = rows.where(F.col(panel.date) < F.lit(start).cast("date"))
-        merge(earlier, _statement_digests(earlier))
+        digests = materialize(_statement_digests(earlier))
+        table = replace(table, n_buckets=digests.count() // BUCKET_CUSTOMERS + 1)
+        merge(earlier, digests)
 
     known = table.read().select("customer_id", F.col(STATEMENTS_DIGEST).alias("known"))
     compared = _statement_digests(rows).join(known, "customer_id", "left")

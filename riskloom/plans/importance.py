@@ -246,7 +246,7 @@ def select_from_fold_store(
     if folds_dir is None:
         store_folds(inputs, folds)
     measure = partial(_measure_saved, inputs, store, fold=fold, seed=seed, held_out=_held_out_of_store(folds))
-    reports = reduce(DataFrame.unionByName, run_concurrently(spark, lambda algorithm: measure(algorithm), thresholds))
+    reports = reduce(DataFrame.unionByName, run_concurrently(spark, measure, thresholds))
 
     means = importance.mean_permutation_importance(reports)
     if fold is None:

@@ -168,7 +168,7 @@ def test_stopped_and_resumed_blend_equals_an_unbroken_one(spark, tables, tmp_pat
     def run(folder):
         return end_to_end.statements_to_blend(spark, tables, str(tmp_path / folder), max_trees=2)
 
-    def stop(*arguments):
+    def stop(*arguments, **options):
         raise InterruptedError
 
     unbroken = run("unbroken")
