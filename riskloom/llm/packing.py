@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.batches import WorkerLocal, hashed_part, parts_needed, text_slices
 from riskloom.llm.tokenization import ID_TYPE, IdEncoder
+from riskloom.llm.words import utf8
 
 # A row weighs this much beside its text, so that shards of very short texts stay small too.
 _ROW_BYTES = 128
@@ -73,8 +74,9 @@ def pack_documents(
         sequences = sequences * shard_count + shard["shard"][0].as_py()
         return shard.drop_columns("shard").append_column("sequence_id", [sequences]).append_column("offset", [offsets])
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    size = rows.agg(F.sum(F.octet_length("text").cast("long") + _ROW_BYTES)).first()[0]
+    text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
+    size = docs.agg(F.sum(F.length(utf8("text")).cast("long") + _ROW_BYTES)).first()[0]
     shard_count = parts_needed(size, shard_bytes)
     pieces = rows.mapInArrow(cut, f"{_PIECE_COLUMNS}, salt long")
     shards = pieces.withColumn("shard", hashed_part(shard_count, "doc_id", "piece", "salt")).drop("salt")

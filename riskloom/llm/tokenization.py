@@ -32,7 +32,9 @@ MAX_CACHED_LENGTH = 40
 
 # Most words are Latin, Greek or Cyrillic letters, which end here, and at most some of these marks after them.
 _LAST_LETTER = 0x4FF
-_MARKS = ".,;:!?"
+_MARKS = ".,;:!?%&*#$"
+
+_NOTHING = pa.scalar(b"", pa.large_binary())
 
 # A tokenizer that keeps white space, or looks across it, encodes this differently from its words one by one.
 _SPACING_PROBE = " It 's  New York's\t1 2\n\nΟΔΟΣ e ́a . . -\r\n'll\x0b日本 語\x0cend "
@@ -63,10 +65,12 @@ class IdEncoder:
 
         self._spelling = self._spell_letters() if self.by_word else {}
         self._letters = frozenset(map(chr, self._spelling))
+        self._plain_word = f"^[{''.join(sorted(self._letters))}]*[{_MARKS}]*$"
+        self._folds_case = self._spelling.get(ord("A")) == self._spelling.get(ord("a"))
+        self.by_letter = bool(self._letters) and not any(re.match(self._plain_word, token) for token in added)
         probes = [word for letter in self._letters for word in (f"{letter}{_MARKS}", f"a{letter}Ts{letter}")]
-        self.by_letter = not any(self._letters.union(_MARKS).issuperset(token) for token in added) and all(
-            self._plain(word.rstrip(_MARKS), word) == self._whole(word) for word in probes
-        )
+        if self.by_letter and self._words(pa.array(probes)).to_pylist() != list(map(self._whole, probes)):
+            self.by_letter = False
         self._known.clear()
 
     def encode(self, texts: pa.Array) -> list[bytes]:
@@ -75,30 +79,36 @@ class IdEncoder:
             return list(map(self._whole, texts.to_pylist()))
         words = pc.ascii_split_whitespace(texts)
         distinct = words.values.dictionary_encode()
-        ids = pa.array(self._words(distinct.dictionary.to_pandas(deduplicate_objects=False).tolist()), pa.large_binary())
-        per_text = pa.ListArray.from_arrays(words.offsets, ids.take(distinct.indices))
-        return pc.binary_join(per_text, pa.scalar(b"", pa.large_binary())).to_pylist()
-
-    def _words(self, words: Sequence[str]) -> list[bytes]:
+        per_text = pa.ListArray.from_arrays(words.offsets, self._words(distinct.dictionary).take(distinct.indices))
+        return pc.binary_join(per_text, _NOTHING).to_pylist()
+
+    def _words(self, words: pa.Array) -> pa.Array:
+        """A plain word is looked up as its letters and its marks, which leaves far fewer different ones."""
+        if not self.by_letter:
+            return self._look_up(words)
+        plain, letters = pc.match_substring_regex(words, self._plain_word), pc.ascii_rtrim(words, _MARKS)
+        heads = pc.if_else(plain, pc.ascii_lower(letters) if self._folds_case else letters, words)
+        tails = pc.if_else(plain, pc.utf8_ltrim(words, "".join(self._letters)), "")
+        return pc.binary_join_element_wise(self._look_up(heads), self._look_up(tails), _NOTHING)
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
         # Frequent words are met first, so the newest are the ones to forget.
         while len(self._known) > MAX_CACHED_WORDS:
             self._known.popitem()
-        return [ids or self._new_word(word) for word, ids in zip(words, list(map(self._known.get, words)))]
+        distinct = words.dictionary_encode()
+        words = distinct.dictionary.to_pandas(deduplicate_objects=False).tolist()
+        ids = [known or self._new_word(word) for word, known in zip(words, list(map(self._known.get, words)))]
+        return pa.array(ids, pa.large_binary()).take(distinct.indices)
 
     def _new_word(self, word: str) -> bytes:
-        stem = word.rstrip(_MARKS)
-        ids = self._plain(stem, word) if self.by_letter and self._letters.issuperset(stem) else self._whole(word)
+        if self.by_letter and self._letters.issuperset(word):
+            ids = _packed([token.id for token in self._merge(word.translate(self._spelling))])
+        else:
+            ids = self._whole(word)
         if len(word) <= MAX_CACHED_LENGTH:
             self._known[word] = ids
         return ids
 
-    def _plain(self, stem: str, word: str) -> bytes:
-        marks = word[len(stem) :]
-        if marks not in self._known:
-            self._known[marks] = self._whole(marks)
-        ids = self._known.get(stem) or _packed([token.id for token in self._merge(stem.translate(self._spelling))])
-        return ids + self._known[marks]
-
     def _whole(self, text: str) -> bytes:
         return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
