@@ -17,7 +17,6 @@ from __future__ import annotations
 import string
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -94,15 +93,13 @@ def train_toxicity(
     toxic = np.array([label for _, label in sample], bool)
     spelled = list(_spell([text for text, _ in sample], window))
 
-    folds, gains = np.arange(len(sample)) % CALIBRATION_FOLDS, []
+    stems, folds, gains = _Stems(spelled, toxic), np.arange(len(sample)) % CALIBRATION_FOLDS, []
     for fold in range(CALIBRATION_FOLDS):
-        others = np.flatnonzero(folds != fold)
-        dictionaries = _train_dictionaries([spelled[at] for at in others], toxic[others], dictionary_bytes)
-        gains += _gains(*dictionaries, spelled[fold::CALIBRATION_FOLDS])
+        gains += _gains(*stems.dictionaries(folds != fold, dictionary_bytes), spelled[fold::CALIBRATION_FOLDS])
     outcomes = toxic[np.argsort(folds, kind="stable")]
     curves = {min_gain: _fit_curve(_evidence(gains, min_gain), outcomes) for min_gain in GAIN_THRESHOLDS}
     min_gain = min(curves, key=curves.get)
-    return ToxicityModel(*_train_dictionaries(spelled, toxic, dictionary_bytes), window, min_gain, curves[min_gain][1])
+    return ToxicityModel(*stems.dictionaries(folds >= 0, dictionary_bytes), window, min_gain, curves[min_gain][1])
 
 
 def toxicity_score(model: ToxicityModel, text: str | Column = "text") -> Column:
@@ -126,7 +123,6 @@ class _Spelled:
     codes: np.ndarray
     edges: np.ndarray
 
-    @cached_property
     def counted(self) -> np.ndarray:
         """The stems that training counts: those of each different word, once."""
         starts = np.flatnonzero(self.codes & _OPENS_WORD)
@@ -176,27 +172,38 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=prepared, compression_params=settings)
 
 
-def _train_dictionaries(texts: Sequence[_Spelled], toxic: np.ndarray, size: int) -> list[bytes]:
-    """The toxic and the ordinary dictionary, each from the stems of its texts that are typical of its class.
-
-    A word that starts like a typical one of the other class and then goes its own way is typical too, from there on.
-    """
-    stems = pa.array([text.counted for text in texts], pa.list_(pa.uint64()))
-    codes, numbers = stems.values.to_numpy(), stems.values.dictionary_encode().indices.to_numpy()
-    in_toxic, uses = np.repeat(toxic, stems.value_lengths()), np.bincount(numbers)
-
-    def evidence(in_class: np.ndarray) -> np.ndarray:
-        own, share = np.bincount(numbers[in_class], minlength=len(uses)), in_class.sum() / max(len(numbers), 1)
-        return own * np.log(TYPICAL_RATIO) - uses * np.log(1 + (TYPICAL_RATIO - 1) * share)
-
-    dictionaries = []
-    for in_class in (in_toxic, ~in_toxic):
-        ours, theirs = evidence(in_class), evidence(~in_class)
-        departs = np.roll((theirs >= TYPICAL_EVIDENCE)[numbers], 1) & (theirs < 0)[numbers] & (codes & _OPENS_WORD == 0)
-        typical = np.flatnonzero(in_class & ((ours >= TYPICAL_EVIDENCE)[numbers] | departs))
-        samples = np.split(codes[typical], np.searchsorted(typical, stems.offsets))
-        dictionaries.append(_train_dictionary([sample.tobytes() for sample in samples if len(sample)], size))
-    return dictionaries
+class _Stems:
+    """The counted stems of all texts of the sample, end to end and numbered."""
+
+    def __init__(self, texts: Sequence[_Spelled], toxic: np.ndarray):
+        counted = [text.counted() for text in texts]
+        self._codes = np.concatenate([np.empty(0, np.uint64), *counted])
+        self._codes.sort()
+        self._codes = np.delete(self._codes, np.flatnonzero(self._codes[1:] == self._codes[:-1]))
+        self._toxic, self._lengths = toxic, np.array([len(codes) for codes in counted], int)
+        numbers = (self._codes.searchsorted(codes).astype(np.int32) for codes in counted)
+        self._numbers = np.concatenate([np.empty(0, np.int32), *numbers])
+
+    def dictionaries(self, training: np.ndarray, size: int) -> list[bytes]:
+        """The toxic and the ordinary dictionary, each from the stems of its ``training`` texts that are typical of it.
+
+        A word that starts like a typical one of the other class and then goes its own way is typical from there on.
+        """
+        members = [np.repeat(training & (self._toxic == label), self._lengths) for label in (True, False)]
+        counts = [np.bincount(self._numbers[own], minlength=len(self._codes)) for own in members]
+        uses = sum(counts)
+        evidence = [
+            own * np.log(TYPICAL_RATIO) - uses * np.log1p((TYPICAL_RATIO - 1) * own.sum() / max(uses.sum(), 1))
+            for own in counts
+        ]
+        dictionaries = []
+        for own, ours, theirs in zip(members, evidence, reversed(evidence)):
+            follows_theirs = np.roll((theirs >= TYPICAL_EVIDENCE)[self._numbers], 1)
+            departs = follows_theirs & ((theirs < 0) & (self._codes & _OPENS_WORD == 0))[self._numbers]
+            typical = np.flatnonzero(own & ((ours >= TYPICAL_EVIDENCE)[self._numbers] | departs))
+            samples = np.split(self._codes[self._numbers[typical]], typical.searchsorted(offsets_of(self._lengths)))
+            dictionaries.append(_train_dictionary([sample.tobytes() for sample in samples if len(sample)], size))
+        return dictionaries
 
 
 def _train_dictionary(samples: list[bytes], size: int) -> bytes:
