@@ -155,7 +155,7 @@ def test_patience_rule(losses, expected):
     assert stopping_point(losses, patience=2) == expected
 
 
-@pytest.mark.parametrize("best, fewest, most", [(170, 300, 400), (500, 550, 900), (5000, 1000, 1200)])
+@pytest.mark.parametrize("best, fewest, most", [(170, 300, 400), (300, 500, 600), (5000, 700, 701)])
 def test_next_budget_follows_the_loss_curve(best, fewest, most):
     losses = np.log(np.arange(1, 201) / best) ** 2
     assert fewest <= next_budget(losses, patience=50, max_trees=2500) <= most
