@@ -17,13 +17,13 @@ from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from riskloom.llm.batches import bounded_runs, hashed_part, offsets_of, ranges, text_slices
 from riskloom.llm.components import connected_components, local_roots
-from riskloom.llm.words import Words, utf8
+from riskloom.llm.words import Words, text_digest, utf8
 from riskloom.runtime import materialize
 
 BITS = 64
@@ -38,17 +38,7 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
     A bit is set if it is set in over half of the XXH64 hashes of the text's shingles: all runs of ``shingle`` words,
     with A to Z in lower case. A shorter text is one shingle, and a null or blank one has fingerprint zero.
     """
-    if shingle < 1:
-        raise ValueError("a shingle needs at least one word")
-
-    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            yield pa.record_batch(
-                {"doc_id": batch["doc_id"], "fingerprint": _simhash(batch["text"].to_pylist(), shingle)}
-            )
-
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("text"))
-    return rows.mapInArrow(compute, "doc_id long, fingerprint long")
+    return _fingerprints(docs, F.col("doc_id").cast("long"), shingle)
 
 
 def group_fingerprints(prints: DataFrame, max_distance: int = 4, *, tile_size: int = 512) -> DataFrame:
@@ -92,12 +82,35 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, max_distance: int =
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int = 4) -> DataFrame:
     """Keep the document with the smallest id of each group, with all its columns.
 
-    Of rows that share that id, the one with the first text stays. Rows without an id represent no group, and go.
+    Every group keeps exactly one row. Rows are told apart by id and text, so different texts under one id are judged
+    each on its own. A null id comes after all others, and the digest of the text breaks ties between equal ids.
     """
-    keepers = near_duplicate_groups(docs, shingle, max_distance).where("doc_id = component_id")
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(keepers, "doc_id", "left_semi")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("row.text")))
-    return rows.withColumn("place", place).where("place = 1").select("row.*")
+    identity = F.struct(
+        F.col("doc_id").isNull().alias("nameless"),
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"),
+        text_digest("text").alias("digest"),
+    )
+    groups = group_fingerprints(_fingerprints(docs, identity, shingle), max_distance)
+    keepers = groups.where("doc_id = component_id").select(F.col("doc_id").alias("identity")).distinct()
+    # Limiting the rank first lets each task drop its own repeats of a row, and the join reuses the one shuffle.
+    place = F.row_number().over(Window.partitionBy("identity").orderBy("others"))
+    others = F.to_json(F.struct("*").withField("text", F.col("text").isNull()))
+    rows = docs.select(identity.alias("identity"), F.xxhash64(others).alias("others"), F.struct("*").alias("row"))
+    return rows.withColumn("place", place).where("place = 1").join(keepers, "identity").select("row.*")
+
+
+def _fingerprints(docs: DataFrame, doc_id: Column, shingle: int) -> DataFrame:
+    if shingle < 1:
+        raise ValueError("a shingle needs at least one word")
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            yield pa.record_batch(
+                {"doc_id": batch["doc_id"], "fingerprint": _simhash(batch["text"].to_pylist(), shingle)}
+            )
+
+    rows = docs.select(doc_id.alias("doc_id"), utf8("text").alias("text"))
+    return rows.mapInArrow(compute, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, fingerprint long")
 
 
 def _simhash(texts: Sequence[bytes], shingle: int) -> np.ndarray:

@@ -30,6 +30,11 @@ def utf8(text: str | Column) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
+def text_digest(text: str | Column) -> Column:
+    """Sixteen bytes that tell different texts apart; null counts as empty."""
+    return F.unhex(F.md5(utf8(text)))
+
+
 class Words:
     """The words of several UTF-8 texts, numbered from 0 across all of them.
 

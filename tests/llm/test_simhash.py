@@ -9,7 +9,8 @@ from xxhash import xxh64_intdigest
 from riskloom.llm.components import connected_components
 from riskloom.llm.queries import read_table, simhash_groups
 from riskloom.llm.simhash import drop_near_duplicates, fingerprints, group_fingerprints, near_duplicate_groups
-from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
+from tests.helpers import physical_plan
+from tests.llm.corpus import DOCUMENT_COLUMNS, ODD_TEXTS, documents, prose, words_of
 
 
 def fingerprint(text):
@@ -67,7 +68,16 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows = [(4, text), (2, text.upper().replace("Ö", "ö") + " more"), (9, "alone"), (9, "alone"), (6, None), (5, " ")]
     rows = [(*row, "kept", 1, 2) for row in [*rows, (None, "nameless")]]
     docs = spark.createDataFrame(rows, "doc_id long, text string, fingerprint string, row int, place int")
-    assert Counter(drop_near_duplicates(docs).collect()) == Counter([rows[1], rows[2], rows[5]])
+    assert Counter(drop_near_duplicates(docs).collect()) == Counter([rows[1], rows[2], rows[5], rows[6]])
+
+
+def test_texts_that_share_an_id_or_have_none_are_judged_on_their_own(spark):
+    copied, own, other, nameless = sorted(prose(n, 50) for n in range(4))
+    kept = [(1, copied), (5, own), (5, other), (None, nameless)]
+    docs = spark.createDataFrame([*kept, (5, copied), (None, copied), *[(None, nameless)] * 200], DOCUMENT_COLUMNS)
+    result = drop_near_duplicates(docs.selectExpr("*", "map(1, 2) AS identity", "3 AS others"))
+    assert Counter(result.select("doc_id", "text").collect()) == Counter(kept)
+    assert "row_number(), 1, Partial" in physical_plan(result)
 
 
 def test_empty_table(spark):
