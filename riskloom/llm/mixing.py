@@ -13,11 +13,11 @@ from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import hashed_part, parts_needed
-from riskloom.llm.words import word_count
+from riskloom.llm.words import text_digest, word_count
 from riskloom.runtime import collect_small, local_table, materialize
 
 # Each source has a weight of its own, so the list of sources is a setting rather than data. More are an error.
@@ -58,31 +58,54 @@ def plan_mix(
     ``taken`` (copies x size). The result depends on the rows and the seed, not on their order or partitions. A node
     of the tree holds about ``fan_in`` documents, however large their source.
 
-    A null source or id is a value like any other. A null or blank text has size 0, and its copies are rounded on
-    their own. Rows that share an id and a source are one document of their total size. No rows give no rows.
+    Every row comes back once. A null source or id is a value like any other. A null or blank text has size 0, and
+    its copies are rounded on their own. Different texts under one id are different documents. Rows that agree in id,
+    source and text are rounded as one document of their total size, and so get equal copies. No rows give no rows.
     """
+    sizes = _sizes(docs)
+    plan = _plan(sizes, weights, budget, max_copies, seed, fan_in)
+    return sizes.join(plan, "identity").select(
+        "doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")
+    )
+
+
+def mix_sources(
+    docs: DataFrame,
+    weights: Weights,
+    budget: float = 1.0,
+    max_copies: int = 2,
+    *,
+    seed: int = 42,
+    fan_in: int = 4096,
+) -> DataFrame:
+    """The mix itself: each row, with all its columns, as often as ``plan_mix`` takes it."""
+    plan = _plan(_sizes(docs), weights, budget, max_copies, seed, fan_in).where("copies > 0")
+    rows = docs.select(_identity(), F.struct("*").alias("row"))
+    return rows.join(plan, "identity").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+
+
+def _identity() -> Column:
+    """A digest of a row's id, source and text."""
+    return text_digest(F.to_json(F.struct("doc_id", "source", text_digest("text").alias("text")))).alias("identity")
+
+
+def _sizes(docs: DataFrame) -> DataFrame:
+    source, size = F.col("source").cast("string").alias("source"), word_count("text").alias("size")
+    return materialize(docs.select(_identity(), "doc_id", source, size))
+
+
+def _plan(sizes: DataFrame, weights: Weights, budget: float, max_copies: int, seed: int, fan_in: int) -> DataFrame:
+    """Per ``identity``, its whole number of ``copies`` and its source's ``source_size`` and ``target``."""
     if budget < 0 or max_copies < 0 or fan_in < 2:
         raise ValueError("budget and max_copies must not be negative, and fan_in must be 2 or more")
-    rows = docs.select("doc_id", F.col("source").cast("string").alias("source"), word_count("text").alias("size"))
-    sizes = materialize(rows.groupBy("doc_id", "source").agg(F.sum("size").alias("size")))
     sources, widest = _source_targets(sizes, weights, budget, max_copies, fan_in)
-
+    distinct = sizes.groupBy("identity", "source").agg(F.sum("size").alias("size"))
     due = F.least(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)), F.lit(float(max_copies)))
-    pending = sizes.join(F.broadcast(sources), sizes["source"].eqNullSafe(sources["source"])).select(
-        "source_no", hashed_part(F.col("leaves"), "doc_id").alias("node"), "doc_id", "size", due.alias("copies")
+    pending = distinct.join(F.broadcast(sources), distinct["source"].eqNullSafe(sources["source"])).select(
+        "source_no", hashed_part(F.col("leaves"), "identity").alias("node"), "identity", "size", due.alias("copies")
     )
     rounded = _round_up_the_tree(pending, widest, fan_in, seed).join(F.broadcast(sources), "source_no")
-    return rounded.select(
-        "doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")
-    )
-
-
-def mix_sources(docs: DataFrame, weights: Weights, budget: float = 1.0, max_copies: int = 2, **options) -> DataFrame:
-    """The mix itself: each row, with all its columns, as often as ``plan_mix`` takes it."""
-    plan = plan_mix(docs, weights, budget, max_copies, **options).where("copies > 0")
-    rows = docs.select(F.struct("*").alias("row"))
-    same = rows["row.doc_id"].eqNullSafe(plan["doc_id"]) & rows["row.source"].cast("string").eqNullSafe(plan["source"])
-    return rows.join(plan, same).select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    return rounded.select("identity", "copies", "source_size", "target")
 
 
 def _source_targets(
@@ -107,7 +130,7 @@ def _round_up_the_tree(pending: DataFrame, nodes: int, fan_in: int, seed: int) -
     """Make all ``copies`` whole. The one fraction that survives a source's root goes to the nearer number."""
     settled, level = pending.limit(0), 0
     while nodes:
-        draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(level), "doc_id", "source_no"), 11) / 2.0**53
+        draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(level), "identity"), 11) / 2.0**53
         groups = pending.withColumn("draw", draw).groupBy("source_no", "node")
         outcome = materialize(groups.applyInArrow(_round_node, pending.schema))
         whole = F.col("copies") == F.floor("copies")
@@ -119,7 +142,7 @@ def _round_up_the_tree(pending: DataFrame, nodes: int, fan_in: int, seed: int) -
 
 def _round_node(node):
     # Long documents go first, so that the fraction left over tends to belong to a short one.
-    node = node.sort_by([("size", "descending"), ("doc_id", "ascending")])
+    node = node.sort_by([("size", "descending"), ("identity", "ascending")])
     fractions, whole = np.modf(node["copies"].to_numpy())
     copies = whole + pivotal_round(fractions.tolist(), node["size"].to_pylist(), node["draw"].to_pylist())
     return node.drop_columns(["copies", "draw"]).append_column("copies", pa.array(copies))

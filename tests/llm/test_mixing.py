@@ -61,6 +61,16 @@ def test_the_mix_repeats_and_drops_whole_rows(spark):
     assert Counter(mixed.collect()) == {rows[0]: 2, rows[1]: 4}
 
 
+def test_every_row_is_planned_and_texts_under_one_id_are_rounded_apart(spark):
+    rows = [([None, 7][n % 2], prose(n, 10), "web") for n in range(200)] + [(8, "a b c", "web")] * 3
+    docs = spark.createDataFrame(rows, COLUMNS)
+    plan = plan_mix(docs, {"web": 1}, 1.25, fan_in=16).collect()
+    assert Counter((row.doc_id, row.size) for row in plan) == {(None, 10): 100, (7, 10): 100, (8, 3): 3}
+    assert abs(sum(row.taken for row in plan) - 1.25 * 2009) <= 5
+    mixed = mix_sources(docs, {"web": 1}, 1.25, fan_in=16).collect()
+    assert Counter(row.doc_id for row in mixed) == Counter(row.doc_id for row in plan for _ in range(row.copies))
+
+
 def test_empty_table(spark):
     assert mix_sources(spark.createDataFrame([], COLUMNS), source_weights).collect() == []
 
