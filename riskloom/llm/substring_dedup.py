@@ -11,7 +11,8 @@ is cut into *slabs* by hash, as the documents are cut into *blocks*, and the two
 4. Each block cuts out the windows that were not the first of their group.
 
 However often a window occurs, a block sends it to its slab once. The texts are shuffled once, into blocks, and
-steps 1, 3 and 4 all read that one exchange.
+steps 1, 3 and 4 all read that one exchange. Blocks are dealt by id; only the rows of an id that would overfill a
+block are sorted beforehand, and laid out over blocks of their own.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ from xxhash import xxh3_128_digest
 
 from riskloom.llm.batches import hashed_part, parts_needed, ranges
 from riskloom.llm.words import Words
+from riskloom.operators.ordering import running_totals
+from riskloom.runtime import materialize
 
 BLOCKS_PER_SLAB = 3
 
@@ -72,7 +75,7 @@ def remove_repeated_passages(
     replace columns of those names.
 
     Null, empty and too short texts come back unchanged. Rows that share an id count as successive documents in
-    the order of their texts, so a repeated row is removed like any copy; a null id comes before all others.
+    the order of their texts' hashes, so a repeated row is removed like any copy; a null id comes before all others.
 
     A task needs about 40 times ``block_bytes`` of memory, or 40 times its longest text. There are up to
     blocks x slabs parcels, so raise ``block_bytes`` with the square root of the corpus: 32 MB suits 1 TB.
@@ -86,10 +89,8 @@ def remove_repeated_passages(
     rows = docs.drop(*added.names).toDF(*carried.values())
     rows = rows.withColumns({"doc_id": F.col("doc_id").cast("long"), "text": F.col("text").cast("binary")})
 
-    size = rows.agg(F.sum(F.coalesce(F.length("text"), F.lit(0)).cast("long") + _ROW_BYTES)).first()[0]
-    block_count = parts_needed(size, block_bytes)
-    layout = _Layout(window, parts_needed(block_count, BLOCKS_PER_SLAB))
-    blocks = rows.withColumn("block", hashed_part(block_count, "doc_id")).groupBy("block")
+    dealt, block_count = _deal_into_blocks(rows, block_bytes)
+    blocks, layout = dealt.groupBy("block"), _Layout(window, parts_needed(block_count, BLOCKS_PER_SLAB))
 
     sketches = blocks.applyInArrow(partial(_sketch_block, layout), _parcel_schema("addresses", "counts"))
     suspects = sketches.groupBy("to").applyInArrow(partial(_merge_sketches, sketch), _parcel_schema("addresses"))
@@ -103,6 +104,28 @@ def remove_repeated_passages(
     return result.withColumn("text", F.col("text").cast("string")).toDF(*kept, *added.names)
 
 
+def _deal_into_blocks(rows: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """The rows with their ``block`` and the ``tie`` that orders those of one id, and how many blocks they fill.
+
+    An id's rows lie in one block, or else in blocks whose numbers rise with their order.
+    """
+    weight = F.coalesce(F.length("text"), F.lit(0)).cast("long") + _ROW_BYTES
+    overfull = (F.count("*") > 1) & (F.sum(weight) > block_bytes)
+    ids = materialize(rows.groupBy("doc_id").agg(F.sum(weight).alias("weight"), overfull.alias("overfull")))
+    total, crowded_weight = ids.agg(F.sum("weight"), F.sum(F.when(F.col("overfull"), F.col("weight")))).first()
+    block_count = parts_needed(total, block_bytes)
+    rows = rows.withColumns({"tie": F.xxhash64("text"), "block": hashed_part(block_count, "doc_id")})
+    if not crowded_weight:
+        return rows, block_count
+
+    crowded_ids = materialize(ids.where("overfull").select(F.col("doc_id").alias("crowded_id")))
+    is_crowded = F.col("doc_id").eqNullSafe(F.col("crowded_id"))
+    crowded = rows.join(crowded_ids, is_crowded, "left_semi").withColumn("copy", F.monotonically_increasing_id())
+    laid_out = running_totals(materialize(crowded), [], ["doc_id", "tie", "copy"], {"weight": weight})
+    own_blocks = laid_out.withColumn("block", F.expr(f"{block_count} + cum_weight div {block_bytes}"))
+    return rows.join(crowded_ids, is_crowded, "left_anti").union(own_blocks.select(rows.columns)), block_count
+
+
 @dataclass(frozen=True)
 class _Layout:
     """How words make windows, and windows find their slab. A start is a word number within a block."""
@@ -164,18 +187,19 @@ def _group_in_block(layout, block, parcels):
 
 
 def _group_in_slab(parcels):
-    """Step 3, second half. Unsettled windows with one digest come from different blocks, so their ids differ."""
+    """Step 3, second half. Unsettled windows with one digest come from different blocks, which break ties of ids."""
     repeat = _contents(parcels, "settled", np.bool_).copy()
     unsettled = ~repeat
     digests = _contents(parcels, "digests", np.uint64).reshape(-1, 2)
-    repeat[unsettled] = _is_repeat(digests[unsettled], _contents(parcels, "doc_ids", np.int64)[unsettled])
+    doc_ids, senders = _contents(parcels, "doc_ids", np.int64), _senders(parcels, "starts")
+    repeat[unsettled] = _is_repeat(digests[unsettled], doc_ids[unsettled], senders[unsettled])
     starts = _contents(parcels, "starts", np.uint32)
-    return _parcels(parcels["to"], _senders(parcels, "starts")[repeat], starts=starts[repeat])
+    return _parcels(parcels["to"], senders[repeat], starts=starts[repeat])
 
 
 def _cut(layout, block, parcels):
     """Step 4."""
-    block = _in_order(block).drop_columns("block")
+    block = _in_order(block).drop_columns(["block", "tie"])
     words, texts = _words(block), block["text"].to_pylist()
     removed = [[] for _ in texts]
     for row, start, end in layout.passages(words, _contents(parcels, "starts", np.uint32)):
@@ -194,16 +218,16 @@ def _cut(layout, block, parcels):
 
 def _in_order(block: pa.Table) -> pa.Table:
     """A block in corpus order, which every task that reads it must agree on."""
-    return block.sort_by([("doc_id", "ascending"), ("text", "ascending")], null_placement="at_start")
+    return block.sort_by([(name, "ascending") for name in ("doc_id", "tie", "text")], null_placement="at_start")
 
 
 def _words(block: pa.Table) -> Words:
     return Words(block["text"].fill_null(b"").to_pylist())
 
 
-def _is_repeat(digests: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Whether the same digest also occurs at a smaller place."""
-    order = np.lexsort((places, digests[:, 1], digests[:, 0]))
+def _is_repeat(digests: np.ndarray, *places: np.ndarray) -> np.ndarray:
+    """Whether the same digest also occurs at a smaller place; later ``places`` break the ties of earlier ones."""
+    order = np.lexsort((*reversed(places), digests[:, 1], digests[:, 0]))
     ordered = digests[order]
     repeat = np.zeros(len(order), bool)
     repeat[order[1:]] = (ordered[1:] == ordered[:-1]).all(axis=1)

@@ -5,9 +5,10 @@ from hashlib import sha256
 
 import numpy as np
 import pytest
+from xxhash import xxh64_intdigest
 
 from riskloom.llm.queries import read_table, substring_dedup
-from riskloom.llm.substring_dedup import CountMin, remove_repeated_passages
+from riskloom.llm.substring_dedup import CountMin, _deal_into_blocks, remove_repeated_passages
 from tests.helpers import physical_plan
 from tests.llm.corpus import DOCUMENT_COLUMNS, ODD_TEXTS, documents, prose, words_of
 
@@ -68,6 +69,24 @@ def test_a_repeated_row_is_a_copy_and_a_null_id_comes_first(spark):
     assert Counter(result) == Counter([(7, "a b c"), (7, ""), (-3, ""), (None, "x y z")])
 
 
+def test_ids_that_hold_most_rows_are_split_without_changing_the_result(spark):
+    passage = prose("passage", 12)
+    rows = [([None, 40, n][n % 3], f"{prose(n, 8)} {passage} {prose(n // 6, 7)}") for n in range(150)]
+    rows += [(60, prose("repeated", 20))] * 100
+    docs = spark.createDataFrame(rows, DOCUMENT_COLUMNS)
+    dealt, _ = _deal_into_blocks(docs, 3000)
+    assert max(Counter(row.block for row in dealt.collect()).values()) <= 25
+
+    def corpus_order(row):
+        return -1 if row[0] is None else row[0], xxh64_intdigest(row[1].encode(), 42) ^ 1 << 63
+
+    ids, texts = zip(*sorted(rows, key=corpus_order))
+    expected = Counter(zip(ids, map(tuple, kept_words(texts, 5))))
+    for block_bytes in (3000, 1 << 20):
+        result = remove_repeated_passages(docs, 5, block_bytes=block_bytes).collect()
+        assert Counter((row.doc_id, tuple(words_of(row.text))) for row in result) == expected
+
+
 @pytest.mark.parametrize("texts", [[], [None]])
 def test_tables_without_words(spark, texts):
     assert [row.text for row in remove_repeated_passages(documents(spark, texts)).collect()] == texts
