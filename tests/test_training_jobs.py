@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from riskloom.cli import JOBS
-from riskloom.models.boosting import SHALLOW
+from riskloom.models.boosting import SHALLOW, Booster
 from riskloom.plans import boosting, datasets, end_to_end, scorecards
 from riskloom.runtime import run_together
 from riskloom.sources.inputs import Inputs
@@ -129,14 +129,23 @@ def test_trials_cover_the_search_space_repeatably():
     assert len(rates) == 20 and 0.01 <= rates[0] < 0.013 and 0.4 < rates[-1] <= 0.5
 
 
-def test_tree_search_averages_within_each_trial(spark, portfolio, tmp_path):
-    trials = frame(boosting.tune_boosted(spark, portfolio, str(tmp_path), n_trials=3, max_trees=2))
+def test_tree_search_averages_within_each_trial_and_resumes(spark, portfolio, tmp_path, monkeypatch):
+    search = partial(boosting.tune_boosted, spark, portfolio, str(tmp_path), n_trials=3)
+    trials = frame(search(max_trees=2).orderBy("trial", "fold"))
     means = trials.groupby("trial")["fold_metric"].mean()
     assert len(trials) == 15
     np.testing.assert_allclose(trials["trial_metric"], means[trials["trial"]])
     assert (trials["is_best"] == (trials["trial"] == means.idxmax())).all()
     assert spark.read.parquet(str(tmp_path / "tuning" / "best")).first().trial == means.idxmax()
 
+    def refuse(*_):
+        raise RuntimeError("fitted again")
+
+    monkeypatch.setattr(Booster, "fit", refuse)
+    assert frame(search(max_trees=2).orderBy("trial", "fold")).equals(trials)
+    with pytest.raises(RuntimeError, match="fitted again"):
+        search(max_trees=3)
+
 
 def test_penalty_search_marks_and_stores_each_folds_best(spark, portfolio, tmp_path):
     trials = frame(scorecards.tune_logistic(spark, portfolio, str(tmp_path))).sort_values("trial")
