@@ -85,18 +85,19 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int =
     Every group keeps exactly one row. Rows are told apart by id and text, so different texts under one id are judged
     each on its own. A null id comes after all others, and the digest of the text breaks ties between equal ids.
     """
-    identity = F.struct(
-        F.col("doc_id").isNull().alias("nameless"),
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"),
-        text_digest("text").alias("digest"),
-    )
-    groups = group_fingerprints(_fingerprints(docs, identity, shingle), max_distance)
-    keepers = groups.where("doc_id = component_id").select(F.col("doc_id").alias("identity")).distinct()
+    identity = {
+        "nameless": F.col("doc_id").isNull(),
+        "id": F.coalesce(F.col("doc_id").cast("long"), F.lit(0)),
+        "digest": text_digest("text"),
+    }
+    keys = [key.alias(name) for name, key in identity.items()]
+    groups = group_fingerprints(_fingerprints(docs, F.struct(*keys), shingle), max_distance)
+    keepers = groups.where("doc_id = component_id").select("doc_id.*").distinct()
     # Limiting the rank first lets each task drop its own repeats of a row, and the join reuses the one shuffle.
-    place = F.row_number().over(Window.partitionBy("identity").orderBy("others"))
+    place = F.row_number().over(Window.partitionBy(*identity).orderBy("others"))
     others = F.to_json(F.struct("*").withField("text", F.col("text").isNull()))
-    rows = docs.select(identity.alias("identity"), F.xxhash64(others).alias("others"), F.struct("*").alias("row"))
-    return rows.withColumn("place", place).where("place = 1").join(keepers, "identity").select("row.*")
+    rows = docs.select(*keys, F.xxhash64(others).alias("others"), F.struct("*").alias("row"))
+    return rows.withColumn("place", place).where("place = 1").join(keepers, list(identity)).select("row.*")
 
 
 def _fingerprints(docs: DataFrame, doc_id: Column, shingle: int) -> DataFrame:

@@ -77,7 +77,13 @@ def test_texts_that_share_an_id_or_have_none_are_judged_on_their_own(spark):
     docs = spark.createDataFrame([*kept, (5, copied), (None, copied), *[(None, nameless)] * 200], DOCUMENT_COLUMNS)
     result = drop_near_duplicates(docs.selectExpr("*", "map(1, 2) AS identity", "3 AS others"))
     assert Counter(result.select("doc_id", "text").collect()) == Counter(kept)
-    assert "row_number(), 1, Partial" in physical_plan(result)
+
+
+def test_texts_are_thinned_within_tasks_and_shuffled_once(spark, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = physical_plan(drop_near_duplicates(documents(spark, ODD_TEXTS)))
+    above, thinning, _ = plan.partition("row_number(), 1, Partial")
+    assert thinning and above.count("Exchange") == 1
 
 
 def test_empty_table(spark):
