@@ -34,8 +34,10 @@ BRACKETS = 256
 _SKETCH_COLUMNS = 128
 
 
-def sketched_cuts(table: FeatureTable, n_bins: int, folds: Sequence[int] = (ALL_CUSTOMERS,)) -> np.ndarray:
-    """The cuts among the customers with the smallest id hashes, which are all of them in a small table.
+def sketched_cuts(
+    table: FeatureTable, n_bins: int, folds: Sequence[int] = (ALL_CUSTOMERS,), sample_rows: int | None = None
+) -> np.ndarray:
+    """The cuts among the customers with the smallest id hashes: about ``sample_rows``, or ``SKETCH_ROWS``, or all.
 
     Unlike a sketch that compacts values as they come, this one does not depend on row order or partitions.
     """
@@ -48,7 +50,7 @@ def sketched_cuts(table: FeatureTable, n_bins: int, folds: Sequence[int] = (ALL_
 
     cuts = np.full((len(table.types), len(folds), n_bins - 1), np.nan)
     if table.types:
-        share = SKETCH_ROWS / max(table.rows.count(), 1)
+        share = (sample_rows or SKETCH_ROWS) / max(table.rows.count(), 1)
         kept = _with_fold(table.rows).where(F.shiftrightunsigned(F.xxhash64("customer_id"), 11) < share * 2.0**53)
         columns = kept.withColumn("first", F.expr(f"explode(sequence(0, {len(table.types) - 1}, {_SKETCH_COLUMNS}))"))
         columns = columns.selectExpr("fold", "first", f"slice(values, first + 1, {_SKETCH_COLUMNS}) AS values")
@@ -132,6 +134,11 @@ def band_counts(
     )
 
 
+def bands_of(batch: pa.RecordBatch, cuts: np.ndarray) -> np.ndarray:
+    """The bands of a batch's ``values`` between one fit's cuts, with one row per feature."""
+    return _bands(_columns(batch, finite_only=False), cuts)
+
+
 def _with_fold(rows: DataFrame) -> DataFrame:
     return rows if "fold" in rows.columns else rows.withColumn("fold", F.lit(ALL_CUSTOMERS))
 

@@ -2,12 +2,14 @@
 
 import inspect
 from functools import partial
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from riskloom.cli import JOBS
-from riskloom.models.boosting import SHALLOW, Booster
+from riskloom.models import binned_design
+from riskloom.models.boosting import SHALLOW
 from riskloom.plans import boosting, datasets, end_to_end, scorecards
 from riskloom.runtime import run_together
 from riskloom.sources.inputs import Inputs
@@ -97,8 +99,11 @@ def test_every_tree_job_defaults_to_the_full_limit():
     assert [limit.default for limit in limits if limit] == [2500] * 10
 
 
-def test_pruning_drops_exactly_the_unused_features(spark, portfolio):
+def test_pruning_drops_exactly_the_unused_features_and_bins_once(spark, portfolio, monkeypatch):
+    for step in ("bin_edges", "map_columns"):
+        monkeypatch.setattr(binned_design, step, Mock(wraps=getattr(binned_design, step)))
     report = frame(boosting.prune_and_refit(spark, portfolio, max_trees=TREES)).set_index("feature")
+    assert binned_design.bin_edges.call_count == binned_design.map_columns.call_count == 1
     assert {"b_2_mean", "d_64_last_-1"} <= set(report.index)
     assert not {"b_2_max", "b_7_std", "d_64_last"} & set(report.index)
     assert (report["kept"] == (report["splits_before"] > 0)).all()
@@ -141,7 +146,7 @@ def test_tree_search_averages_within_each_trial_and_resumes(spark, portfolio, tm
     def refuse(*_):
         raise RuntimeError("fitted again")
 
-    monkeypatch.setattr(Booster, "fit", refuse)
+    monkeypatch.setattr(boosting, "grow_trials", refuse)
     assert frame(search(max_trees=2).orderBy("trial", "fold")).equals(trials)
     with pytest.raises(RuntimeError, match="fitted again"):
         search(max_trees=3)

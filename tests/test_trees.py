@@ -1,14 +1,12 @@
-"""Tree scoring, permutation importance and the hand-over from MLlib."""
+"""Tree scoring and permutation importance."""
 
 import math
-from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from riskloom.models import boosting, permutation
-from riskloom.models.boosting import SHALLOW, booster_for, next_budget, stopping_point
+from riskloom.models import permutation
 from riskloom.models.forest import Forest, load_forests
 from riskloom.models.scoring import score
 from riskloom.operators.feature_table import FeatureTable
@@ -146,44 +144,3 @@ def test_permutation_job_resumes_after_a_single_fold(spark, tables, tmp_path, al
     held_out = history_table(inputs.panel("train"), forests[0].features, folds)
     np.testing.assert_allclose(single["baseline_score"], metric_of(frame(score(held_out, forests, held_out_only=True))))
     assert (single["score_diff"][~single["feature"].isin(forests[0].features)] == 0).all()
-
-
-@pytest.mark.parametrize(
-    "losses, expected", [([3, 2, 1], (3, None)), ([3, 1, 2, 1, 0], (2, 4)), ([3, 1, 2, 0, 1], (4, None))]
-)
-def test_patience_rule(losses, expected):
-    assert stopping_point(losses, patience=2) == expected
-
-
-@pytest.mark.parametrize("best, fewest, most", [(170, 300, 400), (300, 500, 600), (5000, 700, 701)])
-def test_next_budget_follows_the_loss_curve(best, fewest, most):
-    losses = np.log(np.arange(1, 201) / best) ** 2
-    assert fewest <= next_budget(losses, patience=50, max_trees=2500) <= most
-    assert next_budget(losses, patience=50, max_trees=450) == 450
-
-
-@pytest.mark.parametrize("infinity_as", [None, 0])
-def test_node_table_scores_like_the_mllib_model(table, infinity_as):
-    with booster_for(table, [0], infinity_as) as booster:
-        model = booster.estimator(replace(SHALLOW, max_trees=4), 0).fit(booster.design)
-        expected = [row.probability[1] for row in model.transform(booster.design).collect()]
-        forests = load_forests(booster.node_table(model, "shallow", 0))
-    np.testing.assert_allclose(frame(score(table, forests)).sort_values("customer_id")["prediction"], expected)
-
-
-def test_boosting_stops_early_and_keeps_the_best_trees(table, monkeypatch):
-    monkeypatch.setattr(boosting, "FIRST_BUDGET", 2)
-    first_budget = 4
-    with booster_for(table, [0]) as booster:
-        nodes, losses = booster.fit(replace(SHALLOW, max_depth=1, learning_rate=0.2, patience=2))
-    curve, (forest,) = frame(losses).sort_values("tree_no")["held_out_loss"], load_forests(nodes)
-    assert len(forest.roots) == curve.argmin() + 1 == len(curve) - 2
-    assert len(curve) > first_budget
-    scores = frame(score(table, [forest], held_out_only=True))
-    assert -np.log(np.abs(1 - scores["target"] - scores["prediction"])).mean() == pytest.approx(curve.min())
-
-
-def test_boosting_without_features_gives_one_score(table):
-    with booster_for(table.select([]), [0]) as booster:
-        forests = load_forests(booster.fit(replace(SHALLOW, max_trees=2)).nodes)
-    assert frame(score(table.select([]), forests))["prediction"].nunique() == 1
