@@ -9,17 +9,21 @@ from itertools import cycle, islice
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.lexical_index import build_lexical_index, frequent_pairs
+from riskloom.llm.lexical_search import search_items
 from riskloom.llm.licences import scan_licences
+from riskloom.llm.merkle import LEAF_FIELDS, leaf_digest, merkle_manifest
 from riskloom.llm.mixing import plan_mix
 from riskloom.llm.norm_search import top_inner_products
 from riskloom.llm.packing import pack_documents
+from riskloom.llm.pieces import encode_pieces
 from riskloom.llm.simhash import near_duplicate_groups
 from riskloom.llm.substring_dedup import remove_repeated_passages
 from riskloom.llm.token_counts import count_tokens
 from riskloom.llm.tokenization import tokenizer_file
 from riskloom.llm.toxicity import ToxicityModel, toxicity_score, train_toxicity
 from riskloom.llm.vantage_search import nearest_neighbours
-from riskloom.llm.words import single_spaced
+from riskloom.llm.words import ascii_lower, single_spaced
 
 __all__ = [
     "approximate_neighbours",
@@ -31,6 +35,9 @@ __all__ = [
     "section_token_counts",
     "licence_scan",
     "toxicity_scores",
+    "manifest_audit",
+    "ranked_search",
+    "piece_round_trip",
 ]
 
 TOXIC_FROM = 0.3
@@ -41,6 +48,7 @@ MIX = {"budget": 1.5, "max_copies": 2}
 PACKING = {"capacity": 2048, "end_id": 0}
 PACKING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_TOKENIZER = "byte_bpe_50k.tiktoken"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -123,5 +131,38 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 
+def manifest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its place in the corpus's Merkle tree, and whether its proof holds in a drill of tampering.
+
+    The drill presents one document in five with its text in lower case. The tree itself is of the true documents.
+    """
+    tampered = leaf_digest(ascii_lower(name) if name == "text" else name for name in LEAF_FIELDS)
+    manifest = merkle_manifest(read_table(spark, data_dir, "documents"), F.when(_id_checksum() % 5 == 0, tampered))
+    proof = F.sha2(F.array_join("siblings", ""), 256).alias("proof_sha256")
+    return manifest.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the 50 documents with the highest BM25 score."""
+    items = read_table(spark, data_dir, "benchmark")
+    index = build_lexical_index(read_table(spark, data_dir, "documents"), frequent_pairs(items))
+    return search_items(index, items, 50)
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document, the number of its SentencePiece ids, and digests of them and of the text that they decode to."""
+    docs, model = read_table(spark, data_dir, "documents"), tokenizer_file(PIECE_MODEL, tokenizer_dir)
+    return encode_pieces(docs, model, decode=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def _id_checksum() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary"))
+
+
 def _held_out() -> Column:
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    return _id_checksum() % 4 == 2

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 from pyspark.sql import Column
@@ -25,6 +26,11 @@ def single_spaced(text: str | Column) -> Column:
     return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " "))
 
 
+def ascii_lower(text: str | Column) -> Column:
+    """A text with A to Z in lower case and nothing else changed."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def utf8(text: str | Column) -> Column:
     """The bytes of a text; none for null."""
     return F.coalesce(text, F.lit("")).cast("binary")
