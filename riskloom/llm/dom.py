@@ -1,4 +1,8 @@
-"""Pages as trees of block elements whose leaves are blocks of text, many pages to one set of flat arrays."""
+"""Pages as trees of elements whose leaves are runs of text, many pages to one set of flat arrays.
+
+Every block element has a node. An element within a line has one only if it is named, by a class for instance, and then
+cuts its block's text into several runs.
+"""
 
 from __future__ import annotations
 
@@ -11,12 +15,17 @@ from html.parser import HTMLParser
 
 import numpy as np
 
-TEXT = "#text"
+TEXT, INLINE = "#text", "#inline"
+
+# What can stand between two runs of text, from the weakest to the strongest.
+SEPARATORS = ("", " ", "\n")
+_SPACE, NEW_BLOCK = 1, 2
 
-# Kinds of HTML elements: those that run within a line, have no end tag, or hold nothing that is read as page text.
-_INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr picture q rp rt ruby s "
-    "samp small span strike strong sub sup time tt u var wbr".split()
+# Kinds of HTML elements: those that start a new line, have no end tag, or hold nothing that is read as page text.
+_BLOCK = frozenset(
+    "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure "
+    "footer form h1 h2 h3 h4 h5 h6 head header hgroup html legend li main menu nav ol p pre search section summary "
+    "table tbody td tfoot th thead tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNREAD = frozenset(
@@ -44,7 +53,10 @@ _NAME_LETTERS = 6
 
 @dataclass(frozen=True)
 class Forest:
-    """Nodes in page order. A page's root has parent -1, and only ``TEXT`` leaves have text."""
+    """Nodes in page order. A page's root has parent -1, and only ``TEXT`` leaves have text.
+
+    ``separators`` holds for each of those the place in ``SEPARATORS`` of what comes before it.
+    """
 
     parents: np.ndarray
     depths: np.ndarray
@@ -52,6 +64,7 @@ class Forest:
     names: tuple[tuple[str, ...], ...]
     texts: tuple[str, ...]
     link_chars: np.ndarray
+    separators: np.ndarray
     titles: tuple[str, ...]
 
     @classmethod
@@ -64,9 +77,9 @@ class Forest:
             reader.feed((html or "").replace("<![", "<!"))
             reader.close()
             titles.append(" ".join(reader.title.split()))
-        parents, depths, tags, names, texts, links = zip(*nodes) if nodes else [()] * 6
-        parents, depths, links = (np.array(numbers, int) for numbers in (parents, depths, links))
-        return cls(parents, depths, np.array(tags, object), names, texts, links, tuple(titles))
+        parents, depths, tags, names, texts, *counts = zip(*nodes) if nodes else [()] * 7
+        parents, depths, *counts = (np.array(numbers, int) for numbers in (parents, depths, *counts))
+        return cls(parents, depths, np.array(tags, object), names, texts, *counts, tuple(titles))
 
     @cached_property
     def roots(self) -> np.ndarray:
@@ -83,6 +96,21 @@ class Forest:
         order = np.argsort(self.depths, kind="stable")
         return np.split(order, np.flatnonzero(np.diff(self.depths[order])) + 1)[1:]
 
+    @cached_property
+    def containers(self) -> np.ndarray:
+        """The innermost block element around each node; a root stands for itself."""
+        around, inline = np.where(self.parents < 0, np.arange(len(self.parents)), self.parents), self.tags == INLINE
+        while (within := inline[around]).any():
+            around[within] = around[around[within]]
+        return around
+
+    def joined(self, leaves: np.ndarray) -> str:
+        """The text of some ascending leaves, each two parted by the strongest separator that lies between them."""
+        if not len(leaves):
+            return ""
+        between = np.maximum.reduceat(self.separators[leaves[0] + 1 : leaves[-1] + 1], leaves[:-1] - leaves[0])
+        return "".join(SEPARATORS[kind] + self.texts[leaf] for kind, leaf in zip([0, *between], leaves.tolist()))
+
     def subtree_sums(self, values: np.ndarray) -> np.ndarray:
         """Each node's values plus those of all nodes below it."""
         sums = values.astype(float)
@@ -100,11 +128,13 @@ class _Reader(HTMLParser):
         self._nodes = nodes
         self._open: list[tuple[str, int | None]] = [("#page", len(nodes))]
         self._open_tags = Counter()
+        self._open_blocks = ["#page"]
+        self._separator = NEW_BLOCK
         self._pieces: list[str] = []
         self._line_is_empty = False
         self._link_chars = 0
         self._link_depth = 0
-        nodes.append((-1, 0, "#page", (), "", 0))
+        nodes.append((-1, 0, "#page", (), "", 0, 0))
 
     @property
     def _unread(self) -> bool:
@@ -114,34 +144,36 @@ class _Reader(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _VOID:
             if not self._unread and (tag == "hr" or tag == "br" and self._line_is_empty):
-                self._end_block()
+                self._end_run()
             elif not self._unread and tag == "br":
                 self._pieces.append(" ")
                 self._line_is_empty = True
             return
         values = {name: value or "" for name, value in attrs}
         hidden = "hidden" in values or "style" in values and _HIDING_STYLE.search(values["style"])
-        if tag not in _INLINE and tag not in _UNREAD:
-            while self._open[-1][0] == "p" or self._open[-1][0] in _ENDS.get(tag, ()):
-                self._pop()
+        while tag in _BLOCK and (self._open_blocks[-1] == "p" or self._open_blocks[-1] in _ENDS.get(tag, ())):
+            self._pop()
         if self._unread or hidden or tag in _UNREAD:
-            self._push(tag, None)
-        elif tag == "a" and "href" in values:
-            self._link_depth = len(self._open)
-        elif tag not in _INLINE:
-            self._end_block()
-            words = _NAME_WORD.findall(" ".join(values.get(name, "") for name in _NAMING_ATTRIBUTES)) if attrs else ()
-            self._add(tag, tuple(sorted({word.lower()[:_NAME_LETTERS] for word in words})), "")
+            return self._push(tag, None)
+        words = _NAME_WORD.findall(" ".join(values.get(name, "") for name in _NAMING_ATTRIBUTES)) if attrs else ()
+        # An element inside one of its own kind needs a node too, or its end tag would end the outer one.
+        if tag in _BLOCK or words or self._open_tags[tag]:
+            self._end_run(tag in _BLOCK)
+            names = tuple(sorted({word.lower()[:_NAME_LETTERS] for word in words}))
+            self._add(tag if tag in _BLOCK else INLINE, names)
             self._push(tag, len(self._nodes) - 1)
+        if tag == "a" and "href" in values:
+            self._link_depth = len(self._open)
 
     def handle_endtag(self, tag: str) -> None:
         if self._open_tags[tag]:
-            while self._pop() != tag:
+            # The end of an inline element ends no visible block.
+            while (tag in _BLOCK or self._unread or self._open[-1][0] not in _BLOCK) and self._pop() != tag:
                 pass
         elif tag == "a":
             self._link_depth = 0
         elif tag == "p" and not self._unread:
-            self._end_block()
+            self._end_run()
 
     def handle_data(self, data: str) -> None:
         if not self._unread:
@@ -159,21 +191,28 @@ class _Reader(HTMLParser):
     def _push(self, tag: str, node: int | None) -> None:
         self._open.append((tag, node))
         self._open_tags[tag] += 1
+        self._open_blocks.append(tag if tag in _BLOCK or node is None else self._open_blocks[-1])
 
     def _pop(self) -> str:
         if not self._unread:
-            self._end_block()
+            self._end_run(self._open[-1][0] in _BLOCK)
         if self._link_depth == len(self._open):
             self._link_depth = 0
         tag, _ = self._open.pop()
         self._open_tags[tag] -= 1
+        self._open_blocks.pop()
         return tag
 
-    def _end_block(self) -> None:
-        if self._pieces:
-            if text := " ".join("".join(self._pieces).split()):
-                self._add(TEXT, (), text)
+    def _end_run(self, ends_block: bool = True) -> None:
+        if run := "".join(self._pieces):
+            self._separator = max(self._separator, _SPACE * run[0].isspace())
+            if text := " ".join(run.split()):
+                self._add(TEXT, (), text, self._separator)
+                self._separator = _SPACE * run[-1].isspace()
             self._pieces, self._link_chars = [], 0
+        if ends_block:
+            self._separator = NEW_BLOCK
 
-    def _add(self, tag: str, names: tuple[str, ...], text: str) -> None:
-        self._nodes.append((self._open[-1][1], len(self._open), tag, names, text, min(self._link_chars, len(text))))
+    def _add(self, tag: str, names: tuple[str, ...], text: str = "", separator: int = 0) -> None:
+        links = min(self._link_chars, len(text))
+        self._nodes.append((self._open[-1][1], len(self._open), tag, names, text, links, separator))

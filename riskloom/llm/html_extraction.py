@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from difflib import SequenceMatcher
 
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import SLICE_BYTES, bounded_runs
-from riskloom.llm.dom import TEXT, Forest
+from riskloom.llm.dom import INLINE, NEW_BLOCK, TEXT, Forest
 from riskloom.llm.page_features import common_terms, features_of
 from riskloom.llm.tree_model import content_marginals, fit_weights
 
@@ -24,10 +24,19 @@ class ContentModel:
     vocabulary: dict[str, int]
     weights: np.ndarray
 
-    def blocks(self, pages: Sequence[str | None]) -> pa.ListArray:
-        """Per page, the ``text`` of every block and the ``probability`` that it is content."""
+    def _judge(self, pages: Sequence[str | None]) -> tuple[Forest, np.ndarray]:
         forest = Forest.parse(pages)
-        marginals = content_marginals(forest, features_of(forest, self.vocabulary), self.weights)
+        return forest, content_marginals(forest, features_of(forest, self.vocabulary), self.weights)
+
+    def main_texts(self, pages: Sequence[str | None], threshold: float = 0.5) -> pa.Array:
+        """Per page, the runs of text that are content with at least that probability, one block to a line."""
+        forest, marginals = self._judge(pages)
+        kept = np.flatnonzero((forest.tags == TEXT) & (marginals >= threshold))
+        return pa.array(map(forest.joined, np.split(kept, np.searchsorted(kept, forest.roots[1:]))), pa.string())
+
+    def blocks(self, pages: Sequence[str | None]) -> pa.ListArray:
+        """Per page, the ``text`` of every block or run within one, and the ``probability`` that it is content."""
+        forest, marginals = self._judge(pages)
         leaves = np.flatnonzero(forest.tags == TEXT)
         texts = pa.array([forest.texts[leaf] for leaf in leaves.tolist()], pa.string())
         blocks = pa.StructArray.from_arrays([texts, marginals[leaves]], ["text", "probability"])
@@ -64,39 +73,51 @@ def sample_by_hash(rows: DataFrame, size: int) -> DataFrame:
     return hashed.join(drawn, "draw", "left_semi").dropDuplicates(["draw"]).select("row.*")
 
 
-def scored_blocks(model: ContentModel, html: str | Column = "html") -> Column:
-    """A column of arrays of ``(text, probability)``: all blocks of a page, in order.
+def _per_page(judge: Callable[[list], pa.Array], data_type: str, html: str | Column) -> Column:
+    def apply(pages: pa.Array) -> pa.Array:
+        sizes = np.array([len(page or "") for page in pages.to_pylist()])
+        return pa.concat_arrays([judge(pages[run].to_pylist()) for run in bounded_runs(sizes, SLICE_BYTES)])
 
-    Character references are decoded, and white space within a block becomes one space, as does a single line break;
-    two in a row end the block. Scripts, styles, controls and hidden elements have no blocks. Broken markup is mended,
-    and a null page is an empty one.
-    """
+    return F.arrow_udf(apply, data_type)(F.make_valid_utf8(html))
 
-    def score(pages: pa.Array) -> pa.Array:
-        sizes = np.array([len(page or "") for page in pages.to_pylist()])
-        return pa.concat_arrays([model.blocks(pages[run].to_pylist()) for run in bounded_runs(sizes, SLICE_BYTES)])
 
-    return F.arrow_udf(score, "array<struct<text: string, probability: double>>")(F.make_valid_utf8(html))
+def scored_blocks(model: ContentModel, html: str | Column = "html") -> Column:
+    """A column of arrays of ``(text, probability)``: all blocks of a page in order, cut at named inline elements."""
+    return _per_page(model.blocks, "array<struct<text: string, probability: double>>", html)
 
 
 def extract_main_text(pages: DataFrame, model: ContentModel, threshold: float = 0.5) -> DataFrame:
-    """Add or replace ``text``: the blocks of ``html`` with at least that probability, joined by line feeds.
+    """Add or replace ``text``: what is content in the whole ``html`` with at least that probability, a block to a line.
 
-    It is empty if there are none. Every row keeps its other columns and is judged alone, without a shuffle.
+    Character references are decoded, and white space within a block becomes one space, as does a single line break;
+    two in a row end the block. Scripts, styles, controls and hidden elements have no text, and broken markup is mended.
+
+    A null or empty page gives an empty text, and no rows give no rows. Every row, repeated or not, keeps its other
+    columns whatever their names and is judged alone, without a shuffle.
     """
-    content = F.filter(scored_blocks(model), lambda block: block["probability"] >= threshold)
-    return pages.withColumn("text", F.array_join(content["text"], "\n"))
+    return pages.withColumn("text", _per_page(lambda some: model.main_texts(some, threshold), "string", "html"))
 
 
 def _true_states(forest: Forest, main_texts: Sequence[str]) -> np.ndarray:
-    """1 for the nodes that hold a line of their page's main text.
+    """1 for the nodes that hold a part of their page's main text.
 
     Lines are aligned with the blocks in order, since a teaser elsewhere on the page may repeat one.
     """
     content, leaves = np.zeros(len(forest.parents)), np.flatnonzero(forest.tags == TEXT)
     for own, main_text in zip(np.split(leaves, np.searchsorted(leaves, forest.roots[1:])), main_texts):
         lines = [" ".join(line.split()) for line in main_text.split("\n")]
-        alignment = SequenceMatcher(None, [forest.texts[leaf] for leaf in own], lines, autojunk=False)
+        blocks = np.split(own, np.flatnonzero(forest.separators[own] == NEW_BLOCK))[1:]
+        blocks = [_runs_among(forest, runs, lines) for runs in blocks]
+        alignment = SequenceMatcher(None, [forest.joined(runs) for runs in blocks], lines, autojunk=False)
         for start, _, length in alignment.get_matching_blocks():
-            content[own[start : start + length]] = 1
+            for runs in blocks[start : start + length]:
+                content[runs] = 1
     return (forest.subtree_sums(content) > 0).astype(int)
+
+
+def _runs_among(forest: Forest, runs: np.ndarray, lines: Sequence[str]) -> np.ndarray:
+    """The runs of a block that spell one of the lines: all, or all but those of one or of every inline element."""
+    owners = forest.parents[runs]
+    inline = forest.tags[owners] == INLINE
+    choices = [runs, *(runs[owners != owner] for owner in np.unique(owners[inline])), runs[~inline]]
+    return next((kept for kept in choices if len(kept) and forest.joined(kept) in lines), runs)

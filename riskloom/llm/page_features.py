@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from riskloom.llm.dom import TEXT, Forest
+from riskloom.llm.dom import INLINE, NEW_BLOCK, TEXT, Forest
 
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
@@ -50,7 +50,9 @@ def features_of(forest: Forest, vocabulary: Mapping[str, int]) -> Features:
 
 def _terms(forest: Forest) -> Iterator[tuple[int, str]]:
     yield from enumerate(forest.tags)
-    yield from ((node, f".{name}") for node, names in enumerate(forest.names) for name in names)
+    # A name means something else within a line: a "comment" there is more often part of a code listing.
+    marks = np.where(forest.tags == INLINE, "~", ".").tolist()
+    yield from ((node, marks[node] + name) for node, names in enumerate(forest.names) for name in names)
 
 
 def _best_of_page(forest: Forest, scores: np.ndarray) -> np.ndarray:
@@ -74,13 +76,13 @@ def _headlines(forest: Forest, parents: np.ndarray) -> np.ndarray:
 def _measures(forest: Forest) -> tuple[np.ndarray, np.ndarray]:
     """The measures of all nodes, and the share of its page's unlinked text that each holds."""
     nodes = np.arange(len(forest.parents))
-    parents, roots = np.where(forest.parents < 0, nodes, forest.parents), forest.roots[forest.pages]
+    parents, roots, is_inline = forest.containers, forest.roots[forest.pages], forest.tags == INLINE
     is_text, own_chars = forest.tags == TEXT, np.fromiter(map(len, forest.texts), float)
     own_prose, headline = own_chars - forest.link_chars, _headlines(forest, parents)
     # The core of a page is the element whose own paragraphs have the most text.
     core = _best_of_page(forest, np.bincount(parents[parents], own_prose, len(nodes)))
     main = _best_of_page(forest, 2.0 * (forest.tags == "main") + (forest.tags == "article"))
-    marks = [is_text, headline, core, np.isin(forest.tags, _HEADINGS), forest.tags == "form", main]
+    marks = [forest.separators == NEW_BLOCK, headline, core, np.isin(forest.tags, _HEADINGS), forest.tags == "form", main]
     chars, prose, blocks, *holds = forest.subtree_sums(np.column_stack([own_chars, own_prose, *marks])).T
     holds_headline, holds_core, holds_heading, holds_form, holds_main = (counts > 0 for counts in holds)
 
@@ -95,7 +97,7 @@ def _measures(forest: Forest) -> tuple[np.ndarray, np.ndarray]:
         "length": np.log1p(chars) / 5,
         "length of a block": np.log1p(chars / np.maximum(blocks, 1)) / 5,
         "blocks": np.minimum(blocks, 8) / 4,
-        "empty": blocks == 0,
+        "empty": chars == 0,
         "linked": 2 * linked,
         "mostly linked": linked > 0.6,
         "share of the page": page_share,
@@ -119,7 +121,8 @@ def _measures(forest: Forest) -> tuple[np.ndarray, np.ndarray]:
         "holds a heading": holds_heading,
         "holds a form": holds_form & ~holds_headline,
     }
-    # A text leaf mostly shares its element's fate. Loose text between blocks is the exception.
-    loose = is_text & (blocks[parents] > 1)
-    columns = [np.ones(len(nodes)), loose, np.column_stack([*on_elements.values()]) * (~is_text | loose)[:, None]]
+    # What lies within a line mostly shares its block's fate. Loose text between blocks is the exception.
+    in_line = is_text | is_inline
+    loose = in_line & (blocks[parents] > 1) & (parents == forest.parents)
+    columns = [np.ones(len(nodes)), loose, np.column_stack([*on_elements.values()]) * (~in_line | loose)[:, None]]
     return np.column_stack(columns), page_share

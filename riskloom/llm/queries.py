@@ -9,6 +9,7 @@ from itertools import cycle, islice
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.html_extraction import extract_main_text, train_content_model
 from riskloom.llm.lexical_index import build_lexical_index, frequent_pairs
 from riskloom.llm.lexical_search import search_items
 from riskloom.llm.licences import scan_licences
@@ -16,6 +17,7 @@ from riskloom.llm.merkle import LEAF_FIELDS, leaf_digest, merkle_manifest
 from riskloom.llm.mixing import plan_mix
 from riskloom.llm.norm_search import top_inner_products
 from riskloom.llm.packing import pack_documents
+from riskloom.llm.page_layouts import labelled_pages
 from riskloom.llm.pieces import encode_pieces
 from riskloom.llm.simhash import near_duplicate_groups
 from riskloom.llm.substring_dedup import remove_repeated_passages
@@ -35,6 +37,7 @@ __all__ = [
     "section_token_counts",
     "licence_scan",
     "toxicity_scores",
+    "page_main_text",
     "manifest_audit",
     "ranked_search",
     "piece_round_trip",
@@ -131,6 +134,18 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 
+def page_main_text(spark: SparkSession, data_dir: str, *, labelled_table: str | None = None) -> DataFrame:
+    """The main text of every page, and its length in code points.
+
+    The model learns from the ``html`` and ``main_text`` of ``labelled_table``, or else from generated layouts. A null
+    or empty page has an empty text, repeated rows stay, and a table without pages gives no rows.
+    """
+    pages = read_table(spark, data_dir, "pages")
+    labelled = read_table(spark, data_dir, labelled_table) if labelled_table else labelled_pages(pages)
+    extracted = extract_main_text(pages, train_content_model(labelled))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def manifest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its place in the corpus's Merkle tree, and whether its proof holds in a drill of tampering.
 

@@ -5,8 +5,10 @@ import random
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
-from riskloom.llm.dom import Forest
+from riskloom.llm.dom import TEXT, Forest
 from riskloom.llm.html_extraction import extract_main_text, train_content_model
 from riskloom.llm.tree_model import sum_product
 from tests.llm.corpus import prose
@@ -53,6 +55,12 @@ def test_blocks_of_broken_markup(html, blocks):
     assert [text for text in Forest.parse([html]).texts if text] == blocks
 
 
+@given(st.lists(st.sampled_from(["a", "b ", " ", "<p>", "</p>", "<li>", "<br>", "<i@>", "<i>", "</i>", "<b@>", "</b>"])))
+def test_naming_inline_elements_changes_no_text(parts):
+    named, plain = (Forest.parse(["".join(parts).replace("@", name)]) for name in (" class=x", ""))
+    assert len({forest.joined(np.flatnonzero(forest.tags == TEXT)) for forest in (named, plain)}) == 1
+
+
 def test_marginals_equal_summing_over_every_labelling():
     forest = Forest.parse(["<div><p>a<p>b</div><p>c", "", "d"])
     size, rng = len(forest.parents), np.random.default_rng(0)
