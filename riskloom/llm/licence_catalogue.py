@@ -1,7 +1,7 @@
 """The licence sentences that scans know, and the rules that turn runs of them into licences.
 
-Patterns are Java regular expressions over a normalised sentence: lower case, American spelling, and single spaces
-in place of all punctuation but the dot in a version number.
+Patterns are Java regular expressions over a normalised sentence: lower case, American spelling, "not" for "n't", and
+single spaces in place of all punctuation but the dot in a version number.
 """
 
 from __future__ import annotations
@@ -26,9 +26,11 @@ LEGAL_TERMS = (
     *("public domain", "creative commons", "cc by", "cc-by", "cc0", "gpl", "under mit", "under bsd", "under apache"),
 )
 
+_DENIED = r"\b(?:not|never|no longer) (?:be |been |yet |currently )?"
+_CONTRAST = r"(?:not|nor|neither|never|except|instead|rather|unlike|than) "
 _GRANT = (
-    r"(?<!\bnot |\bnever |\bno longer )\b(?:(?:licensed|released|distributed|published|available|provided|shared"
-    r"|modify it) under|spdx license identifier|^license|subject to the terms of|governed by) (?:\S+ ){0,12}?"
+    rf"\b(?=[lrdpasmg])(?<!{_DENIED})(?:(?:licensed|released|distributed|published|available|provided|shared|modify it)"
+    rf" under|spdx license identifier|^license|subject to the terms of|governed by) (?:(?!{_CONTRAST})\S+ ){{0,12}}?"
 )
 _GNU = r"(?:gnu )?(?:general public license(?: gpl)?|gpl)(?: as published by the free software foundation)?(?: either)?"
 _CREATIVE_COMMONS = r"(?:cc by|creative commons (?:attribution|by))"
@@ -42,7 +44,9 @@ def _version(number: str) -> str:
 # Licences that one sentence can grant: the SPDX identifier (or its stem if no version is named), the category, and
 # what the licence is called.
 _NAMED = [
-    ("AGPL-3.0", "copyleft", rf"(?:affero {_GNU}|agpl)"),
+    ("AGPL-3.0", "copyleft", rf"(?:affero {_GNU}|agpl){_version('3.0')}"),
+    ("AGPL-1.0", "copyleft", rf"(?:affero {_GNU}|agpl){_version('1.0')}"),
+    ("AGPL", "copyleft", rf"(?>affero {_GNU}(?: agpl)?|agpl)(?!{_version('3.0')}|{_version('1.0')})"),
     ("LGPL-3.0", "copyleft", rf"(?:lesser {_GNU}|lgpl){_version('3.0')}"),
     ("LGPL-2.1", "copyleft", rf"(?:lesser {_GNU}|lgpl){_version('2.1')}"),
     ("LGPL", "copyleft", rf"(?>lesser {_GNU}|lgpl)(?!{_version('3.0')}|{_version('2.1')})"),
@@ -57,9 +61,11 @@ _NAMED = [
     ("MPL-2.0", "copyleft", rf"(?:mozilla public|mpl){_version('2.0')}"),
     ("EPL-2.0", "copyleft", rf"(?:eclipse public|epl){_version('2.0')}"),
     ("Apache-2.0", "permissive", rf"apache(?: software)?{_version('2.0')}"),
-    ("MIT", "permissive", r"(?:mit license|(?<=under |under the |identifier |^license |or |and )mit\b)"),
+    ("Apache", "permissive", rf"(?>apache(?: software| style)?)(?!{_version('2.0')})(?: license|$| \d)"),
+    ("MIT", "permissive", r"(?:mit (?:style )?license|(?<=under |under the |identifier |^license |or |and )mit\b)"),
     ("BSD-3-Clause", "permissive", r"(?:bsd 3 clause|(?:3 clause|new|revised|modified) bsd)"),
     ("BSD-2-Clause", "permissive", r"(?:bsd 2 clause|(?:2 clause|simplified) bsd)"),
+    ("BSD", "permissive", r"(?<!clause |new |revised |modified |simplified )bsd\b(?! [23] clause)"),
     ("ISC", "permissive", r"isc\b"),
     ("CC0-1.0", "public-domain", r"(?:cc ?0|creative commons zero)\b"),
     ("Unlicense", "public-domain", r"unlicense\b"),
@@ -83,9 +89,9 @@ _NAMED = [
 
 # Telling words of the sentences of the standard licence texts and file headers.
 SENTENCES = {
-    "COPYRIGHT": r"(?:\bcopyright|©)(?: c| ©)? ?\d{4}",
+    "COPYRIGHT": r"^copyright \S|\bcopyright (?:c |©|\d{4})|©",
     "RESERVED": r"\ball rights reserved\b",
-    "DEDICATION": r"(?<!\bnot |\bnever )\b(?:released|placed|dedicated|is) (?:into|in|to) the public domain\b",
+    "DEDICATION": rf"\b(?<!{_DENIED})(?:released|placed|dedicated|is) (?:into|in|to) the public domain\b",
     "MIT_PERMISSION": r"permission is hereby granted free of charge to any person obtaining a copy",
     "MIT_CONDITION": r"the above copyright notice and this permission notice .*shall be included in all copies",
     "AS_IS": r"the software is provided as is without warranty of any kind",

@@ -23,8 +23,8 @@ UNKNOWN, OTHER = "UNKNOWN", "OTHER"
 # Notices are wrapped over lines, so only a stop, a line with no words, or a line that opens a field ends a sentence.
 _SENTENCE_END = r"[.!?](?<!\b[vV]\.|\b[iI]nc\.|\b[lL]td\.)\s|\n[^\p{L}\p{N}\n]*+\n|\n(?=[ \t#*/]*+Licen[cs]e:)"
 
-# File headers open this way even if a licence follows, in which case they reserve nothing.
-_PREAMBLE = r"(?:<COPYRIGHT><RESERVED>)?"
+# File headers have this notice even beside a licence, in which case it reserves nothing.
+_NOTICE = r"(?:<COPYRIGHT><RESERVED>)?"
 
 
 def scan_licences(
@@ -40,8 +40,8 @@ def scan_licences(
     (each once, in order) and ``category``: that of the most restrictive licence, else ``unknown`` if there is
     licence text that no rule explains, else ``none``.
 
-    Null and empty texts have no sentences. Repeated rows and null ids are scanned like any others, and no rows give
-    no rows.
+    Null and empty texts have no sentences, and very long ones are scanned whole. Repeated rows and null ids are
+    scanned like any others, and no rows give no rows. Other columns are ignored whatever their names.
     """
     identified = docs.select("doc_id", _identifiers(F.col("text"), sentences, legal_terms).alias("sentences"))
     licensed = identified.withColumn("licences", _apply_rules(F.col("sentences"), rules))
@@ -56,7 +56,8 @@ def scan_licences(
 
 def _normalised(sentence: Column) -> Column:
     american = F.replace(F.lower(sentence), F.lit("licenc"), F.lit("licens"))
-    stops_gone = F.regexp_replace(american, r"(?<!\d)\.|\.(?!\d)", " ")
+    spelled_out = F.regexp_replace(american, r"n['’]t\b|(?<=\bcan)not\b", " not")
+    stops_gone = F.regexp_replace(spelled_out, r"(?<!\d)\.|\.(?!\d)", " ")
     return F.trim(F.regexp_replace(stops_gone, r"[^\p{L}\p{N}.©]+", " "))
 
 
@@ -86,6 +87,6 @@ def _apply_rules(identifiers: Column, rules: Sequence[Rule]) -> Column:
         steps = (
             f"(?:<{re.escape(name.removesuffix('?'))}>){'?' * name.endswith('?')}" for name in rule.sentences.split()
         )
-        sequence = F.regexp_replace(sequence, _PREAMBLE + "".join(steps), f"[{rule.licence}]")
+        sequence = F.regexp_replace(sequence, _NOTICE + "".join(steps) + _NOTICE, f"[{rule.licence}]")
     licences = F.array_distinct(F.regexp_extract_all(sequence, F.lit(r"\[(.+?)\]")))
     return F.when(F.size(identifiers) > 0, licences).otherwise(F.array())

@@ -1,8 +1,11 @@
 """Notices and full licence texts are recognised by the order of their sentences, and mere mentions are not."""
 
+import random
+
 import pytest
+import regex
 
-from riskloom.llm.licence_catalogue import Rule
+from riskloom.llm.licence_catalogue import LEGAL_TERMS, RULES, SENTENCES, Rule
 from riskloom.llm.licences import scan_licences
 from riskloom.llm.queries import licence_scan, read_table
 from tests.helpers import physical_plan
@@ -50,6 +53,16 @@ CASES = [
     ("This poem is released into the public domain.", ["Public-Domain"], "public-domain"),
     (prose(1, 60_000) + "\nAll rights reserved.", ["All-Rights-Reserved"], "proprietary"),
     ("This is not licensed under the MIT License.", [], "unknown"),
+    ("This isn't licensed under the MIT License. It cannot be distributed under the GPL.", [], "unknown"),
+    ("Copyright (c) Foo Corporation. All rights reserved. Licensed under the MIT License.", ["MIT"], "permissive"),
+    ("SPDX-License-Identifier: MIT\nCopyright 2020 Foo. All rights reserved.", ["MIT"], "permissive"),
+    ("Copyright 2020 Foo. All rights reserved.\nIts use is governed by a BSD-style license.", ["BSD"], "permissive"),
+    ("Licensed under the Apache License.", ["Apache"], "permissive"),
+    ("Licensed under the Apache License, Version 2.0.", ["Apache-2.0"], "permissive"),
+    ("Released under the new BSD license.", ["BSD-3-Clause"], "permissive"),
+    ("Licensed under the MIT License, not the GPL.", ["MIT"], "permissive"),
+    ("Released under the Affero General Public License version 1.", ["AGPL-1.0"], "copyleft"),
+    ("Released under the GNU Affero General Public License (AGPL) v3.", ["AGPL-3.0"], "copyleft"),
     ("We talked about the Apache License, Version 2.0.", [], "unknown"),
     ("Er kam mit Freunden. Human rights matter. Copyright 1999 Nobody.", [], "none"),
     *((text, [], "none") for text in ODD_TEXTS),
@@ -66,6 +79,40 @@ def test_text_gets_its_licences(found, case):
     assert (found[case].licences, found[case].category) == CASES[case][1:]
 
 
+def plain_scan(sentences):
+    """The identifiers and licences of a list of sentences, found with loops."""
+    names = []
+    for sentence in map(str.lower, sentences):
+        if any(term in sentence for term in LEGAL_TERMS):
+            plain = sentence.replace("licenc", "licens").replace("n't", " not")
+            plain = " ".join(regex.findall(r"(?:[\p{L}\p{N}©]|(?<=\d)\.(?=\d))+", plain))
+            hits = sorted((hit.start(), name) for name, known in SENTENCES.items() if (hit := regex.search(known, plain)))
+            names += [name for _, name in hits] or ["UNKNOWN" if "licens" in plain else "OTHER"]
+    left = list(names)
+    for rule in RULES:
+        for start in range(len(left)):
+            end = start + 2 * (left[start : start + 2] == ["COPYRIGHT", "RESERVED"] and rule.sentences != "RESERVED")
+            for step in rule.sentences.split():
+                if left[end : end + 1] == [step.rstrip("?")]:
+                    end += 1
+                elif not step.endswith("?"):
+                    break
+            else:
+                left[start : end + 2 * (left[end : end + 2] == ["COPYRIGHT", "RESERVED"])] = [rule]
+    return names, list(dict.fromkeys(item.licence for item in left if isinstance(item, Rule)))
+
+
+def test_generated_notices_equal_a_plain_matcher(spark):
+    rng, clauses = random.Random(3), [regex.sub(r"\s+\*( \d\.)?", " ", line).rstrip(".:") for line in BSD]
+    verbs = ["Licensed under", "It isn't released under", "Use is governed by", "SPDX-License-Identifier:", "We like"]
+    names = ["the MIT Licence", "GPLv2", "LGPL-2.1 or later", "BSD, not ISC", "Apache-2.0 OR MIT", "CC BY-NC 4.0", "AGPL"]
+    passages = [[f"{verb} {name}"] for verb in verbs for name in names]
+    others = [clauses, clauses[:3] + clauses[4:], clauses[1:], ["© Nobody", "All rights reserved"], [prose(1, 9)]]
+    notices = [sum(rng.choices(passages + 5 * others, k=rng.randint(1, 5)), []) for _ in range(400)]
+    found = sorted(scan_licences(documents(spark, [". ".join(notice) for notice in notices])).collect())
+    assert [(row.sentences, row.licences) for row in found] == list(map(plain_scan, notices))
+
+
 def test_identifiers_come_in_the_order_of_the_text(found):
     assert found[0].sentences == ["COPYRIGHT", "RESERVED", "MIT_PERMISSION", "MIT_CONDITION", "AS_IS"]
 
