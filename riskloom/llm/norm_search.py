@@ -61,26 +61,24 @@ def top_inner_products(
     *,
     bucketing: Bucketing = Bucketing(),
     shard_rows: int = 16_384,
-    block_rows: int = 2048,
+    block_rows: int = 65_536,
 ) -> DataFrame:
     """Each query's exact ``k`` best as ``(query_id, rank, vec_id, score)``; both tables have ``vec_id, embedding``.
 
-    With a ``scale``, every component x becomes ``floor(scale * x)`` and scores are exact longs; a vector whose
-    squared length then exceeds a long is an error. Without one, scores are doubles.
+    With a ``scale``, every component x becomes ``floor(scale * x)`` and scores are exact longs; it is an error
+    only if a score that matters does not fit one. Without one, scores are doubles.
 
     Ties go to the smaller id, a query never finds its own id, and one with fewer than ``k`` candidates gets them
     all. Null ids, and vectors that are null or hold a null or non-finite part, take no part; zero and empty vectors
     do, and score 0. An id that is repeated counts once, shorter vectors are filled up with zeros, and an empty
-    table on either side gives no rows. Shards are dealt by id, so a common length or vector crowds no task.
+    table on either side gives no rows. Other columns are ignored whatever their names. Shards are dealt by id, so a
+    common length or vector crowds no task.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     vectors, queries = (_quantized(finite_vectors(rows), scale) for rows in (vectors, queries))
-    shard_count = parts_needed(vectors.count(), shard_rows)
-    shards = vectors.withColumn("shard", hashed_part(shard_count, "vec_id"))
-    return search_shards(
-        shards, shard_count, queries, lambda shard, block: _search_buckets(shard, block, k, bucketing), k, block_rows
-    )
+    shards = vectors.withColumn("shard", hashed_part(parts_needed(vectors.count(), shard_rows), "vec_id"))
+    return search_shards(shards, queries, lambda *tables: _search_buckets(*tables, k, bucketing), k, block_rows)
 
 
 def _quantized(vectors: DataFrame, scale: float | None) -> DataFrame:
@@ -93,8 +91,6 @@ def _search_buckets(shard: pa.Table, block: pa.Table, k: int, bucketing: Bucketi
     vectors, queries = as_matrices(shard["vector"], block["vector"])
     best = TopK(block["vec_id"].to_numpy(), queries, k)
     lengths = np.linalg.norm(vectors.astype(float), axis=1)
-    if vectors.dtype.kind == "i" and max(lengths.max(), best.lengths.max()) ** 2 >= 2**63:
-        raise OverflowError("inner products do not fit a long at this scale")
     order = np.argsort(-lengths)
     ids, vectors, lengths = shard["vec_id"].to_numpy()[order], vectors[order], lengths[order]
 

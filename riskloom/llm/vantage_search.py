@@ -50,7 +50,7 @@ def build_index(vectors: DataFrame, *, shard_rows: int = 16_384, leaf_rows: int
 
 
 def search_index(
-    index: DataFrame, queries: DataFrame, k: int, relaxation: float = 1.0, *, block_rows: int = 2048
+    index: DataFrame, queries: DataFrame, k: int, relaxation: float = 1.0, *, block_rows: int = 65_536
 ) -> DataFrame:
     """Each query's ``k`` best as ``(query_id, rank, vec_id, score)``, from a stored ``build_index`` table.
 
@@ -61,8 +61,7 @@ def search_index(
     """
     if k < 1 or relaxation < 1:
         raise ValueError("k and relaxation must be at least 1")
-    shard_count = (index.agg(F.max("shard")).first()[0] or 0) + 1
-    return search_shards(index, shard_count, _nonzero(queries), partial(_search_tree, k, relaxation), k, block_rows)
+    return search_shards(index, _nonzero(queries), partial(_search_tree, k, relaxation), k, block_rows)
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, relaxation: float = 1.0) -> DataFrame:
@@ -71,7 +70,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, relaxatio
     ``score`` is the inner product of the original vectors in doubles. Ties go to the smaller id, a query never
     finds its own id, and one with fewer than ``k`` candidates gets them all. Null ids, and vectors that are null,
     empty, zero or hold a null or non-finite part, take no part. An id that is repeated counts once, shorter
-    vectors are filled up with zeros, and an empty table on either side gives no rows.
+    vectors are filled up with zeros, and an empty table on either side gives no rows. Other columns are ignored
+    whatever their names.
     """
     return search_index(materialize(build_index(vectors)), queries, k, relaxation)
 

@@ -1,8 +1,9 @@
-"""What the vector searches share: usable rows, the grid of shards and query blocks, and running top-k lists."""
+"""What the vector searches share: usable rows, query blocks that pass by stored shards, and running top-k lists."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -11,11 +12,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import hashed_part, offsets_of, parts_needed
+from riskloom.runtime import checkpoint, materialize
 
 # Matrix products and lengths are trusted to this share of |query| x |vector|; closer calls are computed exactly.
 TOLERANCE = 1e-9
 
+# A block of queries is broadcast, so it has about this many bytes at most, however wide the vectors are.
+BLOCK_BYTES = 32 << 20
+
 _PAIRS_AT_ONCE = 1 << 13
+_QUERIES_AT_ONCE = 2048
 
 
 def finite_vectors(rows: DataFrame) -> DataFrame:
@@ -43,37 +49,42 @@ def as_matrices(*columns: pa.ChunkedArray | pa.Array) -> list[np.ndarray]:
 
 
 def search_shards(
-    shards: DataFrame,
-    shard_count: int,
-    queries: DataFrame,
-    search: Callable[[pa.Table, pa.Table], TopK],
-    k: int,
-    block_rows: int,
+    shards: DataFrame, queries: DataFrame, search: Callable[[pa.Table, pa.Table], TopK], k: int, block_rows: int
 ) -> DataFrame:
-    """Let every block of about ``block_rows`` queries search every ``shard``, and keep each query's best ``k``.
+    """Let every query search every ``shard``, and keep each query's best ``k``.
 
-    Neither side is broadcast, and a task holds one shard and one block at a time.
+    Each shard is gathered once and stored as one row, and then stays where it is. The queries pass by in broadcast
+    blocks of about ``block_rows`` or ``BLOCK_BYTES``, whichever is less, and only the best matches are shuffled.
     """
-    block_count = parts_needed(queries.count(), block_rows)
+    queries, context = materialize(queries), queries.sparkSession.sparkContext
+    n_queries, n_bytes = queries.agg(F.count("*"), F.sum(8 * F.size("vector").cast("long") + 16)).first()
+    block_count = max(parts_needed(n_queries, block_rows), parts_needed(n_bytes, BLOCK_BYTES))
     score_type = queries.schema["vector"].dataType.elementType.simpleString()
 
-    def every(count: int):
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
+    def pack(shard):
+        with pa.ipc.new_stream(sink := pa.BufferOutputStream(), shard.schema) as stream:
+            stream.write_table(shard)
+        return pa.table({"packed": [sink.getvalue().to_pybytes()]})
 
-    def search_cell(shard, block):
-        if not shard.num_rows or not block.num_rows:
-            return pa.table({})
-        return search(shard, block).table()
+    shard_count = (shards.agg(F.max("shard")).first()[0] or 0) + 1
+    stored = checkpoint(shards.repartition(shard_count, "shard").groupBy("shard").applyInArrow(pack, "packed binary"))
 
-    left = shards.withColumn("block", every(block_count))
-    right = queries.withColumn("block", hashed_part(block_count, "vec_id")).withColumn("shard", every(shard_count))
-    found = (
-        left.groupBy("shard", "block")
-        .cogroup(right.groupBy("shard", "block"))
-        .applyInArrow(search_cell, f"query_id long, vec_id long, score {score_type}")
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    def search_block(number: int) -> DataFrame:
+        block = context.broadcast(queries.where(hashed_part(block_count, "vec_id") == number).toArrow())
+
+        def visit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for packed in (cell.as_py() for batch in batches for cell in batch["packed"]):
+                shard = pa.ipc.open_stream(packed).read_all()
+                for start in range(0, block.value.num_rows, _QUERIES_AT_ONCE):
+                    yield from search(shard, block.value.slice(start, _QUERIES_AT_ONCE)).table().to_batches()
+
+        found = stored.mapInArrow(visit, f"query_id long, vec_id long, score {score_type}")
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        best = materialize(found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k))
+        block.unpersist()
+        return best
+
+    return reduce(DataFrame.union, map(search_block, range(block_count)))
 
 
 class TopK:
@@ -115,6 +126,8 @@ class TopK:
         rows, members = rows[other], members[other]
         for at in range(0, len(rows), _PAIRS_AT_ONCE):
             row, member = rows[at : at + _PAIRS_AT_ONCE], members[at : at + _PAIRS_AT_ONCE]
+            if self.queries.dtype.kind == "i" and np.abs((self._real[row] * vectors[member]).sum(axis=1)).max() >= 2**63:
+                raise OverflowError("an inner product does not fit a long at this scale")
             self._merge(row, ids[member], np.cumsum(self.queries[row] * vectors[member], axis=1)[:, -1])
 
     def _merge(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:

@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import PythonException
 
 from riskloom.llm import norm_search, vantage_search
 from riskloom.llm.norm_search import Bucketing, top_inner_products
@@ -102,6 +103,30 @@ def test_fewer_candidates_than_asked_for_and_none(spark, search):
     assert search(table.limit(0), table, 5).collect() == search(table, table.limit(0), 5).collect() == []
 
 
+def test_one_huge_component_is_no_error_while_the_scores_fit_a_long(spark):
+    table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [2e7, 1.0]), (2, [2e7, 0.0])], COLUMNS)
+    two = table.where("vec_id < 2")
+    assert sorted(top_inner_products(two, two, 5, 256).collect()) == [(0, 1, 1, 2e7 * 256**2), (1, 1, 0, 2e7 * 256**2)]
+    with pytest.raises(PythonException, match="does not fit a long"):
+        top_inner_products(table, table, 5, 256)
+
+
+def test_more_blocks_of_queries_shuffle_no_more_of_the_index(spark):
+    vectors = spark.createDataFrame(list(enumerate(np.random.default_rng(0).normal(size=(2000, 32)).tolist())), COLUMNS)
+    index, context = materialize(build_index(vectors, shard_rows=500)), spark.sparkContext._jsc.sc()
+
+    def shuffled_so_far():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    totals = [shuffled_so_far()]
+    for n_queries in (4, 20):
+        assert search_index(index, vectors.where(f"vec_id < {n_queries}"), 1, block_rows=4).count() == n_queries
+        totals.append(shuffled_so_far())
+    one_block, five_blocks = np.diff(totals)
+    assert 2000 * 32 * 8 < one_block < five_blocks < 1.1 * one_block
+
+
 def test_queries_on_the_sample_embeddings(spark, tables):
     vectors = {row.vec_id: np.array(row.embedding) for row in read_table(spark, tables, "embeddings").collect()}
     exact = brute_force(vectors, [number for number in sorted(vectors) if number % 20 == 0], 20)
