@@ -55,6 +55,9 @@ _OPENS_WORD = 1
 # Zstandard stores a block as it is unless that saves several bytes, and seeks no match in its last ones.
 _PADDING = bytes(64)
 
+# Its trainer wants at least this many samples, so fewer are cut into as many.
+_FEWEST_SAMPLES = 8
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -112,7 +115,10 @@ def toxicity_score(model: ToxicityModel, text: str | Column = "text") -> Column:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
-    """The rows that score below ``threshold``, as they are."""
+    """The rows that score below ``threshold``, as they are, whatever other columns they have.
+
+    Every row is judged on its own whole text, so repeated rows share a fate. No rows give no rows.
+    """
     return docs.where(toxicity_score(model) < threshold)
 
 
@@ -208,8 +214,11 @@ class _Stems:
 
 def _train_dictionary(samples: list[bytes], size: int) -> bytes:
     """Zstandard's choice of the most useful ``size`` bytes; samples that fit as they are need no choosing."""
-    if sum(map(len, samples)) <= size or len(samples) < 8:
-        return b"".join(samples)[:size] + _PADDING[:8]
+    if sum(map(len, samples)) <= size:
+        return b"".join(samples) + _PADDING[:8]
+    if len(samples) < _FEWEST_SAMPLES:
+        codes = np.frombuffer(b"".join(samples), _BYTE_CODES.dtype)
+        samples = [part.tobytes() for part in np.array_split(codes, _FEWEST_SAMPLES)]
     return zstandard.train_dictionary(size, samples, k=256, d=8, f=22, split_point=1.0, dict_id=1 << 15).as_bytes()
 
 

@@ -1,11 +1,15 @@
 """The dictionaries learn the rude words of a made-up language, and find them anywhere in a text."""
 
 import random
+import re
+import string
 from zlib import crc32
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.llm import toxicity
 from riskloom.llm.queries import read_table, toxicity_model, toxicity_scores
 from riskloom.llm.toxicity import drop_toxic, toxicity_score, train_toxicity
 from tests.helpers import frame, roc_area
@@ -41,6 +45,32 @@ def test_unseen_texts_are_told_apart(model):
     assert model.scores([prose(f"new {n}", 20 + 9 * n) for n in range(40)]).max() < 0.1
 
 
+def test_gains_equal_compressing_each_window_in_a_plain_loop(model):
+    def spelled(word):
+        for start in range(0, len(word) + 1, 16):
+            part = (word + b" ")[start : start + 16]
+            for size in range(2, len(part) + 1):
+                if size >= 4 or part[:size].endswith(b" "):
+                    code = sum(int(toxicity._BYTE_CODES[256 * place + byte]) for place, byte in enumerate(part[:size]))
+                    yield (2 * code % 2**64 + (size <= 4)).to_bytes(8, "little")
+
+    def saving(words):
+        data = b"".join(code for word in words for code in spelled(word)) + bytes(64)
+        return len(ordinary.compress(data)) - len(toxic.compress(data))
+
+    toxic, ordinary = map(toxicity._compressor, (model.toxic, model.ordinary))
+    texts = [*ODD_TEXTS, rude(5, 70), "a " + " ".join("x" * size for size in (15, 16, 17, 40)) + ", it's"]
+    for text, gains in zip(texts, toxicity._gains(model.toxic, model.ordinary, toxicity._spell(texts, 16)), strict=True):
+        words = re.sub(f"[{re.escape(string.punctuation)}]", " ", (text or "").casefold()).encode().split()
+        assert gains.tolist() == [saving(words[at : at + 16]) - saving([]) for at in range(0, len(words), 16)]
+
+
+def test_a_few_large_samples_are_chosen_from_rather_than_cut_short():
+    rng = np.random.default_rng(0)
+    frequent = rng.bytes(64)
+    assert frequent in toxicity._train_dictionary([rng.bytes(8192), frequent * 60], 2048)
+
+
 def test_words_of_one_much_copied_text_are_not_learned(model):
     assert model.scores(["quince marmalade " * 5])[0] < 0.1
 
