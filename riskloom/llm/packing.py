@@ -47,7 +47,7 @@ def pack_documents(
     shard sees the same spread of lengths, so this costs about one sequence per shard.
 
     A null or empty text is ``end_id`` alone. Every row is packed, be it repeated or without an id, since a mix
-    repeats documents on purpose. No rows give no rows.
+    repeats documents on purpose. No rows give no rows, and other columns are ignored whatever their names.
     """
     if capacity < 1:
         raise ValueError("a sequence must have room for a token")

@@ -74,7 +74,8 @@ def group_fingerprints(prints: DataFrame, max_distance: int = 4, *, tile_size: i
 def near_duplicate_groups(docs: DataFrame, shingle: int = 4, max_distance: int = 4) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` for every row; see ``fingerprints`` and ``group_fingerprints``.
 
-    Null and blank texts share fingerprint zero, and so form one group. An empty table gives an empty result.
+    Null and blank texts share fingerprint zero, and so form one group. Very long texts count whole, and repeated
+    rows share a group. An empty table gives an empty result, and other columns are ignored whatever their names.
     """
     return group_fingerprints(fingerprints(docs, shingle), max_distance)
 

@@ -51,7 +51,8 @@ def count_tokens(
 
     A null text is empty, and an empty text has one line of no tokens. Ranges are clipped to the text, a null bound
     is that end of it, and a null or empty array is one nameless section over all of it. Repeated rows and null ids
-    are counted like any others, and no rows give no rows.
+    are counted like any others, and no rows give no rows. Very long texts are encoded whole, and other columns are
+    ignored whatever their names.
     """
     if rule not in BOUNDARY_RULES:
         raise ValueError(f"rule must be one of {', '.join(BOUNDARY_RULES)}")

@@ -44,6 +44,15 @@ def test_every_stage_acts_on_its_planted_cases(spark, folder):
     assert Counter(row.doc_id for row in pieces if row.piece == 0) == Counter(row.doc_id for row in mixed)
 
 
+def test_run_carries_a_very_long_text_and_a_null_id_through_every_stage(spark, folder, tmp_path):
+    rows = [(300, prose("very long", 120_000), "web"), (None, prose("no id", 50), "own")]
+    odd = spark.createDataFrame([(*row, None, None, None, None) for row in rows], COLUMNS)
+    read_table(spark, folder, "documents").union(odd).write.parquet(str(tmp_path / "documents.parquet"))
+    (tmp_path / "labels.parquet").symlink_to(f"{folder}/labels.parquet")
+    tokens = dict(corpus_pipeline.run(spark, str(tmp_path)).groupBy("doc_id").sum("length").collect())
+    assert tokens[300] > 120_000 and tokens[None] > 50 and not tokens.keys() & {0, 4, 200, 202, 212}
+
+
 def test_run_on_an_empty_corpus(spark, folder, tmp_path):
     for name in ("documents", "labels"):
         read_table(spark, folder, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))

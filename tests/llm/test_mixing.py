@@ -79,3 +79,15 @@ def test_query_meets_its_targets(spark, tables):
     plan = frame(source_mix(spark, tables))
     assert plan["doc_id"].is_unique and (plan["taken"] <= 2 * plan["size"]).all()
     assert_near_targets(plan)
+
+
+def test_query_targets_equal_raising_a_level_until_the_budget_is_spent(spark, tables):
+    sizes = Counter()
+    for row in spark.read.parquet(f"{tables}/documents.parquet").collect():
+        sizes[row.source] += len(words_of(row.text))
+    weights, low, high = dict(zip(sorted(sizes), [3, 1, 2] * len(sizes))), 0, 2 * sizes.total()
+    for _ in range(100):
+        level = (low + high) / 2
+        targets = {source: min(level * weights[source], 2 * size) for source, size in sizes.items()}
+        low, high = (level, high) if sum(targets.values()) < 1.5 * sizes.total() else (low, level)
+    assert dict(source_mix(spark, tables).select("source", "target").distinct().collect()) == pytest.approx(targets)

@@ -84,6 +84,20 @@ def test_no_two_bins_could_be_joined(lengths):
     assert len(loads) < 2 or loads[0] + loads[1] > 30
 
 
+def fewest_bins(lengths, capacity, loads=()):
+    if not lengths:
+        return len(loads)
+    choices = [(*loads[:at], load + lengths[0], *loads[at + 1 :]) for at, load in enumerate((*loads, 0))]
+    return min(fewest_bins(lengths[1:], capacity, choice) for choice in choices if max(choice) <= capacity)
+
+
+@given(st.lists(st.integers(1, 30), max_size=7))
+def test_large_pieces_are_packed_optimally_and_any_within_one_bin_of_that(lengths):
+    large = [length for length in lengths if length > 10]
+    assert len(set(place_pieces(large, 30)[0])) == fewest_bins(large, 30)
+    assert len(set(place_pieces(lengths, 30)[0])) <= fewest_bins(lengths, 30) + 1
+
+
 def test_sequences_give_back_every_row_of_an_odd_table(spark, path, encode):
     texts = [*ODD_TEXTS, prose(0, 20_000), *(prose(n, n % 45) for n in range(200))]
     rows = [*enumerate(texts), *[(3, "one")] * 150, (None, "no id")]
