@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate twice, mix and pack.
 
 Every stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder. All but the last return
-the columns that they were given.
+the columns that they were given, whatever those are called. Each reads texts whole however long they are, takes rows
+with a null id like any others, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -20,17 +21,27 @@ from riskloom.runtime import materialize
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model trained on the folder's labels rejects. Null and empty texts stay."""
+    """Drop the documents that a model trained on the folder's labels rejects.
+
+    Null and empty texts stay, and a score equal to the threshold goes. Repeated rows share a fate.
+    """
     return drop_toxic(docs, queries.toxicity_model(spark, sf_dir), queries.TOXIC_FROM)
 
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates. Texts without words are one such group."""
+    """Keep the smallest id of each group of near duplicates.
+
+    Null texts and those without words are one such group. A null id comes last, the text's digest breaks ties between
+    equal ids, and one of several repeated rows stays.
+    """
     return drop_near_duplicates(docs, **queries.NEAR_DUPLICATES)
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages that occurred before, and correct ``n_chars``. A document that loses all its words goes."""
+    """Cut out passages that occurred before, and correct ``n_chars``.
+
+    A document that loses all its words goes, while null and empty texts stay as they are.
+    """
     rows = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
     kept = remove_repeated_passages(rows, queries.PASSAGE_WORDS).where("n_removed = 0 OR n_removed < n_words")
     row = F.col("row").withField("text", F.col("text"))
@@ -40,7 +51,11 @@ def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document zero, one or two times, so that every source meets its target. Copies keep their id."""
+    """Take each document zero, one or two times, so that every source meets its target.
+
+    Copies keep their id, and repeated rows are taken equally often. A null source is a source, and a null text has
+    size 0.
+    """
     return mix_sources(docs, queries.source_weights, **queries.MIX)
 
 
