@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,7 +80,7 @@ SHORTLIST = (
 # What each rule for infinite ratios puts in their place.
 INFINITY_RULES = {"zero": 0.0, "missing": None}
 
-# A refreshed table starts with this many customers to a bucket, which is some 250 MB.
+# A refreshed table has up to this many customers to a bucket, which is some 250 MB.
 BUCKET_CUSTOMERS = 8_000
 
 # The column of a refreshed table that tells which statements a row was computed from.
@@ -240,17 +239,24 @@ def _statement_digests(statements: DataFrame) -> DataFrame:
 
 
 def refresh_feature_table(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, split: str = "test", since: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    split: str = "test",
+    since: str | None = None,
+    compact: bool = False,
 ) -> DataFrame:
     """Bring the stored feature table up to date, recomputing only the customers whose statements have changed.
 
     Each stored row has a digest of the statement ids behind it, so late statements and skipped months are noticed
     like new ones. If no table is stored yet, one is first built from the statements dated before ``since``, by
-    default before the last calendar month. Returns what happened to each customer, with a few merged features.
+    default before the last calendar month. Only the changed rows are written, until enough have piled up to be worth
+    merging or ``compact`` asks for it. Returns what happened to each customer, with a few merged features.
     """
     panel = Inputs(spark, data_dir).panel(split)
     rows, store = panel.statements, TableStore.at(spark, out_dir).child(f"features/refreshed/{split}")
-    table = UpsertTable(store, panel.keys, WIDE_TABLE_OPTIONS)
+    table = UpsertTable(store, panel.keys, WIDE_TABLE_OPTIONS, BUCKET_CUSTOMERS)
 
     def merge(statements: DataFrame, digests: DataFrame) -> None:
         features = history_columns(panel.with_statements(statements), customers=digests)
@@ -259,14 +265,14 @@ def refresh_feature_table(
     if table.next_version() == 0:
         start = since or rows.agg(F.trunc(F.max(panel.date), "month")).first()[0]
         earlier = rows.where(F.col(panel.date) < F.lit(start).cast("date"))
-        digests = materialize(_statement_digests(earlier))
-        table = replace(table, n_buckets=digests.count() // BUCKET_CUSTOMERS + 1)
-        merge(earlier, digests)
+        merge(earlier, materialize(_statement_digests(earlier)))
 
     known = table.read().select("customer_id", F.col(STATEMENTS_DIGEST).alias("known"))
     compared = _statement_digests(rows).join(known, "customer_id", "left")
     changed = materialize(compared.where(~F.col(STATEMENTS_DIGEST).eqNullSafe(F.col("known"))))
     merge(join_lookup(rows, changed, panel.keys, "left_semi"), changed.drop("known"))
+    if compact:
+        table.compact()
     actions = changed.selectExpr("customer_id", "IF(known IS NULL, 'inserted', 'updated') AS merge_action")
     merged = table.read().select("customer_id", *_REFRESH_SAMPLE)
     return actions.join(merged, "customer_id", "right").fillna("kept", "merge_action")

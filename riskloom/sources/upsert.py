@@ -1,78 +1,136 @@
-"""Upserts by key on plain Parquet."""
+"""Upserts by key on plain Parquet, at a cost that follows the batch and not the table."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.runtime import collect_small, local_table
+from riskloom.operators.skew import join_lookup
+from riskloom.runtime import cached, collect_small, local_table
 from riskloom.sources.store import TableStore
 
-_EMPTY = -1
+# A layer absorbs the newer ones once they have this share of its rows. So layers shrink geometrically, there are few
+# of them, and over time a row is rewritten only a few times per layer.
+COMPACTION_SHARE = 0.5
+
+BUCKET_ROWS = 250_000
+
+
+class Layer(NamedTuple):
+    """A folder of rows with distinct keys, in buckets by the hash of the first key. Their number is a power of two."""
+
+    name: str
+    n_rows: int
+    n_buckets: int
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A keyed table in buckets by the hash of its first key. An upsert reads and rewrites only those that it touches.
+    """A keyed table as a stack of layers: a base, and deltas that override it on reading.
 
-    Each version writes its buckets into a new folder, and then a manifest that names the newest version of every
-    bucket. Nothing stored is ever modified, so a stop at any point leaves the table complete as of the last upsert.
-    Folders that the newest manifest does not name may be expired.
+    An upsert looks its keys up in their own buckets only, and writes just the changed rows as a new layer. Compaction
+    merges layers into one with a bucket for every ``bucket_rows``, so buckets split in two as the table grows.
 
-    ``n_buckets`` counts when the table is created, and defaults to the session's number of shuffle partitions.
+    Every step writes a new folder and then a manifest of the layers. Nothing stored is ever modified, so a stop at
+    any point leaves the table complete as of the last upsert. Keys are never null.
     """
 
     store: TableStore
     keys: tuple[str, ...]
     options: Mapping[str, str] = field(default_factory=dict)
-    n_buckets: int | None = None
+    bucket_rows: int = BUCKET_ROWS
 
     def next_version(self) -> int:
         """The lowest version that has not been committed; 0 for a table that does not exist yet."""
-        return max(map(int, self.store.child("manifests").names()), default=-1) + 1
+        return self._last_commit()[0] + 1
+
+    def layers(self) -> list[Layer]:
+        """The current layers, oldest first."""
+        version, step = self._last_commit()
+        if version < 0:
+            return []
+        listing = collect_small(self.store.read(f"manifests/{version}-{step}"), "the layers").sort_values("place")
+        return [Layer(*layer) for _, *layer in listing.itertuples(index=False)]
 
     def read(self) -> DataFrame | None:
         """The current rows, or None if nothing has been written."""
-        manifest = self._manifest()
-        return self._buckets(manifest, range(len(manifest))) if manifest else None
+        layers = self.layers()
+        return self._merged(layers) if layers else None
 
     def upsert(self, version: int, touched: DataFrame, changes: Callable[[DataFrame | None], DataFrame]) -> None:
-        """Insert or replace the rows that ``changes`` derives from the current ones.
+        """Insert or replace the rows that ``changes`` derives from the current ones, and compact if that is due.
 
-        ``touched`` holds every value of the first key that may change, and ``changes`` is given the rows that share a
-        bucket with those. A version that has already been committed is skipped, which makes replays harmless.
+        ``touched`` holds every value of the first key that may change, and ``changes`` is given the rows that have
+        one of them. A version that has already been committed is skipped, which makes replays harmless.
         """
         if version < self.next_version():
             return
-        spark, manifest = self.store.spark, self._manifest()
-        n_buckets = len(manifest) or self.n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        bucket = F.pmod(F.xxhash64(self.keys[0]), F.lit(n_buckets)).alias("bucket")
-        if manifest:
-            stored = self._buckets(manifest, collect_small(touched.select(bucket).distinct(), "the buckets")["bucket"])
-            changed = self.store.write(f"changes/{version}", changes(stored), **self.options)
-            rows = changed.unionByName(stored.join(changed.select(*self.keys), list(self.keys), "left_anti"))
-        else:
-            rows, manifest = changes(None), [_EMPTY] * n_buckets
+        layers, name = self.layers(), f"{version}-0"
+        with cached(touched.select(self.keys[0]).distinct()) as keys:
+            delta = self._write(name, changes(self._look_up(layers, keys) if layers else None), keys.count())
+        layers += [delta] if delta.n_rows or not layers else []
+        self._commit(name, layers)
+        for place, layer in enumerate(layers[:-1]):
+            if sum(newer.n_rows for newer in layers[place + 1 :]) >= COMPACTION_SHARE * layer.n_rows:
+                return self.compact(place)
+
+    def compact(self, first: int = 0) -> None:
+        """Merge the layers from ``first`` on into one. A table of one layer is read without a join."""
+        layers, (version, step) = self.layers(), self._last_commit()
+        if len(merged := layers[first:]) > 1:
+            name, n_rows = f"{version}-{step + 1}", sum(layer.n_rows for layer in merged)
+            self._commit(name, [*layers[:first], self._write(name, self._merged(merged), n_rows)])
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders of layers that compaction has replaced, which may be expired once their readers are done."""
+        committed, current = self.store.child("manifests").names(), {layer.name for layer in self.layers()}
+        return [self.store.path(f"rows/{name}") for name in committed if name not in current]
+
+    def _last_commit(self) -> tuple[int, ...]:
+        names = self.store.child("manifests").names()
+        if not all("-" in name for name in names):
+            raise ValueError(f"the table in {self.store.root} has no layers; build it again in a new folder")
+        return max((tuple(map(int, name.split("-"))) for name in names), default=(-1, 0))
+
+    def _commit(self, name: str, layers: Sequence[Layer]) -> None:
+        rows = [(place, *layer) for place, layer in enumerate(layers)]
+        listing = local_table(self.store.spark, rows, "place int, name string, n_rows bigint, n_buckets int")
+        self.store.write(f"manifests/{name}", listing.coalesce(1))
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(n_buckets)).alias("bucket")
+
+    def _write(self, name: str, rows: DataFrame, expected_rows: int) -> Layer:
+        n_buckets = 1 << (max(expected_rows - 1, 0) // self.bucket_rows).bit_length()
+        if not self.store.has("columns"):
             self.store.write("columns", rows.limit(0))
-
-        folder = f"rows/{version}"
-        self.store.write(folder, rows.select("*", bucket).hint("rebalance", "bucket"), ["bucket"], **self.options)
-        for written in self.store.partitions(folder, "bucket"):
-            manifest[int(written)] = version
-        listing = local_table(spark, enumerate(manifest), "bucket int, version bigint")
-        self.store.write(f"manifests/{version}", listing.coalesce(1))
-
-    def _manifest(self) -> list[int]:
-        """The version that holds each bucket; no buckets before the first upsert."""
-        if not (version := self.next_version()):
-            return []
-        listing = collect_small(self.store.read(f"manifests/{version - 1}"), "the buckets")
-        return listing.sort_values("bucket")["version"].tolist()
-
-    def _buckets(self, manifest: list[int], buckets: Iterable[int]) -> DataFrame:
-        filled = [bucket for bucket in buckets if manifest[bucket] != _EMPTY]
-        paths = [self.store.path(f"rows/{manifest[bucket]}/bucket={bucket}") for bucket in filled]
+        bucketed = rows.select("*", self._bucket(n_buckets)).hint("rebalance", "bucket")
+        return Layer(name, self.store.write(f"rows/{name}", bucketed, ["bucket"], **self.options).count(), n_buckets)
+
+    def _scan(self, layer: Layer, hashes: Iterable[int] | None) -> DataFrame:
+        buckets = set(map(int, self.store.partitions(f"rows/{layer.name}", "bucket")))
+        if hashes is not None:
+            buckets &= {value % layer.n_buckets for value in hashes}
+        paths = [self.store.path(f"rows/{layer.name}/bucket={bucket}") for bucket in sorted(buckets)]
         return self.store.spark.read.parquet(*paths) if paths else self.store.read("columns")
+
+    def _merged(self, layers: Sequence[Layer], hashes: Iterable[int] | None = None) -> DataFrame:
+        """Each key's newest row. Only the deltas' keys are gathered, and the base stays in place if they are few."""
+        scans = [self._scan(layer, hashes) for layer in layers]
+        if len(scans) == 1:
+            return scans[0]
+        scans = [scan.withColumn("_layer", F.lit(place)) for place, scan in enumerate(scans)]
+        overriding = reduce(DataFrame.union, (scan.select(*self.keys, "_layer") for scan in scans[1:]))
+        newest = overriding.groupBy(*self.keys).agg(F.max("_layer").alias("_newest"))
+        rows = join_lookup(reduce(DataFrame.unionByName, scans), newest, self.keys, "left")
+        return rows.where("_layer = coalesce(_newest, 0)").drop("_layer", "_newest")
+
+    def _look_up(self, layers: Sequence[Layer], keys: DataFrame) -> DataFrame:
+        finest = self._bucket(max(layer.n_buckets for layer in layers))
+        hashes = collect_small(keys.select(finest).distinct(), "the buckets")["bucket"].tolist()
+        return join_lookup(self._merged(layers, hashes), keys, self.keys[:1], "left_semi")

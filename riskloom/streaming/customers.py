@@ -26,6 +26,9 @@ __all__ = ["stream_latest_statement", "stream_history_features", "stream_score_l
 _RECENT_FORMULAS = formulas.difference() | {"mean_last_3m": formulas.period_means()["mean_last_3m"]}
 _RECENT_DEPTH = max(formula.depth for formula in _RECENT_FORMULAS.values())
 
+# A customer's summaries take some 25 kB.
+_HISTORIES_PER_BUCKET = 10_000
+
 
 def stream_latest_statement(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
@@ -92,6 +95,7 @@ def stream_history_features(
         TableStore.at(spark, out_dir).child("streams/history_features"),
         panel.keys,
         partial(_updated_histories, panel),
+        bucket_rows=_HISTORIES_PER_BUCKET,
     )
     return table.select("customer_id", F.inline("features")).select(
         "customer_id",

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from riskloom.runtime import cached
 from riskloom.sources.store import TableStore
-from riskloom.sources.upsert import UpsertTable
+from riskloom.sources.upsert import BUCKET_ROWS, UpsertTable
 
 FILES_PER_BATCH = 1_000
 
@@ -62,13 +62,14 @@ def maintain_table(
     keys: Sequence[str],
     changes: Callable[[DataFrame, DataFrame | None], DataFrame],
     output_mode: str = "append",
+    bucket_rows: int = BUCKET_ROWS,
 ) -> DataFrame:
     """Upsert ``changes(batch, stored rows)`` into a keyed table after every batch, and return that table.
 
     The batch number is the table's version, so a batch that is replayed after a stop is applied only once.
-    The batch has the first key, and the stored rows are those of the buckets that its values fall in.
+    The batch has the first key, and the stored rows are those that share one of its values.
     """
-    table = UpsertTable(store.child("table"), tuple(keys))
+    table = UpsertTable(store.child("table"), tuple(keys), bucket_rows=bucket_rows)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id < table.next_version():
