@@ -71,6 +71,11 @@ class TableStore:
             raise ValueError(f"{name!r} does not name a place inside {self.root}")
         return f"{self.root}/{name}"
 
+    def location(self, name: str) -> str:
+        """``path`` with its file system and from its root, as a catalog wants it."""
+        file_system, path = _located(self.spark, self.path(name))
+        return file_system.makeQualified(path).toString()
+
     def child(self, name: str) -> TableStore:
         """The store in a sub-folder."""
         return TableStore(self.spark, self.path(name))
@@ -84,6 +89,10 @@ class TableStore:
         file_system, path = _located(self.spark, self.path(f"{name}/_FROM_{stamp}"))
         file_system.create(path).close()
 
+    def marks(self, name: str) -> list[str]:
+        """The stamps that a table is marked with."""
+        return [marker.getName().removeprefix("_FROM_") for marker in _glob(self.spark, self.path(f"{name}/_FROM_*"))]
+
     def partitions(self, name: str, column: str) -> list[str]:
         """The values of ``column`` for which a table that is partitioned by it has a folder."""
         return [folder.getName().partition("=")[2] for folder in _glob(self.spark, self.path(f"{name}/{column}=*"))]
