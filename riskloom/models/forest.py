@@ -80,7 +80,8 @@ class Forest:
             digest.update(array.tobytes())
         return digest.hexdigest()
 
-    def _step(self, nodes: np.ndarray, x: np.ndarray) -> np.ndarray:
+    def step(self, nodes: np.ndarray, x: np.ndarray) -> np.ndarray:
+        """The child to which each of these nodes sends its value."""
         if self.infinity_as is not None:
             x = np.where(np.isinf(x), self.infinity_as, x)
         return self.children[nodes, (x >= self.threshold[nodes]) + 2 * np.isnan(x)]
@@ -99,7 +100,7 @@ class Forest:
         n_trees = len(self.roots)
 
         def route(walks: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-            return self._step(nodes, values[walks // n_trees, self.column[nodes]])
+            return self.step(nodes, values[walks // n_trees, self.column[nodes]])
 
         return self._descend(np.tile(self.roots, len(values)), route).reshape(len(values), n_trees)
 
@@ -118,7 +119,7 @@ class Forest:
 
         def own_route(walks: np.ndarray, nodes: np.ndarray) -> np.ndarray:
             cells = walks // n_trees, self.column[nodes]
-            own, other = self._step(nodes, values[cells]), self._step(nodes, donors[cells])
+            own, other = self.step(nodes, values[cells]), self.step(nodes, donors[cells])
             detours.append(np.stack([walks, cells[1], other])[:, own != other])
             return own
 
@@ -130,7 +131,7 @@ class Forest:
 
         def swapped_route(walks: np.ndarray, nodes: np.ndarray) -> np.ndarray:
             cells = rows[walks], self.column[nodes]
-            return self._step(nodes, np.where(cells[1] == swapped[walks], donors[cells], values[cells]))
+            return self.step(nodes, np.where(cells[1] == swapped[walks], donors[cells], values[cells]))
 
         changes = self._descend(starts, swapped_route) - own_leaves[origins]
         return np.bincount(rows * width + swapped, changes, minlength=values.size).reshape(values.shape)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.models.forest import load_forests, staged_log_loss
 from riskloom.models.scorecard import ALGORITHM, load_scorecards
 from riskloom.models.scoring import FoldModel, features_of, score, score_blend
+from riskloom.models.shapley import explain
 from riskloom.operators.blending import STANDARD_BLEND, Member, rows_of_members
 from riskloom.operators.feature_table import FeatureTable
 from riskloom.operators.history import history_table, latest_table, resolve_features
@@ -24,6 +25,7 @@ __all__ = [
     "score_saved_scorecard_history",
     "score_saved_scorecard_latest",
     "score_saved_blend",
+    "explain_predictions",
     "loss_by_round",
 ]
 
@@ -86,6 +88,21 @@ def score_saved_blend(
     return write_predictions(TableStore.at(spark, out_dir), "predictions/blend", blended)
 
 
+def explain_predictions(
+    spark: SparkSession, data_dir: str, *, members: Sequence[tuple[str, int, float]] = STANDARD_BLEND
+) -> DataFrame:
+    """Split each test customer's log-odds under each saved blend member into exact Shapley values per feature.
+
+    All train customers, labelled or not, are the background against which a feature counts as unknown. A blend with
+    several folds of one algorithm also gets a ``fold`` column.
+    """
+    inputs = Inputs(spark, data_dir)
+    models, _ = saved_members(inputs, members)
+    test, train = (history_table(inputs.panel(split), features_of(models)) for split in ("test", "train"))
+    explained = explain(test, train, models)
+    return explained.drop("fold") if len({model.algorithm for model in models}) == len(models) else explained
+
+
 def loss_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each saved tree model's held-out log loss tree by tree, and mark the tree at which to stop."""
     inputs = Inputs(spark, data_dir)

@@ -7,15 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.models.calibration import calibrate, fit_calibration
 from riskloom.operators import blending
 from riskloom.operators.blending import STANDARD_BLEND, Member
+from riskloom.operators.metrics import labelled_scores
 from riskloom.plans.evaluation import cv_summary
 from riskloom.runtime import materialize, run_together
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.predictions import accepted_predictions, parse_lines, with_status, write_predictions
 from riskloom.sources.store import TableStore
 
-__all__ = ["ingest_submissions", "blend_submissions", "best_fold_blend", "fold_average_submission"]
+__all__ = [
+    "ingest_submissions",
+    "blend_submissions",
+    "best_fold_blend",
+    "fold_average_submission",
+    "calibrate_predictions",
+]
 
 _FILE = ("algorithm", "fold")
 
@@ -84,3 +92,17 @@ def fold_average_submission(spark: SparkSession, data_dir: str, out_dir: str | N
     averages = materialize(blending.average_folds(accepted))
     write_predictions(TableStore.at(spark, out_dir), "fold_averages", averages, ["algorithm"])
     return averages
+
+
+def calibrate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn every accepted test score into a default probability for the whole portfolio.
+
+    Each algorithm's curve is learned from its out-of-fold scores, with the sampling of payers undone.
+    """
+    inputs = Inputs(spark, data_dir)
+    curves, accepted = run_together(
+        spark,
+        lambda: fit_calibration(labelled_scores(inputs.table("validation_scores"), inputs.labels())),
+        lambda: materialize(accepted_predictions(parse_lines(inputs.submission_lines()))),
+    )
+    return calibrate(accepted.select(*_FILE, "customer_id", "prediction"), curves)
