@@ -37,6 +37,25 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, pa.array(matrix.ravel()))
 
 
+def rounded(values: np.ndarray, places: int) -> np.ndarray:
+    """``round_decimals`` on an array."""
+    scale = 10.0**places
+    with np.errstate(over="ignore"):
+        scaled = np.abs(values) * scale
+    return np.where(scaled < 2.0**52, np.sign(values) * np.floor(scaled + 0.5) / scale + 0.0, values)
+
+
+def before_rounding(edges: np.ndarray, places: int) -> np.ndarray:
+    """For each finite edge, the lowest number that is ``rounded`` to it or above, found by bisection."""
+    finite, reach = np.where(np.isfinite(edges), edges, 0), 2 * 10.0**-places
+    below, reaching = np.nextafter(finite - reach, -np.inf), finite + reach
+    for _ in range(np.finfo(float).bits):
+        middle = below + (reaching - below) / 2
+        reaches = rounded(middle, places) >= finite
+        below, reaching = np.where(reaches, below, middle), np.where(reaches, middle, reaching)
+    return np.where(np.isfinite(edges), reaching, edges)
+
+
 def map_columns(
     rows: DataFrame,
     consumed: Sequence[str],

@@ -1,13 +1,14 @@
 """Supervised binning, weight of evidence (WoE) and information value (IV).
 
-All features, and all folds of a cross-validation, are binned by the same few jobs: find equal-frequency cuts,
-count the classes in the fine bins between them, and merge those. Results carry a ``fold`` column that names the
+All features, and all folds of a cross-validation, are binned by the same few jobs: find candidate cuts, count
+the classes in the fine bins between them, and merge those. Results carry a ``fold`` column that names the
 fit, which is ``ALL_CUSTOMERS`` unless folds were asked for.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -15,13 +16,15 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.arithmetic import round_decimals
 from riskloom.functions.arrays import constant_array, name_at
-from riskloom.operators.bin_merge import TRENDS, best_merges
+from riskloom.operators.bin_merge import TIE, TRENDS, best_merges
 from riskloom.operators.feature_table import FeatureTable
-from riskloom.operators.quantiles import ALL_CUSTOMERS, band_counts, exact_cuts, sketched_cuts
+from riskloom.operators.quantiles import ALL_CUSTOMERS, band_counts, exact_cuts, fit_of, sample_of
+from riskloom.operators.tree_cuts import tree_cuts
 
 MISSING_BIN = -1
 UNKNOWN_BIN = -2
 
+PREBINS = ("quantile", "tree", "both")
 N_FINE_BINS = 20
 MIN_BIN_SHARE = 0.05
 MIN_INFORMATION_VALUE = 0.02
@@ -34,26 +37,46 @@ BIN_COUNTS = ("n_customers", "n_events", "n_non_events", "event_rate", "woe", "i
 _FIT = ("fold", "feature")
 
 
+@dataclass(frozen=True)
+class CutRule:
+    """Where bins may be cut: at a ``'quantile'``, at the splits of a decision ``'tree'`` on the target, or at ``'both'``.
+
+    Cuts are found among all customers, unless ``sample_rows`` asks for a repeatable sample of about that size.
+    """
+
+    prebins: str = "quantile"
+    sample_rows: int | None = None
+
+    def __post_init__(self):
+        if self.prebins not in PREBINS:
+            raise ValueError(f"unknown pre-bins {self.prebins!r}; choose from {', '.join(PREBINS)}")
+        if self.sample_rows is not None and self.sample_rows < 1:
+            raise ValueError("a sample needs at least one customer")
+
+    def cuts(self, table: FeatureTable, folds: Sequence[int]) -> np.ndarray:
+        """The ascending cuts by fit and feature, filled up with NaN."""
+        table, found = table if self.sample_rows is None else sample_of(table, self.sample_rows).checkpoint(), []
+        if self.prebins != "tree":
+            found.append(exact_cuts(table, N_FINE_BINS, folds))
+        if self.prebins != "quantile":
+            found.append([tree_cuts(fit_of(table, fold), MIN_BIN_SHARE) for fold in folds])
+        return np.sort(np.concatenate(found, axis=2))
+
+
 def fine_bins(
     table: FeatureTable,
     categorical: Collection[str] = (),
     folds: Sequence[int] = (ALL_CUSTOMERS,),
-    n_bins: int = N_FINE_BINS,
+    rule: CutRule = CutRule(),
 ) -> DataFrame:
-    """Class counts in bins of nearly equal frequency, or per code for the ``categorical`` features.
+    """Class counts between the cuts of the ``rule``, or per code for the ``categorical`` features.
 
     ``table`` has one row per ``customer_id`` with ``target``; it is read several times, so checkpoint it. The fit
     of each of the ``folds`` leaves out the customers whose ``fold`` column equals it. Returns one row per fit,
     feature and non-empty bin with the ``lowest`` value that it admits, which is null for the bin of missing values.
-    Equal values are never separated, cut points are finite values, and the infinities fall into the outer bins.
-    Cuts come from a repeatable sketch, and the counts between them are exact.
+    Equal values are never separated, and infinities fall into the outer bins. The counts always cover all customers.
     """
-    return _count_bins(table, categorical, folds, sketched_cuts(table, n_bins, folds))
-
-
-def exact_fine_bins(table: FeatureTable, categorical: Collection[str] = (), n_bins: int = N_FINE_BINS) -> DataFrame:
-    """``fine_bins`` over all customers with exact cuts, which takes two more passes over a large table."""
-    return _count_bins(table, categorical, (ALL_CUSTOMERS,), exact_cuts(table, n_bins))
+    return _count_bins(table, categorical, folds, rule.cuts(table, folds))
 
 
 def _count_bins(table: FeatureTable, categorical: Collection[str], folds: Sequence[int], cuts: np.ndarray) -> DataFrame:
@@ -126,14 +149,18 @@ def _search_merges(fine: DataFrame, min_share: float) -> DataFrame:
     return best_merges(features.withColumns(counts), min_share)
 
 
-def merge_fine_bins(fine: DataFrame, min_share: float = MIN_BIN_SHARE) -> DataFrame:
+def merge_fine_bins(
+    fine: DataFrame, min_share: float = MIN_BIN_SHARE, turn_advantage: float = TURN_ADVANTAGE
+) -> DataFrame:
     """Give neighbouring fine bins a common ``bin_no`` so that IV is highest under a simple risk trend.
 
-    Codes are lined up by event rate. Intervals follow a monotone trend unless one turn is clearly better.
+    Codes are lined up by event rate, and ``prebin_no`` is a fine bin's place in line. Intervals follow a monotone
+    trend unless one turn is ``turn_advantage`` times better. Ties go to the fewest bins, then to the earliest cuts.
     Every bin holds both classes and ``min_share`` of the customers; if that is impossible there is one bin.
     """
-    score = F.expr(f"transform(trend_iv, (iv, i) -> nanvl(iv, 0) / IF(i < 2, 1D, {TURN_ADVANTAGE}D))")
-    starts = F.element_at("trend_starts", F.array_position(score, F.array_max(score)).cast("int"))
+    score = F.expr(f"transform(trend_iv, (iv, i) -> nanvl(iv, 0) / IF(i < 2, 1D, {turn_advantage}D))")
+    tied = F.filter("trend_starts", lambda _, trend: score[trend] >= F.array_max(score) - TIE)
+    starts = F.array_min(F.transform(tied, lambda runs: F.struct(F.size(runs), runs.alias("runs"))))["runs"]
     run = F.expr("size(filter(starts, start -> start BETWEEN 1 AND place))")
     return (
         _search_merges(fine, min_share)
@@ -145,6 +172,7 @@ def merge_fine_bins(fine: DataFrame, min_share: float = MIN_BIN_SHARE) -> DataFr
             "member.lowest",
             "member.n_events",
             "member.n_non_events",
+            F.when(F.col("member.is_missing"), MISSING_BIN).otherwise(F.col("place")).alias("prebin_no"),
             F.when(F.col("member.is_missing"), MISSING_BIN).otherwise(run).alias("bin_no"),
         )
     )
@@ -185,10 +213,13 @@ def bin_table(numbered: DataFrame) -> DataFrame:
 
 
 def learn_bins(
-    table: FeatureTable, categorical: Collection[str] = (), folds: Sequence[int] = (ALL_CUSTOMERS,)
+    table: FeatureTable,
+    categorical: Collection[str] = (),
+    folds: Sequence[int] = (ALL_CUSTOMERS,),
+    rule: CutRule = CutRule(),
 ) -> DataFrame:
     """The bin table of target-aware bins for every feature of a labelled table."""
-    return bin_table(merge_fine_bins(fine_bins(table, categorical, folds)))
+    return bin_table(merge_fine_bins(fine_bins(table, categorical, folds, rule)))
 
 
 def information_values(bins: DataFrame, threshold: float = MIN_INFORMATION_VALUE) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.arithmetic import replace_infinity
 from riskloom.functions.arrays import constant_array, pack, pick, quote, unpacked
-from riskloom.functions.vectorized import as_matrix, map_columns
+from riskloom.functions.vectorized import as_lists, as_matrix, map_columns, rounded
 from riskloom.runtime import checkpoint
 from riskloom.schema import SchemaError
 
@@ -84,6 +84,14 @@ class FeatureTable:
         cleaned = F.transform("values", lambda value: replace_infinity(value, packed))
         return self.with_rows(self.rows.withColumn("values", cleaned))
 
+    def rounded(self, places: int) -> FeatureTable:
+        """Round every value, so that noise in the last bits never separates equal ones."""
+
+        def compute(batch: pa.RecordBatch) -> list[pa.Array]:
+            return [as_lists(rounded(as_matrix(batch["values"]), places))]
+
+        return self.with_rows(map_columns(self.rows, ["values"], "values array<double>", compute))
+
     def cells(self) -> DataFrame:
         """One row per input row and feature, with the feature's ``slot`` and its value ``x``."""
         # The outer form keeps the optimizer from computing the array a second time to filter out empty ones.

@@ -34,6 +34,17 @@ BRACKETS = 256
 _SKETCH_COLUMNS = 128
 
 
+def sample_of(table: FeatureTable, n_customers: int) -> FeatureTable:
+    """About so many customers, by their smallest id hashes; all of a table that has no more."""
+    share = n_customers / max(table.rows.count(), 1)
+    return table.with_rows(table.rows.where(F.shiftrightunsigned(F.xxhash64("customer_id"), 11) < share * 2.0**53))
+
+
+def fit_of(table: FeatureTable, fold: int) -> FeatureTable:
+    """The customers that one fit sees."""
+    return table if fold == ALL_CUSTOMERS else table.with_rows(table.rows.where(F.col("fold") != fold))
+
+
 def sketched_cuts(
     table: FeatureTable, n_bins: int, folds: Sequence[int] = (ALL_CUSTOMERS,), sample_rows: int | None = None
 ) -> np.ndarray:
@@ -50,8 +61,7 @@ def sketched_cuts(
 
     cuts = np.full((len(table.types), len(folds), n_bins - 1), np.nan)
     if table.types:
-        share = (sample_rows or SKETCH_ROWS) / max(table.rows.count(), 1)
-        kept = _with_fold(table.rows).where(F.shiftrightunsigned(F.xxhash64("customer_id"), 11) < share * 2.0**53)
+        kept = _with_fold(sample_of(table, sample_rows or SKETCH_ROWS).rows)
         columns = kept.withColumn("first", F.expr(f"explode(sequence(0, {len(table.types) - 1}, {_SKETCH_COLUMNS}))"))
         columns = columns.selectExpr("fold", "first", f"slice(values, first + 1, {_SKETCH_COLUMNS}) AS values")
         found = columns.groupBy("first").applyInArrow(cuts_of_columns, "slot bigint, cuts array<double>")
@@ -60,14 +70,18 @@ def sketched_cuts(
     return cuts.transpose(1, 0, 2)
 
 
-def exact_cuts(table: FeatureTable, n_bins: int) -> np.ndarray:
-    """The exact cuts among all customers, as one fit.
+def exact_cuts(table: FeatureTable, n_bins: int, folds: Sequence[int] = (ALL_CUSTOMERS,)) -> np.ndarray:
+    """The exact cuts among all customers of each fit.
 
     The sketch divides each feature into brackets, and counting them tells which ones hold a cut. Only the distinct
     values in those are ranked; every other bracket takes part as a single row.
     """
     if not table.types or table.rows.count() <= SKETCH_ROWS:
-        return sketched_cuts(table, n_bins)
+        return sketched_cuts(table, n_bins, folds)
+    return np.vstack([_cuts_by_brackets(fit_of(table, fold), n_bins) for fold in folds])
+
+
+def _cuts_by_brackets(table: FeatureTable, n_bins: int) -> np.ndarray:
     edges = sketched_cuts(table, BRACKETS)
     counts = band_counts(table, edges, finite_only=True).where(F.col("band") != MISSING_BAND)
     in_order = Window.partitionBy("slot").orderBy("band")

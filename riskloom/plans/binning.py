@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.arithmetic import round_decimals
 from riskloom.functions.arrays import name_at
 from riskloom.models.bins import BinLookup, apply_bins, bin_label, bin_numbers, bin_starts
 from riskloom.operators import binning
-from riskloom.operators.binning import BIN_COUNTS, MIN_INFORMATION_VALUE, MISSING_BIN
+from riskloom.operators.binning import BIN_COUNTS, MIN_INFORMATION_VALUE, MISSING_BIN, CutRule
 from riskloom.operators.columns import for_each_split
 from riskloom.operators.feature_table import FeatureTable
 from riskloom.operators.history import code_features, history_table, latest_table
@@ -43,19 +42,30 @@ def _latest_numeric(spark: SparkSession, data_dir: str) -> FeatureTable:
 
 def quantile_binning_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default rate, WoE and IV in up to 20 equal-frequency bins of each numeric feature's latest value."""
-    fine = binning.exact_fine_bins(_latest_numeric(spark, data_dir))
+    fine = binning.fine_bins(_latest_numeric(spark, data_dir))
     return binning.bin_table(binning.number_fine_bins(fine)).select(*_INTERVAL_TABLE)
 
 
-def bin_numeric(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Learn and store target-aware intervals for each numeric feature's latest value, and return them as stored."""
-    bins = binning.learn_bins(_latest_numeric(spark, data_dir))
+def bin_numeric(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    prebins: str = "both",
+    sample_rows: int | None = None,
+) -> DataFrame:
+    """Learn and store target-aware intervals for each numeric feature's latest value, and return them as stored.
+
+    ``prebins`` lets cuts lie at a 'quantile', at the splits of a decision 'tree' or at 'both'. They are found among all
+    labelled customers, or among about ``sample_rows``.
+    """
+    bins = binning.learn_bins(_latest_numeric(spark, data_dir), rule=CutRule(prebins, sample_rows))
     return TableStore.at(spark, out_dir).write("bins/latest_numeric", bins.drop("fold")).select(*_INTERVAL_TABLE)
 
 
 def optimal_bin_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per numeric feature and risk trend, the merge of equal-frequency bins with the highest IV."""
-    trends = binning.trend_table(binning.exact_fine_bins(_latest_numeric(spark, data_dir)))
+    trends = binning.trend_table(binning.fine_bins(_latest_numeric(spark, data_dir)))
     run_starts = F.array_join(F.col("run_starts").cast("array<string>"), ",")
     return trends.select("feature", "trend", "best_iv", run_starts.alias("run_starts"))
 
@@ -135,8 +145,7 @@ def select_by_iv(
     Values are first rounded to nine decimals, so that noise in the last bits never separates equal ones.
     """
     table = _labelled_histories(Inputs(spark, data_dir), features_dir)
-    rounded = table.rows.withColumn("values", F.transform("values", lambda x: round_decimals(x, 9)))
-    fine = binning.exact_fine_bins(table.with_rows(rounded).checkpoint(), code_features())
+    fine = binning.fine_bins(table.rounded(9).checkpoint(), code_features())
     return binning.information_values(binning.with_evidence(fine, ["fold", "feature"]), threshold).drop("fold")
 
 
@@ -146,11 +155,14 @@ def information_value(
     out_dir: str | None = None,
     *,
     threshold: float = MIN_INFORMATION_VALUE,
+    prebins: str = CutRule.prebins,
+    sample_rows: int | None = None,
     features_dir: str | None = None,
 ) -> DataFrame:
     """Rank all history features by the IV left in their learned bins, which is what a scorecard selects on.
 
-    The bins are fitted on all labelled customers and stored.
+    The bins are fitted on all labelled customers, with the options of ``bin_numeric``, and stored.
     """
-    bins = binning.learn_bins(_labelled_histories(Inputs(spark, data_dir), features_dir).checkpoint(), code_features())
+    table = _labelled_histories(Inputs(spark, data_dir), features_dir).checkpoint()
+    bins = binning.learn_bins(table, code_features(), rule=CutRule(prebins, sample_rows))
     return binning.information_values(TableStore.at(spark, out_dir).write("bins/history", bins), threshold).drop("fold")

@@ -102,11 +102,12 @@ def test_learned_intervals_keep_their_promises(spark, portfolio, latest):
     assert (bins.groupby("feature")["iv"].sum()[monotone.index] >= monotone - 1e-12).all()
 
 
-def test_sketched_bins_keep_95_percent_of_the_best_monotone_information(spark, larger_tables, monkeypatch):
+def test_exact_and_sampled_bins_keep_95_percent_of_the_best_monotone_information(spark, larger_tables):
     trends = frame(jobs.optimal_bin_trends(spark, larger_tables))
     best = trends.query("trend in ('ascending', 'descending')").groupby("feature")["best_iv"].max().sum()
-    monkeypatch.setattr(quantiles, "SKETCH_ROWS", 250)
-    assert frame(jobs.bin_numeric(spark, larger_tables))["iv"].sum() >= 0.95 * best
+    rules = {}, {"prebins": "tree"}, {"prebins": "quantile", "sample_rows": 250}
+    exact, *others = (frame(jobs.bin_numeric(spark, larger_tables, **rule))["iv"].sum() for rule in rules)
+    assert exact > max(others) and min(others) >= 0.95 * best
 
 
 def test_exact_cuts_of_odd_columns_through_brackets(spark, as_if_large):
