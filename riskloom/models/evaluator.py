@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,17 +15,23 @@ from riskloom.operators.metrics import rank_metric
 
 
 class RankMetricEvaluator(Evaluator):
-    """Judges the output of any MLlib classifier, for example in a ``CrossValidator``; NaN if a class is absent."""
+    """Judges the output of any MLlib classifier, for example in a ``CrossValidator``; NaN if a class is absent.
+
+    ``probability`` is a vector with an entry per class, or any number that rises with the risk. ``key`` breaks ties.
+    """
 
     def __init__(self, label: str = "target", probability: str = "probability", key: str = "customer_id"):
         super().__init__()
         self._label, self._probability, self._key = label, probability, key
 
+    def evaluate_each(self, dataset: DataFrame, groups: Sequence[str]) -> DataFrame:
+        """The ``metric`` of each combination of the ``groups`` columns, so that all models of a search share one job."""
+        is_vector = isinstance(dataset.schema[self._probability].dataType, VectorUDT)
+        risk = vector_to_array(F.col(self._probability))[1] if is_vector else F.col(self._probability)
+        key, target = F.col(self._key).alias("customer_id"), F.col(self._label).cast("int").alias("target")
+        scores = dataset.select(*groups, key, target, risk.alias("prediction"))
+        return rank_metric(scores, groups).select(*groups, "metric")
+
     def _evaluate(self, dataset: DataFrame) -> float:
-        scores = dataset.select(
-            F.col(self._key).alias("customer_id"),
-            F.col(self._label).cast("int").alias("target"),
-            vector_to_array(F.col(self._probability))[1].alias("prediction"),
-        )
-        metric = rank_metric(scores).first().metric
+        metric = self.evaluate_each(dataset, []).first().metric
         return math.nan if metric is None else metric
