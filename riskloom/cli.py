@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.plans import (
     binning,
+    blocks,
     boosting,
     datasets,
     end_to_end,
@@ -20,6 +21,7 @@ from riskloom.plans import (
     importance,
     monitoring,
     profile,
+    release,
     scorecards,
     scoring,
     submissions,
@@ -31,8 +33,10 @@ _JOB_MODULES = (
     datasets,
     profile,
     features,
+    blocks,
     binning,
     scorecards,
+    release,
     boosting,
     scoring,
     importance,
