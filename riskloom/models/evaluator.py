@@ -25,7 +25,7 @@ class RankMetricEvaluator(Evaluator):
         self._label, self._probability, self._key = label, probability, key
 
     def evaluate_each(self, dataset: DataFrame, groups: Sequence[str]) -> DataFrame:
-        """The ``metric`` of each combination of the ``groups`` columns, so that all models of a search share one job."""
+        """The ``metric`` of each combination of the ``groups`` columns, so that a whole search takes one job."""
         is_vector = isinstance(dataset.schema[self._probability].dataType, VectorUDT)
         risk = vector_to_array(F.col(self._probability))[1] if is_vector else F.col(self._probability)
         key, target = F.col(self._key).alias("customer_id"), F.col(self._label).cast("int").alias("target")

@@ -80,7 +80,8 @@ class _ForestGame:
     def _unknown(self) -> np.ndarray:
         weights, size = (self.means[:, None] * self._is_step).ravel(), len(self._model.column)
         taking, tested = (np.bincount(nodes.ravel(), weights, size)[nodes] for nodes in (self._taken, self._tested))
-        return self._by_feature(np.divide(taking, tested, out=np.full(taking.shape, 0.5), where=tested > 0), slice(None))
+        shares = np.divide(taking, tested, out=np.full(taking.shape, 0.5), where=tested > 0)
+        return self._by_feature(shares, slice(None))
 
     def sums(self, values: np.ndarray) -> np.ndarray:
         arrivals = np.zeros(len(self._values))
@@ -110,7 +111,7 @@ def explain(table: FeatureTable, background: FeatureTable, models: Sequence[Fore
     The base value and a row's contributions add up to its log-odds. No row is shuffled.
     """
     games = [_ForestGame(model) if isinstance(model, Forest) else _ScorecardGame(model) for model in models]
-    seen, shown = ([np.array(rows.slots(model.features), dtype=int) for model in models] for rows in (background, table))
+    seen, shown = ([np.array(rows.slots(model.features), int) for model in models] for rows in (background, table))
     ends = np.cumsum([1, *(len(game.means) for game in games)])
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

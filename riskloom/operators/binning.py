@@ -39,7 +39,7 @@ _FIT = ("fold", "feature")
 
 @dataclass(frozen=True)
 class CutRule:
-    """Where bins may be cut: at a ``'quantile'``, at the splits of a decision ``'tree'`` on the target, or at ``'both'``.
+    """Where bins may be cut: at a 'quantile', at the splits of a decision 'tree' on the target, or at 'both'.
 
     Cuts are found among all customers, unless ``sample_rows`` asks for a repeatable sample of about that size.
     """

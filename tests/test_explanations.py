@@ -72,7 +72,7 @@ def test_tree_contributions_equal_the_definition(spark, n_background, monkeypatc
     for found in explained:
         row, others = values[found.customer_id], set(FEATURES) - {found.feature}
         subsets = [known for size in range(4) for known in combinations(others, size)]
-        gains = [(worth(row, *known, found.feature) - worth(row, *known)) / math.comb(3, len(known)) for known in subsets]
+        gains = [(worth(row, *some, found.feature) - worth(row, *some)) / math.comb(3, len(some)) for some in subsets]
         assert (found.contribution, found.base_value) == pytest.approx((sum(gains) / 4, worth(row)), abs=1e-12)
 
 

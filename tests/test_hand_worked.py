@@ -9,7 +9,8 @@ import pytest
 
 from riskloom.cli import JOBS
 from riskloom.runtime import local_table
-from riskloom.schema import CATEGORICAL, TABLE_COLUMNS, ddl
+from riskloom.schema import CATEGORICAL, STATEMENT_COLUMNS, TABLE_COLUMNS, ddl
+from tests.helpers import altered
 
 A, B, C, D, E, F, X, Y = (digit * 64 for digit in "abcdef12")
 JAN, FEB, MAR, MAR_7, APR, MAY = (date(2023, *day) for day in [(1, 2), (2, 6), (3, 6), (3, 7), (4, 3), (5, 1)])
@@ -60,7 +61,10 @@ TABLES = {
         for scorecard, feature in (("latest", "p_2"), ("history", "p_2_last"))
         for interval, woe in (((0, -inf, 0.5), -1.0), ((1, 0.5, inf), 1.0))
     ],
-    "scorecard_weights": [("history", 3, "intercept", 0.5), ("history", 3, "p_2_last", -2.0)],
+    "scorecard_weights": [
+        *[("history", 3, "intercept", 0.5), ("history", 3, "p_2_last", -2.0)],
+        *[("latest", 3, "intercept", 0.0), ("latest", 3, "p_2", -log(3))],
+    ],
 }
 
 
@@ -131,6 +135,36 @@ CASES = [
         "feature information_value selected",
         [("b_38_first", log(2) / 2, True), ("p_2_last", 0, False), ("r_2_first", log(2) / 2, True)],
     ),
+    (
+        "quantile_binning_table",
+        "feature = 'p_2'",
+        "bin_no lower_edge upper_edge n_customers n_events",
+        [(-1, None, None, 1, 0), (0, None, 0.5, 1, 1), (1, 0.5, 0.75, 1, 1), (2, 0.75, None, 1, 0)],
+    ),
+    (
+        "join_feature_blocks",
+        f"customer_id IN ('{A}', '{E}', '{F}')",
+        "join_kind customer_id target n_diff s_2_count p_2_diff1",
+        [
+            *[("inner", A, 1, 2, 3, -0.25), ("outer", A, 1, 2, 3, -0.25)],
+            *[("outer", E, None, 0, 1, None), ("outer", F, 1, 0, None, None)],
+        ],
+    ),
+    (
+        "explain_predictions",
+        f"customer_id = '{X}'",
+        "algorithm feature contribution base_value",
+        [
+            *[("large_leaf", "p_2_last", 0.8, -0.2), ("large_leaf", "r_2_max", -1.6, -0.2)],
+            *[("logistic", "p_2_last", 2, 0.5), ("shallow", "p_2_last", 0.4, 0.1)],
+        ],
+    ),
+    (
+        "calibrate_predictions",
+        "algorithm <> 'shallow'",
+        "prediction default_probability",
+        [(0.25, 1 / 42), (0.5, 1 / 21), (0.75, 16 / 21), (1, 1)],
+    ),
     (
         "saved_binning_table",
         "true",
@@ -164,6 +198,34 @@ CASES = [
     ("score_saved_blend", "true", "*", [(X, blend(-1, 0.5, 2.5)), (Y, blend(1, -0.5, -1.5))]),
 ]
 
+STREAM_CASES = [
+    ("stream_latest_statement", "true", "*", [(X, 10, APR, 0.25, 2, 175), (Y, 12, MAY, 1, 3, 175)]),
+    (
+        "stream_history_features",
+        f"customer_id = '{Y}' AND feature IN ('p_2', 'r_2')",
+        "feature s_2_count x_mean x_std x_first x_diff1",
+        [("p_2", 2, 1, None, 1, None), ("r_2", 2, 1, 0, 1, 0)],
+    ),
+    (
+        "stream_score_latest",
+        "true",
+        "statement_id prediction is_current",
+        [(10, 0.75, True), (11, 0.5, False), (12, 0.25, True)],
+    ),
+    (
+        "stream_target_by_month",
+        "month(month_start) IN (1, 3)",
+        "target n_statements n_customers statement_share",
+        [(0, 1, 1, 1 / 3), (0, 2, 2, 2 / 3), (1, 1, 1, 1 / 3), (1, 2, 2, 2 / 3)],
+    ),
+    (
+        "stream_missing_monitor",
+        "feature = 'p_2'",
+        "n_statements n_missing train_share share_gap",
+        [(1, 0, 1 / 3, -1 / 3), (2, 1, 1 / 3, 1 / 6)],
+    ),
+]
+
 
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
@@ -177,7 +239,27 @@ def folder(spark, tmp_path_factory):
     return str(path)
 
 
+@pytest.fixture(scope="module")
+def declared_folder(spark, folder, tmp_path_factory):
+    """The same tables with all the statement columns that streams insist on."""
+
+    def widened(statements):
+        return local_table(spark, statements.to_pandas().reindex(columns=list(STATEMENT_COLUMNS)), layout).toArrow()
+
+    path, layout = tmp_path_factory.mktemp("declared") / "tables", ddl(STATEMENT_COLUMNS)
+    return altered(folder, path, train_statements=widened, test_statements=widened)
+
+
+def assert_gives(result, condition, columns, expected):
+    rows = sorted(result.where(condition).select(*columns.split()).collect())
+    assert [tuple(row) for row in rows] == [pytest.approx(row) for row in expected]
+
+
 @pytest.mark.parametrize("job, condition, columns, expected", CASES, ids=[case[0] for case in CASES])
 def test_job_gives_the_values_worked_out_by_hand(spark, folder, job, condition, columns, expected):
-    rows = sorted(JOBS[job](spark, folder).where(condition).select(*columns.split()).collect())
-    assert [tuple(row) for row in rows] == [pytest.approx(row) for row in expected]
+    assert_gives(JOBS[job](spark, folder), condition, columns, expected)
+
+
+@pytest.mark.parametrize("job, condition, columns, expected", STREAM_CASES, ids=[case[0] for case in STREAM_CASES])
+def test_stream_gives_the_values_worked_out_by_hand(spark, declared_folder, job, condition, columns, expected):
+    assert_gives(JOBS[job](spark, declared_folder), condition, columns, expected)

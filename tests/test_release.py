@@ -164,6 +164,6 @@ def test_the_stages_are_saved_tuned_and_judged_like_any_others(table, tmp_path):
 
 @pytest.mark.parametrize("target", [0, 7], ids=["one class", "no labels"])
 def test_predictions_are_null_if_training_lacks_a_class(spark, portfolio, tmp_path, target):
-    lopsided = altered(portfolio, tmp_path / "data", train_labels=lambda rows: rows.filter(pc.field("target") == target))
-    scores = release.release_scorecard(spark, lopsided).select("n_features", "prediction").collect()
+    data = altered(portfolio, tmp_path / "data", train_labels=lambda rows: rows.filter(pc.field("target") == target))
+    scores = release.release_scorecard(spark, data).select("n_features", "prediction").collect()
     assert scores == [(0, None)] * 460

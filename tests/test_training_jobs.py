@@ -6,6 +6,7 @@ from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 
 from riskloom.cli import JOBS
 from riskloom.models import binned_design
@@ -161,6 +162,27 @@ def test_penalty_search_marks_and_stores_each_folds_best(spark, portfolio, tmp_p
     assert len(list(tmp_path.glob("runs/tuned_latest/scorecard_*/scorecard=latest/fold=*"))) == 10
 
 
+def test_a_stopped_penalty_search_makes_only_its_missing_fits(spark, portfolio, tmp_path, monkeypatch):
+    search = partial(scorecards.tune_logistic, spark, portfolio, n_trials=3, c_range=(1e-6, 1e2), n_folds=2)
+    unbroken, fit, penalties = search().toArrow(), LogisticRegression._fit, []
+
+    def fit_unless_weak(estimator, rows, weakest):
+        if estimator.getRegParam() < weakest:
+            raise InterruptedError
+        penalties.append(estimator.getRegParam())
+        return fit(estimator, rows)
+
+    monkeypatch.setattr(LogisticRegression, "_fit", lambda *arguments: fit_unless_weak(*arguments, 1e-2))
+    with pytest.raises(InterruptedError):
+        search(str(tmp_path))
+    assert len(penalties) == 4
+    monkeypatch.setattr(LogisticRegression, "_fit", lambda *arguments: fit_unless_weak(*arguments, 0))
+    assert_same_rows(search(str(tmp_path)), unbroken)
+    assert len(penalties) == 6
+    search(str(tmp_path), intercept=False)
+    assert len(penalties) == 12
+
+
 def test_penalty_search_on_history_features(spark, portfolio, tmp_path):
     options = {"history": True, "n_trials": 3, "c_range": (1e-3, 1e-1), "n_folds": 2}
     trials = frame(scorecards.tune_logistic(spark, portfolio, str(tmp_path), **options))
