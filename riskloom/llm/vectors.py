@@ -126,7 +126,7 @@ class TopK:
         rows, members = rows[other], members[other]
         for at in range(0, len(rows), _PAIRS_AT_ONCE):
             row, member = rows[at : at + _PAIRS_AT_ONCE], members[at : at + _PAIRS_AT_ONCE]
-            if self.queries.dtype.kind == "i" and np.abs((self._real[row] * vectors[member]).sum(axis=1)).max() >= 2**63:
+            if vectors.dtype.kind == "i" and np.abs((self._real[row] * vectors[member]).sum(axis=1)).max() >= 2**63:
                 raise OverflowError("an inner product does not fit a long at this scale")
             self._merge(row, ids[member], np.cumsum(self.queries[row] * vectors[member], axis=1)[:, -1])
 
