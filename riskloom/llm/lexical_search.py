@@ -35,8 +35,8 @@ def search_items(index: LexicalIndex, items: DataFrame, k: int, block_bytes: int
     """The ``k`` best documents that score above 0 for each ``item_id, text``: ``item_id, rank, doc_id, score``.
 
     Each of an item's terms counts once, however long its text. Equal scores go to the smaller ``doc_id``. Rows that
-    share an ``item_id`` are one item with the terms of all. A null id, a null or empty text and an empty table on either
-    side give no rows. Other columns are ignored whatever their names.
+    share an ``item_id`` are one item with the terms of all. A null id, a null or empty text and an empty table on
+    either side give no rows. Other columns are ignored whatever their names.
 
     The index stays where it is. Items pass by it in broadcast blocks of ``block_bytes`` of terms plus one item.
     """

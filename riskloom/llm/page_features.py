@@ -82,7 +82,8 @@ def _measures(forest: Forest) -> tuple[np.ndarray, np.ndarray]:
     # The core of a page is the element whose own paragraphs have the most text.
     core = _best_of_page(forest, np.bincount(parents[parents], own_prose, len(nodes)))
     main = _best_of_page(forest, 2.0 * (forest.tags == "main") + (forest.tags == "article"))
-    marks = [forest.separators == NEW_BLOCK, headline, core, np.isin(forest.tags, _HEADINGS), forest.tags == "form", main]
+    opens_block = forest.separators == NEW_BLOCK
+    marks = [opens_block, headline, core, np.isin(forest.tags, _HEADINGS), forest.tags == "form", main]
     chars, prose, blocks, *holds = forest.subtree_sums(np.column_stack([own_chars, own_prose, *marks])).T
     holds_headline, holds_core, holds_heading, holds_form, holds_main = (counts > 0 for counts in holds)
 

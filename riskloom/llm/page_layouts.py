@@ -98,7 +98,8 @@ class PageMaker:
         elif part == "sidebar":
             inner = heading + self.random.choice([self.links(8), self.filler(None), self.filler(40) + self.links(8)])
         elif part == "form":
-            inner = heading + self.filler(self.random.choice([25, None]), "p label") + "<input name=q><button>Go</button>"
+            inner = heading + self.filler(self.random.choice([25, None]), "p label")
+            inner += "<input name=q><button>Go</button>"
             inner = f"<form>{inner}</form>" if self.chance(0.6) else inner
         elif part == "comments":
             count = self.random.choice([1, 2, 3, 8])

@@ -55,7 +55,7 @@ def test_blocks_of_broken_markup(html, blocks):
     assert [text for text in Forest.parse([html]).texts if text] == blocks
 
 
-@given(st.lists(st.sampled_from(["a", "b ", " ", "<p>", "</p>", "<li>", "<br>", "<i@>", "<i>", "</i>", "<b@>", "</b>"])))
+@given(st.lists(st.sampled_from(["a", "b ", " ", *"<p> </p> <li> <br> <i@> <i> </i> <b@> </b>".split()])))
 def test_naming_inline_elements_changes_no_text(parts):
     named, plain = (Forest.parse(["".join(parts).replace("@", name)]) for name in (" class=x", ""))
     assert len({forest.joined(np.flatnonzero(forest.tags == TEXT)) for forest in (named, plain)}) == 1

@@ -72,7 +72,7 @@ def test_nothing_to_search_or_to_ask_gives_no_rows(spark, texts, asked):
     assert (found.columns, found.count()) == (["item_id", "rank", "doc_id", "score"], 0)
 
 
-@given(arrays(np.int64, (6, 5), elements=st.sampled_from([0, 0, 1, 4, 9])), arrays(np.int64, 5, elements=st.integers(1, 9)))
+@given(arrays(int, (6, 5), elements=st.sampled_from([0, 0, 1, 4, 9])), arrays(int, 5, elements=st.integers(1, 9)))
 def test_no_document_exceeds_the_bound_of_any_prefix(impacts, weights):
     members, maxima = np.array(list(combinations(range(5), 2))), weights * impacts.max(axis=0)
     shared = impacts[:, members] * impacts[:, members].all(axis=2, keepdims=True)

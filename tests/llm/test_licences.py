@@ -86,7 +86,8 @@ def plain_scan(sentences):
         if any(term in sentence for term in LEGAL_TERMS):
             plain = sentence.replace("licenc", "licens").replace("n't", " not")
             plain = " ".join(regex.findall(r"(?:[\p{L}\p{N}©]|(?<=\d)\.(?=\d))+", plain))
-            hits = sorted((hit.start(), name) for name, known in SENTENCES.items() if (hit := regex.search(known, plain)))
+            hits = {name: regex.search(pattern, plain) for name, pattern in SENTENCES.items()}
+            hits = sorted((hit.start(), name) for name, hit in hits.items() if hit)
             names += [name for _, name in hits] or ["UNKNOWN" if "licens" in plain else "OTHER"]
     left = list(names)
     for rule in RULES:
@@ -105,7 +106,7 @@ def plain_scan(sentences):
 def test_generated_notices_equal_a_plain_matcher(spark):
     rng, clauses = random.Random(3), [regex.sub(r"\s+\*( \d\.)?", " ", line).rstrip(".:") for line in BSD]
     verbs = ["Licensed under", "It isn't released under", "Use is governed by", "SPDX-License-Identifier:", "We like"]
-    names = ["the MIT Licence", "GPLv2", "LGPL-2.1 or later", "BSD, not ISC", "Apache-2.0 OR MIT", "CC BY-NC 4.0", "AGPL"]
+    names = ["MIT Licence", "GPLv2", "LGPL-2.1 or later", "BSD, not ISC", "Apache-2.0 OR MIT", "CC BY-NC 4.0", "AGPL"]
     passages = [[f"{verb} {name}"] for verb in verbs for name in names]
     others = [clauses, clauses[:3] + clauses[4:], clauses[1:], ["© Nobody", "All rights reserved"], [prose(1, 9)]]
     notices = [sum(rng.choices(passages + 5 * others, k=rng.randint(1, 5)), []) for _ in range(400)]

@@ -60,8 +60,8 @@ def digests(manifest):
 
 @pytest.fixture(scope="module")
 def rows():
-    sizes = {"hot": 82, None: 9, "": 1, "a": 3, "Z": 4, "￿": 10, "😀": 27, "+": 2}
-    rows = [(number * 7 % 83 - 5, source, "en", 3, prose(number, 3)) for source, n in sizes.items() for number in range(n)]
+    sizes = {"hot": 82, None: 9, "": 1, "a": 3, "Z": 4, "\uffff": 10, "😀": 27, "+": 2}
+    rows = [(n * 7 % 83 - 5, source, "en", 3, prose(n, 3)) for source, size in sizes.items() for n in range(size)]
     odd = [(2**62 + 1 + number, "odd", None, None, text) for number, text in enumerate([*ODD_TEXTS, prose(0, 200_000)])]
     return [*rows, *odd, odd[0], odd[0], (None, "odd", "-", 0, "no id"), (None,) * 5, (odd[1][0], "odd", "", 1, "twin")]
 

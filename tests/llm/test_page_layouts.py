@@ -57,7 +57,7 @@ def test_hand_written_layouts(model, layout):
         ("<p>Boats leave <span class=advert>BUY NOW</span> every hour.</p>", ["Boats leave every hour."]),
         ("<ul><li><a href=/a>Harbour report</a><li><a href=/b>Timetable</a></ul>", ["Harbour report", "Timetable"]),
         ("<p>said <my-tag>Ann</my-tag> of <math><mi>x</mi><mo>=</mo><mn>2</mn></math></p>", ["said Ann of x=2"]),
-        ("<p><span class=first>B</span>oats, <a class=more href=/b>see</a> <i id=comment>here</i>.", ["Boats, see here."]),
+        ("<p><b class=first>B</b>oats, <a class=more href=/b>see</a> <i id=comment>here</i>.", ["Boats, see here."]),
     ],
 )
 def test_what_stands_between_two_paragraphs(model, inserted, kept):

@@ -30,10 +30,11 @@ VARIANTS = {
 }
 
 FRAGMENTS = [
-    *("a", "b", "c", "abc", "the", "Tion", "<s>", "<0x41>", "12", ".", "...", "é", "é", "̣", "ß"),
-    *(" ", "  ", " " * 17, "\n", "\t", "\x00", "\x01", "\xa0", "　", "​", "▁", "�"),
+    *("a", "b", "c", "abc", "the", "Tion", "<s>", "<0x41>", "12", ".", "...", "é", "e\u0301", "\u0323", "ß"),
+    *(" ", "  ", " " * 17, "\n", "\t", "\x00", "\x01", "\xa0", "\u3000", "\u200b", "▁", "\ufffd"),
     *("ﬁ", "㍿", "ｶﾞ", "각", "¨", "日本", "🙂", "\U000e0100", "\U00010348"),
 ]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join) | st.text()
 
 
 @cache
@@ -60,7 +61,7 @@ def by_the_library(library, text):
 
 @pytest.mark.parametrize("name", VARIANTS)
 @settings(max_examples=250, deadline=None)
-@given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join) | st.text(), min_size=1, max_size=6))
+@given(texts=st.lists(TEXTS, min_size=1, max_size=6))
 def test_ids_and_spans_equal_the_librarys(name, texts):
     codec, library = variant(name)
     columns = [column.to_pylist() for column in codec.encode([text.encode() for text in texts])]
@@ -68,10 +69,10 @@ def test_ids_and_spans_equal_the_librarys(name, texts):
 
 
 def test_spans_point_at_the_text_before_it_was_normalised():
-    (codec, library), text = variant("compatibility"), "  ＴＨＥ 　 ﬁrst ".encode()
+    (codec, library), text = variant("compatibility"), "  ＴＨＥ \u3000 ﬁrst ".encode()
     (ids,), (begins,), (ends,) = (column.to_pylist() for column in codec.encode([text]))
     assert library.id_to_piece(ids) == ["▁the", "▁first"]
-    assert [text[begin:end].decode() for begin, end in zip(begins, ends)] == ["ＴＨＥ", " 　 ﬁrst"]
+    assert [text[begin:end].decode() for begin, end in zip(begins, ends)] == ["ＴＨＥ", " \u3000 ﬁrst"]
 
 
 def test_odd_rows_make_a_round_trip_without_a_shuffle(spark):
@@ -90,7 +91,7 @@ def test_broken_bytes_are_replaced_and_foreign_ids_decode_to_null(spark):
     model = tokenizer_file(queries.PIECE_MODEL)
     # This text is corrupted on purpose.
     broken = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF62' AS string) AS text")
-    assert encode_pieces(broken, model, decode=True).first().decoded == "a�b"
+    assert encode_pieces(broken, model, decode=True).first().decoded == "a\ufffdb"
     lists = [None, [264, None], [32_000], [-1], [2**40], [], [264]]
     rows = spark.createDataFrame(list(enumerate(lists)), "doc_id long, ids array<long>")
     assert [row.text for row in decode_pieces(rows, model).collect()] == [None] * 5 + ["", "a"]

@@ -60,7 +60,8 @@ def test_gains_equal_compressing_each_window_in_a_plain_loop(model):
 
     toxic, ordinary = map(toxicity._compressor, (model.toxic, model.ordinary))
     texts = [*ODD_TEXTS, rude(5, 70), "a " + " ".join("x" * size for size in (15, 16, 17, 40)) + ", it's"]
-    for text, gains in zip(texts, toxicity._gains(model.toxic, model.ordinary, toxicity._spell(texts, 16)), strict=True):
+    found = toxicity._gains(model.toxic, model.ordinary, toxicity._spell(texts, 16))
+    for text, gains in zip(texts, found, strict=True):
         words = re.sub(f"[{re.escape(string.punctuation)}]", " ", (text or "").casefold()).encode().split()
         assert gains.tolist() == [saving(words[at : at + 16]) - saving([]) for at in range(0, len(words), 16)]
 
