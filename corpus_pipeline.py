@@ -40,7 +40,8 @@ def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages that occurred before, and correct ``n_chars``.
 
-    A document that loses all its words goes, while null and empty texts stay as they are.
+    A document that loses all its words goes, while null and empty texts stay as they are. A null id comes first, rows
+    that share an id follow the hashes of their texts, and a repeated row is a copy like any other.
     """
     rows = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
     kept = remove_repeated_passages(rows, queries.PASSAGE_WORDS).where("n_removed = 0 OR n_removed < n_words")
