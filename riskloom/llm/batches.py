@@ -21,6 +21,11 @@ def parts_needed(total: int | None, per_part: int) -> int:
     return max(1, -(-(total or 0) // per_part))
 
 
+def tasks_for(spark: SparkSession, n_groups: int, per_task: int) -> int:
+    """How many tasks take about ``per_task`` groups each, or fewer if cores would otherwise stay idle."""
+    return max(parts_needed(n_groups, per_task), min(n_groups, spark.sparkContext.defaultParallelism))
+
+
 def hashed_part(parts: int | Column, *keys: str | Column) -> Column:
     """A number below ``parts`` that depends only on the keys, so that a retried task deals its rows alike."""
     return F.pmod(F.xxhash64(*keys), F.lit(parts))

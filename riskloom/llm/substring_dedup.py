@@ -20,7 +20,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +29,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
 
-from riskloom.llm.batches import hashed_part, parts_needed, ranges
+from riskloom.llm.batches import hashed_part, parts_needed, ranges, tasks_for
+from riskloom.llm.parcels import Post
 from riskloom.llm.words import Words
 from riskloom.operators.ordering import running_totals
 from riskloom.runtime import materialize
 
 BLOCKS_PER_SLAB = 3
+BLOCKS_PER_TASK = 4
 
 # A row weighs this much beside its text, so that blocks of very short texts stay small too.
 _ROW_BYTES = 64
@@ -77,8 +78,8 @@ def remove_repeated_passages(
     Null, empty and too short texts come back unchanged. Rows that share an id count as successive documents in
     the order of their texts' hashes, so a repeated row is removed like any copy; a null id comes before all others.
 
-    A task needs about 40 times ``block_bytes`` of memory, or 40 times its longest text. There are up to
-    blocks x slabs parcels, so raise ``block_bytes`` with the square root of the corpus: 32 MB suits 1 TB.
+    A task needs about 40 times ``block_bytes`` of memory, or 40 times its longest text. The numbers of tasks
+    and of parcels grow with the blocks, and very many blocks add a relay to each exchange.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
@@ -90,17 +91,18 @@ def remove_repeated_passages(
     rows = rows.withColumns({"doc_id": F.col("doc_id").cast("long"), "text": F.col("text").cast("binary")})
 
     dealt, block_count = _deal_into_blocks(rows, block_bytes)
-    blocks, layout = dealt.groupBy("block"), _Layout(window, parts_needed(block_count, BLOCKS_PER_SLAB))
-
-    sketches = blocks.applyInArrow(partial(_sketch_block, layout), _parcel_schema("addresses", "counts"))
-    suspects = sketches.groupBy("to").applyInArrow(partial(_merge_sketches, sketch), _parcel_schema("addresses"))
-    candidates = blocks.cogroup(suspects.groupBy("to")).applyInArrow(
-        partial(_group_in_block, layout), _parcel_schema("digests", "doc_ids", "starts", "settled")
-    )
-    repeats = candidates.groupBy("to").applyInArrow(_group_in_slab, _parcel_schema("starts"))
-    result = blocks.cogroup(repeats.groupBy("to")).applyInArrow(
-        partial(_cut, layout), StructType([*rows.schema, *added])
-    )
+    tasks = tasks_for(docs.sparkSession, block_count, BLOCKS_PER_TASK)
+    blocks, layout = dealt.repartition(tasks, "block").groupBy("block"), _Layout(window, block_count)
+
+    sent = blocks.applyInArrow(partial(_sketch_block, layout), layout.sketches.schema)
+    sketches = layout.sketches.deliver(sent, tasks)
+    sent = sketches.applyInArrow(partial(_merge_sketches, layout, sketch), layout.suspects.schema)
+    suspects = layout.suspects.deliver(sent, tasks)
+    sent = blocks.cogroup(suspects).applyInArrow(partial(_group_in_block, layout), layout.candidates.schema)
+    candidates = layout.candidates.deliver(sent, tasks)
+    sent = candidates.applyInArrow(partial(_group_in_slab, layout), layout.repeats.schema)
+    repeats = layout.repeats.deliver(sent, tasks)
+    result = blocks.cogroup(repeats).applyInArrow(partial(_cut, layout), StructType([*rows.schema, *added]))
     return result.withColumn("text", F.col("text").cast("string")).toDF(*kept, *added.names)
 
 
@@ -123,15 +125,19 @@ def _deal_into_blocks(rows: DataFrame, block_bytes: int) -> tuple[DataFrame, int
     crowded = rows.join(crowded_ids, is_crowded, "left_semi").withColumn("copy", F.monotonically_increasing_id())
     laid_out = running_totals(materialize(crowded), [], ["doc_id", "tie", "copy"], {"weight": weight})
     own_blocks = laid_out.withColumn("block", F.expr(f"{block_count} + cum_weight div {block_bytes}"))
-    return rows.join(crowded_ids, is_crowded, "left_anti").union(own_blocks.select(rows.columns)), block_count
+    dealt = rows.join(crowded_ids, is_crowded, "left_anti").union(own_blocks.select(rows.columns))
+    return dealt, block_count + crowded_weight // block_bytes + 1
 
 
-@dataclass(frozen=True)
 class _Layout:
-    """How words make windows, and windows find their slab. A start is a word number within a block."""
+    """How words make windows, and how those travel to their slab and back. A start is a word number within a block."""
 
-    window: int
-    slabs: int
+    def __init__(self, window: int, blocks: int):
+        self.window, self.slabs = window, parts_needed(blocks, BLOCKS_PER_SLAB)
+        self.sketches = Post({"addresses": "u4", "counts": "u1"}, self.slabs)
+        self.suspects = Post({"addresses": "u4"}, blocks)
+        self.candidates = Post({"digests": "(2,)u8", "doc_ids": "i8", "starts": "u4", "settled": "?"}, self.slabs)
+        self.repeats = Post({"starts": "u4"}, blocks)
 
     def windows(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The start of every window, and its digest as two 64-bit halves."""
@@ -157,14 +163,14 @@ def _sketch_block(layout, block):
     _, digests = layout.windows(_words(block))
     keys, counts = np.unique(layout.sketch_keys(digests), return_counts=True)
     counts = np.minimum(counts, 2).astype(np.uint8)
-    return _parcels(block["block"], keys >> 32, addresses=keys.astype(np.uint32), counts=counts)
+    return layout.sketches.send(block["block"][0].as_py(), keys >> 32, addresses=keys.astype(np.uint32), counts=counts)
 
 
-def _merge_sketches(sketch, parcels):
+def _merge_sketches(layout, sketch, parcels):
     """Step 2."""
-    addresses = _contents(parcels, "addresses", np.uint32)
-    repeated = sketch.estimates(addresses, _contents(parcels, "counts", np.uint8)) >= 2
-    return _parcels(parcels["to"], _senders(parcels, "addresses")[repeated], addresses=addresses[repeated])
+    senders, addresses, counts = layout.sketches.open(parcels)
+    repeated = sketch.estimates(addresses, counts) >= 2
+    return layout.suspects.send(parcels["to"][0].as_py(), senders[repeated], addresses=addresses[repeated])
 
 
 def _group_in_block(layout, block, parcels):
@@ -172,12 +178,13 @@ def _group_in_block(layout, block, parcels):
     block = _in_order(block)
     words = _words(block)
     starts, digests = layout.windows(words)
-    suspects = _senders(parcels, "addresses").astype(np.uint64) << 32 | _contents(parcels, "addresses", np.uint32)
+    slabs, addresses = layout.suspects.open(parcels)
+    suspects = slabs.astype(np.uint64) << 32 | addresses
     suspected = pc.is_in(layout.sketch_keys(digests), pa.array(suspects)).to_numpy(zero_copy_only=False)
     starts, digests = starts[suspected], digests[suspected]
     settled = _is_repeat(digests, starts)
-    return _parcels(
-        block["block"],
+    return layout.candidates.send(
+        block["block"][0].as_py(),
         np.where(settled, starts.astype(np.uint64), digests[:, 0]) % layout.slabs,
         digests=np.where(settled[:, None], 0, digests),
         doc_ids=block["doc_id"].fill_null(np.iinfo(np.int64).min).to_numpy()[words.text_of(starts)],
@@ -186,15 +193,12 @@ def _group_in_block(layout, block, parcels):
     )
 
 
-def _group_in_slab(parcels):
+def _group_in_slab(layout, parcels):
     """Step 3, second half. Unsettled windows with one digest come from different blocks, which break ties of ids."""
-    repeat = _contents(parcels, "settled", np.bool_).copy()
-    unsettled = ~repeat
-    digests = _contents(parcels, "digests", np.uint64).reshape(-1, 2)
-    doc_ids, senders = _contents(parcels, "doc_ids", np.int64), _senders(parcels, "starts")
+    senders, digests, doc_ids, starts, settled = layout.candidates.open(parcels)
+    repeat, unsettled = settled.copy(), ~settled
     repeat[unsettled] = _is_repeat(digests[unsettled], doc_ids[unsettled], senders[unsettled])
-    starts = _contents(parcels, "starts", np.uint32)
-    return _parcels(parcels["to"], senders[repeat], starts=starts[repeat])
+    return layout.repeats.send(parcels["to"][0].as_py(), senders[repeat], starts=starts[repeat])
 
 
 def _cut(layout, block, parcels):
@@ -202,7 +206,7 @@ def _cut(layout, block, parcels):
     block = _in_order(block).drop_columns(["block", "tie"])
     words, texts = _words(block), block["text"].to_pylist()
     removed = [[] for _ in texts]
-    for row, start, end in layout.passages(words, _contents(parcels, "starts", np.uint32)):
+    for row, start, end in layout.passages(words, layout.repeats.open(parcels)[1]):
         removed[row].append((start, end))
     for row, spans in enumerate(removed):
         if spans:
@@ -232,35 +236,3 @@ def _is_repeat(digests: np.ndarray, *places: np.ndarray) -> np.ndarray:
     repeat = np.zeros(len(order), bool)
     repeat[order[1:]] = (ordered[1:] == ordered[:-1]).all(axis=1)
     return repeat
-
-
-def _parcel_schema(*contents: str) -> str:
-    return ", ".join(["sender long", "to long", *(f"{name} binary" for name in contents)])
-
-
-def _parcels(own_number: pa.ChunkedArray, to: np.ndarray, **contents: np.ndarray) -> pa.Table:
-    """One row per receiver, holding the bytes of its entries of each array."""
-    order = np.argsort(to, kind="stable")
-    receivers, cuts = np.unique(to[order], return_index=True)
-    columns = {"sender": np.full(len(receivers), own_number[0].as_py()), "to": receivers.astype(np.int64)}
-    for name, values in contents.items():
-        values = values[order]
-        columns[name] = pa.array([_packed(values[a:b]) for a, b in pairwise([*cuts, len(to)])], pa.binary())
-    return pa.table(columns)
-
-
-def _packed(values: np.ndarray) -> bytes:
-    """32-bit entries ascend within a parcel. Grouping their bytes by weight gives the shuffle runs to compress."""
-    return values.view(np.uint8).reshape(-1, 4).tobytes("F") if values.dtype == np.uint32 else values.tobytes()
-
-
-def _contents(parcels: pa.Table, name: str, dtype: type) -> np.ndarray:
-    parts = parcels[name].to_pylist()
-    if dtype == np.uint32:
-        parts = [np.frombuffer(part, np.uint8).reshape(4, -1).tobytes("F") for part in parts]
-    return np.frombuffer(b"".join(parts), dtype)
-
-
-def _senders(parcels: pa.Table, name: str) -> np.ndarray:
-    """The sender of every entry of an array of 32-bit numbers."""
-    return np.repeat(parcels["sender"].to_numpy(), pc.binary_length(parcels[name]).to_numpy() // 4)

@@ -4,9 +4,11 @@ from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
+from riskloom.llm import parcels
 from riskloom.llm.queries import read_table, substring_dedup
 from riskloom.llm.substring_dedup import CountMin, _deal_into_blocks, remove_repeated_passages
 from tests.helpers import physical_plan
@@ -43,6 +45,29 @@ def test_many_blocks_agree_with_brute_force_even_if_the_sketch_is_saturated(spar
         assert row.n_removed or row.text == text
 
 
+def test_relays_change_no_result(spark, monkeypatch):
+    monkeypatch.setattr(parcels, "FAN_OUT", 3)
+    texts = crowded_corpus()
+    rows = sorted(remove_repeated_passages(documents(spark, texts), 5, block_bytes=9000).collect())
+    assert [words_of(row.text) for row in rows] == kept_words(texts, 5)
+
+
+@pytest.mark.parametrize("n_groups", [16, 50, 64])
+def test_parcels_grow_with_the_groups_and_not_with_their_pairs(spark, n_groups, monkeypatch):
+    monkeypatch.setattr(parcels, "FAN_OUT", 4)
+    post, everyone = parcels.Post({"pair": "u4"}, n_groups), np.arange(n_groups, dtype=np.uint32)
+    sent = pa.concat_tables(post.send(sender, everyone, pair=100 * sender + everyone) for sender in range(n_groups))
+
+    def check(arrived):
+        senders, pairs = post.open(arrived)
+        is_whole = sorted(senders) == list(everyone) and (pairs == 100 * senders + arrived["to"][0].as_py()).all()
+        return pa.table({"parcels": [arrived.num_rows], "is_whole": [bool(is_whole)]})
+
+    delivered = post.deliver(spark.createDataFrame(sent), 4).applyInArrow(check, "parcels long, is_whole boolean")
+    sizes, are_whole = zip(*delivered.collect())
+    assert are_whole == (True,) * n_groups and max(sent.num_rows, sum(sizes)) <= 4 * n_groups
+
+
 def test_sketch_never_underestimates_and_clears_most_single_entries():
     addresses = np.random.default_rng(1).integers(0, 300_000, 50_000).astype(np.uint32) * 14_009
     true = Counter(addresses.tolist())
