@@ -14,13 +14,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import WorkerLocal, hashed_part, parts_needed, text_slices
+from riskloom.llm.batches import WorkerLocal, hashed_part, parts_needed, tasks_for, text_slices
 from riskloom.llm.tokenization import ID_TYPE, IdEncoder
 from riskloom.llm.words import utf8
 
 # A row weighs this much beside its text, so that shards of very short texts stay small too.
 _ROW_BYTES = 128
 
+_SHARDS_PER_TASK = 2
+
 _PIECE_COLUMNS = "doc_id long, piece int, start long, length long, ids binary"
 _PIECE_TYPE = pa.struct(
     {
@@ -80,6 +82,7 @@ def pack_documents(
     shard_count = parts_needed(size, shard_bytes)
     pieces = rows.mapInArrow(cut, f"{_PIECE_COLUMNS}, salt long")
     shards = pieces.withColumn("shard", hashed_part(shard_count, "doc_id", "piece", "salt")).drop("salt")
+    shards = shards.repartition(tasks_for(docs.sparkSession, shard_count, _SHARDS_PER_TASK), "shard")
     return shards.groupBy("shard").applyInArrow(pack, f"{_PIECE_COLUMNS}, sequence_id long, offset long")
 
 
