@@ -81,8 +81,9 @@ def pack_documents(
     size = docs.agg(F.sum(F.length(utf8("text")).cast("long") + _ROW_BYTES)).first()[0]
     shard_count = parts_needed(size, shard_bytes)
     pieces = rows.mapInArrow(cut, f"{_PIECE_COLUMNS}, salt long")
-    shards = pieces.withColumn("shard", hashed_part(shard_count, "doc_id", "piece", "salt")).drop("salt")
-    shards = shards.repartition(tasks_for(docs.sparkSession, shard_count, _SHARDS_PER_TASK), "shard")
+    shards = pieces.withColumn("shard", hashed_part(shard_count, "doc_id", "piece", "salt").cast("int")).drop("salt")
+    # Shards go to the tasks in turn. By hash, the fullest task would get ever more of them as the corpus grows.
+    shards = shards.repartitionById(tasks_for(docs.sparkSession, shard_count, _SHARDS_PER_TASK), "shard")
     return shards.groupBy("shard").applyInArrow(pack, f"{_PIECE_COLUMNS}, sequence_id long, offset long")
 
 

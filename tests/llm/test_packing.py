@@ -115,6 +115,14 @@ def test_sequences_give_back_every_row_of_an_odd_table(spark, path, encode):
     assert all(sequences[row.sequence_id][row.offset :][: row.length] == unpacked(row.ids) for row in pieces)
 
 
+def test_one_shuffle_gives_every_task_an_equal_share(spark, path):
+    docs = spark.range(12_000).selectExpr("id AS doc_id", "'' AS text")
+    packed = pack_documents(docs, path, shard_bytes=32_000)
+    assert packed._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    loads = Counter(task for (task,) in packed.selectExpr("spark_partition_id()").collect()).values()
+    assert len(loads) >= 24 and max(loads) < 1.25 * 12_000 / 24
+
+
 def test_empty_table(spark, path):
     assert pack_documents(documents(spark, []), path).collect() == []
 
