@@ -11,7 +11,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import WorkerLocal, hashed_part, parts_needed, tasks_for, text_slices
@@ -37,7 +37,13 @@ _PIECE_TYPE = pa.struct(
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0, *, shard_bytes: int = 12 << 20
+    docs: DataFrame,
+    tokenizer_path: str,
+    capacity: int = 2048,
+    end_id: int = 0,
+    *,
+    payload: str | Column = "ids",
+    shard_bytes: int = 12 << 20,
 ) -> DataFrame:
     """Pack all documents into few sequences of at most ``capacity`` tokens, and return one row per piece.
 
@@ -46,7 +52,8 @@ def pack_documents(
     ``ids`` (little-endian unsigned 32-bit numbers), and its place: ``sequence_id`` and a gapless ``offset``.
 
     Pieces are dealt by hash into shards of about ``shard_bytes`` of text, which are packed on their own. Every
-    shard sees the same spread of lengths, so this costs about one sequence per shard.
+    shard sees the same spread of lengths, so this costs about one sequence per shard. ``payload`` is what a piece
+    takes along: its ``ids``, or a named scalar made from them, such as a checksum, which spares the shuffle the ids.
 
     A null or empty text is ``end_id`` alone. Every row is packed, be it repeated or without an id, since a mix
     repeats documents on purpose. No rows give no rows, and other columns are ignored whatever their names.
@@ -70,7 +77,7 @@ def pack_documents(
             yield pa.RecordBatch.from_struct_array(pa.array(pieces, _PIECE_TYPE))
 
     def pack(shard):
-        order = pc.sort_indices(shard, [(name, "ascending") for name in ("doc_id", "piece", "ids")]).to_numpy()
+        order = pc.sort_indices(shard, [(name, "ascending") for name in shard.column_names]).to_numpy()
         sequences, offsets = np.empty((2, len(order)), np.int64)
         sequences[order], offsets[order] = place_pieces(shard["length"].to_numpy()[order].tolist(), capacity)
         sequences = sequences * shard_count + shard["shard"][0].as_py()
@@ -81,10 +88,12 @@ def pack_documents(
     size = docs.agg(F.sum(F.length(utf8("text")).cast("long") + _ROW_BYTES)).first()[0]
     shard_count = parts_needed(size, shard_bytes)
     pieces = rows.mapInArrow(cut, f"{_PIECE_COLUMNS}, salt long")
-    shards = pieces.withColumn("shard", hashed_part(shard_count, "doc_id", "piece", "salt").cast("int")).drop("salt")
+    shard_of = hashed_part(shard_count, "doc_id", "piece", "salt").cast("int")
+    shards = pieces.select("doc_id", "piece", "start", "length", payload, shard_of.alias("shard"))
+    placed = f"{shards.drop('shard').schema.toDDL()}, sequence_id long, offset long"
     # Shards go to the tasks in turn. By hash, the fullest task would get ever more of them as the corpus grows.
     shards = shards.repartitionById(tasks_for(docs.sparkSession, shard_count, _SHARDS_PER_TASK), "shard")
-    return shards.groupBy("shard").applyInArrow(pack, f"{_PIECE_COLUMNS}, sequence_id long, offset long")
+    return shards.groupBy("shard").applyInArrow(pack, placed)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

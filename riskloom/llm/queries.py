@@ -103,10 +103,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Per piece of a document, a checksum of its token ids and its place among the training sequences."""
-    docs = read_table(spark, data_dir, "documents")
-    return pack_documents(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), **PACKING).select(
-        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
-    )
+    docs, tokenizer = read_table(spark, data_dir, "documents"), tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
+    return pack_documents(docs, tokenizer, **PACKING, payload=F.crc32("ids").alias("ids_crc32"))
 
 
 def section_token_counts(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:

@@ -9,12 +9,14 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from riskloom.llm import tokenization
 from riskloom.llm.packing import assemble_sequences, pack_documents, place_pieces
 from riskloom.llm.queries import PACKING_TOKENIZER, packed_pieces, read_table
 from riskloom.llm.tokenization import IdEncoder, tokenizer_file
+from tests.helpers import physical_plan
 from tests.llm.corpus import DOCUMENT_COLUMNS, ODD_TEXTS, documents, prose
 
 
@@ -118,11 +120,21 @@ def test_sequences_give_back_every_row_of_an_odd_table(spark, path, encode):
 def test_one_shuffle_gives_every_task_an_equal_share(spark, path):
     docs = spark.range(12_000).selectExpr("id AS doc_id", "'' AS text")
     packed = pack_documents(docs, path, shard_bytes=32_000)
-    assert packed._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert physical_plan(packed).count("Exchange") == 1
     loads = Counter(task for (task,) in packed.selectExpr("spark_partition_id()").collect()).values()
     assert len(loads) >= 24 and max(loads) < 1.25 * 12_000 / 24
 
 
+def test_a_payload_is_made_before_the_shuffle_and_moves_no_piece(spark, path):
+    docs = documents(spark, [*ODD_TEXTS, *(prose(n, n) for n in range(60))])
+    checksum = F.crc32("ids").alias("checksum")
+    light = pack_documents(docs, path, 64, payload=checksum, shard_bytes=5_000)
+    after_shuffle, before_shuffle = physical_plan(light).split("Exchange")
+    assert "crc32" in before_shuffle and "ids#" not in after_shuffle
+    whole = pack_documents(docs, path, 64, shard_bytes=5_000).withColumn("ids", checksum)
+    assert sorted(light.collect()) == sorted(whole.collect())
+
+
 def test_empty_table(spark, path):
     assert pack_documents(documents(spark, []), path).collect() == []
 
