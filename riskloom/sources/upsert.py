@@ -72,7 +72,7 @@ class UpsertTable:
             return
         layers, name = self.layers(), f"{version}-0"
         with cached(touched.select(self.keys[0]).distinct()) as keys:
-            delta = self._write(name, changes(self._look_up(layers, keys) if layers else None), keys.count())
+            delta = self._write(name, changes(self._merged(layers, keys) if layers else None), keys.count())
         layers += [delta] if delta.n_rows or not layers else []
         self._commit(name, layers)
         for place, layer in enumerate(layers[:-1]):
@@ -119,18 +119,21 @@ class UpsertTable:
         paths = [self.store.path(f"rows/{layer.name}/bucket={bucket}") for bucket in sorted(buckets)]
         return self.store.spark.read.parquet(*paths) if paths else self.store.read("columns")
 
-    def _merged(self, layers: Sequence[Layer], hashes: Iterable[int] | None = None) -> DataFrame:
-        """Each key's newest row. Only the deltas' keys are gathered, and the base stays in place if they are few."""
-        scans = [self._scan(layer, hashes) for layer in layers]
-        if len(scans) == 1:
-            return scans[0]
-        scans = [scan.withColumn("_layer", F.lit(place)) for place, scan in enumerate(scans)]
-        overriding = reduce(DataFrame.union, (scan.select(*self.keys, "_layer") for scan in scans[1:]))
-        newest = overriding.groupBy(*self.keys).agg(F.max("_layer").alias("_newest"))
-        rows = join_lookup(reduce(DataFrame.unionByName, scans), newest, self.keys, "left")
-        return rows.where("_layer = coalesce(_newest, 0)").drop("_layer", "_newest")
-
-    def _look_up(self, layers: Sequence[Layer], keys: DataFrame) -> DataFrame:
+    def _merged(self, layers: Sequence[Layer], wanted: DataFrame | None = None) -> DataFrame:
+        """Each key's newest row. Only the deltas' keys are gathered, and the base stays in place if they are few.
+
+        Rows whose first key is not ``wanted`` go before anything is gathered, however many wait in the deltas.
+        """
+        hashes = None if wanted is None else self._finest_buckets(layers, wanted)
+        scans = (self._scan(layer, hashes).withColumn("_layer", F.lit(place)) for place, layer in enumerate(layers))
+        rows = reduce(DataFrame.unionByName, scans)
+        if wanted is not None:
+            rows = join_lookup(rows, wanted, self.keys[:1], "left_semi")
+        if len(layers) > 1:
+            newest = rows.where("_layer > 0").groupBy(*self.keys).agg(F.max("_layer").alias("_newest"))
+            rows = join_lookup(rows, newest, self.keys, "left").where("_layer = coalesce(_newest, 0)")
+        return rows.drop("_layer", "_newest")
+
+    def _finest_buckets(self, layers: Sequence[Layer], keys: DataFrame) -> list[int]:
         finest = self._bucket(max(layer.n_buckets for layer in layers))
-        hashes = collect_small(keys.select(finest).distinct(), "the buckets")["bucket"].tolist()
-        return join_lookup(self._merged(layers, hashes), keys, self.keys[:1], "left_semi")
+        return collect_small(keys.select(finest).distinct(), "the buckets")["bucket"].tolist()
