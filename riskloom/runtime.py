@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any, TypeVar
+from weakref import WeakKeyDictionary
 
 import pandas as pd
 import pyarrow as pa
@@ -25,6 +26,15 @@ MAX_COLLECTED_ROWS = 5_000_000
 
 MAX_CONCURRENT_JOBS = 10
 
+# The folder that ``materialize`` made for each of its results.
+_scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def located(spark: SparkSession, place: str) -> tuple:
+    """The Hadoop file system and path of a place."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(place)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -55,7 +65,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, "table")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _scratch_tables[stored] = path
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Remove the files of a result of ``materialize`` that nothing will read again. Any other table is left alone."""
+    if made := _scratch_tables.pop(stored, None):
+        file_system, folder = located(stored.sparkSession, made)
+        file_system.delete(folder, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

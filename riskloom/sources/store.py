@@ -10,16 +10,11 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.arrays import quote
-from riskloom.runtime import scratch_folder
-
-
-def _located(spark: SparkSession, place: str) -> tuple:
-    path = spark._jvm.org.apache.hadoop.fs.Path(place)
-    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+from riskloom.runtime import located, scratch_folder
 
 
 def _glob(spark: SparkSession, pattern: str) -> list:
-    file_system, path = _located(spark, pattern)
+    file_system, path = located(spark, pattern)
     return [status.getPath() for status in file_system.globStatus(path) or []]
 
 
@@ -73,7 +68,7 @@ class TableStore:
 
     def location(self, name: str) -> str:
         """``path`` with its file system and from its root, as a catalog wants it."""
-        file_system, path = _located(self.spark, self.path(name))
+        file_system, path = located(self.spark, self.path(name))
         return file_system.makeQualified(path).toString()
 
     def child(self, name: str) -> TableStore:
@@ -86,7 +81,7 @@ class TableStore:
 
     def mark(self, name: str, stamp: str) -> None:
         """Record what a complete table was made from."""
-        file_system, path = _located(self.spark, self.path(f"{name}/_FROM_{stamp}"))
+        file_system, path = located(self.spark, self.path(f"{name}/_FROM_{stamp}"))
         file_system.create(path).close()
 
     def marks(self, name: str) -> list[str]:
