@@ -142,13 +142,18 @@ def load_forests(nodes: DataFrame) -> list[Forest]:
 
     Small models are fetched together and large ones apart, so the limit on fetched rows holds for each model.
     """
+
+    def linked(rows: pd.DataFrame) -> list[Forest]:
+        return [Forest.from_nodes(*model, own) for model, own in rows.groupby(["algorithm", "fold"])]
+
+    if (first := nodes.limit(NODES_AT_ONCE).toArrow()).num_rows < NODES_AT_ONCE:
+        return linked(first.to_pandas())
     sizes = collect_small(nodes.groupBy("algorithm", "fold").count(), "the list of models")
     sizes, forests = sizes.sort_values(["algorithm", "fold"]), []
     for _, together in sizes.groupby(sizes["count"].cumsum() // NODES_AT_ONCE):
         keys = [F.struct(F.lit(algorithm), F.lit(fold)) for algorithm, fold, _ in together.itertuples(index=False)]
         wanted = nodes.where(F.struct("algorithm", "fold").isin(keys))
-        rows = collect_small(wanted, "a model's node table", MAX_MODEL_NODES + NODES_AT_ONCE)
-        forests += [Forest.from_nodes(*model, own) for model, own in rows.groupby(["algorithm", "fold"])]
+        forests += linked(collect_small(wanted, "a model's node table", MAX_MODEL_NODES + NODES_AT_ONCE))
     return forests
 
 
