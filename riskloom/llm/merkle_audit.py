@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.merkle import LEAF_FIELDS, fold_proof, leaf_digest
+from riskloom.runtime import collect_small
 
 
 def audit_copy(docs: DataFrame, manifest: DataFrame, root: str, fields: Sequence[str] = LEAF_FIELDS) -> DataFrame:
@@ -17,7 +20,7 @@ def audit_copy(docs: DataFrame, manifest: DataFrame, root: str, fields: Sequence
     ``n_verified`` rows have such an entry and ``n_unlisted`` have none. ``n_missing`` entries lack their row, and
     ``n_unproven`` do not count. The status is the first that applies of ``unproven``, ``altered`` (both missing and
     unlisted), ``missing``, ``unlisted`` and ``verified``. Proofs show what belongs to a corpus, so a document that
-    was taken out of both tables goes unseen; the root of a new manifest reveals that.
+    was taken out of both tables goes unseen here; ``proven_share`` reveals that.
 
     Null ids are one id, and rows that share an id are counted under it. A repeated row needs as many entries, and a
     repeated entry counts once. An entry with a null or malformed proof is unproven. Null, empty and very long texts
@@ -52,6 +55,20 @@ def audit_copy(docs: DataFrame, manifest: DataFrame, root: str, fields: Sequence
     return counts.select("doc_id", status.alias("status"), *counts.columns[1:])
 
 
+def proven_share(manifest: DataFrame, root: str) -> Fraction:
+    """How much of the tree under ``root`` the manifest's proofs account for: exactly 1 only if no entry is withheld.
+
+    Every node's share of the tree is divided equally among its children, and a proof tells how many there are on each
+    level. A repeated entry counts once, one with a null or false proof not at all, and an empty manifest gives 0. An
+    inner node that is listed in place of its leaves keeps their share, but matches no document in ``audit_copy``.
+    Only a count for each combination of run lengths is fetched.
+    """
+    run_lengths = F.expr("sort_array(transform(siblings, others -> length(others) div 64 + 1)) AS run_lengths")
+    entries = manifest.where(_leads_to(root)).select("places", run_lengths).distinct()
+    shapes = collect_small(entries.groupBy("run_lengths").count(), "the list of proof shapes").itertuples(index=False)
+    return sum((Fraction(int(count), math.prod(lengths.tolist())) for lengths, count in shapes), Fraction(0))
+
+
 def _leads_to(root: str) -> Column:
     # A place beyond its run would fold like the last one, and so let one proof pass for several.
     within_runs = F.expr("zip_with(siblings, places, (others, place) -> place BETWEEN 0 AND length(others) div 64)")

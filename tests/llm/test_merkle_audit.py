@@ -1,10 +1,13 @@
 """An audit names every document that differs from the manifest, and believes no forged entry. Rows are made up."""
 
+import math
+from fractions import Fraction
+
 import pytest
 from pyspark.sql import functions as F
 
 from riskloom.llm.merkle import merkle_manifest
-from riskloom.llm.merkle_audit import audit_copy
+from riskloom.llm.merkle_audit import audit_copy, proven_share
 from riskloom.runtime import materialize
 from tests.helpers import physical_plan
 from tests.llm.corpus import ODD_TEXTS, prose
@@ -72,3 +75,16 @@ def test_another_root_and_empty_tables(manifest, root):
     assert statuses([], manifest, root) == {"missing"}
     assert statuses(ROWS, manifest.limit(0), root) == {"unlisted"}
     assert statuses([], manifest.limit(0), root) == set()
+
+
+def test_a_document_withheld_from_both_tables_leaves_a_gap_in_the_proofs(manifest, root):
+    assert proven_share(manifest.union(manifest), root) == 1
+    # Document 1 is in a full run of 4 leaves, in one of the 3 sources.
+    n_runs = math.ceil(sum(row[1] == "web" for row in ROWS) / 4)
+    assert proven_share(manifest.where("NOT doc_id <=> 1"), root) == 1 - Fraction(1, 4 * n_runs * 3)
+    assert proven_share(manifest, "0" * 64) == proven_share(manifest.limit(0), root) == 0
+
+
+def test_a_lone_document_is_its_whole_tree(spark):
+    alone = materialize(merkle_manifest(spark.createDataFrame([REPEATED], COLUMNS)))
+    assert proven_share(alone, leaf_of(REPEATED)) == 1
