@@ -17,7 +17,7 @@ from riskloom.llm.simhash import drop_near_duplicates
 from riskloom.llm.substring_dedup import remove_repeated_passages
 from riskloom.llm.tokenization import tokenizer_file
 from riskloom.llm.toxicity import drop_toxic
-from riskloom.runtime import materialize
+from riskloom.runtime import materialize, release
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,8 +75,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read back."""
+    """Apply the stages to the folder's documents.
+
+    Each result is written to the shared folder and read back, and removed from there once the next one is complete.
+    """
     docs = queries.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
+        release(earlier)
     return docs
