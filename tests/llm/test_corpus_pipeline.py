@@ -7,6 +7,7 @@ import pytest
 import corpus_pipeline
 from riskloom.llm.queries import read_table
 from riskloom.runtime import materialize
+from riskloom.sources.store import exists
 from tests.llm.corpus import prose, words_of
 from tests.llm.test_toxicity import rude
 
@@ -53,6 +54,18 @@ def test_run_carries_a_very_long_text_and_a_null_id_through_every_stage(spark, f
     assert tokens[300] > 120_000 and tokens[None] > 50 and not tokens.keys() & {0, 4, 200, 202, 212}
 
 
+def test_run_keeps_its_input_and_only_its_last_result(spark, folder, monkeypatch):
+    read = []
+
+    def passing_on(spark, docs, sf_dir):
+        read.append(docs.inputFiles()[0])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("passing_on", passing_on)] * 3)
+    assert corpus_pipeline.run(spark, folder).count() == read_table(spark, folder, "documents").count()
+    assert [exists(spark, file) for file in read] == [True, False, False]
+
+
 def test_run_on_an_empty_corpus(spark, folder, tmp_path):
     for name in ("documents", "labels"):
         read_table(spark, folder, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
