@@ -16,7 +16,7 @@ from riskloom.llm.batches import ranges
 
 END = 0xFF
 
-# Vocabularies write a space as this character, so one in a text is a space to the model.
+# Most vocabularies write a space as this character, so one in a text is a space to their models.
 SPACE_MARK = "▁"
 
 _SPACE = 0x20
@@ -54,11 +54,16 @@ class CharacterMap:
 
 
 class Normalizer:
-    """A model's character map and its rules for white space. ``verbatim`` symbols are never rewritten."""
+    """A model's character map and its rules for white space. ``verbatim`` symbols are never rewritten.
 
-    def __init__(self, spec: NormalizerSpec, verbatim: Sequence[str] = ()):
+    The space that a model adds to every text comes first, or last if its pieces end in their spaces (``space_last``).
+    """
+
+    def __init__(self, spec: NormalizerSpec, verbatim: Sequence[str] = (), space_last: bool = False):
         self._map = CharacterMap(spec.precompiled_charsmap)
-        self._squeezes, self._adds_prefix = spec.remove_extra_whitespaces, spec.add_dummy_prefix
+        self._squeezes, self._marks_spaces = spec.remove_extra_whitespaces, spec.escape_whitespaces
+        self._adds_prefix = spec.add_dummy_prefix and not space_last
+        self._adds_suffix = spec.add_dummy_prefix and space_last
         longest_first = b"|".join(re.escape(symbol.encode()) for symbol in sorted(verbatim, key=len, reverse=True))
         self._verbatim = re.compile(b"(?=(%b))" % longest_first) if verbatim else None
 
@@ -74,8 +79,14 @@ class Normalizer:
         if self._adds_prefix:
             heads = np.append(0, np.flatnonzero(data == END) + 1)[:-1][starts < ends]
             data, origins = np.insert(data, heads, _SPACE), np.insert(origins, heads, starts[starts < ends])
-        data, origins = _marks_as_spaces(data, origins)
-        return _without_trailing_spaces(data, origins) if self._squeezes else (data, origins)
+        if self._marks_spaces:
+            data, origins = _marks_as_spaces(data, origins)
+        if self._squeezes:
+            data, origins = _without_trailing_spaces(data, origins)
+        if self._adds_suffix:
+            tails = np.flatnonzero(data == END)[starts < ends]
+            data, origins = np.insert(data, tails, _SPACE), np.insert(origins, tails, origins[tails])
+        return data, origins
 
     def _matches(self, source: np.ndarray, characters: np.ndarray) -> np.ndarray:
         """The start, length, replacement and its size for each match that a scan from left to right would take.

@@ -40,14 +40,14 @@ class PieceCodec:
     def __init__(self, serialized: bytes):
         model = sentencepiece_model_pb2.ModelProto.FromString(serialized)
         spec, trainer, pieces = model.normalizer_spec, model.trainer_spec, model.pieces
-        if trainer.treat_whitespace_as_suffix or not spec.escape_whitespaces:
-            raise ValueError("only models that mark a space at the start of a piece are supported")
+        verbatim = [piece.piece for piece in pieces if piece.type == piece.USER_DEFINED]
         self._decoder = SentencePieceProcessor(model_proto=serialized)
-        self._normalizer = Normalizer(spec, [piece.piece for piece in pieces if piece.type == piece.USER_DEFINED])
+        self._normalizer = Normalizer(spec, verbatim, trainer.treat_whitespace_as_suffix)
+        self._space = SPACE_MARK if spec.escape_whitespaces else " "
         spec.precompiled_charsmap, spec.add_dummy_prefix, spec.remove_extra_whitespaces = b"", False, False
         self._segmenter = SentencePieceProcessor(model_proto=model.SerializeToString())
 
-        spellings = [b"?" if piece.type == piece.BYTE else _spelling(piece.piece) for piece in pieces]
+        spellings = [b"?" if piece.type == piece.BYTE else self._spelling(piece.piece) for piece in pieces]
         self._sizes = np.array([len(spelling) for spelling in spellings])
         spelled = np.frombuffer(bytes([END]).join(spellings), np.uint8)
         # Without byte fallback, neighbouring unknown characters become one piece, so they must stay together too.
@@ -98,16 +98,15 @@ class PieceCodec:
         unknown = np.flatnonzero(pieces["id"] == self._segmenter.unk_id())
         for owner in np.unique(offsets.searchsorted(unknown, side="right") - 1):
             surfaces = self._segmenter.encode(stretches[owner].decode(), out_type=str)
-            pieces["size"][offsets[owner] : offsets[owner + 1]] = [len(_spelling(surface)) for surface in surfaces]
+            pieces["size"][offsets[owner] : offsets[owner + 1]] = [len(self._spelling(surface)) for surface in surfaces]
         packed = pieces.tobytes()
         for stretch, (start, stop) in zip(stretches, pairwise((offsets * _PIECE.itemsize).tolist())):
             if len(stretch) <= MAX_CACHED_BYTES and len(self._known) < MAX_CACHED_STRETCHES:
                 self._known[stretch] = packed[start:stop]
             yield packed[start:stop]
 
-
-def _spelling(piece: str) -> bytes:
-    return piece.replace(SPACE_MARK, " ").encode()
+    def _spelling(self, piece: str) -> bytes:
+        return piece.replace(self._space, " ").encode()
 
 
 def _codec(rows: DataFrame, model_file: str) -> WorkerLocal:

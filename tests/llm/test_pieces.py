@@ -27,6 +27,10 @@ VARIANTS = {
     "own_rules": {"rules": {"norm_map": OWN_RULES}},
     "own_rules_squeezed": {"rules": {"norm_map": OWN_RULES}, "squeeze": True, "verbatim": "cab"},
     "no_prefix_or_fallback": {"prefix": False, "fallback": False, "squeeze": True},
+    "space_last": {"space_last": True},
+    "space_last_squeezed": {"space_last": True, "rules": {"norm_map": OWN_RULES}, "squeeze": True},
+    "plain_spaces": {"marks": False, "rules": {"norm_map": OWN_RULES}, "squeeze": True},
+    "unigram": {"unigram": True, "rules": {"rule_name": "nmt_nfkc"}, "squeeze": True},
 }
 
 FRAGMENTS = [
@@ -43,6 +47,14 @@ def variant(name):
     model = ModelProto.FromString(Path(tokenizer_file(queries.PIECE_MODEL)).read_bytes())
     spec, options = model.normalizer_spec, VARIANTS[name]
     spec.remove_extra_whitespaces, spec.add_dummy_prefix = options.get("squeeze", False), options.get("prefix", True)
+    spec.escape_whitespaces = options.get("marks", True)
+    model.trainer_spec.treat_whitespace_as_suffix = options.get("space_last", False)
+    if options.get("unigram"):
+        model.trainer_spec.model_type = model.trainer_spec.UNIGRAM
+    for piece in (piece for piece in model.pieces if piece.type == piece.NORMAL):
+        # Spelled backwards, a vocabulary has its spaces last.
+        spelling = piece.piece[::-1] if options.get("space_last") else piece.piece
+        piece.piece = spelling if spec.escape_whitespaces else spelling.replace("▁", " ")
     if "rules" in options:
         compiled = SentencePieceNormalizer(**options["rules"]).serialized_normalizer_spec()
         spec.precompiled_charsmap = NormalizerSpec.FromString(compiled).precompiled_charsmap
