@@ -8,6 +8,10 @@ Summing the terms' own maxima assumes that one document attains them all. An int
 really reach together, which for most pairs is no more than the stronger one alone. The bound of a set of terms is
 therefore lowered by the savings of disjoint pairs within it, so more terms become optional and candidates drop out
 sooner. The strongest intersection lists also supply a first threshold.
+
+Tasks cannot share their thresholds, so a large index is searched in waves over ever more of its partitions. The k-th
+best score of one wave is a *floor* for the next: tasks prune by it from their first shard on and return nothing below
+it. What is shuffled for an item then depends on k and the number of waves, and no longer on the number of tasks.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +35,9 @@ from riskloom.runtime import materialize
 # One task merges an item's best documents from at most about this many others.
 _MERGE_WIDTH = 2_048
 
+# Each wave searches this many times the partitions of the one before.
+_WAVE_GROWTH = 64
+
 
 def search_items(index: LexicalIndex, items: DataFrame, k: int, block_bytes: int = 1 << 20) -> DataFrame:
     """The ``k`` best documents that score above 0 for each ``item_id, text``: ``item_id, rank, doc_id, score``.
@@ -75,9 +83,31 @@ def _search_block(index: LexicalIndex, block: pa.Table, k: int) -> DataFrame:
     weights[counted[0].to_numpy()] = index.scoring.weights(counted[1].to_numpy(), index.n_docs)
     shared_items = context.broadcast((dict(zip(block["item_id"].to_pylist(), own_terms)), weights, dict(partners)))
 
+    floors = {}
+    for stride in _wave_strides(index.shards.rdd.getNumPartitions()):
+        wave = index.shards.where(F.spark_partition_id() % stride == 0)
+        kth_best = _best_documents(wave, shared_terms, shared_items, floors, k).where(F.col("rank") == k)
+        floors = floors | dict(kth_best.select("item_id", "score").collect())
+    found = materialize(_best_documents(index.shards, shared_terms, shared_items, floors, k))
+    shared_terms.unpersist()
+    shared_items.unpersist()
+    return found
+
+
+def _wave_strides(n_partitions: int) -> list[int]:
+    """For each wave before the last, the distance between the partitions that it searches."""
+    strides = (_WAVE_GROWTH**power for power in range(n_partitions.bit_length(), 0, -1))
+    return [stride for stride in strides if stride < n_partitions]
+
+
+def _best_documents(
+    shards: DataFrame, shared_terms: Broadcast, shared_items: Broadcast, floors: dict[int, int], k: int
+) -> DataFrame:
+    """Each item's ranked best documents in ``shards``, among those that reach its floor if it has one."""
+
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items, *tables = shared_items.value
-        searches = [ItemSearch(terms, *tables, k) for terms in items.values()]
+        searches = [ItemSearch(terms, *tables, k, floors.get(item_id)) for item_id, terms in items.items()]
         for shard in read_shards(batches, shared_terms.value):
             for item in searches:
                 item.visit(shard)
@@ -90,14 +120,11 @@ def _search_block(index: LexicalIndex, block: pa.Table, k: int) -> DataFrame:
                 }
             )
 
-    found = index.shards.mapInArrow(search, "item_id long, doc_id long, score long")
-    mergers = parts_needed(index.shards.rdd.getNumPartitions(), _MERGE_WIDTH)
+    found = shards.mapInArrow(search, "item_id long, doc_id long, score long")
+    mergers = parts_needed(shards.rdd.getNumPartitions(), _MERGE_WIDTH)
     for group in (["item_id", hashed_part(mergers, "doc_id")], ["item_id"]):
         rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("score"), "doc_id"))
         found = found.select("item_id", rank.alias("rank"), "doc_id", "score").where(F.col("rank") <= k)
-    found = materialize(found)
-    shared_terms.unpersist()
-    shared_items.unpersist()
     return found
 
 
@@ -134,11 +161,18 @@ class ItemSearch:
     """One item's ``k`` best documents in the shards that it has visited, and how many candidates it has looked at.
 
     ``terms`` are places in the vocabulary that ``weights`` follows. ``partners`` gives for a term the numbers and
-    second terms of the indexed pairs that start with it.
+    second terms of the indexed pairs that start with it. ``floor`` is a score that k documents are known to reach.
     """
 
-    def __init__(self, terms: np.ndarray, weights: np.ndarray, partners: dict[int, list[tuple[int, int]]], k: int):
-        self._terms, self._k = terms[weights[terms] > 0], k
+    def __init__(
+        self,
+        terms: np.ndarray,
+        weights: np.ndarray,
+        partners: dict[int, list[tuple[int, int]]],
+        k: int,
+        floor: int | None = None,
+    ):
+        self._terms, self._k, self._floor = terms[weights[terms] > 0], k, floor
         self._weights, own = weights[self._terms], {term: place for place, term in enumerate(self._terms.tolist())}
         pairs = [(pair, own[a], own[b]) for a in own for pair, b in partners.get(a, ()) if b in own]
         pairs = np.array(pairs, np.int64).reshape(-1, 3)
@@ -154,7 +188,7 @@ class ItemSearch:
         bounds = prefix_bounds(maxima[order].tolist(), np.column_stack([places, savings])[savings > 0].tolist())
 
         # A document that only equals the k-th score may still win on its id.
-        needed = self.scores[-1] if len(self.scores) == self._k else self._first_threshold(shard, joint)
+        needed = self.scores[-1] if len(self.scores) == self._k else self._floor or self._first_threshold(shard, joint)
         n_optional = bisect_left(bounds, needed) - 1
         scores = np.zeros(len(shard.doc_ids), np.int64)
         for term in order[n_optional:]:
@@ -168,6 +202,7 @@ class ItemSearch:
                 return
             scores[candidates] += self._probe(shard, order[place], candidates)
 
+        candidates = candidates[scores[candidates] >= needed]
         doc_ids, scores = np.append(self.doc_ids, shard.doc_ids[candidates]), np.append(self.scores, scores[candidates])
         best = np.lexsort((doc_ids, -scores))[: self._k]
         self.doc_ids, self.scores = doc_ids[best], scores[best]

@@ -65,6 +65,38 @@ def test_search_equals_scoring_every_document(spark, k, with_pairs, block_bytes,
     assert sorted(map(tuple, search_items(index, queries, k, block_bytes).collect())) == brute_force(docs, items, k)
 
 
+@pytest.mark.parametrize("k", [2, 40])
+def test_floors_from_earlier_waves_lose_no_document_and_no_tie(spark, k, monkeypatch):
+    monkeypatch.setattr(lexical_search, "_WAVE_GROWTH", 3)
+    texts = [skewed_prose(seed, 3 + seed % 30) if seed % 3 else "tied up" for seed in range(500)] + ["needle"]
+    # Ids fall, so the documents that win a tie lie in the partitions that only the last wave searches.
+    docs = [(-place, text) for place, text in enumerate(texts)]
+    items = list(enumerate([*(skewed_prose(-seed, seed) for seed in range(1, 15)), "tied", "needle", "unheard"]))
+    corpus = spark.createDataFrame(spark.sparkContext.parallelize(docs, 12), DOCUMENT_COLUMNS)
+    queries = spark.createDataFrame(items, ITEM_COLUMNS)
+    index = build_lexical_index(corpus, frequent_pairs(queries), shard_bytes=1000)
+    assert lexical_search._wave_strides(index.shards.rdd.getNumPartitions()) == [9, 3]
+    assert sorted(map(tuple, search_items(index, queries, k).collect())) == brute_force(docs, items, k)
+
+
+def test_a_floor_spares_tasks_candidates_and_most_of_their_results(spark):
+    texts, words = [skewed_prose(seed, 12) for seed in range(6000)], VOCABULARY[10:300:12]
+    index = build_lexical_index(documents(spark, texts), shard_bytes=5_000)
+    shards = list(read_shards(index.shards.toArrow().to_batches(), pa.array(words, pa.large_binary())))
+    weights = index.scoring.weights(sum(shard.sizes for shard in shards), index.n_docs)
+
+    def a_task_for_each(shards, floor):
+        tasks = [ItemSearch(np.arange(len(words)), weights, {}, 5, floor) for _ in shards]
+        for task, shard in zip(tasks, shards):
+            task.visit(shard)
+        return sorted(score for task in tasks for score in task.scores), sum(task.n_candidates for task in tasks)
+
+    floor = a_task_for_each(shards[::8], None)[0][-5]
+    (all_scores, all_candidates), (scores, candidates) = a_task_for_each(shards, None), a_task_for_each(shards, floor)
+    assert scores[-5:] == all_scores[-5:]
+    assert len(scores) < len(all_scores) / 2 and candidates < all_candidates
+
+
 @pytest.mark.parametrize("texts, asked", [([], ["one"]), ([None, "", "..."], ["one two"]), (["one"], [])])
 def test_nothing_to_search_or_to_ask_gives_no_rows(spark, texts, asked):
     items = spark.createDataFrame(list(enumerate(asked)), ITEM_COLUMNS)
