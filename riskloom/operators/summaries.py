@@ -7,30 +7,34 @@ number of distinct values do not merge, and come from value frequencies instead.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.history import statistic
+from riskloom.operators.feature_table import FeatureTable
 from riskloom.operators.gather import evaluate, feature_grid
 
 # The standard deviation in terms of a summary's columns.
 SAMPLE_DEVIATION = "IF(present > 1, sqrt(squares / (present - 1)), NULL)"
 
 _MEASURES = ("count", "present", "mean", "squares", "min", "max", "first", "last", "opening")
+_EVALUATED = (*_MEASURES, "first_lag", "last_lag")
 
 # A band is one of 256 steps between successive powers of two, and never falls as ``x`` rises. It holds at
 # most 2^16 different 32-bit floats, and they fill fewer than 2^18 bands, however many rows there are.
 _BAND = "IF(x = 0, 0L, bigint(signum(x)) * floor(least(log2(abs(x)) + 1100, 2200D) * 256))"
 
 
+def _measure(pieces: DataFrame, carried: Sequence[str], columns: Sequence[str]) -> FeatureTable:
+    dated = pieces.select(*carried, "statements", F.col("statements.moment").alias("moments"))
+    return evaluate(dated, columns, feature_grid(columns, {name: statistic(name) for name in _EVALUATED}))
+
+
 def summarize_pieces(pieces: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One summary per gathered row and column ``slot``."""
-    formulas = {name: statistic(name) for name in (*_MEASURES, "first_lag", "last_lag")}
-    dated = pieces.select(*keys, "statements", F.col("statements.moment").alias("moments"))
-    measured = evaluate(dated, columns, feature_grid(columns, formulas))
-    return measured.by_column(columns, dict.fromkeys(formulas, "double")).select(
+    return _measure(pieces, keys, columns).by_column(columns, dict.fromkeys(_EVALUATED, "double")).select(
         *keys,
         "slot",
         *(F.col(f"x_{name}").alias(name) for name in _MEASURES),
@@ -67,6 +71,41 @@ def merge_summaries(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
     return merged.select(summaries.columns)
 
 
+def _struct(fields: Mapping[str, str]) -> str:
+    return f"named_struct({', '.join(f'{name!r}, {value}' for name, value in fields.items())})"
+
+
+def packed_summaries(gathered: DataFrame, carried: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """``summarize_pieces`` with each row's ``summaries`` as one array in slot order, beside its ``carried`` columns."""
+    found = {name: f"nanvl(values[slot * {len(_EVALUATED)} + {place}], NULL)" for place, name in enumerate(_EVALUATED)}
+    fields = {"slot": "slot"} | {name: found[name] for name in _MEASURES}
+    fields["squares"] = f"IF({found['min']} < {found['max']}, {found['squares']}, 0D)"
+    for end in ("first", "last"):
+        fields[f"{end}_moment"] = f"IF({found['present']} > 0, moments[int({found[f'{end}_lag']})], NULL)"
+    fields["opening_moment"] = "element_at(moments, -1)"
+    summaries = F.expr(f"transform(sequence(0, {len(columns) - 1}), slot -> {_struct(fields)})")
+    return _measure(gathered, carried, columns).rows.select(*carried, summaries.alias("summaries"))
+
+
+def merge_packed(summaries: str, others: str) -> Column:
+    """``merge_summaries`` for two arrays of summaries in slot order, given as SQL. The second may be empty."""
+
+    def total(amount: str) -> str:
+        one, other = amount.replace("#", "one"), amount.replace("#", "other")
+        return f"coalesce(({one}) + ({other}), {one}, {other})"
+
+    mean = f"try_divide({total('#.mean * #.present')}, {total('#.present')})"
+    lowest, highest = "least(one.min, other.min)", "greatest(one.max, other.max)"
+    squares = total(f"#.squares + #.present * power(#.mean - {mean}, 2)")
+    fields = {"slot": "one.slot", "count": total("#.count"), "present": total("#.present"), "mean": mean}
+    fields |= {"squares": f"IF({lowest} < {highest}, {squares}, 0D)", "min": lowest, "max": highest}
+    ends = {"first": "least", "last": "greatest", "opening": "least"}
+    moments = {end: f"{extreme}(one.{end}_moment, other.{end}_moment)" for end, extreme in ends.items()}
+    fields |= {end: f"IF(one.{end}_moment = {moment}, one.{end}, other.{end})" for end, moment in moments.items()}
+    fields |= {f"{end}_moment": moment for end, moment in moments.items()}
+    return F.expr(f"zip_with({summaries}, {others}, (one, other) -> {_struct(fields)})")
+
+
 def order_statistics(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The exact ``median`` and ``nunique`` per customer and column ``slot`` that has any value.
 

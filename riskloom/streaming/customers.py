@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions import history as formulas
-from riskloom.functions.arrays import missing_count
+from riskloom.functions.arrays import constant_array, missing_count, unpacked
 from riskloom.models.scorecard import load_scorecards
 from riskloom.models.scoring import features_of, score
 from riskloom.operators.columns import nan_to_null
 from riskloom.operators.feature_table import FeatureTable
 from riskloom.operators.gather import evaluate, feature_grid, gather_histories, newest_statements, statement_columns
 from riskloom.operators.history import latest_statements
-from riskloom.operators.summaries import SAMPLE_DEVIATION, merge_summaries, summarize_pieces
+from riskloom.operators.summaries import merge_packed, merge_summaries, packed_summaries, summarize_pieces
 from riskloom.panel import Panel
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.store import TableStore
@@ -59,29 +59,51 @@ def stream_latest_statement(
     )
 
 
+def _summarized_arrivals(panel: Panel, arrivals: DataFrame) -> DataFrame:
+    """One row per customer, with the ``newest`` of their arriving statements and the ``summaries`` of all."""
+    keys, columns = list(panel.keys), panel.numeric
+    whole, oversized = gather_histories(arrivals.dropna(subset=keys), keys)
+    whole = whole.withColumn("newest", F.slice("statements", 1, _RECENT_DEPTH))
+    rows = packed_summaries(whole, [*keys, "newest"], columns)
+    if oversized is None:
+        return rows
+    merged = merge_summaries(summarize_pieces(oversized, keys, columns), keys)
+    entries = F.collect_list(F.struct(*(column for column in merged.columns if column not in keys)))
+    packed = merged.groupBy(*keys).agg(F.sort_array(entries).alias("summaries"))
+    newest = newest_statements(oversized, keys, _RECENT_DEPTH).withColumnRenamed("statements", "newest")
+    return rows.unionByName(packed.join(newest.hint("merge"), keys))
+
+
 def _updated_histories(panel: Panel, arrivals: DataFrame, stored: DataFrame | None) -> DataFrame:
     """The stored rows of the customers in ``arrivals``, extended by those new, distinct statements.
 
     A row holds the customer's newest statements and, per column, its features with the summary behind them.
-    Its size does not depend on the length of the history, and old statements are never read again.
+    Its size does not depend on the length of the history, and old statements are never read again. A customer
+    stays one row throughout, unless their arrivals are too many to gather.
     """
-    keys, columns = list(panel.keys), panel.numeric
-    whole, oversized = gather_histories(arrivals, keys)
-    pieces = whole if oversized is None else whole.unionByName(oversized)
-    summaries = summarize_pieces(pieces, keys, columns)
+    keys, columns, rows = list(panel.keys), panel.numeric, _summarized_arrivals(panel, arrivals)
     if stored is not None:
-        earlier = stored.join(arrivals.select(*keys).distinct(), keys, "left_semi")
-        summaries = summaries.union(earlier.select(*keys, F.inline("features")).select(summaries.columns))
-        pieces = pieces.unionByName(earlier.select(pieces.columns))
-
-    newest = newest_statements(pieces, keys, _RECENT_DEPTH)
-    recent = evaluate(newest, columns, feature_grid(columns, _RECENT_FORMULAS)).by_column(
-        columns, {suffix: formula.data_type for suffix, formula in _RECENT_FORMULAS.items()}
-    )
-    features = merge_summaries(summaries, keys).join(recent.hint("merge"), [*keys, "slot"])
-    features = features.withColumn("std", F.expr(SAMPLE_DEVIATION))
-    entry = F.struct(*(column for column in features.columns if column not in keys))
-    return features.groupBy(*keys).agg(F.collect_list(entry).alias("features")).join(newest.hint("merge"), keys)
+        newest_first = F.sort_array(F.concat("newest", F.coalesce("statements", F.array())), asc=False)
+        rows = rows.join(stored, keys, "left").select(
+            *keys,
+            F.slice(newest_first, 1, _RECENT_DEPTH).alias("newest"),
+            merge_packed("summaries", "coalesce(sort_array(features), array())").alias("summaries"),
+        )
+    measures = rows.schema["summaries"].dataType.elementType.names
+
+    def entry(summary: Column) -> Column:
+        first = summary["slot"] * len(_RECENT_FORMULAS)
+        trends = [
+            unpacked(F.col("values")[first + place]).cast(formula.data_type).alias(f"x_{suffix}")
+            for place, (suffix, formula) in enumerate(_RECENT_FORMULAS.items())
+        ]
+        name = constant_array(columns, "string")[summary["slot"]].alias("feature")
+        deviation = F.when(summary["present"] > 1, F.sqrt(summary["squares"] / (summary["present"] - 1))).alias("std")
+        return F.struct(*(summary[measure].alias(measure) for measure in measures), name, *trends, deviation)
+
+    recent = evaluate(rows.withColumn("statements", F.col("newest")), columns, feature_grid(columns, _RECENT_FORMULAS))
+    features = F.transform("summaries", entry).alias("features")
+    return recent.rows.select(*keys, features, F.col("newest").alias("statements"))
 
 
 def stream_history_features(
