@@ -12,9 +12,17 @@ from pyspark.sql.types import StructType
 # Rows per matrix. At 4,000 doubles a row this is 32 MB, which bounds a task's temporary arrays.
 SLICE_ROWS = 1024
 
+# Steps that hold many temporary arrays at once keep each to this many values, which is 8 MB.
+SLICE_CELLS = 1 << 20
+
 PARCELS = "page bigint, records binary"
 
 
+def slice_rows(width: int) -> int:
+    """How many rows of so many values stay within both bounds of a slice."""
+    return max(min(SLICE_CELLS // max(width, 1), SLICE_ROWS), 1)
+
+
 def slices(batches: Iterable[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
     """The same rows in non-empty batches of bounded size."""
     for batch in batches:
@@ -76,15 +84,16 @@ def map_columns(
     consumed: Sequence[str],
     produced: str,
     compute: Callable[[pa.RecordBatch], Sequence[pa.Array]],
+    at_once: int = SLICE_ROWS,
 ) -> DataFrame:
-    """Replace the ``consumed`` columns by those of the schema string ``produced``, a batch at a time."""
+    """Replace the ``consumed`` columns by those of the schema string ``produced``, ``at_once`` rows at a time."""
     kept = [field for field in rows.schema if field.name not in consumed]
     kept_names = [field.name for field in kept]
     schema = StructType(kept + StructType.fromDDL(produced).fields)
     names = schema.names
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, at_once):
             yield pa.RecordBatch.from_arrays([*batch.select(kept_names).columns, *compute(batch)], names)
 
     return rows.mapInArrow(apply, schema)

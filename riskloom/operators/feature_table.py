@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.arithmetic import replace_infinity
 from riskloom.functions.arrays import constant_array, pack, pick, quote, unpacked
-from riskloom.functions.vectorized import as_lists, as_matrix, map_columns, rounded
+from riskloom.functions.vectorized import as_lists, as_matrix, map_columns, rounded, slice_rows
 from riskloom.runtime import checkpoint
 from riskloom.schema import SchemaError
 
@@ -90,7 +90,8 @@ class FeatureTable:
         def compute(batch: pa.RecordBatch) -> list[pa.Array]:
             return [as_lists(rounded(as_matrix(batch["values"]), places))]
 
-        return self.with_rows(map_columns(self.rows, ["values"], "values array<double>", compute))
+        at_once = slice_rows(len(self.types))
+        return self.with_rows(map_columns(self.rows, ["values"], "values array<double>", compute, at_once))
 
     def cells(self) -> DataFrame:
         """One row per input row and feature, with the feature's ``slot`` and its value ``x``."""

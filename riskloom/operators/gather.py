@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.history import Formula, History
-from riskloom.functions.vectorized import as_lists, as_matrix, as_vector, map_columns
+from riskloom.functions.vectorized import as_lists, as_matrix, as_vector, map_columns, slice_rows
 from riskloom.operators.feature_table import FeatureTable, spread_columns
 from riskloom.operators.skew import split_by_group_size
 from riskloom.panel import Panel
@@ -99,8 +99,8 @@ def evaluate(
     used in place of the one that their statements would give.
     """
     compute = _evaluator(columns, features, statistics)
-    consumed = ["statements", *statistics]
-    rows = map_columns(_flattened(gathered), consumed, "values array<double>", lambda batch: [as_lists(compute(batch))])
+    consumed, produced, at_once = ["statements", *statistics], "values array<double>", slice_rows(len(features))
+    rows = map_columns(_flattened(gathered), consumed, produced, lambda batch: [as_lists(compute(batch))], at_once)
     return FeatureTable(rows, _types(features))
 
 

@@ -16,7 +16,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.vectorized import PARCELS, as_lists, as_matrix, as_parcels, as_records, as_vector, slices
+from riskloom.functions.vectorized import (
+    PARCELS,
+    as_lists,
+    as_matrix,
+    as_parcels,
+    as_records,
+    as_vector,
+    slice_rows,
+    slices,
+)
 from riskloom.operators.feature_table import FeatureTable
 from riskloom.runtime import collect_small
 
@@ -111,7 +120,7 @@ def _locate_cuts(rows: DataFrame, starts: np.ndarray, n_bins: int, folds: Sequen
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Per feature, the customers that each fit leaves out and then all of them. Missing values come first.
         sizes = np.zeros((width, n_fits + 1, n_brackets + 1), np.uint32)
-        for batch in slices(batches):
+        for batch in slices(batches, slice_rows(width)):
             cells = _bands(_columns(batch, finite_only=True), starts[:, 1:])
             cells += np.arange(width)[:, None] * sizes[0].size - MISSING_BAND
             left_out = (~_in_fit(as_vector(batch["fold"]), fold) for fold in folds)
@@ -147,7 +156,7 @@ def _rank_within_brackets(
     opened[np.nonzero(is_open)[1], brackets[is_open]] = True
 
     def candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, slice_rows(width)):
             columns = _columns(batch, finite_only=True)
             own = _bands(columns, starts[:, 1:])
             slots, members = np.nonzero(np.take_along_axis(opened, own, axis=1))
@@ -183,7 +192,7 @@ def band_counts(
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((n_fits, width, n_bands, 2), np.int64)
-        for batch in slices(batches):
+        for batch in slices(batches, slice_rows(width)):
             columns, targets = _columns(batch, finite_only), as_vector(batch["target"])
             for fit, fold in enumerate(folds):
                 members = _in_fit(as_vector(batch["fold"]), fold)
