@@ -144,3 +144,8 @@ def test_permutation_job_resumes_after_a_single_fold(spark, tables, tmp_path, al
     held_out = history_table(inputs.panel("train"), forests[0].features, folds)
     np.testing.assert_allclose(single["baseline_score"], metric_of(frame(score(held_out, forests, held_out_only=True))))
     assert (single["score_diff"][~single["feature"].isin(forests[0].features)] == 0).all()
+
+
+@pytest.mark.parametrize("block_size", [1, 10_000, 65_536])
+def test_the_scores_that_a_task_holds_do_not_grow_with_its_block(block_size):
+    assert block_size <= block_size * permutation.variants_per_task(block_size) <= permutation.SCORES_PER_TASK
