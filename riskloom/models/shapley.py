@@ -47,7 +47,7 @@ class _ForestGame:
     The factor of a known feature is 1 if the customer passes its tests and 0 if not, and that of an unknown one is the
     share of the background that does. In such a product, a feature's Shapley value is the difference of its two
     factors times the integral of the others' as they all move from unknown to known (Owen, 1972). That is a
-    polynomial, which Gauss's rule integrates exactly.
+    polynomial, which Gauss's rule integrates exactly. Customers who pass the same tests of a leaf share one integral.
     """
 
     def __init__(self, model: Forest):
@@ -62,31 +62,36 @@ class _ForestGame:
         # Short paths repeat their root. Each real step counts towards the first one that tests the same feature.
         self._is_step, self._columns = self._taken != self._tested, model.column[self._tested].clip(min=0)
         self._firsts = (self._columns[:, :, None] == self._columns[:, None, :]).argmax(axis=2)
+        # A path's bits share a number with the leaf's place in its run, which very deep trees would overflow.
+        self._bits = self._is_step.astype(np.int64).astype(np.int64 if len(paths) < 48 else object) << self._firsts
 
     def _runs(self) -> Iterator[slice]:
         n_leaves = len(self._values) if self._model.features else 0
         return (slice(start, start + _LEAVES_AT_ONCE) for start in range(0, n_leaves, _LEAVES_AT_ONCE))
 
-    def _by_feature(self, by_step: np.ndarray, run: slice) -> np.ndarray:
-        by_step, factors = np.where(self._is_step[run], by_step, 1.0), np.ones(by_step.shape)
-        for step, firsts in enumerate(self._firsts[run].T):
-            factors[..., np.arange(len(firsts)), firsts] *= by_step[..., step]
-        return factors
-
-    def _known(self, values: np.ndarray, run: slice) -> np.ndarray:
-        children = self._model.step(self._tested[run], values[:, self._columns[run]])
-        return self._by_feature(children == self._taken[run], run)
+    def _failures(self, columns: np.ndarray, run: slice) -> np.ndarray:
+        """Per leaf and customer, a bit for each feature on the path whose tests they do not all pass."""
+        nodes, places = np.unique(self._tested[run], return_inverse=True)
+        children = self._model.step(nodes[:, None], columns[self._model.column[nodes]])
+        failures = np.zeros((len(self._bits[run]), columns.shape[1]), self._bits.dtype)
+        for tested, taken, bits in zip(places.reshape(len(failures), -1).T, self._taken[run].T, self._bits[run].T):
+            real = np.flatnonzero(bits)
+            failures[real] |= (children[tested[real]] != taken[real, None]) * bits[real, None]
+        return failures
 
     def _unknown(self) -> np.ndarray:
         weights, size = (self.means[:, None] * self._is_step).ravel(), len(self._model.column)
         taking, tested = (np.bincount(nodes.ravel(), weights, size)[nodes] for nodes in (self._taken, self._tested))
         shares = np.divide(taking, tested, out=np.full(taking.shape, 0.5), where=tested > 0)
-        return self._by_feature(shares, slice(None))
+        shares, factors = np.where(self._is_step, shares, 1.0), np.ones(shares.shape)
+        for step, firsts in enumerate(self._firsts.T):
+            factors[np.arange(len(firsts)), firsts] *= shares[:, step]
+        return factors
 
     def sums(self, values: np.ndarray) -> np.ndarray:
-        arrivals = np.zeros(len(self._values))
+        arrivals, columns = np.zeros(len(self._values)), np.ascontiguousarray(values.T)
         for run in self._runs():
-            arrivals[run] = self._known(values, run).all(axis=2).sum(axis=0)
+            arrivals[run] = (self._failures(columns, run) == 0).sum(axis=1)
         return arrivals
 
     def base_value(self) -> float:
@@ -94,14 +99,22 @@ class _ForestGame:
 
     def contributions(self, values: np.ndarray) -> np.ndarray:
         unknown, (points, weights) = self._unknown(), leggauss((self._taken.shape[1] + 1) // 2)
-        total, row_starts = np.zeros(values.size), values.shape[1] * np.arange(len(values))[:, None, None]
+        total, columns = np.zeros(values.size), np.ascontiguousarray(values.T)
+        row_starts, steps = values.shape[1] * np.arange(len(values)), np.arange(self._taken.shape[1])
         for run in self._runs():
-            change, integrals = self._known(values, run) - unknown[run], 0
+            failures = self._failures(columns, run)
+            n_leaves = len(failures)
+            cases, own_cases = np.unique(failures * n_leaves + np.arange(n_leaves)[:, None], return_inverse=True)
+            leaves, known = run.start + (cases % n_leaves).astype(int), cases // n_leaves >> steps[:, None] & 1 == 0
+            start = unknown.T.take(leaves, axis=1)
+            change, integrals = known - start, 0
             for point, weight in zip((points + 1) / 2, weights / 2):
-                factors = unknown[run] + point * change
-                integrals += weight * factors.prod(axis=2, keepdims=True) / np.where(factors > 0, factors, 1)
-            shares = self._values[run, None] * change * integrals
-            total += np.bincount((row_starts + self._columns[run]).ravel(), shares.ravel(), values.size)
+                factors = start + point * change
+                integrals += weight * factors.prod(axis=0) / np.where(factors > 0, factors, 1)
+            for step, shares in enumerate(self._values[leaves] * change * integrals):
+                real = self._is_step[run, step]
+                cells = self._columns[run, step][real, None] + row_starts
+                np.add.at(total, cells.ravel(), shares.take(own_cases.reshape(failures.shape)[real].ravel()))
         return total.reshape(values.shape)
 
 

@@ -1,6 +1,7 @@
 """Shapley values against a sum over all subsets of features, and calibration against its closed form."""
 
 import math
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -112,3 +113,21 @@ def test_calibration_equals_the_max_min_formula_and_is_null_without_scores(spark
         own = found[found["algorithm"] == algorithm]
         expected = np.interp(own["prediction"], rows["prediction"], fitted)
         np.testing.assert_allclose(own["default_probability"], expected, atol=1e-12)
+
+
+@pytest.mark.parametrize("depth", [30, 70])
+def test_customers_share_the_integrals_of_a_tree_of_any_depth(depth):
+    rng, rows = np.random.default_rng(8), []
+    for node in range(2 * depth + 1):
+        if node % 2 or node == 2 * depth:
+            rows.append(("shallow", 0, 0, node, "", 0.0, -1, -1, -1, rng.normal()))
+        else:
+            rows.append(("shallow", 0, 0, node, FEATURES[node // 2 % 4], node / 400, node + 1, node + 2, node + 1, 0.0))
+    forest = Forest.from_nodes("shallow", 0, pd.DataFrame(rows, columns=list(TABLE_COLUMNS["tree_nodes"])))
+    game, values = shapley._ForestGame(forest), rng.random((1_000, 4))
+    game.means = game.sums(values) / len(values)
+    tracemalloc.start()
+    contributions, (_, peak) = game.contributions(values), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    np.testing.assert_allclose(contributions.sum(axis=1) + game.base_value(), forest.log_odds(values), atol=1e-9)
+    assert peak < 8 * len(values) * depth**2
