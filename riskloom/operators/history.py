@@ -22,6 +22,7 @@ from riskloom.operators.gather import (
     newest_statements,
     statement_columns,
 )
+from riskloom.operators.skew import split_by_repetition
 from riskloom.operators.summaries import merge_summaries, order_statistics, statistic_arrays, summarize_pieces
 from riskloom.panel import Panel
 from riskloom.runtime import checkpoint, collect_small
@@ -34,9 +35,10 @@ _INDICATOR = re.compile(r"(?P<code>.+)_(?P<level>-?[0-9]+)")
 
 
 def distinct_statements(panel: Panel) -> DataFrame:
-    """One row per statement id. Each task drops its own copies before the shuffle."""
+    """One row per statement id. Only statements that may have copies are shuffled, after each task drops its own."""
+    single, doubtful = split_by_repetition(panel.statements, [panel.statement_id])
     copy = F.row_number().over(Window.partitionBy(panel.statement_id, *panel.keys).orderBy(panel.date))
-    return panel.statements.withColumn("copy", copy).where("copy = 1").drop("copy")
+    return single.union(doubtful.withColumn("copy", copy).where("copy = 1").drop("copy"))
 
 
 def latest_statements(panel: Panel) -> DataFrame:

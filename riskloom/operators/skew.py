@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.runtime import materialize
@@ -22,6 +22,9 @@ _MAX_FILTER_KEYS = 100
 # A key with more rows than this is too large to be sent to one task of a join.
 HOT_KEY_ROWS = 100_000
 
+# Repeated keys are marked by their hash in a broadcast table of at most so many 64-bit words.
+MARK_WORDS = 500_000
+
 
 def _keys_above(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("group_rows")).where(F.col("group_rows") > size)
@@ -73,3 +76,21 @@ def split_by_group_size(rows: DataFrame, keys: Sequence[str], size: int) -> tupl
         return rows.join(listed, keys, "left_anti"), _narrowed(rows, keys, values).join(listed, keys)
     large = materialize(large)
     return join_lookup(rows, large, keys, "left_anti"), join_lookup(rows, large, keys)
+
+
+def split_by_repetition(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows whose keys certainly occur once, and all others. Only hashes of the keys are shuffled.
+
+    The others include the single rows that share a mark with a repeated key, which are few until millions repeat.
+    """
+
+    def mark_of(key_hash: Column) -> tuple[Column, Column]:
+        return F.pmod(F.shiftright(key_hash, 6), F.lit(MARK_WORDS)), key_hash.bitwiseAND(63).cast("int")
+
+    repeated = _keys_above(rows.select(F.xxhash64(*keys).alias("key_hash")), ["key_hash"], 1)
+    marks = repeated.select(*mark_of(F.col("key_hash"))).toDF("_word", "bit")
+    words = materialize(marks.groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, bit)) AS _marks")))
+    word, bit = mark_of(F.xxhash64(*keys))
+    marked = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    is_marked = F.getbit(F.coalesce("_marks", F.lit(0)), bit) == 1
+    return marked.where(~is_marked).drop(*words.columns), marked.where(is_marked).drop(*words.columns)
