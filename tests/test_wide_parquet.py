@@ -8,6 +8,7 @@ import pytest
 from riskloom.operators.feature_table import FeatureTable
 from riskloom.runtime import local_table
 from riskloom.sources import wide_parquet
+from riskloom.sources.blocks import BlockStore
 from riskloom.sources.feature_store import FeatureStore
 from riskloom.sources.store import TableStore
 from tests.helpers import assert_same_rows, physical_plan
@@ -56,3 +57,16 @@ def test_a_file_system_that_only_spark_reaches_takes_the_chosen_codec(spark, tab
     store.write("test", table)
     assert_same_rows(store.load("test", names=table.names, ids=table.ids).wide(), table.wide())
     assert pq.read_metadata(next(tmp_path.rglob("part-*"))).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_blocks_in_several_files_a_bucket_are_joined_without_loss(spark, store, monkeypatch):
+    monkeypatch.setattr(wide_parquet, "FILE_CELLS", 12)
+    blocks, keys = BlockStore(store.store), spark.range(0, 9, 1, 1).selectExpr("id", "string(id) AS customer_id")
+    odd = ["IF(id = 1, double('nan'), nullif(id, 2)) AS x", "9007199254740993 + id AS exact", "DATE'2024-01-31' AS day"]
+    left = keys.where("id < 7").selectExpr("nullif(customer_id, '0') AS customer_id", *odd)
+    right = keys.where("id > 3").selectExpr("customer_id", "float(id) AS y")
+    blocks.write("left", left, 2)
+    blocks.write("right", right, 2)
+    joined = blocks.join(["left", "right"], "outer", "both")
+    assert len(joined.inputFiles()) == 5
+    assert sorted(map(repr, joined.collect())) == sorted(map(repr, left.join(right, "customer_id", "outer").collect()))
