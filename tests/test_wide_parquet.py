@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from riskloom.operators.feature_table import FeatureTable
+from riskloom.plans import features
 from riskloom.runtime import local_table
 from riskloom.sources import wide_parquet
 from riskloom.sources.blocks import BlockStore
@@ -70,3 +71,11 @@ def test_blocks_in_several_files_a_bucket_are_joined_without_loss(spark, store,
     joined = blocks.join(["left", "right"], "outer", "both")
     assert len(joined.inputFiles()) == 5
     assert sorted(map(repr, joined.collect())) == sorted(map(repr, left.join(right, "customer_id", "outer").collect()))
+
+
+def test_built_tables_are_read_back_by_column(spark, portfolio, tmp_path):
+    rows = features.build_feature_tables(spark, portfolio, str(tmp_path), split="test")
+    assert "FileScan parquet" not in physical_plan(rows)
+    stored = spark.read.parquet(str(tmp_path / "features/plain/test"))
+    shown = rows.where("feature = 'p_2'").selectExpr("customer_id", "s_2_count", "x_diff1 AS p_2_diff1")
+    assert_same_rows(shown, stored.select(shown.columns))
