@@ -81,10 +81,8 @@ class FeatureStore:
         return read_features(self.store, self._name(split, encoded), names, ids)
 
     def write_folds(self, table: FeatureTable, stamp: str | None = None) -> FoldTable:
-        """Store a labelled table with one folder per ``fold``; every customer is stored once."""
-        # Ranges give every task an equal share of one or two folds, rather than a small file in each folder.
-        by_fold = table.with_rows(table.checkpoint().rows.repartitionByRange("fold", "customer_id"))
-        return FoldTable(self._write(_FOLDS, WideRows.of(by_fold), ["fold"], stamp))
+        """Store a labelled table with one folder per ``fold``. Every customer is stored once, and none is shuffled."""
+        return FoldTable(self._write(_FOLDS, WideRows.of(table), ["fold"], stamp))
 
     def has_folds(self, stamp: str | None = None) -> bool:
         """Whether ``write_folds`` has finished, with ``stamp`` if one is given."""

@@ -79,3 +79,16 @@ def test_built_tables_are_read_back_by_column(spark, portfolio, tmp_path):
     stored = spark.read.parquet(str(tmp_path / "features/plain/test"))
     shown = rows.where("feature = 'p_2'").selectExpr("customer_id", "s_2_count", "x_diff1 AS p_2_diff1")
     assert_same_rows(shown, stored.select(shown.columns))
+
+
+def test_folds_are_stored_in_one_stage(spark, table, store):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", store.store.root)
+    store.write_folds(table)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    (job,) = context.statusTracker().getJobIdsForGroup(store.store.root)
+    assert len(context.statusTracker().getJobInfo(job).stageIds) == 1
+    stored = store.read_folds().rows
+    assert len(stored.inputFiles()) == 3
+    assert_same_rows(stored.select(*table.ids, *table.names), table.wide())
