@@ -344,10 +344,9 @@ def select_features_by_name(
         groups = names_by_prefix(history_catalogue(panel), prefixes, dropped_substrings)
 
         def store_group(prefix: str) -> DataFrame:
-            table = history_table(panel, groups[prefix]).checkpoint()
-            features.write_table(f"features/by_prefix/{split}/{prefix}features", table)
-            counts = table.cells().groupBy("slot").agg(F.count("x").alias("n_present"))
-            return counts.select(name_at(table.names).alias("feature"), "n_present")
+            name = f"features/by_prefix/{split}/{prefix}features"
+            features.write_table(name, history_table(panel, groups[prefix]))
+            return features.count_present(name, groups[prefix])
 
         counts = stack(dict(zip(groups, run_concurrently(spark, store_group, groups))), "prefix")
         return counts.select("feature", "prefix", "n_present")

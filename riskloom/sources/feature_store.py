@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from riskloom.operators.history import is_indicator
 from riskloom.runtime import local_table
 from riskloom.schema import SchemaError, check_split
 from riskloom.sources.store import TableStore, files_stamp
-from riskloom.sources.wide_parquet import WideRows, read_features, write_wide
+from riskloom.sources.wide_parquet import WideRows, map_stored, read_features, write_wide
 
 _FOLDS = "folds"
 _LABELLED = ("customer_id", "target")
@@ -51,6 +52,16 @@ class FeatureStore:
         """Store any feature table under ``name``, and return it as stored."""
         return self._write(name, WideRows.of(table), partition_by, None)
 
+    def count_present(self, name: str, names: Sequence[str]) -> DataFrame:
+        """For each named ``feature`` of a table that ``write_table`` stored, how many customers have a value."""
+
+        def count(batch: pa.RecordBatch) -> pa.RecordBatch:
+            present = pa.array([len(column) - column.null_count for column in batch.columns[1:]], pa.int64())
+            return pa.record_batch({"feature": pa.array(names, pa.string()), "n_present": present})
+
+        counts = map_stored(self.store, name, ["customer_id", *names], count, "feature string, n_present bigint")
+        return counts.groupBy("feature").agg(F.sum("n_present").alias("n_present"))
+
     def write(
         self, split: str, wide: DataFrame | FeatureTable, encoded: bool = False, stamp: str | None = None
     ) -> DataFrame:

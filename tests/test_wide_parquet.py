@@ -92,3 +92,12 @@ def test_folds_are_stored_in_one_stage(spark, table, store):
     stored = store.read_folds().rows
     assert len(stored.inputFiles()) == 3
     assert_same_rows(stored.select(*table.ids, *table.names), table.wide())
+
+
+def test_values_are_counted_in_the_slim_tables_without_a_copy_or_a_row_each(spark, portfolio, tmp_path, monkeypatch):
+    monkeypatch.delattr(FeatureTable, "checkpoint")
+    monkeypatch.delattr(FeatureTable, "cells")
+    counts = features.select_features_by_name(spark, portfolio, str(tmp_path), prefixes=["d_", "none_"]).collect()
+    for split in ("train", "test"):
+        stored = pq.read_table(tmp_path / f"features/by_prefix/{split}/d_features").drop_columns("customer_id")
+        assert {row.feature: row.n_present for row in counts if row.split == split} == dict(stored.to_pandas().count())
