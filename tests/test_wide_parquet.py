@@ -46,6 +46,12 @@ def test_files_are_bounded_and_every_reader_finds_the_same_rows(table, store, tm
         assert_same_rows(loaded.wide(), expected)
 
 
+def test_a_table_without_features_has_bounded_files_too(table, store, monkeypatch):
+    monkeypatch.setattr(wide_parquet, "FILE_ROWS", 10)
+    stored = store.write_table("ids", table.select([]))
+    assert (len(stored.inputFiles()), stored.count(), stored.columns) == (2, 20, table.ids)
+
+
 def test_an_empty_table_replaces_a_full_one_and_keeps_its_columns(table, store):
     store.write("test", table)
     store.write("test", table.with_rows(table.rows.limit(0)))
